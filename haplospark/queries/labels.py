@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haplospark.operators import labels as lab
-from haplospark.queries.common import CHROM, GENE, heads, single_gene, table, windows
+from haplospark.queries.common import (CHROM, GENE, SQL_ALL_GENE_LABELS, SQL_HLA_A_LABELS, heads,
+                                       single_gene, sql_phased, table, windows)
 from haplospark.sources.phased import marker_lines, panel_haplotypes
 
 log = logging.getLogger(__name__)
@@ -122,3 +123,65 @@ def allele_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loci_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "loci")
+
+
+# Reference SQL (DuckDB) of the label queries, over tables registered as views.
+
+PRESENCE_COUNTS_SQL = f"""WITH {SQL_HLA_A_LABELS}
+SELECT h.hap, h.hap // 2 AS person, CAST(coalesce(c.n, 0) AS BIGINT) AS n_present
+FROM haps h LEFT JOIN cnt c ON h.hap = c.hap"""
+
+INCOMPLETE_PEOPLE_SQL = f"""WITH {SQL_HLA_A_LABELS},
+ph AS (SELECT h.hap, coalesce(c.n, 0) AS n FROM haps h LEFT JOIN cnt c ON h.hap = c.hap)
+SELECT hap // 2 AS person, CAST(max(CASE WHEN hap % 2 = 0 THEN n END) AS BIGINT) AS n_a,
+       CAST(max(CASE WHEN hap % 2 = 1 THEN n END) AS BIGINT) AS n_b
+FROM ph GROUP BY hap // 2
+HAVING NOT (max(CASE WHEN hap % 2 = 0 THEN n END) = 1 AND max(CASE WHEN hap % 2 = 1 THEN n END) = 1)"""
+
+COLLAPSE_LABELS_SQL = f"""WITH {SQL_HLA_A_LABELS}
+SELECT hap, allele FROM labels"""
+
+TWO_FIELD_LABELS_SQL = f"""WITH {SQL_HLA_A_LABELS},
+t AS (SELECT hap, allele, regexp_extract(allele, 'HLA_[A-Za-z0-9_]*:[0-9]*') AS two FROM labels)
+SELECT hap, allele, two AS allele_two_field FROM t WHERE two <> ''"""
+
+ALLELE_COUNTS_SQL = f"""WITH {SQL_HLA_A_LABELS}
+SELECT allele, count(*) AS n FROM labels GROUP BY allele"""
+
+MIN_ALLELE_COUNT_HAPLOTYPES_SQL = f"""WITH {SQL_HLA_A_LABELS},
+t AS (SELECT hap, regexp_extract(allele, 'HLA_[A-Za-z0-9_]*:[0-9]*') AS allele FROM labels),
+k AS (SELECT hap, allele, count(*) OVER (PARTITION BY allele) AS n FROM t WHERE allele <> '')
+SELECT hap, allele, n FROM k WHERE n >= 5"""
+
+LABEL_VOCABULARY_SQL = f"""WITH {SQL_HLA_A_LABELS},
+c AS (SELECT allele, count(*) AS n FROM labels GROUP BY allele)
+SELECT CAST(row_number() OVER (ORDER BY allele) - 1 AS INTEGER) AS label_id, allele, n FROM c"""
+
+CLASS_WEIGHTS_SQL = f"""WITH {SQL_HLA_A_LABELS},
+c AS (SELECT allele, count(*) AS n FROM labels GROUP BY allele)
+SELECT allele, n, (SELECT min(n) FROM c) / n AS weight FROM c"""
+
+LABELLED_HAPLOTYPES_SQL = f"""WITH {SQL_HLA_A_LABELS},
+c AS (SELECT allele, count(*) AS n FROM labels GROUP BY allele),
+v AS (SELECT allele, n, CAST(row_number() OVER (ORDER BY allele) - 1 AS INTEGER) AS label_id,
+             (SELECT min(n) FROM c) / n AS weight FROM c)
+SELECT l.hap, l.person, l.allele, v.label_id, v.n AS n_allele, v.weight
+FROM labels l JOIN v ON l.allele = v.allele"""
+
+ALLELE_FREQUENCIES_ALL_GENES_SQL = f"""WITH {SQL_ALL_GENE_LABELS},
+c AS (SELECT gene, allele, count(*) AS n FROM labels GROUP BY gene, allele)
+SELECT gene, allele, n, n / sum(n) OVER (PARTITION BY gene) AS freq FROM c"""
+
+PERSON_GENOTYPES_SQL = f"""WITH {SQL_ALL_GENE_LABELS}
+SELECT person, gene, max(CASE WHEN hap % 2 = 0 THEN allele END) AS allele_a,
+       max(CASE WHEN hap % 2 = 1 THEN allele END) AS allele_b
+FROM labels GROUP BY person, gene"""
+
+ALLELE_COOCCURRENCE_SQL = f"""WITH {SQL_ALL_GENE_LABELS},
+p AS (SELECT x.allele AS drb1, y.allele AS dqb1 FROM labels x JOIN labels y
+      ON x.hap = y.hap AND x.gene = 'HLA_DRB1' AND y.gene = 'HLA_DQB1'),
+c AS (SELECT drb1, dqb1, count(*) AS n FROM p GROUP BY drb1, dqb1)
+SELECT drb1, dqb1, n, n / sum(n) OVER () AS share FROM c"""
+
+HLA_ALLELE_MARKERS_SQL = f"""WITH {sql_phased('panel_phased', 'pl')}
+SELECT file, ord, marker FROM pl WHERE NOT is_header AND starts_with(marker, 'HLA_A')"""

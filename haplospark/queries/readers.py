@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haplospark.queries.common import heads, table
+from haplospark.queries.common import heads, sql_bim, sql_phased, table
 from haplospark.sources import bim, phased
 
 
@@ -55,3 +55,36 @@ def attach_haplotype_ids(spark: SparkSession, data_dir: str, file: str = "cohort
     return ids.select("hap", "sample_id",
                       F.when(F.col("hap") % 2 == 0, F.lit(f"chr{chrom}_a"))
                       .otherwise(F.lit(f"chr{chrom}_b")).alias("chromosome"))
+
+
+# Reference SQL (DuckDB) of the readers, over tables registered as views.
+READ_PANEL_VARIANTS_SQL = f"""WITH {sql_bim('panel_bim', 'pv')}
+SELECT file, ord, chr, id, dist, pos, a1, a2 FROM pv"""
+
+READ_SAMPLE_VARIANTS_SQL = f"""WITH {sql_bim('sample_bim', 'sv')}
+SELECT ord, chr, chrom, id, dist, pos, a1, a2 FROM sv"""
+
+READ_TARGET_VARIANTS_SQL = f"""WITH {sql_bim('target_bim', 'tv')}
+SELECT file, ord, chr, id, dist, pos, a1, a2 FROM tv"""
+
+READ_PANEL_CALLS_SQL = f"""WITH {sql_phased('panel_phased', 'pl')}
+SELECT file, ord, marker, CAST(unnest(range(len(tokens))) AS BIGINT) AS hap, unnest(tokens) AS token
+FROM pl WHERE NOT is_header"""
+
+READ_TARGET_CALLS_SQL = f"""WITH {sql_phased('target_phased', 'tl')}
+SELECT file, ord, marker, CAST(unnest(range(len(tokens))) AS BIGINT) AS hap, unnest(tokens) AS token
+FROM tl WHERE NOT is_header"""
+
+_TARGET_HEADERS = f"""{sql_phased('target_phased', 'tl')},
+hdr AS (SELECT file, tag, tokens FROM (
+  SELECT *, row_number() OVER (PARTITION BY file ORDER BY ord) AS rn FROM tl) WHERE rn = 1)"""
+
+READ_HAPLOTYPE_IDS_SQL = f"""WITH {_TARGET_HEADERS}
+SELECT file, CAST(unnest(range(len(tokens))) AS BIGINT) AS hap,
+       CAST(unnest(range(len(tokens))) AS BIGINT) // 2 AS person, unnest(tokens) AS sample_id, tag AS header
+FROM hdr"""
+
+ATTACH_HAPLOTYPE_IDS_SQL = f"""WITH {_TARGET_HEADERS},
+h AS (SELECT CAST(unnest(range(len(tokens))) AS BIGINT) AS hap, unnest(tokens) AS sample_id
+      FROM hdr WHERE file = 'cohort_chr6.bgl.phased')
+SELECT hap, sample_id, CASE WHEN hap % 2 = 0 THEN 'chr6_a' ELSE 'chr6_b' END AS chromosome FROM h"""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from haplospark.functions.columns import id_field
 from haplospark.operators import matching as mat
 from haplospark.plans.prepare import concordant_for
-from haplospark.queries.common import CHROM, GENE, WINDOW, table, variants, windows
+from haplospark.queries.common import (CHROM, GENE, WINDOW, sql_bim, sql_concordant, sql_window, table,
+                                       variants, windows)
 from haplospark.session import work_dir
 from haplospark.sources.bim import snp_variants
 from haplospark.sources.sinks import write_variants
@@ -113,3 +114,63 @@ def gene_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_snps_on(spark: SparkSession, data_dir: str) -> DataFrame:
     return snp_variants(variants(spark, data_dir, "panel_bim"), CHROM)
+
+
+# Reference SQL (DuckDB) of the variant queries, over tables registered as views.
+_SNV = ("len(string_split(id, ':')) >= 4 AND length(split_part(id, ':', 3)) = 1 "
+        "AND length(split_part(id, ':', 4)) = 1")
+
+LOCUS_WINDOW_VARIANTS_SQL = f"""WITH {sql_bim('sample_bim', 'sv')}, {sql_window('HLA_A')}
+SELECT s.ord, s.chr, s.id, s.pos, s.a1, s.a2 FROM sv s JOIN win w
+  ON s.chrom = w.chrom AND s.pos > w.lo AND s.pos < w.hi"""
+
+SNV_SAMPLE_VARIANTS_SQL = f"""WITH {sql_bim('sample_bim', 'sv')}, {sql_window('HLA_A')}
+SELECT s.ord, s.id, s.pos, split_part(s.id, ':', 3) AS ref, split_part(s.id, ':', 4) AS alt, s.a1, s.a2
+FROM sv s JOIN win w ON s.chrom = w.chrom AND s.pos > w.lo AND s.pos < w.hi WHERE {_SNV}"""
+
+FIRST_VARIANT_PER_POSITION_SQL = f"""WITH {sql_concordant('HLA_A')}
+SELECT pos, ord, id, a1, a2 FROM firsts"""
+
+SHARED_POSITIONS_SQL = f"""WITH {sql_concordant('HLA_A')}
+SELECT p.file, p.ord, p.id, p.pos, p.a1, p.a2 FROM psnp p
+WHERE EXISTS (SELECT 1 FROM snv s WHERE s.chrom = p.chrom AND s.pos = p.pos)"""
+
+CONCORDANT_VARIANTS_SQL = f"""WITH {sql_concordant('HLA_A')}
+SELECT ord, chr, id, dist, pos, a1, a2 FROM conc"""
+
+MULTI_GENE_CONCORDANT_VARIANTS_SQL = f"""WITH {sql_concordant(None)}
+SELECT gene, ord, id, pos, a1, a2 FROM conc"""
+
+SWAPPED_ALLELE_MATCHES_SQL = f"""WITH {sql_concordant('HLA_A')}
+SELECT ord AS panel_ord, id AS panel_id, sample_ord, sample_id, pos FROM conc
+WHERE sample_a1 = a2 AND sample_a2 = a1"""
+
+PARSE_VARIANT_IDS_SQL = f"""WITH {sql_bim('panel_bim', 'pv')},
+x AS (SELECT file, ord, id, string_split(id, ':') AS f FROM pv WHERE NOT starts_with(id, 'HLA'))
+SELECT file, ord, id, f[1] AS id_chr,
+       CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS id_pos,
+       f[3] AS ref, f[4] AS alt FROM x"""
+
+_PANEL_WINDOW = f"""{sql_bim('panel_bim', 'pv')}, {sql_bim('target_bim', 'tv')}, {sql_window('HLA_A')},
+pw AS (SELECT p.* FROM pv p JOIN win w ON p.chrom = w.chrom AND p.pos > w.lo AND p.pos < w.hi
+       WHERE p.chrom = '6' AND NOT starts_with(p.id, 'HLA'))"""
+
+USABLE_TARGET_VARIANTS_SQL = f"""WITH {_PANEL_WINDOW}
+SELECT file, ord, id, pos FROM tv WHERE id IN (SELECT id FROM pw)"""
+
+TARGET_VARIANT_MISMATCHES_SQL = f"""WITH {_PANEL_WINDOW}
+SELECT t.ord AS target_ord, t.id AS target_id, p.ord AS panel_ord, p.id AS panel_id, t.pos,
+       (t.a1 = p.a2 AND t.a2 = p.a1) AS swapped
+FROM tv t JOIN pw p ON t.chrom = '6' AND t.chrom = p.chrom AND t.pos = p.pos
+ AND least(t.a1, t.a2) = least(p.a1, p.a2) AND greatest(t.a1, t.a2) = greatest(p.a1, p.a2)
+ AND t.id <> p.id"""
+
+GENE_WINDOW_SUMMARY_SQL = f"""WITH {sql_concordant(None)},
+pw AS (SELECT w.gene, count(*) AS n FROM psnp p JOIN win w
+       ON p.chrom = w.chrom AND p.pos > w.lo AND p.pos < w.hi GROUP BY w.gene),
+sw AS (SELECT w.gene, count(*) AS n FROM sv s JOIN win w
+       ON s.chrom = '6' AND s.chrom = w.chrom AND s.pos > w.lo AND s.pos < w.hi GROUP BY w.gene),
+cw AS (SELECT gene, count(*) AS n FROM conc GROUP BY gene)
+SELECT w.gene, coalesce(pw.n, 0) AS panel_in_window, coalesce(sw.n, 0) AS sample_in_window,
+       coalesce(cw.n, 0) AS concordant
+FROM win w LEFT JOIN pw ON w.gene = pw.gene LEFT JOIN sw ON w.gene = sw.gene LEFT JOIN cw ON w.gene = cw.gene"""
