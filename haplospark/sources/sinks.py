@@ -19,9 +19,10 @@ def write_variants(variants: DataFrame, path: str) -> None:
      .write.mode("overwrite").option("sep", "\t").option("header", "false").csv(path))
 
 
-def write_tsv_gz(df: DataFrame, path: str, order_by: list[str]) -> None:
-    """Gzipped tab-separated file with a header row, globally sorted."""
-    (df.orderBy(*order_by).write.mode("overwrite")
+def write_tsv_gz(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
+    """Gzipped tab-separated file with a header row; sorted first when ``order_by`` is given."""
+    out = df.orderBy(*order_by) if order_by else df
+    (out.write.mode("overwrite")
      .option("sep", "\t").option("header", "true").option("compression", "gzip").csv(path))
 
 
