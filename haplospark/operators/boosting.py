@@ -359,7 +359,7 @@ class FitResult:
 
 def fit_many(spark: SparkSession, data: DataFrame, specs: list[ModelSpec], n_classes: int,
              n_features: int, weighted: bool = False, patience: int | None = None,
-             checkpoint_every: int = 1) -> FitResult:
+             checkpoint_every: int = 1, track_loss: bool | None = None) -> FitResult:
     """Fit several boosted models in shared Spark passes over ``data``.
 
     ``data`` has ``hap, label_id, weight, x`` and ``fold`` (use -1 for no
