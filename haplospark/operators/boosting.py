@@ -238,29 +238,41 @@ def _histogram_fn(specs, round_trees, open_nodes, rnd, n_classes, n_features, co
                         acc[key] = tuple(a + b for a, b in zip(acc[key], parts))
                     else:
                         acc[key] = parts
-        cols = {c: [] for c in ("m", "k", "node", "f", "g", "h", "g1", "h1", "gm", "hm")}
-        for (m, k), (G, H, G1, H1, GM, HM) in acc.items():
-            nodes = np.asarray(open_nodes[m][k], dtype=np.int64)
-            feats = np.nonzero(col_masks[m][k])[0]
-            if len(feats) == 0:
-                continue
-            nn, nf = len(nodes), len(feats)
-            cols["m"].append(np.full(nn * nf, m, dtype=np.int32))
-            cols["k"].append(np.full(nn * nf, k, dtype=np.int32))
-            cols["node"].append(np.repeat(nodes, nf).astype(np.int32))
-            cols["f"].append(np.tile(feats, nn).astype(np.int32))
-            cols["g"].append(np.repeat(G, nf))
-            cols["h"].append(np.repeat(H, nf))
+        if not acc:
+            return
+        keys = sorted(acc)
+        node_rows = [(m, k, j, node) for (m, k) in keys for j, node in enumerate(open_nodes[m][k])]
+        out = {"m": [], "k": [], "node": [], "g": [], "h": []}
+        arrays = {"g1": [], "h1": [], "gm": [], "hm": []}
+        use = []
+        for m, k, j, node in node_rows:
+            G, H, G1, H1, GM, HM = acc[(m, k)]
+            out["m"].append(m)
+            out["k"].append(k)
+            out["node"].append(node)
+            out["g"].append(G[j])
+            out["h"].append(H[j])
             for name, arr in (("g1", G1), ("h1", H1), ("gm", GM), ("hm", HM)):
-                cols[name].append(arr[feats, :].T.reshape(-1))
-        if cols["m"]:
-            yield pa.RecordBatch.from_pydict({c: np.concatenate(v) for c, v in cols.items()})
+                arrays[name].append(arr[:, j])
+            use.append(col_masks[m][k])
+        n_rows = len(node_rows)
+        cols = [pa.array(np.asarray(out["m"], dtype=np.int32)), pa.array(np.asarray(out["k"], dtype=np.int32)),
+                pa.array(np.asarray(out["node"], dtype=np.int32)), pa.array(np.asarray(out["g"])),
+                pa.array(np.asarray(out["h"]))]
+        for name in ("g1", "h1", "gm", "hm"):
+            flat = np.concatenate(arrays[name]) if n_rows else np.zeros(0)
+            cols.append(pa.ListArray.from_arrays(pa.array(np.arange(n_rows + 1, dtype=np.int32) * n_features),
+                                                 pa.array(flat)))
+        flat_use = np.concatenate(use) if n_rows else np.zeros(0, dtype=bool)
+        cols.append(pa.ListArray.from_arrays(pa.array(np.arange(n_rows + 1, dtype=np.int32) * n_features),
+                                             pa.array(flat_use)))
+        yield pa.RecordBatch.from_arrays(cols, names=["m", "k", "node", "g", "h", "g1", "h1", "gm", "hm", "use"])
 
     return fn
 
 
-HIST_SCHEMA = ("m int, k int, node int, f int, g double, h double, g1 double, h1 double, "
-               "gm double, hm double")
+HIST_SCHEMA = ("m int, k int, node int, g double, h double, g1 array<double>, h1 array<double>, "
+               "gm array<double>, hm array<double>, use array<boolean>")
 
 
 def _score(G, H, lam, mds):
@@ -270,41 +282,99 @@ def _score(G, H, lam, mds):
     return -(F.lit(2.0) * G * v + (H + lam) * v * v)
 
 
-def best_splits(hist: DataFrame, params: DataFrame) -> DataFrame:
-    """Best split per (model, class, node) from summed histograms; one row per node.
+def _sum_arrays(c: str, n: int) -> F.Column:
+    """Element-wise sum of the per-partition arrays of one group (one array per partition)."""
+    return F.aggregate(F.collect_list(c), F.array_repeat(F.lit(0.0), n),
+                       lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
+
+
+def _np_score(G, H, lam, mds):
+    v = -G / (H + lam)
+    v = np.where(mds > 0, np.clip(v, -np.abs(mds), np.abs(mds)), v)
+    return -(2.0 * G * v + (H + lam) * v * v)
+
+
+def _select_fn(specs: list, n_features: int):
+    """Per summed node histogram, the best feature split (NumPy over the node's features)."""
+    lam_m = np.array([sp.params.reg_lambda for sp in specs], dtype=np.float64)
+    mcw_m = np.array([sp.params.min_child_weight for sp in specs], dtype=np.float64)
+    mds_m = np.array([sp.params.max_delta_step for sp in specs], dtype=np.float64)
+
+    def matrix(col, dtype=np.float64):
+        flat = col.flatten().to_numpy(zero_copy_only=False).astype(dtype)
+        return flat.reshape(len(col), n_features)
+
+    def fn(batches):
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            c = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
+            m = c["m"].to_numpy(zero_copy_only=False)
+            G = c["g"].to_numpy(zero_copy_only=False)[:, None]
+            H = c["h"].to_numpy(zero_copy_only=False)[:, None]
+            lam, mcw, mds = lam_m[m][:, None], mcw_m[m][:, None], mds_m[m][:, None]
+            if n_features:
+                g1, h1, gm, hm = (matrix(c[x]) for x in ("g1", "h1", "gm", "hm"))
+                use = matrix(c["use"], bool)
+            else:
+                g1 = h1 = gm = hm = np.zeros((n, 1))
+                use = np.zeros((n, 1), dtype=bool)
+            g0, h0 = G - g1 - gm, H - h1 - hm
+            parent = _np_score(G, H, lam, mds)
+            with np.errstate(invalid="ignore", divide="ignore"):
+                gain_a = _np_score(g0 + gm, h0 + hm, lam, mds) + _np_score(g1, h1, lam, mds) - parent
+                gain_b = _np_score(g0, h0, lam, mds) + _np_score(g1 + gm, h1 + hm, lam, mds) - parent
+            ok_a = (h0 + hm >= mcw) & (h1 >= mcw)
+            ok_b = (h0 >= mcw) & (h1 + hm >= mcw)
+            ga = np.where(ok_a, gain_a, -np.inf)
+            gb = np.where(ok_b, gain_b, -np.inf)
+            ml = np.where(hm <= 0, h0 >= h1, ga >= gb)
+            gain = np.where(ml, ga, gb)
+            gain = np.where(use, gain, -np.inf)
+            rank = np.where(np.isfinite(gain), np.round(gain, GAIN_DIGITS), -np.inf)
+            f = rank.argmax(axis=1)          # first maximum: lowest feature index on ties
+            rows = np.arange(n)
+            best = gain[rows, f]
+            mlb = ml[rows, f]
+            gl = np.where(mlb, (g0 + gm)[rows, f], g0[rows, f])
+            hl = np.where(mlb, (h0 + hm)[rows, f], h0[rows, f])
+            gr = np.where(mlb, g1[rows, f], (g1 + gm)[rows, f])
+            hr = np.where(mlb, h1[rows, f], (h1 + hm)[rows, f])
+            valid = np.isfinite(best)
+            yield pa.RecordBatch.from_arrays(
+                [c["m"], c["k"], c["node"], pa.array(f.astype(np.int32)),
+                 pa.array(np.where(valid, best, 0.0), mask=~valid), pa.array(mlb),
+                 pa.array(gl), pa.array(hl), pa.array(gr), pa.array(hr),
+                 c["g"], c["h"]],
+                names=["m", "k", "node", "f", "gain", "missing_left", "gl", "hl", "gr", "hr", "g", "h"])
+
+    return fn
+
+
+SPLIT_SCHEMA = ("m int, k int, node int, f int, gain double, missing_left boolean, gl double, hl double, "
+                "gr double, hr double, g double, h double")
+
+
+def _sum_arrays(c: str, n: int) -> F.Column:
+    """Element-wise sum of the per-partition arrays of one group (one array per partition)."""
+    return F.aggregate(F.collect_list(c), F.array_repeat(F.lit(0.0), n),
+                       lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
+
+
+def best_splits(hist: DataFrame, specs: list, n_features: int) -> DataFrame:
+    """Best split per (model, class, node) from the partial histograms; one row per node.
 
-    ``params`` has ``m, lam, mcw, mds`` (one row per model, broadcast).
+    One ``groupBy`` adds the partitions' arrays (one array per partition and
+    node, so a group holds at most as many arrays as the state has
+    partitions); the split search over the node's features then runs in a
+    vectorised task on the summed rows.
     """
-    s = hist.groupBy("m", "k", "node", "f").agg(*[F.sum(c).alias(c) for c in
-                                                  ("g", "h", "g1", "h1", "gm", "hm")])
-    s = s.join(F.broadcast(params), "m", "inner")
-    G, H, lam, mds, mcw = F.col("g"), F.col("h"), F.col("lam"), F.col("mds"), F.col("mcw")
-    g0 = G - F.col("g1") - F.col("gm")
-    h0 = H - F.col("h1") - F.col("hm")
-    parent = _score(G, H, lam, mds)
-    # missing with the 0 side (left) or with the 1 side (right)
-    gl_a, hl_a, gr_a, hr_a = g0 + F.col("gm"), h0 + F.col("hm"), F.col("g1"), F.col("h1")
-    gl_b, hl_b, gr_b, hr_b = g0, h0, F.col("g1") + F.col("gm"), F.col("h1") + F.col("hm")
-    gain_a = _score(gl_a, hl_a, lam, mds) + _score(gr_a, hr_a, lam, mds) - parent
-    gain_b = _score(gl_b, hl_b, lam, mds) + _score(gr_b, hr_b, lam, mds) - parent
-    ok_a = (hl_a >= mcw) & (hr_a >= mcw)
-    ok_b = (hl_b >= mcw) & (hr_b >= mcw)
-    no_missing = F.col("hm") <= 0
-    s = s.withColumn("gain_a", F.when(ok_a, gain_a)).withColumn("gain_b", F.when(ok_b, gain_b))
-    left_missing = (F.when(no_missing, h0 >= F.col("h1"))
-                    .otherwise(F.coalesce(F.col("gain_a"), F.lit(-math.inf))
-                               >= F.coalesce(F.col("gain_b"), F.lit(-math.inf))))
-    s = s.withColumn("missing_left", left_missing)
-    s = s.withColumn("gain", F.when(F.col("missing_left"), F.col("gain_a")).otherwise(F.col("gain_b")))
-    s = s.select("m", "k", "node", "f", "g", "h", "missing_left", "gain",
-                 F.when(F.col("missing_left"), gl_a).otherwise(gl_b).alias("gl"),
-                 F.when(F.col("missing_left"), hl_a).otherwise(hl_b).alias("hl"),
-                 F.when(F.col("missing_left"), gr_a).otherwise(gr_b).alias("gr"),
-                 F.when(F.col("missing_left"), hr_a).otherwise(hr_b).alias("hr"))
-    rank = F.struct(F.coalesce(F.round("gain", GAIN_DIGITS), F.lit(-math.inf)).alias("g"),
-                    (-F.col("f")).alias("nf"))
-    return s.groupBy("m", "k", "node").agg(
-        F.max_by(F.struct("f", "gain", "missing_left", "gl", "hl", "gr", "hr", "g", "h"), rank).alias("b"))
+    s = hist.groupBy("m", "k", "node").agg(
+        F.sum("g").alias("g"), F.sum("h").alias("h"),
+        *[_sum_arrays(c, n_features).alias(c) for c in ("g1", "h1", "gm", "hm")],
+        F.first("use").alias("use"))
+    return s.mapInArrow(_select_fn(specs, n_features), SPLIT_SCHEMA)
 
 
 def leaf_value(G: float, H: float, p: BoosterParams) -> float:
@@ -359,7 +429,7 @@ class FitResult:
 
 def fit_many(spark: SparkSession, data: DataFrame, specs: list[ModelSpec], n_classes: int,
              n_features: int, weighted: bool = False, patience: int | None = None,
-             checkpoint_every: int = 1, track_loss: bool | None = None) -> FitResult:
+             checkpoint_every: int = 5, track_loss: bool | None = None) -> FitResult:
     """Fit several boosted models in shared Spark passes over ``data``.
 
     ``data`` has ``hap, label_id, weight, x`` and ``fold`` (use -1 for no
@@ -383,14 +453,12 @@ def fit_many(spark: SparkSession, data: DataFrame, specs: list[ModelSpec], n_cla
              .withColumn("margins", F.array_repeat(F.lit(0.0), width))
              .withColumn("loss", F.array_repeat(F.lit(0.0), n_models)))
     state = state.checkpoint(eager=True)
-    params_df = spark.createDataFrame(
-        [(m, float(s.params.reg_lambda), float(s.params.min_child_weight), float(s.params.max_delta_step))
-         for m, s in enumerate(specs)], "m int, lam double, mcw double, mds double")
     models = [BoostedModel(n_classes, n_features, [], s.params) for s in specs]
     active = [s.params.rounds > 0 for s in specs]
     groups = sorted({s.group for s in specs})
     best = {g: (math.inf, -1) for g in groups}
     history = []
+    cached = []
     max_rounds = max((s.params.rounds for s in specs), default=0)
     for rnd in range(max_rounds):
         if not any(active):
@@ -409,8 +477,8 @@ def fit_many(spark: SparkSession, data: DataFrame, specs: list[ModelSpec], n_cla
         while any(open_nodes[m][k] for m in range(n_models) for k in range(n_classes)):
             fn = _histogram_fn(specs, round_trees, open_nodes, rnd, n_classes, n_features, col_masks)
             hist = state.mapInArrow(fn, HIST_SCHEMA)
-            rows = best_splits(hist, params_df).collect()
-            chosen = {(r["m"], r["k"], r["node"]): r["b"] for r in rows}
+            rows = best_splits(hist, specs, n_features).collect()
+            chosen = {(r["m"], r["k"], r["node"]): r for r in rows}
             next_open = [[[] for _ in range(n_classes)] for _ in range(n_models)]
             for m in range(n_models):
                 p = specs[m].params
@@ -442,7 +510,14 @@ def fit_many(spark: SparkSession, data: DataFrame, specs: list[ModelSpec], n_cla
                 models[m].trees.append(round_trees[m])
         state = state.mapInArrow(_update_fn(specs, round_trees, n_classes, n_features, weighted), STATE_SCHEMA)
         if checkpoint_every and (rnd + 1) % checkpoint_every == 0:
+            # a reliable checkpoint cuts lineage; cached rounds before it are no longer needed
             state = state.checkpoint(eager=True)
+            for old in cached:
+                old.unpersist()
+            cached = []
+        else:
+            state = state.persist()
+            cached.append(state)
         losses = evaluation_losses(state, specs) if track_loss else {}
         history.append([losses.get(m) if active[m] else None for m in range(n_models)])
         for m in range(n_models):
