@@ -7,11 +7,12 @@ one tree per class, level by level (Friedman 2001; Chen and Guestrin 2016):
 * With ``p = softmax(margin)``, every row has ``g = w (p_k - [y = k])`` and
   ``h = max(2 w p_k (1 - p_k), 1e-16)``.
 * One Spark job per level: each partition sums ``g`` and ``h`` per
-  (model, class, open node, feature) over rows where the feature is 1 and
-  where it is missing (``mapInArrow``, NumPy inside the task), a ``groupBy``
-  adds the partial sums, and Spark SQL picks the best split per node.  Only
-  one row per open node reaches the driver.  The partial sums have one row
-  per (model, class, node, feature), so the shuffle does not grow with rows.
+  (model, class, open node), with one array entry per feature, over rows
+  where the feature is 1 and where it is missing (``mapInArrow``, NumPy
+  inside the task).  A ``groupBy`` on (model, class, node) adds the
+  partitions' arrays, and a vectorised task picks the best split per node.
+  Only one row per open node reaches the driver.  The shuffle carries one
+  row per (partition, model, class, node), so it does not grow with rows.
 * Features are binary, so each has a single candidate split; missing values
   go to the side with the larger gain, or to the side with more weight when
   the node saw none.
@@ -275,20 +276,8 @@ HIST_SCHEMA = ("m int, k int, node int, g double, h double, g1 array<double>, h1
                "gm array<double>, hm array<double>, use array<boolean>")
 
 
-def _score(G, H, lam, mds):
-    """Structure score of a node: G^2 / (H + lambda), or its clipped form when max_delta_step > 0."""
-    raw = -G / (H + lam)
-    v = F.when(mds > 0, F.greatest(F.least(raw, mds), -mds)).otherwise(raw)
-    return -(F.lit(2.0) * G * v + (H + lam) * v * v)
-
-
-def _sum_arrays(c: str, n: int) -> F.Column:
-    """Element-wise sum of the per-partition arrays of one group (one array per partition)."""
-    return F.aggregate(F.collect_list(c), F.array_repeat(F.lit(0.0), n),
-                       lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
-
-
 def _np_score(G, H, lam, mds):
+    """Structure score of a node: G^2 / (H + lambda), or its clipped form when max_delta_step > 0."""
     v = -G / (H + lam)
     v = np.where(mds > 0, np.clip(v, -np.abs(mds), np.abs(mds)), v)
     return -(2.0 * G * v + (H + lam) * v * v)
