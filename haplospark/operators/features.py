@@ -5,9 +5,10 @@ haplotypes.  Its REF and ALT come from the marker id (fields 3 and 4), never
 from the variant list's a1/a2; a token equal to REF encodes 0, ALT 1, and
 anything else (missing '0', '?', other letters, or a short line) is NULL.
 
-Matrices are built from long ``(gene, hap, feature_idx, value)`` rows and
-gathered per haplotype; each group holds one value per feature, so group size
-is bounded by the window's SNP count, never by the cohort.
+Matrices are built from long ``(gene, hap, feature_idx, value)`` rows, one
+per feature and haplotype, and gathered per haplotype; each group holds one
+value per feature, so group size is bounded by the window's SNP count, never
+by the cohort.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haplospark.functions.columns import encode_token, id_field, is_four_field_id
-from haplospark.sources.phased import marker_lines, of_chromosome, with_tokens
+from haplospark.session import broadcast_if_small
+from haplospark.sources.phased import marker_lines, of_chromosome, panel_haplotypes, with_tokens
 
 
 def first_marker_lines(heads: DataFrame, markers: DataFrame, chrom: str = "6") -> DataFrame:
@@ -48,11 +50,14 @@ def training_features(heads: DataFrame, concordant: DataFrame, labels: DataFrame
     Variability is judged on the lowest-ord line of each marker, over the
     haplotypes in ``labels`` ('0' and '?' count as strings; tokens missing from
     a short line do not).  ``feature_idx`` ranks the features by file order.
+    The kept-haplotype table is broadcast when a row count bounds it, so the
+    exploded tokens are reduced to per-marker minima and maxima before any
+    shuffle.
     """
     markers = concordant.select("gene", F.col("id").alias("marker"))
     lines = with_tokens(first_marker_lines(heads, markers, chrom))
     toks = lines.select("gene", "marker", "ord", F.posexplode("tokens").alias("hap", "token"))
-    kept = labels.select("gene", "hap")
+    kept = broadcast_if_small(labels.select("gene", "hap"))
     toks = toks.join(kept, ["gene", "hap"], "left_semi")
     varying = (toks.groupBy("gene", "marker", "ord")
                .agg(F.min("token").alias("lo"), F.max("token").alias("hi"))
@@ -68,32 +73,47 @@ def feature_counts(features: DataFrame) -> DataFrame:
     return features.groupBy("gene").agg(F.count(F.lit(1)).cast("int").alias("n_features"))
 
 
-def _dense_vectors(values: DataFrame, keys: list[str]) -> DataFrame:
-    """Gather ``feature_idx, value`` rows into a map per key."""
-    return values.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("feature_idx", "value"))).alias("_m"))
+def padded_tokens(tokens: str, width: int) -> F.Column:
+    """Exactly ``width`` tokens: a short (or absent) token list is padded with NULL."""
+    fill = F.array_repeat(F.lit(None).cast("string"), width)
+    return F.slice(F.concat(F.coalesce(F.col(tokens), F.array().cast("array<string>")), fill), 1, width)
 
 
-def _to_array(n_features_col: str = "n_features") -> F.Column:
-    return F.expr(f"transform(sequence(0, {n_features_col} - 1), i -> element_at(coalesce(_m, map()), i))"
-                  ).cast("array<tinyint>")
+def encoded_feature_calls(lines_with_tokens: DataFrame, features: DataFrame, width: int) -> DataFrame:
+    """``gene, hap, feature_idx, value``: one row per feature and haplotype ``0..width-1``.
 
-
-def encoded_feature_calls(lines_with_tokens: DataFrame, features: DataFrame,
-                          width: DataFrame | None = None) -> DataFrame:
-    """``gene, hap, feature_idx, value`` for the lines of feature markers.
-
-    ``lines_with_tokens`` has ``gene, marker, tokens``; ``width`` (one row with
-    ``_w``) limits haplotypes to ``0..W-1`` when given.
+    ``lines_with_tokens`` has ``gene, marker, tokens``.  A feature without a
+    line, and a haplotype beyond the end of a short line, get a NULL value, so
+    every haplotype has exactly one row per feature.
     """
     f = features.select("gene", "marker", "feature_idx", "ref", "alt")
-    joined = lines_with_tokens.select("gene", "marker", "tokens").join(f, ["gene", "marker"], "inner")
+    joined = f.join(lines_with_tokens.select("gene", "marker", "tokens"), ["gene", "marker"], "left")
     toks = joined.select("gene", "feature_idx", "ref", "alt",
-                         F.posexplode("tokens").alias("hap", "token"))
-    toks = toks.withColumn("hap", F.col("hap").cast("long"))
-    if width is not None:
-        toks = toks.join(F.broadcast(width), F.col("hap") < F.col("_w"), "inner").drop("_w")
-    return toks.select("gene", "hap", "feature_idx", encode_token("token", "ref", "alt").alias("value"))
+                         F.posexplode(padded_tokens("tokens", width)).alias("hap", "token"))
+    return toks.select("gene", F.col("hap").cast("long").alias("hap"), "feature_idx",
+                       encode_token("token", "ref", "alt").alias("value"))
+
+
+def dense_vectors(values: DataFrame, keys: list[str]) -> DataFrame:
+    """Gather complete ``feature_idx, value`` rows into ``x``, ordered by feature, per key.
+
+    Each key holds one row per feature, so sorting the gathered pairs by index
+    and keeping the values gives the vector (n log n per key).
+    """
+    pairs = F.array_sort(F.collect_list(F.struct("feature_idx", "value")))
+    return values.groupBy(*keys).agg(F.transform(pairs, lambda p: p["value"]).alias("_x"))
+
+
+def _vector(n_features: str = "n_features") -> F.Column:
+    """The gathered vector, or all NULL for a haplotype that got none."""
+    empty = F.expr(f"array_repeat(CAST(NULL AS TINYINT), {n_features})")
+    return F.coalesce(F.col("_x").cast("array<tinyint>"), empty)
+
+
+def panel_width(heads: DataFrame, chrom: str = "6") -> int:
+    """Number of haplotype columns of the chromosome's panel file (values after ``I id``)."""
+    row = panel_haplotypes(heads, chrom).agg(F.count(F.lit(1)).alias("w")).first()
+    return int(row["w"]) if row else 0
 
 
 def panel_feature_matrix(heads: DataFrame, features: DataFrame, labels: DataFrame,
@@ -101,16 +121,19 @@ def panel_feature_matrix(heads: DataFrame, features: DataFrame, labels: DataFram
     """One row per kept haplotype: ``gene, hap, allele, label_id, weight, x``.
 
     ``labels`` has ``gene, hap, allele, label_id`` (and optionally ``weight``).
+    The transpose from marker lines to haplotype rows is the one shuffle; the
+    kept-haplotype filter runs before it against a broadcast table when a row
+    count bounds that table.
     """
     lines = with_tokens(first_marker_lines(heads, features.select("gene", "marker"), chrom))
-    values = encoded_feature_calls(lines, features)
-    values = values.join(labels.select("gene", "hap"), ["gene", "hap"], "left_semi")
-    vec = _dense_vectors(values, ["gene", "hap"])
+    values = encoded_feature_calls(lines, features, panel_width(heads, chrom))
+    values = values.join(broadcast_if_small(labels.select("gene", "hap")), ["gene", "hap"], "left_semi")
+    vec = dense_vectors(values, ["gene", "hap"])
     lab_cols = ["gene", "hap", "allele", "label_id"] + (["weight"] if "weight" in labels.columns else [])
     out = (labels.select(*lab_cols)
            .join(vec, ["gene", "hap"], "left")
            .join(F.broadcast(feature_counts(features)), "gene", "inner"))
-    return out.withColumn("x", _to_array()).drop("_m", "n_features")
+    return out.withColumn("x", _vector()).drop("_x", "n_features")
 
 
 def target_feature_matrix(target_heads: DataFrame, target_haps: DataFrame, features: DataFrame,
@@ -123,9 +146,8 @@ def target_feature_matrix(target_heads: DataFrame, target_haps: DataFrame, featu
     Columns: ``gene, hap, sample_id, chromosome, x``.
     """
     lines = with_tokens(first_marker_lines(target_heads, features.select("gene", "marker"), chrom))
-    width = target_haps.agg(F.count(F.lit(1)).alias("_w"))
-    values = encoded_feature_calls(lines, features, width)
-    vec = _dense_vectors(values, ["gene", "hap"])
+    width = target_haps.count()
+    vec = dense_vectors(encoded_feature_calls(lines, features, width), ["gene", "hap"])
     # Every haplotype of the chromosome file gets one row per gene modelled on
     # that chromosome; the per-gene side has one row per gene and is broadcast.
     genes = F.broadcast(feature_counts(features).withColumn("chrom", F.lit(chrom)))
@@ -135,7 +157,7 @@ def target_feature_matrix(target_heads: DataFrame, target_haps: DataFrame, featu
     return out.select(
         "gene", "hap", "sample_id",
         F.when(F.col("hap") % 2 == 0, F.lit(f"chr{chrom}_a")).otherwise(F.lit(f"chr{chrom}_b")).alias("chromosome"),
-        _to_array().alias("x"))
+        _vector().alias("x"))
 
 
 def encode_all_calls(heads: DataFrame) -> DataFrame:

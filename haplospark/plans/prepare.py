@@ -12,7 +12,8 @@ For each requested gene the plan
 
 The order matters and is kept: persons are dropped before variability is
 judged, and two-field labels pool their counts before the threshold applies.
-All genes run in one plan; every table carries ``gene``.
+All genes run in one plan; every table carries ``gene``.  The phased panel
+is scanned once: only the lines preparation needs are kept and staged.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from haplospark.operators import labels as lab
 from haplospark.operators import matching as mat
 from haplospark.operators.loci import DEFAULT_BUILD, DEFAULT_WINDOW, gene_windows
 from haplospark.sources.bim import parse_bim
-from haplospark.sources.phased import line_heads, panel_haplotypes
+from haplospark.session import stage
+from haplospark.sources.phased import line_heads, panel_haplotypes, select_lines
 
 
 @dataclass
@@ -55,6 +57,7 @@ class TrainingSet:
     vocabulary: DataFrame      # gene, label_id, allele, n, weight
     haplotypes: DataFrame      # gene, hap, allele, label_id, n_allele, weight
     matrix: DataFrame          # gene, hap, allele, label_id, weight, x
+    lines: DataFrame | None = None   # staged panel lines the plan read
 
 
 def concordant_for(panel_bim: DataFrame, sample_bim: DataFrame, windows: DataFrame,
@@ -74,14 +77,28 @@ def complete_labels_for(panel_heads: DataFrame, genes: DataFrame, present: str =
     return lab.complete_labels(counts)
 
 
+def panel_lines(panel_phased: DataFrame, concordant: DataFrame, chrom: str = "6") -> DataFrame:
+    """The panel lines preparation reads (headers, allele lines, matched SNP lines), in one pass."""
+    return select_lines(line_heads(panel_phased), concordant.select(F.col("id").alias("marker")), chrom)
+
+
 def prepare(panel_phased: DataFrame, panel_bim: DataFrame, sample_bim: DataFrame,
             loci: DataFrame, options: PrepareOptions | None = None) -> TrainingSet:
+    """Build the training sets of the requested genes.
+
+    The panel is read once: the matched variants are staged first, then the
+    panel lines they and the allele markers need are selected and staged, and
+    labels and features are staged from those lines.  The returned matrix is
+    a lazy plan over the staged tables, so the large phased table is never
+    scanned again.
+    """
     o = options or PrepareOptions()
     windows = gene_windows(loci, o.genes, o.window, o.build)
-    heads = line_heads(panel_phased)
-    concordant = concordant_for(panel_bim, sample_bim, windows, o.chrom)
-    labels = complete_labels_for(heads, windows.select("gene"), o.present, o.chrom, o.prefix_separator)
-    features = feat.training_features(heads, concordant, labels, o.chrom)
+    concordant = stage(concordant_for(panel_bim, sample_bim, windows, o.chrom))
+    heads = stage(panel_lines(panel_phased, concordant, o.chrom))
+    labels = stage(complete_labels_for(heads, windows.select("gene"), o.present, o.chrom,
+                                       o.prefix_separator))
+    features = stage(feat.training_features(heads, concordant, labels, o.chrom))
 
     kept = labels
     if o.two_fields:
@@ -93,7 +110,7 @@ def prepare(panel_phased: DataFrame, panel_bim: DataFrame, sample_bim: DataFrame
     v = vocab.select("gene", "allele", "label_id", F.col("n").alias("n_allele"), "weight")
     haplotypes = kept.join(v, ["gene", "allele"], "inner")
     matrix = feat.panel_feature_matrix(heads, features, haplotypes, o.chrom)
-    return TrainingSet(windows, concordant, labels, features, vocab, haplotypes, matrix)
+    return TrainingSet(windows, concordant, labels, features, vocab, haplotypes, matrix, heads)
 
 
 def write_training_set(ts: TrainingSet, out_dir: str) -> None:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from haplospark.operators.loci import DEFAULT_WINDOW, gene_windows
 from haplospark.sources.bim import parse_bim
-from haplospark.sources.phased import line_heads
+from haplospark.session import stage
+from haplospark.sources.phased import line_heads, select_lines
 from haplospark.sources.tables import read_table
 
 GENE = "HLA_A"
@@ -42,6 +43,17 @@ def target_file(spark: SparkSession, data_dir: str, file: str = TARGET_FILE) ->
     return heads(spark, data_dir, "target_phased").filter(F.col("file") == file)
 
 
+def panel_label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged header and allele lines of the panel's chromosome file, selected in one pass."""
+    return stage(select_lines(heads(spark, data_dir, "panel_phased"), None, CHROM))
+
+
+def target_lines(spark: SparkSession, data_dir: str, markers: DataFrame | None = None,
+                 file: str = TARGET_FILE) -> DataFrame:
+    """Staged header lines, first line and ``markers`` lines of one target file, in one pass."""
+    return stage(select_lines(target_file(spark, data_dir, file), markers, None, allele_prefix=None))
+
+
 # Shared DuckDB fragments for the reference SQL of the queries.  Each builds
 # a CTE list over tables registered as views under their own names.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haplospark.operators import labels as lab
 from haplospark.queries.common import (CHROM, GENE, SQL_ALL_GENE_LABELS, SQL_HLA_A_LABELS, heads,
-                                       single_gene, sql_phased, table, windows)
+                                       panel_label_lines, single_gene, sql_phased, table, windows)
 from haplospark.sources.phased import marker_lines, panel_haplotypes
 
 log = logging.getLogger(__name__)
@@ -19,7 +19,7 @@ MIN_AC = 5
 
 def _gene_counts(spark, data_dir, gene=GENE):
     """Per-haplotype presence counts for one gene (markers starting with the gene name)."""
-    h = heads(spark, data_dir, "panel_phased")
+    h = panel_label_lines(spark, data_dir)
     haps = panel_haplotypes(h, CHROM)
     prefixes = lab.gene_prefixes(single_gene(spark, gene), with_separator=False)
     counts = lab.presence_counts(lab.present_alleles(h, haps, prefixes, chrom=CHROM))
@@ -33,7 +33,7 @@ def _gene_labels(spark, data_dir, gene=GENE):
 
 def _all_gene_labels(spark, data_dir, genes=None):
     """Complete-haplotype labels of every locus (markers starting with gene name + '_')."""
-    h = heads(spark, data_dir, "panel_phased")
+    h = panel_label_lines(spark, data_dir)
     haps = panel_haplotypes(h, CHROM)
     g = windows(spark, data_dir, genes).select("gene")
     prefixes = lab.gene_prefixes(g, with_separator=True)

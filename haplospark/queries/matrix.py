@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haplospark.operators import features as feat
-from haplospark.operators import labels as lab
 from haplospark.plans.prepare import PrepareOptions, TrainingSet, concordant_for, prepare
-from haplospark.queries.common import (CHROM, GENE, SQL_CHR6, SQL_HLA_A_LABELS, TARGET_FILE, heads,
-                                       sql_concordant, sql_phased, table, windows)
-from haplospark.queries.labels import _gene_labels
+from haplospark.queries.common import (CHROM, GENE, SQL_CHR6, SQL_HLA_A_LABELS, heads, sql_concordant,
+                                       sql_phased, table, target_lines, windows)
 from haplospark.sources import phased
 
 
@@ -39,30 +37,20 @@ def encode_alleles(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.encode_all_calls(heads(spark, data_dir, "panel_phased"))
 
 
-def _features(spark, data_dir, gene=GENE):
-    h = heads(spark, data_dir, "panel_phased")
-    labels = _gene_labels(spark, data_dir, gene)
-    return feat.training_features(h, _concordant_markers(spark, data_dir, gene), labels, CHROM), labels, h
-
-
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered HLA_A features: concordant SNPs that vary over kept haplotypes."""
-    f, _, _ = _features(spark, data_dir)
-    return f.select("feature_idx", "marker", "ref", "alt")
+    return hla_a_training_set(spark, data_dir).features.select("feature_idx", "marker", "ref", "alt")
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 0/1 vector per kept HLA_A haplotype with its label and label code."""
-    f, labels, h = _features(spark, data_dir)
-    lh = lab.labelled_haplotypes(labels)
-    m = feat.panel_feature_matrix(h, f, lh, CHROM)
-    return m.select("hap", "allele", "label_id", "x")
+    return hla_a_training_set(spark, data_dir).matrix.select("hap", "allele", "label_id", "x")
 
 
 def align_target_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every target haplotype with exactly the HLA_A features in model order."""
-    f, _, _ = _features(spark, data_dir)
-    th = heads(spark, data_dir, "target_phased").filter(F.col("file") == TARGET_FILE)
+    f = hla_a_training_set(spark, data_dir).features
+    th = target_lines(spark, data_dir, f.select("marker"))
     haps = phased.target_haplotypes(th)
     x = feat.target_feature_matrix(th, haps, f, CHROM)
     return x.select("hap", "sample_id", "chromosome", "x")

@@ -22,9 +22,9 @@ from haplospark.operators.trials import PARAM_COLUMNS, best_trials, dedupe_trial
 from haplospark.plans import models as pm
 from haplospark.plans.prepare import PrepareOptions, TrainingSet, prepare, write_training_set
 from haplospark.plans.trial_store import TRIAL_SCHEMA, read_trials, upsert_trials
-from haplospark.queries.common import CHROM, GENE, TARGET_FILE, heads, table
+from haplospark.queries.common import CHROM, GENE, table, target_lines
 from haplospark.queries.matrix import hla_a_training_set
-from haplospark.session import checkpoint_root, work_dir
+from haplospark.session import checkpoint_root, stage, work_dir
 from haplospark.sources import phased
 from haplospark.sources.sinks import write_variants
 
@@ -43,9 +43,9 @@ DEFAULT_TRIAL = {"trial": -1, "target": None, "max_depth": 6.0, "min_child_weigh
 
 
 def materialized(ts: TrainingSet) -> TrainingSet:
-    """Checkpoint the matrix, features and vocabulary so later jobs reuse them."""
-    return TrainingSet(ts.windows, ts.concordant, ts.labels, ts.features.checkpoint(),
-                       ts.vocabulary.checkpoint(), ts.haplotypes, ts.matrix.checkpoint())
+    """Stage the vocabulary and matrix (features and labels are staged already) for reuse."""
+    return TrainingSet(ts.windows, ts.concordant, ts.labels, ts.features, stage(ts.vocabulary),
+                       ts.haplotypes, stage(ts.matrix), ts.lines)
 
 
 def _hla_a(spark, data_dir, gene=GENE) -> TrainingSet:
@@ -212,9 +212,10 @@ def train_final_model(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def _impute(spark, data_dir, models: dict) -> DataFrame:
-    th = heads(spark, data_dir, "target_phased").filter(F.col("file") == TARGET_FILE)
+    features = pm.model_features(spark, models)
+    th = target_lines(spark, data_dir, features.select("marker"))
     haps = phased.target_haplotypes(th)
-    x = target_feature_matrix(th, haps, pm.model_features(spark, models), CHROM)
+    x = target_feature_matrix(th, haps, features, CHROM)
     probs = predict_probabilities(x, {g: gm.model for g, gm in models.items()}, "gene")
     return pm.hard_calls(probs, {g: gm.alleles for g, gm in models.items()})
 
@@ -274,7 +275,7 @@ def impute_all_genes(spark: SparkSession, data_dir: str, model_dir: str | None =
     write_training_set(ts, path)
     stored = TrainingSet(ts.windows, ts.concordant, ts.labels,
                          spark.read.parquet(f"{path}/features"), spark.read.parquet(f"{path}/vocabulary"),
-                         ts.haplotypes, spark.read.parquet(f"{path}/matrix"))
+                         ts.haplotypes, spark.read.parquet(f"{path}/matrix"), ts.lines)
     k_by_gene = {r["gene"]: r["k"] for r in stored.vocabulary.groupBy("gene").agg(F.count(F.lit(1)).alias("k")).collect()}
     f_by_gene = {r["gene"]: r["f"] for r in stored.features.groupBy("gene").agg(F.count(F.lit(1)).alias("f")).collect()}
     models = {}

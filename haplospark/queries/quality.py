@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from haplospark.operators import matching as mat
 from haplospark.operators import quality as q
-from haplospark.queries.common import CHROM, GENE, TARGET_FILE, heads, sql_bim, sql_phased, table, variants
+from haplospark.queries.common import (CHROM, GENE, TARGET_FILE, heads, sql_bim, sql_phased, table, target_lines,
+                                       variants)
 from haplospark.queries.labels import _gene_labels
-from haplospark.queries.matrix import _concordant_markers, _features
+from haplospark.queries.matrix import _concordant_markers, hla_a_training_set
 from haplospark.queries.variants import _window_rows
 from haplospark.session import work_dir
 from haplospark.sources import phased
@@ -76,8 +77,9 @@ def qc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     window_rows = _window_rows(spark, data_dir)
     snvs = mat.snv_variants(window_rows)
-    features, labels, panel_heads = _features(spark, data_dir)
-    target_heads = heads(spark, data_dir, "target_phased").filter(F.col("file") == TARGET_FILE)
+    ts = hla_a_training_set(spark, data_dir)
+    features, labels, panel_heads = ts.features, ts.labels, ts.lines
+    target_heads = target_lines(spark, data_dir)
 
     def n(name, df):
         return df.agg(F.count(F.lit(1)).cast("long").alias("value")).select(F.lit(name).alias("metric"), "value")

@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -59,3 +60,28 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/haplospark-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a reliable checkpoint in the shared folder and read it back.
+
+    Later jobs read the staged rows instead of re-running the plan that made
+    them, and a lost executor costs a re-read, not a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+# Largest side, in rows, that a join may broadcast after counting it.  The
+# sides passed here are narrow (ids, positions, small flags), so this bound
+# keeps every broadcast under a few tens of megabytes.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    Count ``df`` only when it is cheap to (staged or small); above the bound
+    the join falls back to a shuffle join on its keys.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

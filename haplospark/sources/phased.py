@@ -140,3 +140,34 @@ def file_widths(heads: DataFrame) -> DataFrame:
                         F.when(F.col("tag") == "I", 0).otherwise(1).alias("pref"))
     best = ranked.groupBy("file").agg(F.min_by("body", F.struct("pref", "ord")).alias("body"))
     return best.select("file", (F.size(F.split("body", " ")) - 2).cast("long").alias("width"))
+
+
+def select_lines(heads: DataFrame, markers: DataFrame | None = None, chrom: str | None = None,
+                 allele_prefix: str | None = "HLA") -> DataFrame:
+    """The lines a preparation or imputation job reads, taken in one pass over ``heads``.
+
+    Keeps, from the chromosome's file (every file when ``chrom`` is None):
+    header lines, each file's first line (so header checks still see it),
+    marker lines whose marker starts with ``allele_prefix``, and marker lines
+    whose marker is in ``markers`` (a one-column ``marker`` table).  The
+    marker table is broadcast only after a row count bounds it; otherwise the
+    join shuffles.  Every repeated line is kept, so first-line and
+    lowest-ord rules give the same answer on the selection as on ``heads``.
+    """
+    from haplospark.session import broadcast_if_small
+
+    lines = of_chromosome(heads, chrom) if chrom is not None else heads
+    # File and ord are two narrow columns, so finding each file's first line
+    # reads little of the table; there is one row per file.
+    firsts = (lines.groupBy("file").agg(F.min("ord").alias("_first_ord"))
+              .withColumnRenamed("file", "_first_file"))
+    keep = F.col("tag").isin(*HEADER_TAGS) | F.col("_first_ord").isNotNull()
+    if allele_prefix:
+        keep = keep | F.coalesce(F.col("marker").startswith(allele_prefix), F.lit(False))
+    out = lines.join(F.broadcast(firsts),
+                     (lines.file == firsts._first_file) & (lines.ord == firsts._first_ord), "left")
+    if markers is not None:
+        m = broadcast_if_small(markers.select(F.col("marker").alias("_sel")).distinct())
+        out = out.join(m, out.marker == m._sel, "left")
+        keep = keep | F.col("_sel").isNotNull()
+    return out.filter(keep).select(*heads.columns)
