@@ -64,13 +64,17 @@ class BoosterParams:
 
 @dataclass
 class Tree:
-    """One class tree; node 0 is the root and leaves have ``feature == -1``."""
+    """One class tree; node 0 is the root and leaves have ``feature == -1``.
+
+    ``gain`` is the loss reduction of a node's split (0 for leaves).
+    """
     feature: list = field(default_factory=list)
     left: list = field(default_factory=list)
     right: list = field(default_factory=list)
     missing_left: list = field(default_factory=list)
     value: list = field(default_factory=list)
     depth: list = field(default_factory=list)
+    gain: list = field(default_factory=list)
 
     def add(self, depth: int) -> int:
         self.feature.append(-1)
@@ -79,6 +83,7 @@ class Tree:
         self.missing_left.append(True)
         self.value.append(0.0)
         self.depth.append(depth)
+        self.gain.append(0.0)
         return len(self.feature) - 1
 
     def arrays(self):
@@ -129,23 +134,25 @@ class BoostedModel:
             for k, t in enumerate(round_trees):
                 for n in range(len(t.feature)):
                     rows.append((r, k, n, int(t.feature[n]), int(t.left[n]), int(t.right[n]),
-                                 bool(t.missing_left[n]), float(t.value[n])))
+                                 bool(t.missing_left[n]), float(t.value[n]), float(t.gain[n])))
         return rows
 
     @staticmethod
     def from_rows(rows, n_classes: int, n_features: int, params: BoosterParams) -> "BoostedModel":
         n_rounds = 1 + max((r[0] for r in rows), default=-1)
         trees = [[Tree() for _ in range(n_classes)] for _ in range(n_rounds)]
-        for r, k, n, f, lft, rgt, ml, v in sorted(rows):
+        for row in sorted(rows):
+            r, k, n, f, lft, rgt, ml, v = row[:8]
             t = trees[r][k]
             while len(t.feature) <= n:
                 t.add(0)
             t.feature[n], t.left[n], t.right[n], t.missing_left[n], t.value[n] = f, lft, rgt, ml, v
+            t.gain[n] = float(row[8]) if len(row) > 8 and row[8] is not None else 0.0
         return BoostedModel(n_classes, n_features, trees, params)
 
 
 TREE_SCHEMA = ("round int, class int, node int, feature_idx int, left int, right int, "
-               "missing_left boolean, value double")
+               "missing_left boolean, value double, gain double")
 
 
 def softmax(m: np.ndarray) -> np.ndarray:
@@ -484,6 +491,7 @@ def fit_many(spark: SparkSession, data: DataFrame, specs: list[ModelSpec], n_cla
                         d = tree.depth[node] + 1
                         lft, rgt = tree.add(d), tree.add(d)
                         tree.feature[node], tree.left[node], tree.right[node] = b["f"], lft, rgt
+                        tree.gain[node] = float(b["gain"])
                         tree.missing_left[node] = bool(b["missing_left"])
                         tree.value[lft] = leaf_value(b["gl"], b["hl"], p)
                         tree.value[rgt] = leaf_value(b["gr"], b["hr"], p)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haplospark.functions.columns import ALLELE_PRESENT, two_field_label
+from haplospark.session import broadcast_if_small
 from haplospark.sources.phased import marker_lines, of_chromosome, with_tokens
 
 
@@ -95,11 +96,13 @@ def allele_counts(labels: DataFrame, label_col: str = "allele") -> DataFrame:
 def min_allele_count(labels: DataFrame, min_ac: int, label_col: str = "allele") -> DataFrame:
     """Haplotypes whose label occurs at least ``min_ac`` times (single haplotypes removed).
 
-    Adds ``n``, the label's count, with a window over the gene's label groups.
+    Adds ``n``, the label's count.  A common allele can carry a large share of
+    all haplotypes, so counts are aggregated map-side (one row per label) and
+    joined back, rather than gathering each label's haplotypes in a window.
     """
-    w = Window.partitionBy("gene", label_col)
-    return (labels.withColumn("n", F.count(F.lit(1)).over(w))
-            .filter(F.col("n") >= min_ac))
+    counts = (labels.groupBy("gene", label_col).agg(F.count(F.lit(1)).alias("n"))
+              .filter(F.col("n") >= min_ac))
+    return labels.join(broadcast_if_small(counts), ["gene", label_col], "inner")
 
 
 def label_vocabulary(counts: DataFrame) -> DataFrame:

@@ -111,7 +111,8 @@ def load_models(spark: SparkSession, model_dir: str, genes: list[str] | None = N
         bp = BoosterParams(**{k: (int(p[k]) if k in ("max_depth", "rounds", "seed") else p[k])
                               for k in PARAM_KEYS})
         nodes = (spark.read.parquet(f"{model_dir}/trees").filter(F.col("gene") == gene)
-                 .select("round", "class", "node", "feature_idx", "left", "right", "missing_left", "value")
+                 .select("round", "class", "node", "feature_idx", "left", "right", "missing_left", "value",
+                         "gain")
                  .collect())
         model = BoostedModel.from_rows([tuple(r) for r in nodes], p["n_classes"], p["n_features"], bp)
         feats = sorted(spark.read.parquet(f"{model_dir}/features").filter(F.col("gene") == gene).collect(),

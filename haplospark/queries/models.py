@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haplospark.operators import tuning
@@ -289,8 +289,9 @@ def impute_all_genes(spark: SparkSession, data_dir: str, model_dir: str | None =
     return _impute(spark, data_dir, loaded).select("gene", "hap", "sample_id", "chromosome", "hard_call")
 
 
-def cross_validated_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per HLA_A allele: share of held-out haplotypes called correctly by the fold that held them out."""
+def _held_out_calls(spark, data_dir):
+    """Under 5-fold cross-validation, each kept HLA_A haplotype's label code and the code called
+    for it by the model that held it out (``label_id, pred``), plus the gene's vocabulary."""
     ts = _hla_a(spark, data_dir)
     k, f = _shape(ts, GENE)
     trial = stored_best_trial(spark, data_dir, GENE)
@@ -300,7 +301,48 @@ def cross_validated_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     held = res.state.select(
         "label_id", F.slice("margins", F.col("fold") * k + 1, k).alias("m"))
     pred = held.select("label_id", (F.array_position("m", F.array_max("m")) - 1).cast("int").alias("pred"))
+    vocab = ts.vocabulary.filter(F.col("gene") == GENE).select("label_id", "allele")
+    return pred, vocab
+
+
+def cross_validated_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per HLA_A allele: share of held-out haplotypes called correctly by the fold that held them out."""
+    pred, vocab = _held_out_calls(spark, data_dir)
     acc = pred.groupBy("label_id").agg(F.count(F.lit(1)).alias("n"),
                                        F.avg((F.col("pred") == F.col("label_id")).cast("double")).alias("accuracy"))
-    vocab = ts.vocabulary.filter(F.col("gene") == GENE).select("label_id", "allele")
     return acc.join(F.broadcast(vocab), "label_id").select("allele", "n", "accuracy")
+
+
+def allele_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of (true allele, called allele) over held-out HLA_A haplotypes under cross-validation.
+
+    Off-diagonal rows show which alleles the model mistakes for which; the
+    pair table has at most K x K rows and the vocabulary (K rows) is broadcast.
+    """
+    pred, vocab = _held_out_calls(spark, data_dir)
+    pairs = pred.groupBy("label_id", "pred").agg(F.count(F.lit(1)).alias("n"))
+    true_v = F.broadcast(vocab.select("label_id", F.col("allele").alias("true_allele")))
+    called_v = F.broadcast(vocab.select(F.col("label_id").alias("pred"), F.col("allele").alias("called_allele")))
+    out = pairs.join(true_v, "label_id").join(called_v, "pred")
+    total = F.sum("n").over(Window.partitionBy("true_allele"))
+    return out.select("true_allele", "called_allele", "n", (F.col("n") / total).alias("share"))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per HLA_A SNP feature of the refitted model: splits on it, their total gain and its share.
+
+    Every feature is listed, unused ones with zero.  The node table is the
+    model itself (rounds x classes x nodes), so it is built from the fitted
+    trees; the per-feature sums run on Spark.
+    """
+    ts = _hla_a(spark, data_dir)
+    gm = _train(spark, data_dir, GENE, ts)
+    nodes = spark.createDataFrame(gm.model.to_rows(), TREE_SCHEMA).filter(F.col("feature_idx") >= 0)
+    per = nodes.groupBy("feature_idx").agg(F.count(F.lit(1)).alias("n_splits"), F.sum("gain").alias("total_gain"))
+    feats = ts.features.filter(F.col("gene") == GENE).select("feature_idx", "marker")
+    out = feats.join(per, "feature_idx", "left").select(
+        "feature_idx", "marker", F.coalesce("n_splits", F.lit(0)).cast("long").alias("n_splits"),
+        F.coalesce("total_gain", F.lit(0.0)).alias("total_gain"))
+    share = F.col("total_gain") / F.sum("total_gain").over(Window.partitionBy())
+    # One row per feature: the global share window covers the model's feature list only.
+    return out.withColumn("share", F.coalesce(share, F.lit(0.0)))

@@ -15,10 +15,11 @@ from haplospark.plans.models import hard_calls
 SCHEMA = "hap long, label_id int, weight double, x array<tinyint>"
 
 
-def brute_force_fit(X, y, w, k, p: BoosterParams):
+def brute_force_fit(X, y, w, k, p: BoosterParams, gains: dict | None = None):
     """Level-wise softmax boosting over binary features with missing values, in plain NumPy.
 
     Exhaustive: every node tries every feature and both missing directions.
+    When ``gains`` is given, each split adds its gain to ``gains[feature]``.
     """
     n, nf = X.shape
     margins = np.zeros((n, k))
@@ -80,7 +81,9 @@ def brute_force_fit(X, y, w, k, p: BoosterParams):
                     if best is None or best[3] <= p.gamma or best[3] <= 0:
                         add[rows, c] = leaf(G, H)
                         continue
-                    _, f, ml, _ = best
+                    _, f, ml, split_gain = best
+                    if gains is not None:
+                        gains[f] = gains.get(f, 0.0) + split_gain
                     go_left = np.where(X[:, f] < 0, ml, X[:, f] == 0)
                     nxt += [(rows & go_left, depth + 1), (rows & ~go_left, depth + 1)]
                 frontier = nxt
@@ -120,6 +123,24 @@ def test_spark_fit_equals_brute_force(spark, weighted):
     assert np.allclose(model.margins(X), expected, atol=1e-9)
 
 
+def test_split_gains_equal_brute_force(spark):
+    X, y, w = make_data(seed=11)
+    p = BoosterParams(max_depth=3, eta=0.3, min_child_weight=1.0, gamma=0.0, rounds=2)
+    model = fit(spark, to_df(spark, X, y, w), p, 3, X.shape[1])
+    expected = {}
+    brute_force_fit(X, y, np.ones_like(w), 3, p, expected)
+    got = {}
+    for row in model.to_rows():
+        feature, gain = row[3], row[8]
+        if feature >= 0:
+            assert gain > 0
+            got[feature] = got.get(feature, 0.0) + gain
+        else:
+            assert gain == 0.0
+    assert got.keys() == expected.keys()
+    assert all(abs(got[f] - expected[f]) < 1e-9 for f in got)
+
+
 def test_fit_does_not_depend_on_partitioning(spark):
     X, y, w = make_data(seed=3)
     p = BoosterParams(max_depth=2, rounds=2, subsample=0.8, colsample_bytree=0.7, seed=5)
