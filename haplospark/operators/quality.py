@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from haplospark.functions.columns import (ALLELE_ABSENT, ALLELE_PRESENT, chrom_name, id_field,
                                           is_four_field_id, n_id_fields, unordered_pair_equal)
+from haplospark.session import broadcast_if_small
 from haplospark.sources.bim import split_bim_lines
 from haplospark.sources.phased import file_widths, id_line_values, marker_lines, with_tokens
 
@@ -45,15 +46,19 @@ def phased_line_problems(heads: DataFrame, table: str) -> DataFrame:
     'carriage_return' (line ends in CR) and 'repeated_marker' (an earlier line
     of the same file has the same marker).  One file's widths table is one row.
     """
-    lines = with_tokens(marker_lines(heads))
+    lines = with_tokens(marker_lines(heads)).select("file", "ord", "marker", "n_tokens", "has_cr")
     widths = file_widths(heads)
-    first = Window.partitionBy("file", "marker").orderBy("ord")
+    # A marker may repeat on many lines, so its first line is found by an
+    # aggregate that combines map-side; only repeated markers are joined back.
+    repeated = (lines.groupBy("file", "marker")
+                .agg(F.count(F.lit(1)).alias("_n"), F.min("ord").alias("_first"))
+                .filter(F.col("_n") > 1).drop("_n"))
     lines = (lines.join(F.broadcast(widths), "file", "left")
-             .withColumn("_rank", F.row_number().over(first)))
+             .join(broadcast_if_small(repeated), ["file", "marker"], "left"))
     reasons = F.array(
         F.when(F.col("n_tokens") != F.col("width"), F.lit("width")),
         F.when(F.col("has_cr"), F.lit("carriage_return")),
-        F.when(F.col("_rank") > 1, F.lit("repeated_marker")))
+        F.when(F.col("ord") > F.col("_first"), F.lit("repeated_marker")))
     out = lines.select(F.lit(table).alias("table"), "file", "ord", "marker",
                        F.explode(F.array_compact(reasons)).alias("reason"))
     return out

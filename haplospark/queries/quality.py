@@ -14,7 +14,7 @@ from haplospark.queries.common import (CHROM, GENE, TARGET_FILE, heads, sql_bim,
 from haplospark.queries.labels import _gene_labels
 from haplospark.queries.matrix import _concordant_markers, hla_a_training_set
 from haplospark.queries.variants import _window_rows
-from haplospark.session import work_dir
+from haplospark.session import stage, work_dir
 from haplospark.sources import phased
 from haplospark.sources.bim import parse_bim
 from haplospark.sources.sinks import write_quarantine
@@ -27,18 +27,19 @@ def _union(dfs: list[DataFrame]) -> DataFrame:
 def validate_phased_lines(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Phased marker lines with a wrong width, a carriage return or a repeated marker.
 
-    The failing lines are also appended to a quarantine table.
+    The failing lines are staged once, appended to a quarantine table and
+    returned from the staged copy, so the tables are checked in one run.
     """
-    problems = _union([q.phased_line_problems(heads(spark, data_dir, t), t)
-                       for t in ("panel_phased", "target_phased")])
+    problems = stage(_union([q.phased_line_problems(heads(spark, data_dir, t), t)
+                             for t in ("panel_phased", "target_phased")]))
     write_quarantine(problems, quarantine or work_dir(spark, "quarantine-phased"))
     return problems
 
 
 def validate_variant_lines(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Variant-list lines that fail to parse or whose id disagrees with the fields."""
-    problems = _union([q.variant_line_problems(table(spark, data_dir, t), t)
-                       for t in ("panel_bim", "sample_bim", "target_bim")])
+    problems = stage(_union([q.variant_line_problems(table(spark, data_dir, t), t)
+                             for t in ("panel_bim", "sample_bim", "target_bim")]))
     write_quarantine(problems, quarantine or work_dir(spark, "quarantine-variants"))
     return problems
 
@@ -113,7 +114,7 @@ def _phased_problems_sql(table: str) -> str:
   SELECT l.file, l.ord, l.marker,
          [CASE WHEN l.n_tokens <> w.width THEN 'width' END,
           CASE WHEN l.has_cr THEN 'carriage_return' END,
-          CASE WHEN row_number() OVER (PARTITION BY l.file, l.marker ORDER BY l.ord) > 1
+          CASE WHEN l.ord > min(l.ord) OVER (PARTITION BY l.file, l.marker)
                THEN 'repeated_marker' END] AS rs
   FROM {table}_l l LEFT JOIN {table}_w w ON l.file = w.file WHERE NOT l.is_header) x,
   unnest(list_filter(rs, lambda r: r IS NOT NULL)) AS u(reason)"""
