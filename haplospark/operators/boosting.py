@@ -555,28 +555,42 @@ def fit(spark: SparkSession, data: DataFrame, params: BoosterParams, n_classes:
 
 
 def predict_fn(models_by_key: dict, key_col: str | None):
-    """``mapInArrow`` function adding ``probs`` (softmax of summed leaf values) to each row."""
+    """``mapInArrow`` function adding ``probs`` (softmax of summed leaf values) to each row.
+
+    Rows are grouped by model key with NumPy, each group is scored as one
+    matrix, and the probabilities are written into one flat buffer whose
+    per-row offsets follow each row's class count, so no Python runs per row.
+    """
 
     def fn(batches):
         for batch in batches:
             names = batch.schema.names
-            keys = (batch.column(names.index(key_col)).to_pylist() if key_col
-                    else [None] * batch.num_rows)
+            n = batch.num_rows
+            if key_col:
+                enc = batch.column(names.index(key_col)).dictionary_encode()
+                codes = enc.indices.to_numpy(zero_copy_only=False)
+                groups = [(key, np.nonzero(codes == i)[0]) for i, key in enumerate(enc.dictionary.to_pylist())]
+                groups = [(key, idx) for key, idx in groups if len(idx)]
+            else:
+                groups = [(None, np.arange(n))]
+            widths = np.zeros(n, dtype=np.int64)
+            for key, idx in groups:
+                widths[idx] = models_by_key[key].n_classes
+            offsets = np.zeros(n + 1, dtype=np.int64)
+            np.cumsum(widths, out=offsets[1:])
+            flat = np.zeros(offsets[-1], dtype=np.float64)
             xs = batch.column(names.index("x"))
-            probs_out = [None] * batch.num_rows
-            for key in set(keys):
+            for key, idx in groups:
                 model = models_by_key[key]
-                idx = np.asarray([i for i, kk in enumerate(keys) if kk == key], dtype=np.int64)
                 sub = xs.take(pa.array(idx))
-                flat = sub.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int8)
-                X = flat.reshape(len(idx), model.n_features) if model.n_features \
+                vals = sub.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int8)
+                X = vals.reshape(len(idx), model.n_features) if model.n_features \
                     else np.zeros((len(idx), 0), dtype=np.int8)
                 P = softmax(model.margins(X))
-                for j, i in enumerate(idx):
-                    probs_out[i] = P[j].tolist()
+                flat[offsets[idx][:, None] + np.arange(model.n_classes)[None, :]] = P
+            probs = pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(flat)).cast(pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(i) for i in range(batch.num_columns)]
-                + [pa.array(probs_out, type=pa.list_(pa.float64()))],
+                [batch.column(i) for i in range(batch.num_columns)] + [probs],
                 names=names + ["probs"])
 
     return fn

@@ -200,3 +200,22 @@ def test_cross_validation_models_hold_out_their_fold(spark):
         expected = brute_force_fit(X[train], y[train], np.ones(train.sum()), 3, p)
         assert np.allclose(m.margins(X[train]), expected, atol=1e-9)
     assert len(res.history) == 2 and all(v is not None for v in res.history[-1])
+
+
+def test_predictions_for_interleaved_genes_with_different_class_counts(spark):
+    X2, y2, w2 = make_data(seed=21, k=2)
+    X3, y3, w3 = make_data(seed=22, k=3)
+    p = BoosterParams(max_depth=2, rounds=2)
+    m2 = fit(spark, to_df(spark, X2, y2, w2), p, 2, X2.shape[1])
+    m3 = fit(spark, to_df(spark, X3, y3, w3), p, 3, X3.shape[1])
+    rows = []
+    for i in range(40):
+        gene, X = ("g2", X2) if i % 3 else ("g3", X3)
+        rows.append((i, gene, [None if v < 0 else int(v) for v in X[i]]))
+    df = spark.createDataFrame(rows, "hap long, gene string, x array<tinyint>").repartition(3)
+    got = {r["hap"]: r["probs"] for r in predict_probabilities(df, {"g2": m2, "g3": m3}, "gene").collect()}
+    for i in range(40):
+        model, X = (m2, X2) if i % 3 else (m3, X3)
+        expected = softmax(model.margins(X[i:i + 1]))[0]
+        assert len(got[i]) == model.n_classes
+        assert np.allclose(got[i], expected, atol=1e-12)
