@@ -67,7 +67,8 @@ def _folded(ts: TrainingSet, gene: str, nfolds: int = NFOLDS, seed: int = SEED)
 def stored_best_trial(spark: SparkSession, data_dir: str, gene: str) -> dict:
     """The best stored trial of any run for ``gene`` (ties: lowest run, then trial), else defaults."""
     best = best_trials(table(spark, data_dir, "tuning_trials")).filter(F.col("gene") == gene)
-    rows = sorted(best.collect(), key=lambda r: (-r["target"], r["run_id"], r["trial"]))
+    # Top one across runs, ranked on Spark (a per-partition top-1, then a merge).
+    rows = best.orderBy(F.desc("target"), "run_id", "trial").limit(1).collect()
     if not rows:
         log.info("%s: no stored trial; using default settings", gene)
         return dict(DEFAULT_TRIAL)
