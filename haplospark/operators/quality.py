@@ -111,19 +111,25 @@ def _duplicates(rows: DataFrame, table: str) -> DataFrame:
 def target_missingness(heads: DataFrame, haps: DataFrame) -> DataFrame:
     """Per haplotype of a target file: four-field-id marker lines, uncalled ones, rate.
 
-    ``haps`` has ``file, hap``.  A call is unusable when the token is neither
-    REF nor ALT of the id, or is missing from a short line.
+    ``haps`` has ``file, hap`` (from the staged header table).  A call is
+    unusable when the token is neither REF nor ALT of the id, or is missing
+    from a short line.  Each line is padded to its file's width, so every
+    haplotype has one row per line and a single aggregate (combined map-side)
+    gives both counts in one pass over the lines.
     """
+    widths = haps.groupBy("file").agg(F.count(F.lit(1)).cast("int").alias("_w"))
     lines = with_tokens(marker_lines(heads).filter(is_four_field_id("marker")))
-    lines = lines.withColumn("ref", id_field("marker", 3)).withColumn("alt", id_field("marker", 4))
-    n_lines = lines.groupBy("file").agg(F.count(F.lit(1)).alias("n_lines"))
-    toks = lines.select("file", "ref", "alt", F.posexplode("tokens").alias("hap", "token"))
-    called = (toks.filter((F.col("token") == F.col("ref")) | (F.col("token") == F.col("alt")))
-              .groupBy("file", "hap").agg(F.count(F.lit(1)).alias("n_called"))
-              .withColumn("hap", F.col("hap").cast("long")))
-    out = (haps.select("file", "hap").join(called, ["file", "hap"], "left")
-           .join(F.broadcast(n_lines), "file", "inner"))
-    n_unc = (F.col("n_lines") - F.coalesce("n_called", F.lit(0))).cast("long")
+    lines = (lines.select("file", "tokens", id_field("marker", 3).alias("ref"), id_field("marker", 4).alias("alt"))
+             .join(F.broadcast(widths), "file", "inner"))
+    fill = F.array_repeat(F.lit(None).cast("string"), F.col("_w"))
+    padded = F.slice(F.concat("tokens", fill), 1, F.col("_w"))
+    toks = lines.select("file", "ref", "alt", F.posexplode(padded).alias("hap", "token"))
+    usable = (F.col("token") == F.col("ref")) | (F.col("token") == F.col("alt"))
+    per_hap = (toks.groupBy("file", "hap")
+               .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(F.coalesce(usable, F.lit(False))).alias("n_called"))
+               .withColumn("hap", F.col("hap").cast("long")))
+    out = haps.select("file", "hap").join(per_hap, ["file", "hap"], "inner")
+    n_unc = (F.col("n_lines") - F.col("n_called")).cast("long")
     return out.select("file", "hap", F.col("n_lines").cast("long").alias("n_lines"),
                       n_unc.alias("n_uncalled"), (n_unc / F.col("n_lines")).alias("rate"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haplospark.functions.columns import HEADER_TAGS, file_of_chromosome, strip_cr
+from haplospark.session import broadcast_if_small, stage
 
 
 def line_heads(raw: DataFrame) -> DataFrame:
@@ -107,9 +108,10 @@ def valid_header(headers: DataFrame) -> DataFrame:
 def require_valid_headers(heads: DataFrame) -> DataFrame:
     """Fail when any file's first line is not a ``P pedigree`` or ``I id`` header.
 
-    Returns the header table (one row per file) for reuse.
+    Returns the header table (one row per file), staged so that the check and
+    later readers of the headers share one pass over the lines.
     """
-    headers = valid_header(file_headers(heads))
+    headers = stage(valid_header(file_headers(heads)))
     bad = [r["file"] for r in headers.filter(~F.col("valid")).select("file").collect()]
     if bad:
         raise ValueError("phased files without a 'P pedigree' or 'I id' header line: "
@@ -154,8 +156,6 @@ def select_lines(heads: DataFrame, markers: DataFrame | None = None, chrom: str
     join shuffles.  Every repeated line is kept, so first-line and
     lowest-ord rules give the same answer on the selection as on ``heads``.
     """
-    from haplospark.session import broadcast_if_small
-
     lines = of_chromosome(heads, chrom) if chrom is not None else heads
     # File and ord are two narrow columns, so finding each file's first line
     # reads little of the table; there is one row per file.
