@@ -137,16 +137,17 @@ def panel_feature_matrix(heads: DataFrame, features: DataFrame, labels: DataFram
 
 
 def target_feature_matrix(target_heads: DataFrame, target_haps: DataFrame, features: DataFrame,
-                          chrom: str = "6") -> DataFrame:
+                          chrom: str = "6", width: int | None = None) -> DataFrame:
     """Every target haplotype gets exactly the model's features, in model order.
 
     ``target_haps`` has ``hap, sample_id`` for the chromosome file; a feature
     without a target line with exactly the same marker is NULL.  Haplotypes
-    that share no marker with the model still get an all-NULL row.
+    that share no marker with the model still get an all-NULL row.  ``width``
+    is the file's haplotype count; by default ``target_haps`` holds all of them.
     Columns: ``gene, hap, sample_id, chromosome, x``.
     """
     lines = with_tokens(first_marker_lines(target_heads, features.select("gene", "marker"), chrom))
-    width = target_haps.count()
+    width = target_haps.count() if width is None else width
     vec = dense_vectors(encoded_feature_calls(lines, features, width), ["gene", "hap"])
     # Every haplotype of the chromosome file gets one row per gene modelled on
     # that chromosome; the per-gene side has one row per gene and is broadcast.

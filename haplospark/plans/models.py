@@ -16,8 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haplospark.operators import tuning
-from haplospark.operators.boosting import TREE_SCHEMA, BoostedModel, BoosterParams, ModelSpec, fit_many
+from haplospark.operators.boosting import (TREE_SCHEMA, BoostedModel, BoosterParams, ModelSpec, fit_many,
+                                           predict_probabilities)
 from haplospark.operators.trials import PARAM_COLUMNS
+from haplospark.operators.features import panel_width, target_feature_matrix
+from haplospark.operators.tuning import assign_folds
+from haplospark.session import broadcast_if_small, stage
+from haplospark.sources.phased import panel_haplotypes
 from haplospark.sources.sinks import write_tsv_gz
 
 
@@ -149,3 +154,61 @@ def write_gene_results(probs: DataFrame, gm: GeneModel, out_dir: str) -> tuple[s
     write_tsv_gz(ordered.select("sample_id", "chromosome", *cols), p_path)
     write_tsv_gz(ordered.select("sample_id", "chromosome", "hard_call"), h_path)
     return p_path, h_path
+
+
+@dataclass
+class HoldoutResult:
+    calls: DataFrame        # gene, hap, person, true_allele, hard_call, probs (held-out haplotypes)
+    report: DataFrame       # one row per gene
+    model: GeneModel
+
+
+def holdout_evaluation(spark: SparkSession, ts, gene: str, params: BoosterParams, nfolds: int = 5,
+                       seed: int = 1, weighted: bool = False) -> HoldoutResult:
+    """Train on all but one seeded fold of complete persons and impute the rest as a target.
+
+    Persons are dealt into ``nfolds`` folds by a seeded hash (whole persons,
+    both haplotypes together); fold 0 is held out.  The model trains on the
+    other persons' rows; the held-out haplotypes then go through the target
+    path: their panel lines are aligned to the model's features by marker id,
+    scored and called.  The report gives, per gene, held-out haplotypes and
+    the share called right, and held-out persons with the mean genotype
+    concordance (alleles of the unordered true pair matched by the called
+    pair, over two).
+    """
+    alleles = vocabulary_of(ts.vocabulary, gene)
+    feats = features_of(ts.features, gene)
+    require_trainable(len(alleles), len(feats), gene)
+    kept = ts.haplotypes.filter(F.col("gene") == gene).select("hap", "person", "allele")
+    folds = stage(assign_folds(kept.select("person").distinct(), nfolds, seed, key="person"))
+    rows = (training_rows(ts.matrix, gene).withColumn("person", (F.col("hap") / 2).cast("long"))
+            .join(broadcast_if_small(folds), "person", "inner").drop("person"))
+    fit = fit_many(spark, rows, [ModelSpec(params, fold=0)], len(alleles), len(feats), weighted)
+    model = GeneModel(gene, fit.models[0], [f[0] for f in feats], [f[1] for f in feats],
+                      [f[2] for f in feats], alleles)
+
+    held = kept.join(folds.filter(F.col("fold") == 0).select("person"), "person", "inner")
+    ids = panel_haplotypes(ts.lines).select("hap", "sample_id")
+    target_haps = held.select("hap").join(ids, "hap", "inner")
+    x = target_feature_matrix(ts.lines, target_haps, model_features(spark, {gene: model}),
+                              width=panel_width(ts.lines))
+    probs = predict_probabilities(x, {gene: model.model}, "gene")
+    calls = (hard_calls(probs, {gene: alleles})
+             .join(held.select("hap", "person", F.col("allele").alias("true_allele")), "hap", "inner")
+             .select("gene", "hap", "person", "true_allele", "hard_call", "probs"))
+
+    per_person = calls.groupBy("gene", "person").agg(
+        F.max(F.when(F.col("hap") % 2 == 0, F.col("true_allele"))).alias("t1"),
+        F.max(F.when(F.col("hap") % 2 == 1, F.col("true_allele"))).alias("t2"),
+        F.max(F.when(F.col("hap") % 2 == 0, F.col("hard_call"))).alias("c1"),
+        F.max(F.when(F.col("hap") % 2 == 1, F.col("hard_call"))).alias("c2"))
+    same = F.greatest((F.col("t1") == F.col("c1")).cast("int") + (F.col("t2") == F.col("c2")).cast("int"),
+                      (F.col("t1") == F.col("c2")).cast("int") + (F.col("t2") == F.col("c1")).cast("int"))
+    persons = per_person.groupBy("gene").agg(F.count(F.lit(1)).alias("n_persons"),
+                                             F.avg(same / 2.0).alias("genotype_concordance"))
+    haps = calls.groupBy("gene").agg(
+        F.count(F.lit(1)).alias("n_haplotypes"),
+        F.avg((F.col("hard_call") == F.col("true_allele")).cast("double")).alias("haplotype_accuracy"))
+    report = haps.join(persons, "gene", "inner").select(
+        "gene", "n_haplotypes", "haplotype_accuracy", "n_persons", "genotype_concordance")
+    return HoldoutResult(calls, report, model)

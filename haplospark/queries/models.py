@@ -347,3 +347,18 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     share = F.col("total_gain") / F.sum("total_gain").over(Window.partitionBy())
     # One row per feature: the global share window covers the model's feature list only.
     return out.withColumn("share", F.coalesce(share, F.lit(0.0)))
+
+
+def impute_accuracy_vs_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out HLA_A accuracy of the whole imputation path against known labels.
+
+    A seeded fifth of the complete panel persons is held out; the model is fit
+    on the others with the best stored settings (quick budget), and the
+    held-out haplotypes are aligned by marker id, scored and called as a
+    target cohort would be.  Returns one row: held-out haplotypes and the
+    share called right, held-out persons and their mean genotype concordance.
+    """
+    ts = _hla_a(spark, data_dir)
+    trial = stored_best_trial(spark, data_dir, GENE)
+    params = QUICK.apply(tuning.refit_params(trial, NFOLDS, SEED))
+    return pm.holdout_evaluation(spark, ts, GENE, params, NFOLDS, SEED).report

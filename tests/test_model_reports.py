@@ -1,11 +1,17 @@
-"""Model reports: the confusion table agrees with per-allele accuracy, importance sums the stored gains."""
+"""Model reports: confusion agrees with accuracy, importance sums the stored gains, holdout imputes whole persons."""
 
 from __future__ import annotations
 
 import tempfile
 from collections import defaultdict
 
+import numpy as np
+from pyspark.sql import functions as F
+
+from haplospark.operators.boosting import BoosterParams, softmax
+from haplospark.plans import models as pm
 from haplospark.queries import labels, models
+from haplospark.queries.matrix import hla_a_training_set
 from tests.conftest import scale_dir
 
 
@@ -47,3 +53,34 @@ def test_importance_sums_the_stored_model_gains(spark):
         assert r["n_splits"] == expected_n.get(r["feature_idx"], 0)
         assert abs(r["total_gain"] - expected_gain.get(r["feature_idx"], 0.0)) < 1e-9
     assert abs(sum(r["share"] for r in imp) - 1.0) < 1e-9
+
+
+def test_holdout_imputes_whole_persons_through_the_target_path(spark):
+    d = scale_dir("sf0.01")
+    ts = hla_a_training_set(spark, d)
+    res = pm.holdout_evaluation(spark, ts, "HLA_A", BoosterParams(max_depth=3, rounds=3))
+    calls = res.calls.collect()
+    kept_persons = ts.haplotypes.filter(F.col("gene") == "HLA_A").select("person").distinct().count()
+    by_person = defaultdict(dict)
+    for r in calls:
+        by_person[r["person"]][r["hap"]] = r
+    # whole persons, one fold of five (fold sizes differ by at most one)
+    assert all(set(h) == {2 * p, 2 * p + 1} for p, h in by_person.items())
+    assert kept_persons // 5 <= len(by_person) <= -(-kept_persons // 5)
+    # aligning panel lines by marker id reproduces the training vectors exactly
+    matrix = {r["hap"]: r["x"] for r in ts.matrix.filter(F.col("gene") == "HLA_A").collect()}
+    for r in calls:
+        x = np.array([[-1 if v is None else v for v in matrix[r["hap"]]]], dtype=np.int8)
+        assert np.allclose(r["probs"], softmax(res.model.model.margins(x))[0], atol=1e-12)
+    # the report, recomputed here
+    rep = res.report.collect()[0]
+    assert rep["n_haplotypes"] == len(calls) and rep["n_persons"] == len(by_person)
+    right = sum(r["hard_call"] == r["true_allele"] for r in calls)
+    assert abs(rep["haplotype_accuracy"] - right / len(calls)) < 1e-12
+    conc = []
+    for p, h in by_person.items():
+        a, b = h[2 * p], h[2 * p + 1]
+        same = max((a["true_allele"] == a["hard_call"]) + (b["true_allele"] == b["hard_call"]),
+                   (a["true_allele"] == b["hard_call"]) + (b["true_allele"] == a["hard_call"]))
+        conc.append(same / 2)
+    assert abs(rep["genotype_concordance"] - sum(conc) / len(conc)) < 1e-12
