@@ -24,10 +24,11 @@ from haplospark.sources.phased import marker_lines, of_chromosome, panel_haploty
 def first_marker_lines(heads: DataFrame, markers: DataFrame, chrom: str = "6") -> DataFrame:
     """Lowest-ord line of the chromosome file for each ``gene, marker`` in ``markers``.
 
-    The semi-join by marker id runs before any token list is split.
+    The join by marker id runs before any token list is split; the marker list
+    is broadcast when a row count bounds it, so lines are not shuffled to meet it.
     """
     lines = marker_lines(of_chromosome(heads, chrom)).select("ord", "marker", "body")
-    m = markers.select("gene", F.col("marker").alias("_m")).distinct()
+    m = broadcast_if_small(markers.select("gene", F.col("marker").alias("_m")).distinct())
     joined = lines.join(m, lines.marker == m._m, "inner").drop("_m")
     firsts = joined.groupBy("gene", "marker").agg(F.min_by(F.struct("ord", "body"), "ord").alias("l"))
     return firsts.select("gene", "marker", F.col("l.ord").alias("ord"), F.col("l.body").alias("body"))
@@ -37,7 +38,7 @@ def select_marker_calls(heads: DataFrame, markers: DataFrame, chrom: str = "6")
     """Every token of every chromosome-file line whose marker is in ``markers`` (all lines,
     repeated ones included): ``ord, marker, hap, token``."""
     lines = marker_lines(of_chromosome(heads, chrom))
-    m = markers.select(F.col("marker").alias("_m")).distinct()
+    m = broadcast_if_small(markers.select(F.col("marker").alias("_m")).distinct())
     sel = with_tokens(lines.join(m, lines.marker == m._m, "left_semi"))
     return sel.select("ord", "marker", F.posexplode("tokens").alias("hap", "token")) \
               .withColumn("hap", F.col("hap").cast("long"))

@@ -137,18 +137,20 @@ def target_missingness(heads: DataFrame, haps: DataFrame) -> DataFrame:
 def alt_frequencies(heads: DataFrame) -> DataFrame:
     """Per (chromosome of the file, SNP marker): ALT / (REF + ALT) tokens over all haplotypes.
 
-    A repeated marker counts once, on its lowest-ord line.
+    A repeated marker counts once, on its lowest-ord line.  REF and ALT
+    tokens are counted on each line where it is read, so only the narrow
+    ``(ord, n_ref, n_alt)`` rows are shuffled to pick each marker's first line.
     """
     lines = marker_lines(heads).filter(is_four_field_id("marker") & ~F.col("marker").startswith("HLA"))
     lines = lines.withColumn("file_chrom", F.regexp_extract("file", r"chr([0-9A-Za-z]+)\.", 1))
-    firsts = (lines.groupBy("file_chrom", "marker")
-              .agg(F.min_by("body", "ord").alias("body")))
-    t = with_tokens(firsts.select("file_chrom", "marker", "body"))
+    t = with_tokens(lines)
     ref, alt = id_field("marker", 3), id_field("marker", 4)
-    n_ref = F.size(F.filter("tokens", lambda x: x == ref))
-    n_alt = F.size(F.filter("tokens", lambda x: x == alt))
-    return t.select("file_chrom", "marker", n_ref.cast("long").alias("n_ref"),
-                    n_alt.cast("long").alias("n_alt"))
+    counted = t.select("file_chrom", "marker", "ord",
+                       F.size(F.filter("tokens", lambda x: x == ref)).cast("long").alias("n_ref"),
+                       F.size(F.filter("tokens", lambda x: x == alt)).cast("long").alias("n_alt"))
+    firsts = (counted.groupBy("file_chrom", "marker")
+              .agg(F.min_by(F.struct("n_ref", "n_alt"), "ord").alias("c")))
+    return firsts.select("file_chrom", "marker", "c.n_ref", "c.n_alt")
 
 
 def cohort_frequency_diff(panel_heads: DataFrame, target_heads: DataFrame) -> DataFrame:
