@@ -151,10 +151,12 @@ def target_feature_matrix(target_heads: DataFrame, target_haps: DataFrame, featu
     width = target_haps.count() if width is None else width
     vec = dense_vectors(encoded_feature_calls(lines, features, width), ["gene", "hap"])
     # Every haplotype of the chromosome file gets one row per gene modelled on
-    # that chromosome; the per-gene side has one row per gene and is broadcast.
-    genes = F.broadcast(feature_counts(features).withColumn("chrom", F.lit(chrom)))
-    haps = (target_haps.select("hap", "sample_id").withColumn("chrom", F.lit(chrom))
-            .join(genes, "chrom", "inner").drop("chrom"))
+    # that chromosome: the per-gene counts (one row per gene) become literals.
+    counts = sorted((r["gene"], r["n_features"]) for r in feature_counts(features).collect())
+    per_gene = F.array(*[F.struct(F.lit(g).alias("gene"), F.lit(n).alias("n_features")) for g, n in counts]) \
+        if counts else F.array().cast("array<struct<gene:string,n_features:int>>")
+    haps = (target_haps.select("hap", "sample_id", F.explode(per_gene).alias("_g"))
+            .select("hap", "sample_id", "_g.gene", "_g.n_features"))
     out = haps.join(vec, ["gene", "hap"], "left")
     return out.select(
         "gene", "hap", "sample_id",

@@ -23,27 +23,36 @@ from haplospark.sources.phased import marker_lines, of_chromosome, with_tokens
 def gene_prefixes(genes: DataFrame, with_separator: bool) -> DataFrame:
     """``gene, prefix``: the gene name, followed by '_' when ``with_separator``."""
     prefix = F.concat("gene", F.lit("_")) if with_separator else F.col("gene")
-    return F.broadcast(genes.select("gene", prefix.alias("prefix")).distinct())
+    return genes.select("gene", prefix.alias("prefix")).distinct()
 
 
 def allele_lines(heads: DataFrame, prefixes: DataFrame, chrom: str = "6") -> DataFrame:
-    """Allele-marker lines of the chromosome file tagged with each gene whose prefix they carry."""
+    """Allele-marker lines of the chromosome file tagged with each gene whose prefix they carry.
+
+    The prefix table has one row per locus, so it is read into a literal
+    array and each line keeps the genes whose prefix it starts with (no join).
+    """
+    pairs = sorted((r["gene"], r["prefix"]) for r in prefixes.collect())
+    table = F.array(*[F.struct(F.lit(g).alias("gene"), F.lit(p).alias("prefix")) for g, p in pairs]) \
+        if pairs else F.array().cast("array<struct<gene:string,prefix:string>>")
     lines = marker_lines(of_chromosome(heads, chrom)).filter(F.col("marker").startswith("HLA"))
-    return lines.join(prefixes, F.col("marker").startswith(F.col("prefix")), "inner").drop("prefix")
+    matched = F.filter(table, lambda e: F.col("marker").startswith(e["prefix"]))
+    return (lines.withColumn("_g", F.explode(matched))
+            .withColumn("gene", F.col("_g.gene")).drop("_g"))
 
 
 def present_alleles(heads: DataFrame, haps: DataFrame, prefixes: DataFrame,
                     present: str = ALLELE_PRESENT, chrom: str = "6") -> DataFrame:
     """Distinct ``gene, hap, marker`` where the allele's token is exactly ``present``.
 
-    Only haplotypes of ``haps`` count; tokens missing from short lines are absent.
+    Only haplotypes of ``haps`` (``0..W-1``) count; tokens missing from short
+    lines are absent.
     """
     lines = with_tokens(allele_lines(heads, prefixes, chrom))
-    width = haps.agg(F.count(F.lit(1)).alias("_w"))
+    width = haps.count()
     toks = (lines.select("gene", "marker", F.posexplode("tokens").alias("hap", "token"))
-            .filter(F.col("token") == present)
+            .filter((F.col("token") == present) & (F.col("hap") < width))
             .withColumn("hap", F.col("hap").cast("long")))
-    toks = toks.join(F.broadcast(width), F.col("hap") < F.col("_w"), "inner").drop("_w")
     return toks.select("gene", "hap", "marker").distinct()
 
 
