@@ -554,15 +554,18 @@ def fit(spark: SparkSession, data: DataFrame, params: BoosterParams, n_classes:
     return fit_many(spark, d, [ModelSpec(params)], n_classes, n_features, weighted).models[0]
 
 
-def predict_fn(models_by_key: dict, key_col: str | None):
+def predict_fn(models_by_key, key_col: str | None):
     """``mapInArrow`` function adding ``probs`` (softmax of summed leaf values) to each row.
 
+    ``models_by_key`` is a dict, or a broadcast variable holding one.
+
     Rows are grouped by model key with NumPy, each group is scored as one
     matrix, and the probabilities are written into one flat buffer whose
     per-row offsets follow each row's class count, so no Python runs per row.
     """
 
     def fn(batches):
+        models = models_by_key if isinstance(models_by_key, dict) else models_by_key.value
         for batch in batches:
             names = batch.schema.names
             n = batch.num_rows
@@ -575,13 +578,13 @@ def predict_fn(models_by_key: dict, key_col: str | None):
                 groups = [(None, np.arange(n))]
             widths = np.zeros(n, dtype=np.int64)
             for key, idx in groups:
-                widths[idx] = models_by_key[key].n_classes
+                widths[idx] = models[key].n_classes
             offsets = np.zeros(n + 1, dtype=np.int64)
             np.cumsum(widths, out=offsets[1:])
             flat = np.zeros(offsets[-1], dtype=np.float64)
             xs = batch.column(names.index("x"))
             for key, idx in groups:
-                model = models_by_key[key]
+                model = models[key]
                 sub = xs.take(pa.array(idx))
                 vals = sub.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int8)
                 X = vals.reshape(len(idx), model.n_features) if model.n_features \
@@ -600,7 +603,10 @@ def predict_probabilities(rows: DataFrame, models_by_key: dict, key_col: str | N
     """Adds ``probs array<double>``: K class probabilities per row, missing features allowed.
 
     ``models_by_key`` maps the value of ``key_col`` (e.g. a gene) to its
-    model; the models travel with the task closure, rows never shuffle.
+    model.  The models go out once per executor as a broadcast variable (their
+    size is the models', not the rows'); rows are scored where they are and
+    never shuffle.
     """
     schema = StructType(rows.schema.fields + [StructField("probs", ArrayType(DoubleType()))])
-    return rows.mapInArrow(predict_fn(models_by_key, key_col), schema)
+    shared = rows.sparkSession.sparkContext.broadcast(models_by_key)
+    return rows.mapInArrow(predict_fn(shared, key_col), schema)

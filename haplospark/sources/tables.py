@@ -9,7 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TEXT_TABLES = ("panel_phased", "panel_bim", "sample_bim", "target_bim", "target_phased")
+# Tables whose lines carry one token per haplotype; splitting and counting
+# tokens makes line-level work heavy there.
+PHASED_TABLES = ("panel_phased", "target_phased")
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the session has cores.
+
+    Line-level work runs in the scan's tasks.  A table stored in fewer Parquet
+    splits than there are cores would run it in a few tasks; such a table is
+    small, so a round-robin repartition is cheap and gives every core a share.
+    A large table has many splits and is returned as it is, so no shuffle is
+    added where it would cost.  Filters and column pruning still reach the
+    scan through the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_scan(df) if name in PHASED_TABLES else df
