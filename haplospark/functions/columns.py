@@ -27,8 +27,9 @@ def col(c: str | Column) -> Column:
 
 
 def strip_cr(line: str | Column) -> Column:
-    """Drop one trailing carriage return."""
-    return F.regexp_replace(col(line), "\r$", "")
+    """Drop one trailing carriage return; lines without one pass through untouched."""
+    c = col(line)
+    return F.when(c.endswith("\r"), F.regexp_replace(c, "\r\\z", "")).otherwise(c)
 
 
 def chrom_name(chrom: str | Column) -> Column:

@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from haplospark.functions.columns import chrom_name
 
 
+def split_alts(sites: DataFrame) -> DataFrame:
+    """One row per comma-separated ALT entry of each site row, with ``alt_index`` (1-based)."""
+    return sites.select("chr", "pos", "id", "ref",
+                        F.posexplode(F.split("alt", ",")).alias("_i", "alt_allele"), "qual") \
+                .select("chr", "pos", "id", "ref", F.col("alt_allele").alias("alt"),
+                        (F.col("_i") + 1).cast("int").alias("alt_index"), "qual")
+
+
 def split_multiallelic(sites: DataFrame) -> DataFrame:
     """One row per comma-separated ALT entry of each distinct site row, with ``alt_index``."""
-    d = sites.select("chr", "pos", "id", "ref", "alt", "qual").distinct()
-    return d.select("chr", "pos", "id", "ref",
-                    F.posexplode(F.split("alt", ",")).alias("_i", "alt_allele"), "qual") \
-            .select("chr", "pos", "id", "ref", F.col("alt_allele").alias("alt"),
-                    (F.col("_i") + 1).cast("int").alias("alt_index"), "qual")
+    return split_alts(sites.select("chr", "pos", "id", "ref", "alt", "qual").distinct())
 
 
 def canonical_sites(split: DataFrame) -> DataFrame:
@@ -48,5 +52,6 @@ def ref_matches(sites: DataFrame, genome: DataFrame) -> DataFrame:
 
 def normalize_sites(sites: DataFrame, genome: DataFrame) -> DataFrame:
     """Split, canonicalise and flag: ``chr, pos, ref, alt, alt_index, id, ref_matches``."""
-    canon = canonical_sites(split_multiallelic(sites))
+    # Repeated site rows collapse in the canonical grouping, so no separate distinct is needed.
+    canon = canonical_sites(split_alts(sites))
     return ref_matches(canon, genome).select("chr", "pos", "ref", "alt", "alt_index", "id", "ref_matches")

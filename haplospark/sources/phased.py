@@ -23,17 +23,21 @@ from haplospark.session import broadcast_if_small, stage
 def line_heads(raw: DataFrame) -> DataFrame:
     """``file, ord, tag, marker, has_cr, body`` without splitting the token list.
 
-    ``body`` is the line without its trailing carriage return.
+    ``body`` is the line without its trailing carriage return.  Tag and
+    marker are cut from the line's first two fields, which end before the line
+    does unless it has at most one space; only then is the CR-free body used,
+    so filters on tag and marker never touch the token list.
     """
-    body = strip_cr("line")
-    return raw.select(
-        "file", "ord",
-        F.substring_index(body, " ", 1).alias("tag"),
-        F.when(F.size(F.split(F.substring_index(body, " ", 2), " ")) == 2,
-               F.substring_index(F.substring_index(body, " ", 2), " ", -1)).alias("marker"),
-        F.col("line").endswith("\r").alias("has_cr"),
-        body.alias("body"),
-    )
+    line = F.col("line")
+    body = strip_cr(line)
+    first_space = F.instr(line, " ")
+    two = F.substring_index(line, " ", 2)
+    tag = F.when(first_space > 0, F.substring_index(line, " ", 1)).otherwise(body)
+    marker = (F.when(first_space == 0, F.lit(None).cast("string"))
+              .when(F.octet_length(two) < F.octet_length(line), F.substring_index(two, " ", -1))
+              .otherwise(F.substring_index(F.substring_index(body, " ", 2), " ", -1)))
+    return raw.select("file", "ord", tag.alias("tag"), marker.alias("marker"),
+                      line.endswith("\r").alias("has_cr"), body.alias("body"))
 
 
 def with_tokens(heads: DataFrame) -> DataFrame:
