@@ -80,6 +80,31 @@ def train_gene_model(spark: SparkSession, matrix: DataFrame, features: DataFrame
     return GeneModel(gene, model, [f[0] for f in feats], [f[1] for f in feats], [f[2] for f in feats], alleles)
 
 
+# Genes fitted at once by :func:`fit_genes`.  A gene's fit is a series of small
+# Spark jobs whose cost is mostly scheduling latency; several genes submitting
+# jobs from their own driver threads keep the executors busy between them.
+GENES_IN_PARALLEL = 4
+
+
+def fit_genes(spark: SparkSession, genes: list[str], fit_one, parallel: int = GENES_IN_PARALLEL) -> dict:
+    """``{gene: fit_one(gene)}``, fitting up to ``parallel`` genes concurrently.
+
+    Every fit still runs as distributed Spark jobs; the threads only submit
+    them.  Results are returned in gene order, so the outcome does not
+    depend on which fit finishes first.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from haplospark.session import checkpoint_root
+
+    checkpoint_root(spark)
+    if parallel <= 1 or len(genes) <= 1:
+        return {g: fit_one(g) for g in genes}
+    with ThreadPoolExecutor(max_workers=min(parallel, len(genes))) as pool:
+        fitted = list(pool.map(fit_one, genes))
+    return dict(zip(genes, fitted))
+
+
 def store_models(spark: SparkSession, models: list[GeneModel], model_dir: str) -> None:
     """Write node, feature, vocabulary and settings tables, partitioned by gene."""
     nodes, feats, vocab, params = [], [], [], []

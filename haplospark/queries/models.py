@@ -267,7 +267,7 @@ def impute_all_genes(spark: SparkSession, data_dir: str, model_dir: str | None =
     """Train, store and apply one model per locus; one pass over the target file predicts all genes.
 
     Loci without two allele classes or without a polymorphic matched SNP are
-    skipped and logged.
+    skipped and logged.  Several loci are fitted at once from driver threads.
     """
     ts = prepare(table(spark, data_dir, "panel_phased"), table(spark, data_dir, "panel_bim"),
                  table(spark, data_dir, "sample_bim"), table(spark, data_dir, "loci"),
@@ -279,12 +279,13 @@ def impute_all_genes(spark: SparkSession, data_dir: str, model_dir: str | None =
                          ts.haplotypes, spark.read.parquet(f"{path}/matrix"), ts.lines)
     k_by_gene = {r["gene"]: r["k"] for r in stored.vocabulary.groupBy("gene").agg(F.count(F.lit(1)).alias("k")).collect()}
     f_by_gene = {r["gene"]: r["f"] for r in stored.features.groupBy("gene").agg(F.count(F.lit(1)).alias("f")).collect()}
-    models = {}
+    trainable = []
     for gene in sorted(k_by_gene):
         if k_by_gene.get(gene, 0) < 2 or f_by_gene.get(gene, 0) == 0:
             log.warning("%s: skipped (classes=%s, features=%s)", gene, k_by_gene.get(gene), f_by_gene.get(gene))
             continue
-        models[gene] = _train(spark, data_dir, gene, stored)
+        trainable.append(gene)
+    models = pm.fit_genes(spark, trainable, lambda gene: _train(spark, data_dir, gene, stored))
     pm.store_models(spark, list(models.values()), f"{path}/models")
     loaded = pm.load_models(spark, f"{path}/models")
     return _impute(spark, data_dir, loaded).select("gene", "hap", "sample_id", "chromosome", "hard_call")

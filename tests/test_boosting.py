@@ -219,3 +219,17 @@ def test_predictions_for_interleaved_genes_with_different_class_counts(spark):
         expected = softmax(model.margins(X[i:i + 1]))[0]
         assert len(got[i]) == model.n_classes
         assert np.allclose(got[i], expected, atol=1e-12)
+
+
+def test_concurrent_gene_fits_equal_sequential_fits(spark):
+    from haplospark.plans.models import fit_genes
+
+    data = {f"g{s}": make_data(seed=s) for s in (31, 32, 33)}
+    p = BoosterParams(max_depth=2, rounds=2, subsample=0.9, seed=3)
+
+    def fit_one(gene):
+        X, y, w = data[gene]
+        return fit(spark, to_df(spark, X, y, w), p, 3, X.shape[1]).to_rows()
+
+    genes = sorted(data)
+    assert fit_genes(spark, genes, fit_one, parallel=3) == fit_genes(spark, genes, fit_one, parallel=1)
