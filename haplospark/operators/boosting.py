@@ -45,6 +45,9 @@ GAIN_DIGITS = 10
 # job runs one Python task per partition, so tiny tables use one partition
 # and large ones spread over the cluster.
 ROWS_PER_PARTITION = 50_000
+# Cells (rows x features) of one dense indicator matrix in a histogram task:
+# 4M float64 cells, 32 MB, per matrix.
+CHUNK_CELLS = 1 << 22
 
 
 @dataclass
@@ -219,33 +222,38 @@ def _histogram_fn(specs, round_trees, open_nodes, rnd, n_classes, n_features, co
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            hap, y, w, fold, X, M = _batch_arrays(batch, n_features, n_models * n_classes)
-            X1 = (X == 1).astype(np.float64)
-            XM = (X < 0).astype(np.float64)
-            onehot = np.eye(n_classes)[y]
-            for m, spec in enumerate(specs):
-                if not any(open_nodes[m][k] for k in range(n_classes)):
-                    continue
-                train = fold != spec.fold if spec.fold >= 0 else np.ones(len(hap), dtype=bool)
-                if spec.params.subsample < 1.0:
-                    train &= uniform_hash(spec.params.seed, rnd, hap) < spec.params.subsample
-                p = softmax(M[:, m * n_classes:(m + 1) * n_classes])
-                g = w[:, None] * (p - onehot)
-                h = np.maximum(2.0 * w[:, None] * p * (1.0 - p), EPS_HESS)
-                for k in range(n_classes):
-                    nodes = open_nodes[m][k]
-                    if not nodes:
+            arrays = _batch_arrays(batch, n_features, n_models * n_classes)
+            # The 0/1 and missing indicators are dense float matrices; taking
+            # the batch in row chunks bounds their size whatever the width.
+            step = max(1, CHUNK_CELLS // max(n_features, 1))
+            for start in range(0, batch.num_rows, step):
+                hap, y, w, fold, X, M = (a[start:start + step] for a in arrays)
+                X1 = (X == 1).astype(np.float64)
+                XM = (X < 0).astype(np.float64)
+                onehot = np.eye(n_classes)[y]
+                for m, spec in enumerate(specs):
+                    if not any(open_nodes[m][k] for k in range(n_classes)):
                         continue
-                    leaf = leaf_index(round_trees[m][k].arrays(), X)
-                    sel = (leaf[:, None] == np.asarray(nodes)[None, :]) & train[:, None]
-                    gk = sel * g[:, k:k + 1]
-                    hk = sel * h[:, k:k + 1]
-                    parts = (gk.sum(0), hk.sum(0), X1.T @ gk, X1.T @ hk, XM.T @ gk, XM.T @ hk)
-                    key = (m, k)
-                    if key in acc:
-                        acc[key] = tuple(a + b for a, b in zip(acc[key], parts))
-                    else:
-                        acc[key] = parts
+                    train = fold != spec.fold if spec.fold >= 0 else np.ones(len(hap), dtype=bool)
+                    if spec.params.subsample < 1.0:
+                        train &= uniform_hash(spec.params.seed, rnd, hap) < spec.params.subsample
+                    p = softmax(M[:, m * n_classes:(m + 1) * n_classes])
+                    g = w[:, None] * (p - onehot)
+                    h = np.maximum(2.0 * w[:, None] * p * (1.0 - p), EPS_HESS)
+                    for k in range(n_classes):
+                        nodes = open_nodes[m][k]
+                        if not nodes:
+                            continue
+                        leaf = leaf_index(round_trees[m][k].arrays(), X)
+                        sel = (leaf[:, None] == np.asarray(nodes)[None, :]) & train[:, None]
+                        gk = sel * g[:, k:k + 1]
+                        hk = sel * h[:, k:k + 1]
+                        parts = (gk.sum(0), hk.sum(0), X1.T @ gk, X1.T @ hk, XM.T @ gk, XM.T @ hk)
+                        key = (m, k)
+                        if key in acc:
+                            acc[key] = tuple(a + b for a, b in zip(acc[key], parts))
+                        else:
+                            acc[key] = parts
         if not acc:
             return
         keys = sorted(acc)

@@ -233,3 +233,15 @@ def test_concurrent_gene_fits_equal_sequential_fits(spark):
 
     genes = sorted(data)
     assert fit_genes(spark, genes, fit_one, parallel=3) == fit_genes(spark, genes, fit_one, parallel=1)
+
+
+def test_histograms_in_row_chunks_give_the_same_trees(spark, monkeypatch):
+    import haplospark.operators.boosting as boosting
+
+    X, y, w = make_data(seed=41)
+    p = BoosterParams(max_depth=3, rounds=2, max_delta_step=0.5)
+    whole = fit(spark, to_df(spark, X, y, w, parts=1), p, 3, X.shape[1]).margins(X)
+    # chunks of 7 rows (42 cells / 6 features) split every batch many times
+    monkeypatch.setattr(boosting, "CHUNK_CELLS", 42)
+    chunked = fit(spark, to_df(spark, X, y, w, parts=1), p, 3, X.shape[1]).margins(X)
+    assert np.allclose(whole, chunked, atol=1e-9)
