@@ -22,7 +22,7 @@ from haplospark.operators.trials import PARAM_COLUMNS
 from haplospark.operators.features import panel_width, target_feature_matrix
 from haplospark.operators.tuning import assign_folds
 from haplospark.session import broadcast_if_small, stage
-from haplospark.sources.phased import panel_haplotypes
+from haplospark.sources.phased import panel_haplotypes, select_lines, target_haplotypes
 from haplospark.sources.sinks import write_tsv_gz
 
 
@@ -169,6 +169,24 @@ def hard_calls(probs: DataFrame, alleles_by_gene: dict) -> DataFrame:
     return probs.withColumn("hard_call", F.element_at(F.element_at(mapping, F.col("gene")), idx.cast("int")))
 
 
+def impute(spark: SparkSession, target_heads: DataFrame, models: dict, chrom: str = "6") -> DataFrame:
+    """Impute every modelled gene for every haplotype of one target phased file.
+
+    ``target_heads`` are the file's line heads (``sources.phased.line_heads``).
+    The header, first line and the models' marker lines are selected in one
+    pass and staged; the file's header must be a 'P pedigree' or 'I id' line.
+    Each haplotype gets the models' features by exact marker id (absent ones
+    missing), K probabilities and the most probable allele.  Columns:
+    ``gene, hap, sample_id, chromosome, x, probs, hard_call``.
+    """
+    features = model_features(spark, models)
+    lines = stage(select_lines(target_heads, features.select("marker"), None, allele_prefix=None))
+    haps = target_haplotypes(lines)
+    x = target_feature_matrix(lines, haps, features, chrom)
+    probs = predict_probabilities(x, {g: gm.model for g, gm in models.items()}, "gene")
+    return hard_calls(probs, {g: gm.alleles for g, gm in models.items()})
+
+
 def write_gene_results(probs: DataFrame, gm: GeneModel, out_dir: str) -> tuple[str, str]:
     """The probability and hard-call files of one gene, gzipped TSV with headers, by haplotype."""
     g = probs.filter(F.col("gene") == gm.gene)

@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 
 from haplospark.operators import tuning
 from haplospark.operators.boosting import TREE_SCHEMA, ModelSpec, fit_many, predict_probabilities
-from haplospark.operators.features import target_feature_matrix
 from haplospark.operators.trials import PARAM_COLUMNS, best_trials, dedupe_trials
 from haplospark.plans import models as pm
 from haplospark.plans.prepare import PrepareOptions, TrainingSet, prepare, write_training_set
 from haplospark.plans.trial_store import TRIAL_SCHEMA, read_trials, upsert_trials
-from haplospark.queries.common import CHROM, GENE, table, target_lines
+from haplospark.queries.common import CHROM, GENE, table, target_file
 from haplospark.queries.matrix import hla_a_training_set
 from haplospark.session import checkpoint_root, stage, work_dir
-from haplospark.sources import phased
 from haplospark.sources.sinks import write_variants
 
 log = logging.getLogger(__name__)
@@ -213,12 +211,7 @@ def train_final_model(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def _impute(spark, data_dir, models: dict) -> DataFrame:
-    features = pm.model_features(spark, models)
-    th = target_lines(spark, data_dir, features.select("marker"))
-    haps = phased.target_haplotypes(th)
-    x = target_feature_matrix(th, haps, features, CHROM)
-    probs = predict_probabilities(x, {g: gm.model for g, gm in models.items()}, "gene")
-    return pm.hard_calls(probs, {g: gm.alleles for g, gm in models.items()})
+    return pm.impute(spark, target_file(spark, data_dir), models, CHROM)
 
 
 def _hla_a_predictions(spark, data_dir):

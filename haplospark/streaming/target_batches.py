@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haplospark.functions.columns import file_of_chromosome
-from haplospark.operators.boosting import predict_probabilities
-from haplospark.operators.features import target_feature_matrix
 from haplospark.plans import models as pm
 from haplospark.sources import phased
 
@@ -41,14 +39,9 @@ def impute_lines(spark: SparkSession, lines: DataFrame, models: dict, chrom: str
     """
     heads = phased.line_heads(lines.filter(file_of_chromosome("file", chrom)))
     names = [r["file"] for r in heads.select("file").distinct().collect()]
-    feats = pm.model_features(spark, models)
     out = []
     for name in sorted(names):
-        h = heads.filter(F.col("file") == name)
-        haps = phased.target_haplotypes(h)
-        x = target_feature_matrix(h, haps, feats, chrom)
-        probs = predict_probabilities(x, {g: gm.model for g, gm in models.items()}, "gene")
-        calls = pm.hard_calls(probs, {g: gm.alleles for g, gm in models.items()})
+        calls = pm.impute(spark, heads.filter(F.col("file") == name), models, chrom)
         out.append(calls.withColumn("file", F.lit(name)).select(*RESULT_COLUMNS))
     if not out:
         return spark.createDataFrame([], "file string, gene string, hap long, sample_id string, "
