@@ -33,13 +33,15 @@ def global_rank(df: DataFrame, order: list, n_parts: int | None = None) -> DataF
     spark = df.sparkSession
     n = n_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
+    # After the sort, monotonically_increasing_id() is (partition id << 33) plus
+    # the row's position in the partition, so the local rank needs no shuffle.
     s = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-         .withColumn("_pid", F.spark_partition_id()))
-    local = s.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*keys)) - 1)
+         .withColumn("_pid", F.spark_partition_id())
+         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)))
     counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # one row per partition: cumulative offsets over a table of n rows
     offsets = counts.withColumn("_off", F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n"))
-    return (local.join(F.broadcast(offsets.select("_pid", "_off")), "_pid", "inner")
+    return (s.join(F.broadcast(offsets.select("_pid", "_off")), "_pid", "inner")
             .withColumn("rank", (F.col("_off") + F.col("_local")).cast("long"))
             .drop("_pid", "_local", "_off"))
 

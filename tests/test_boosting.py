@@ -245,3 +245,16 @@ def test_histograms_in_row_chunks_give_the_same_trees(spark, monkeypatch):
     monkeypatch.setattr(boosting, "CHUNK_CELLS", 42)
     chunked = fit(spark, to_df(spark, X, y, w, parts=1), p, 3, X.shape[1]).margins(X)
     assert np.allclose(whole, chunked, atol=1e-9)
+
+
+def test_global_rank_matches_a_sort_across_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from haplospark.operators.tuning import global_rank
+
+    df = spark.range(0, 500, 1, 7).select((F.col("id") * 7919 % 503).alias("k"), "id")
+    ranked = global_rank(df, ["k", "id"], n_parts=5).collect()
+    expected = sorted((r["k"], r["id"]) for r in df.collect())
+    got = sorted((r["rank"], (r["k"], r["id"])) for r in ranked)
+    assert [g[0] for g in got] == list(range(500))
+    assert [g[1] for g in got] == expected
