@@ -84,3 +84,28 @@ def test_holdout_imputes_whole_persons_through_the_target_path(spark):
                    (a["true_allele"] == b["hard_call"]) + (b["true_allele"] == a["hard_call"]))
         conc.append(same / 2)
     assert abs(rep["genotype_concordance"] - sum(conc) / len(conc)) < 1e-12
+
+
+def test_prepare_pools_two_field_labels_then_drops_rare_ones(spark):
+    from collections import Counter
+
+    from haplospark.queries.labels import min_allele_count_haplotypes
+
+    d = scale_dir("sf0.01")
+    min_ac = 5
+    ts = hla_a_training_set(spark, d, two_fields=True, min_ac=min_ac)
+    kept = {r["hap"]: r["allele"] for r in min_allele_count_haplotypes(spark, d, min_ac).collect()}
+    rows = ts.matrix.filter(F.col("gene") == "HLA_A").collect()
+    # the same haplotypes and two-field labels as the rare-allele filter on its own
+    assert {r["hap"]: r["allele"] for r in rows} == kept
+    counts = Counter(kept.values())
+    assert min(counts.values()) >= min_ac
+    vocab = sorted(ts.vocabulary.filter(F.col("gene") == "HLA_A").collect(), key=lambda r: r["label_id"])
+    # codes follow byte order; weights are the rarest count over each count
+    assert [r["allele"] for r in vocab] == sorted(counts, key=lambda a: a.encode())
+    rarest = min(counts.values())
+    for r in vocab:
+        assert r["n"] == counts[r["allele"]] and abs(r["weight"] - rarest / counts[r["allele"]]) < 1e-12
+    n_features = ts.features.filter(F.col("gene") == "HLA_A").count()
+    assert all(len(r["x"]) == n_features for r in rows)
+    assert all(r["label_id"] == [v["allele"] for v in vocab].index(r["allele"]) for r in rows)
