@@ -10,32 +10,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haplospark.functions.columns import (ALLELE_ABSENT, ALLELE_PRESENT, chrom_name, id_field,
+from haplospark.functions.columns import (ALLELE_ABSENT, ALLELE_PRESENT, HEADER_TAGS, chrom_name, id_field,
                                           is_four_field_id, n_id_fields, unordered_pair_equal)
-from haplospark.session import broadcast_if_small
+from haplospark.session import broadcast_if_small, stage
 from haplospark.sources.bim import split_bim_lines
-from haplospark.sources.phased import file_widths, id_line_values, marker_lines, with_tokens
+from haplospark.sources.phased import marker_lines, with_tokens
 
 
 def _usable_count(ref: F.Column, alt: F.Column) -> F.Column:
     return F.size(F.filter("tokens", lambda t: (t == ref) | (t == alt))).cast("long")
 
 
-def marker_call_rates(heads: DataFrame) -> DataFrame:
-    """Per marker line: tokens, usable calls, file width and the call rate.
+def line_summaries(heads: DataFrame) -> DataFrame:
+    """One narrow row per line, staged: ``file, ord, tag, marker, n_tokens, has_cr, n_called``.
 
-    Usable tokens are REF or ALT (id fields 3 and 4) for four-field SNP ids and
-    'T' or 'A' for allele markers; other markers have no usable calls.
+    Token lists are split once, in one pass over the lines; header widths,
+    repeated-marker checks and call rates then read these rows instead of
+    scanning the lines again.  ``n_called`` counts usable tokens of marker
+    lines: REF or ALT (id fields 3 and 4) for four-field SNP ids, 'T' or 'A'
+    for allele markers, none for other markers; it is NULL on header lines.
     """
-    lines = with_tokens(marker_lines(heads))
+    lines = with_tokens(heads)
     snp = is_four_field_id("marker") & ~F.col("marker").startswith("HLA")
-    called = (F.when(F.col("marker").startswith("HLA"),
-                     _usable_count(F.lit(ALLELE_PRESENT), F.lit(ALLELE_ABSENT)))
+    called = (F.when(F.col("tag").isin(*HEADER_TAGS), F.lit(None).cast("long"))
+              .when(F.col("marker").startswith("HLA"),
+                    _usable_count(F.lit(ALLELE_PRESENT), F.lit(ALLELE_ABSENT)))
               .when(snp, _usable_count(id_field("marker", 3), id_field("marker", 4)))
               .otherwise(F.lit(0).cast("long")))
-    widths = id_line_values(heads).select("file", F.size("values").cast("long").alias("width"))
-    out = lines.select("file", "ord", "marker", "n_tokens", called.alias("n_called"))
-    out = out.join(F.broadcast(widths), "file", "left")
+    return stage(lines.select("file", "ord", "tag", "marker", "n_tokens", "has_cr", called.alias("n_called")))
+
+
+def _marker_rows(summaries: DataFrame) -> DataFrame:
+    return summaries.filter(~F.col("tag").isin(*HEADER_TAGS))
+
+
+def _id_widths(summaries: DataFrame) -> DataFrame:
+    """Per file, the values after its lowest-ord 'I id' line (one row per file)."""
+    ids = summaries.filter((F.col("tag") == "I") & (F.col("marker") == "id"))
+    return ids.groupBy("file").agg(F.min_by("n_tokens", "ord").alias("width"))
+
+
+def _file_widths(summaries: DataFrame) -> DataFrame:
+    """Per file, the width of its 'I id' line, or of its 'P pedigree' line when it has none."""
+    hdr = summaries.filter(((F.col("tag") == "I") & (F.col("marker") == "id"))
+                           | ((F.col("tag") == "P") & (F.col("marker") == "pedigree")))
+    pref = F.when(F.col("tag") == "I", 0).otherwise(1)
+    return hdr.groupBy("file").agg(F.min_by("n_tokens", F.struct(pref.alias("p"), "ord")).alias("width"))
+
+
+def marker_call_rates(heads: DataFrame) -> DataFrame:
+    """Per marker line: tokens, usable calls, file width and the call rate.
+
+    Usable tokens are REF or ALT (id fields 3 and 4) for four-field SNP ids and
+    'T' or 'A' for allele markers; other markers have no usable calls.  The
+    lines are read once (:func:`line_summaries`).
+    """
+    s = line_summaries(heads)
+    out = _marker_rows(s).select("file", "ord", "marker", "n_tokens", "n_called")
+    out = out.join(F.broadcast(_id_widths(s)), "file", "left")
     return out.withColumn("call_rate", F.col("n_called") / F.col("width"))
 
 
@@ -44,16 +76,17 @@ def phased_line_problems(heads: DataFrame, table: str) -> DataFrame:
 
     Reasons: 'width' (token count differs from the file's width),
     'carriage_return' (line ends in CR) and 'repeated_marker' (an earlier line
-    of the same file has the same marker).  One file's widths table is one row.
+    of the same file has the same marker).  The lines are read once
+    (:func:`line_summaries`); the widths table has one row per file.
     """
-    lines = with_tokens(marker_lines(heads)).select("file", "ord", "marker", "n_tokens", "has_cr")
-    widths = file_widths(heads)
+    s = line_summaries(heads)
+    lines = _marker_rows(s).select("file", "ord", "marker", "n_tokens", "has_cr")
     # A marker may repeat on many lines, so its first line is found by an
     # aggregate that combines map-side; only repeated markers are joined back.
     repeated = (lines.groupBy("file", "marker")
                 .agg(F.count(F.lit(1)).alias("_n"), F.min("ord").alias("_first"))
                 .filter(F.col("_n") > 1).drop("_n"))
-    lines = (lines.join(F.broadcast(widths), "file", "left")
+    lines = (lines.join(F.broadcast(_file_widths(s)), "file", "left")
              .join(broadcast_if_small(repeated), ["file", "marker"], "left"))
     reasons = F.array(
         F.when(F.col("n_tokens") != F.col("width"), F.lit("width")),
