@@ -10,6 +10,7 @@ shuffled for prediction.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,9 @@ from pyspark.sql import functions as F
 from haplospark.operators import tuning
 from haplospark.operators.boosting import (TREE_SCHEMA, BoostedModel, BoosterParams, ModelSpec, fit_many,
                                            predict_probabilities)
-from haplospark.operators.trials import PARAM_COLUMNS
 from haplospark.operators.features import panel_width, target_feature_matrix
-from haplospark.operators.tuning import assign_folds
-from haplospark.session import broadcast_if_small, stage
+from haplospark.operators.trials import PARAM_COLUMNS
+from haplospark.session import broadcast_if_small, checkpoint_root, stage
 from haplospark.sources.phased import panel_haplotypes, select_lines, target_haplotypes
 from haplospark.sources.sinks import write_tsv_gz
 
@@ -93,10 +93,6 @@ def fit_genes(spark: SparkSession, genes: list[str], fit_one, parallel: int = GE
     them.  Results are returned in gene order, so the outcome does not
     depend on which fit finishes first.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from haplospark.session import checkpoint_root
-
     checkpoint_root(spark)
     if parallel <= 1 or len(genes) <= 1:
         return {g: fit_one(g) for g in genes}
@@ -223,7 +219,7 @@ def holdout_evaluation(spark: SparkSession, ts, gene: str, params: BoosterParams
     feats = features_of(ts.features, gene)
     require_trainable(len(alleles), len(feats), gene)
     kept = ts.haplotypes.filter(F.col("gene") == gene).select("hap", "person", "allele")
-    folds = stage(assign_folds(kept.select("person").distinct(), nfolds, seed, key="person"))
+    folds = stage(tuning.assign_folds(kept.select("person").distinct(), nfolds, seed, key="person"))
     rows = (training_rows(ts.matrix, gene).withColumn("person", (F.col("hap") / 2).cast("long"))
             .join(broadcast_if_small(folds), "person", "inner").drop("person"))
     fit = fit_many(spark, rows, [ModelSpec(params, fold=0)], len(alleles), len(feats), weighted)

@@ -21,7 +21,9 @@ def build_session(app_name: str = "haplospark", master: str | None = None,
     """Create or reuse a session with adaptive execution switched on.
 
     AQE coalesces the small shuffles of per-level histogram jobs and splits
-    skewed partitions of the large call joins at run time.
+    skewed partitions of the large call joins at run time.  Staged tables are
+    reliable checkpoints; Spark removes their files once the staged
+    DataFrames are garbage-collected, so a long session does not pile them up.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +33,7 @@ def build_session(app_name: str = "haplospark", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
