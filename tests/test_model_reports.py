@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -77,6 +77,9 @@ def test_holdout_imputes_whole_persons_through_the_target_path(spark):
     assert rep["n_haplotypes"] == len(calls) and rep["n_persons"] == len(by_person)
     right = sum(r["hard_call"] == r["true_allele"] for r in calls)
     assert abs(rep["haplotype_accuracy"] - right / len(calls)) < 1e-12
+    # the model beats always calling the most common held-out allele
+    majority = max(Counter(r["true_allele"] for r in calls).values()) / len(calls)
+    assert rep["haplotype_accuracy"] > majority
     conc = []
     for p, h in by_person.items():
         a, b = h[2 * p], h[2 * p + 1]
