@@ -202,8 +202,13 @@ class HoldoutResult:
     model: GeneModel
 
 
+def person_folds(persons: DataFrame, nfolds: int = 5, seed: int = 1) -> DataFrame:
+    """``person, fold``: persons dealt into ``nfolds`` folds by a seeded hash, staged."""
+    return stage(tuning.assign_folds(persons.select("person").distinct(), nfolds, seed, key="person"))
+
+
 def holdout_evaluation(spark: SparkSession, ts, gene: str, params: BoosterParams, nfolds: int = 5,
-                       seed: int = 1, weighted: bool = False) -> HoldoutResult:
+                       seed: int = 1, weighted: bool = False, folds: DataFrame | None = None) -> HoldoutResult:
     """Train on all but one seeded fold of complete persons and impute the rest as a target.
 
     Persons are dealt into ``nfolds`` folds by a seeded hash (whole persons,
@@ -213,13 +218,16 @@ def holdout_evaluation(spark: SparkSession, ts, gene: str, params: BoosterParams
     scored and called.  The report gives, per gene, held-out haplotypes and
     the share called right, and held-out persons with the mean genotype
     concordance (alleles of the unordered true pair matched by the called
-    pair, over two).
+    pair, over two).  ``folds`` (``person, fold``) gives a shared split, so
+    several genes can be held out on the same persons.
     """
     alleles = vocabulary_of(ts.vocabulary, gene)
     feats = features_of(ts.features, gene)
     require_trainable(len(alleles), len(feats), gene)
     kept = ts.haplotypes.filter(F.col("gene") == gene).select("hap", "person", "allele")
-    folds = stage(tuning.assign_folds(kept.select("person").distinct(), nfolds, seed, key="person"))
+    if folds is None:
+        folds = person_folds(kept, nfolds, seed)
+    folds = folds.join(kept.select("person").distinct(), "person", "inner")
     rows = (training_rows(ts.matrix, gene).withColumn("person", (F.col("hap") / 2).cast("long"))
             .join(broadcast_if_small(folds), "person", "inner").drop("person"))
     fit = fit_many(spark, rows, [ModelSpec(params, fold=0)], len(alleles), len(feats), weighted)

@@ -24,6 +24,7 @@ from haplospark.plans.trial_store import TRIAL_SCHEMA, read_trials, upsert_trial
 from haplospark.queries.common import CHROM, GENE, table, target_file
 from haplospark.queries.matrix import hla_a_training_set
 from haplospark.session import checkpoint_root, stage, work_dir
+from haplospark.sources import phased
 from haplospark.sources.sinks import write_variants
 
 log = logging.getLogger(__name__)
@@ -356,3 +357,36 @@ def impute_accuracy_vs_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = stored_best_trial(spark, data_dir, GENE)
     params = QUICK.apply(tuning.refit_params(trial, NFOLDS, SEED))
     return pm.holdout_evaluation(spark, ts, GENE, params, NFOLDS, SEED).report
+
+
+def impute_accuracy_all_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of every locus on one person split.
+
+    The training sets of all loci are prepared in one staged pass; a seeded
+    fifth of the panel's persons is held out for every locus alike; each
+    trainable locus is fit on its remaining complete persons (several loci at
+    once) and its held-out haplotypes are imputed through the target path.
+    One row per locus, as :func:`impute_accuracy_vs_truth`.
+    """
+    ts = prepare(table(spark, data_dir, "panel_phased"), table(spark, data_dir, "panel_bim"),
+                 table(spark, data_dir, "sample_bim"), table(spark, data_dir, "loci"),
+                 PrepareOptions(genes=None))
+    ts = materialized(ts)
+    folds = pm.person_folds(phased.panel_haplotypes(ts.lines, CHROM), NFOLDS, SEED)
+    k_by_gene = {r["gene"]: r["k"] for r in ts.vocabulary.groupBy("gene").agg(F.count(F.lit(1)).alias("k")).collect()}
+    f_by_gene = {r["gene"]: r["f"] for r in ts.features.groupBy("gene").agg(F.count(F.lit(1)).alias("f")).collect()}
+    genes = [g for g in sorted(k_by_gene) if k_by_gene[g] >= 2 and f_by_gene.get(g, 0) > 0]
+
+    def evaluate(gene):
+        trial = stored_best_trial(spark, data_dir, gene)
+        params = QUICK.apply(tuning.refit_params(trial, NFOLDS, SEED))
+        return pm.holdout_evaluation(spark, ts, gene, params, NFOLDS, SEED, folds=folds).report
+
+    reports = list(pm.fit_genes(spark, genes, evaluate).values())
+    if not reports:
+        return spark.createDataFrame([], "gene string, n_haplotypes long, haplotype_accuracy double, "
+                                         "n_persons long, genotype_concordance double")
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out

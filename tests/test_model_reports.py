@@ -112,3 +112,21 @@ def test_prepare_pools_two_field_labels_then_drops_rare_ones(spark):
     n_features = ts.features.filter(F.col("gene") == "HLA_A").count()
     assert all(len(r["x"]) == n_features for r in rows)
     assert all(r["label_id"] == [v["allele"] for v in vocab].index(r["allele"]) for r in rows)
+
+
+def test_loci_are_held_out_on_one_person_split(spark):
+    from haplospark.plans.prepare import PrepareOptions, prepare
+    from haplospark.queries.common import table
+    from haplospark.sources.phased import panel_haplotypes
+
+    d = scale_dir("sf0.001")
+    ts = prepare(table(spark, d, "panel_phased"), table(spark, d, "panel_bim"), table(spark, d, "sample_bim"),
+                 table(spark, d, "loci"), PrepareOptions(genes=["HLA_A", "HLA_B"]))
+    folds = pm.person_folds(panel_haplotypes(ts.lines), 5, 1)
+    held = {r["person"] for r in folds.filter(F.col("fold") == 0).collect()}
+    all_persons = {r["person"] for r in folds.collect()}
+    assert len(all_persons) // 5 <= len(held) <= -(-len(all_persons) // 5)
+    for gene in ("HLA_A", "HLA_B"):
+        res = pm.holdout_evaluation(spark, ts, gene, BoosterParams(max_depth=2, rounds=2), folds=folds)
+        kept = {r["person"] for r in ts.haplotypes.filter(F.col("gene") == gene).collect()}
+        assert {r["person"] for r in res.calls.collect()} == held & kept
