@@ -74,6 +74,18 @@ def stored_best_trial(spark: SparkSession, data_dir: str, gene: str) -> dict:
     return rows[0].asDict()
 
 
+def stored_best_trials(spark: SparkSession, data_dir: str) -> dict:
+    """``{gene: best stored trial}`` for every gene with a scored trial, in one Spark job.
+
+    Same ranking as :func:`stored_best_trial` (highest target, then lowest
+    run, then lowest trial); one row per gene reaches the driver.
+    """
+    best = best_trials(table(spark, data_dir, "tuning_trials"))
+    rank = F.struct((-F.col("target")).alias("t"), F.col("run_id"), F.col("trial"))
+    top = best.groupBy("gene").agg(F.min_by(F.struct(*best.columns), rank).alias("b")).select("b.*")
+    return {r["gene"]: r.asDict() for r in top.collect()}
+
+
 def prepare_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """HLA_A training set: writes matched variants, features, vocabulary and the 0/1 matrix."""
     ts = hla_a_training_set(spark, data_dir)
@@ -196,8 +208,8 @@ def resume_tuning(spark: SparkSession, data_dir: str, store: str | None = None)
     return read_trials(spark, path).filter(F.col("run_id") == run_id)
 
 
-def _train(spark, data_dir, gene, ts, budget=QUICK):
-    best = stored_best_trial(spark, data_dir, gene)
+def _train(spark, data_dir, gene, ts, budget=QUICK, best: dict | None = None):
+    best = best or stored_best_trial(spark, data_dir, gene)
     return pm.train_gene_model(spark, ts.matrix, ts.features, ts.vocabulary, gene, best, NFOLDS, SEED,
                                budget=budget)
 
@@ -279,7 +291,9 @@ def impute_all_genes(spark: SparkSession, data_dir: str, model_dir: str | None =
             log.warning("%s: skipped (classes=%s, features=%s)", gene, k_by_gene.get(gene), f_by_gene.get(gene))
             continue
         trainable.append(gene)
-    models = pm.fit_genes(spark, trainable, lambda gene: _train(spark, data_dir, gene, stored))
+    trials = stored_best_trials(spark, data_dir)
+    models = pm.fit_genes(spark, trainable, lambda gene: _train(spark, data_dir, gene, stored,
+                                                                best=trials.get(gene, dict(DEFAULT_TRIAL))))
     pm.store_models(spark, list(models.values()), f"{path}/models")
     loaded = pm.load_models(spark, f"{path}/models")
     return _impute(spark, data_dir, loaded).select("gene", "hap", "sample_id", "chromosome", "hard_call")
@@ -377,8 +391,10 @@ def impute_accuracy_all_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     f_by_gene = {r["gene"]: r["f"] for r in ts.features.groupBy("gene").agg(F.count(F.lit(1)).alias("f")).collect()}
     genes = [g for g in sorted(k_by_gene) if k_by_gene[g] >= 2 and f_by_gene.get(g, 0) > 0]
 
+    trials = stored_best_trials(spark, data_dir)
+
     def evaluate(gene):
-        trial = stored_best_trial(spark, data_dir, gene)
+        trial = trials.get(gene, dict(DEFAULT_TRIAL))
         params = QUICK.apply(tuning.refit_params(trial, NFOLDS, SEED))
         return pm.holdout_evaluation(spark, ts, gene, params, NFOLDS, SEED, folds=folds).report
 

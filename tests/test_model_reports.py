@@ -130,3 +130,13 @@ def test_loci_are_held_out_on_one_person_split(spark):
         res = pm.holdout_evaluation(spark, ts, gene, BoosterParams(max_depth=2, rounds=2), folds=folds)
         kept = {r["person"] for r in ts.haplotypes.filter(F.col("gene") == gene).collect()}
         assert {r["person"] for r in res.calls.collect()} == held & kept
+
+
+def test_best_trials_of_all_genes_match_the_per_gene_lookup(spark):
+    d = scale_dir("sf0.01")
+    all_best = models.stored_best_trials(spark, d)
+    assert all_best
+    for gene, trial in all_best.items():
+        one = models.stored_best_trial(spark, d, gene)
+        assert {k: one[k] for k in ("run_id", "trial", "target")} == \
+            {k: trial[k] for k in ("run_id", "trial", "target")}
