@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haplospark.llm import digest_index, line_dedup, near_dedup
+from haplospark.llm import byte_bpe, curve_packing, digest_index, line_dedup, near_dedup
 from haplospark.session import stage
 from haplospark.sources.tables import read_table
 
@@ -35,3 +36,20 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     found = line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_lines", "n_dropped",
                         F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = curve_packing.pack_documents(read_table(spark, data_dir, "documents"), path)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    decoded = byte_bpe.decode_documents(
+        byte_bpe.encode_documents(read_table(spark, data_dir, "documents"), path), path)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
