@@ -9,7 +9,6 @@ changed since are skipped when they come up.
 
 from __future__ import annotations
 
-import base64
 from array import array
 from collections.abc import Iterator
 from functools import cache
@@ -20,15 +19,16 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# How texts are cut into pre-tokens for this kind of vocabulary; pairs never merge across them.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+from haplospark.llm.texts import SPLIT_PATTERN, read_ranks
+
 # Pre-tokens whose ids a Python worker remembers.
-REMEMBERED_TOKENS = 600_000
-_REMEMBERED_BYTES = 64
+REMEMBERED_TOKENS = 900_000
+_LEARNED_AT_ONCE = 20_000
+_BARRIER = b"\xff"  # never part of UTF-8 text, nor of a longer token
 
 
 class RankQueue:
-    """Positions by merge rank, smallest rank and then smallest position first."""
+    """Buckets of positions by merge rank, with maps that find the first bucket in three steps."""
 
     def __init__(self, ranks: int):
         self.low = [0] * ((ranks >> 6) + 1)
@@ -36,34 +36,29 @@ class RankQueue:
         self.top = 0
         self.buckets: dict[int, list[int]] = {}
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is None:
-            self.buckets[rank] = [position]
-            self.low[rank >> 6] |= 1 << (rank & 63)
-            self.middle[rank >> 12] |= 1 << (rank >> 6 & 63)
-            self.top |= 1 << (rank >> 12)
-        else:
-            heappush(bucket, position)
-
-    def pop(self) -> tuple[int, int] | None:
-        if not self.top:
-            return None
+    def open(self, rank: int, position: int) -> None:
+        """Add a bucket that holds one position."""
+        self.buckets[rank] = [position]
+        self.low[rank >> 6] |= 1 << (rank & 63)
+        self.middle[rank >> 12] |= 1 << (rank >> 6 & 63)
+        self.top |= 1 << (rank >> 12)
+
+    def first(self) -> int:
+        """The lowest rank that has a bucket."""
         i = (self.top & -self.top).bit_length() - 1
         word = self.middle[i]
         j = i << 6 | (word & -word).bit_length() - 1
         word = self.low[j]
-        rank = j << 6 | (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.low[j] &= word - 1
-            if not self.low[j]:
-                self.middle[i] &= self.middle[i] - 1
-                if not self.middle[i]:
-                    self.top &= self.top - 1
-        return rank, position
+        return j << 6 | (word & -word).bit_length() - 1
+
+    def close(self, rank: int) -> None:
+        """Remove an empty bucket."""
+        del self.buckets[rank]
+        self.low[rank >> 6] ^= 1 << (rank & 63)
+        if not self.low[rank >> 6]:
+            self.middle[rank >> 12] ^= 1 << (rank >> 6 & 63)
+            if not self.middle[rank >> 12]:
+                self.top ^= 1 << (rank >> 12)
 
 
 class BytePairEncoder(dict):
@@ -71,57 +66,77 @@ class BytePairEncoder(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
+        if any(_BARRIER in token for token in ranks if len(token) > 1):
+            raise ValueError("a token of this vocabulary cannot be part of UTF-8 text")
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.queue = RankQueue(max(ranks.values()) + 1)
         self.split = regex.compile(SPLIT_PATTERN).findall
 
-    def __missing__(self, token: str) -> bytes:
-        piece = token.encode()
-        whole = self.ranks.get(piece)
-        ids = self.merge(piece) if whole is None else [whole]
-        packed = array("I", ids).tobytes()
-        if len(piece) <= _REMEMBERED_BYTES:
-            if len(self) >= REMEMBERED_TOKENS:
-                self.clear()
-            self[token] = packed
-        return packed
+    def learn(self, tokens: list[str]) -> None:
+        """Encode pre-tokens in one go: joined by a byte that no text holds, they make one long list of parts."""
+        pieces = [token.encode() for token in tokens]
+        ids = array("I", self.merge(_BARRIER.join(pieces)))
+        barrier, start = self.ranks[_BARRIER], 0
+        for token in tokens[:-1]:
+            end = ids.index(barrier, start)
+            self[token] = ids[start:end].tobytes()
+            start = end + 1
+        self[tokens[-1]] = ids[start:].tobytes()
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of ``piece`` after merging the pair of lowest rank, leftmost first, until none is left."""
-        rank_of, queue, size = self.ranks.get, self.queue, len(piece)
+        ranks, queue, size = self.ranks, self.queue, len(piece)
+        rank_of, buckets = ranks.get, queue.buckets
         after = list(range(1, size + 2))  # where the part that starts here ends
         before = list(range(-1, size))
-        current: list[int | None] = [None] * (size + 1)  # rank of the part's pair with the next one
-
-        def renew(at: int) -> None:
-            middle = after[at]
-            rank = rank_of(piece[at:after[middle]]) if middle < size else None
-            current[at] = rank
-            if rank is not None:
-                queue.push(rank, at)
-
-        for i in range(size - 1):
-            renew(i)
-        while (best := queue.pop()) is not None:
-            rank, at = best
-            if current[at] != rank:
-                continue
-            gone = after[at]
-            current[gone] = None
-            after[at] = after[gone]
-            before[after[at]] = at
-            renew(at)
-            if at:
-                renew(before[at])
+        current = [rank_of(piece[i:i + 2]) for i in range(size - 1)]  # rank of the part's pair with the next one
+        current += (None, None)
+        for at, rank in enumerate(current):
+            if rank in buckets:
+                buckets[rank].append(at)
+            elif rank is not None:
+                queue.open(rank, at)
+        while queue.top:
+            best = queue.first()
+            bucket, lower = buckets[best], False
+            while bucket and not lower:
+                at = heappop(bucket)
+                if current[at] != best:
+                    continue
+                gone = after[at]
+                current[gone] = None
+                end = after[at] = after[gone]
+                before[end] = at
+                changed = [(at, piece[at:after[end]])] if end < size else []
+                current[at] = None
+                if at:
+                    changed.append((before[at], piece[before[at]:end]))
+                for place, pair in changed:
+                    current[place] = rank = rank_of(pair)
+                    if rank in buckets:
+                        heappush(buckets[rank], place)
+                        lower |= rank < best
+                    elif rank is not None:
+                        queue.open(rank, place)
+                        lower |= rank < best
+            if not bucket:
+                queue.close(best)
         ids, at = [], 0
         while at < size:
-            ids.append(self.ranks[piece[at:after[at]]])
+            ids.append(ranks[piece[at:after[at]]])
             at = after[at]
         return ids
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.split(text)))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        cut = [self.split(text) for text in texts]
+        new = list(set().union(*cut).difference(self))
+        if len(self) + len(new) > REMEMBERED_TOKENS:
+            self.clear()
+            new = list(set().union(*cut))
+        for start in range(0, len(new), _LEARNED_AT_ONCE):
+            self.learn(new[start:start + _LEARNED_AT_ONCE])
+        return [b"".join(map(self.__getitem__, tokens)) for tokens in cut]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, array("I", ids)))
@@ -129,9 +144,7 @@ class BytePairEncoder(dict):
 
 @cache
 def load_encoder(path: str) -> BytePairEncoder:
-    """The encoder for a file of lines "base64 token, space, rank"."""
-    with open(path, "rb") as lines:
-        return BytePairEncoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    return BytePairEncoder(read_ranks(path))
 
 
 def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
@@ -146,7 +159,7 @@ def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                ids = [encoder.encode(text or "") for text in part.column("text").to_pylist()]
+                ids = encoder.encode([text or "" for text in part.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -1,50 +1,45 @@
 """Training sequences packed along a space-filling curve.
 
-Each document's hashed words are projected to a few dimensions; a Hilbert curve
+Each document's hashed byte runs are projected to a few dimensions; a Hilbert curve
 through that space gives one key per document, and documents with neighbouring
-keys use similar words.  The table is range-partitioned and sorted by key, and
+keys have similar texts.  The table is range-partitioned and sorted by key, and
 each partition cuts its stream of tokens into full sequences, so neighbours
 share a sequence and hardly any padding is needed.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from haplospark.llm.texts import text_bytes, word_hashes
+from haplospark.llm.texts import load_tiktoken, text_bytes
 
 SEQUENCE_TOKENS = 2048
 CURVE_DIMENSIONS = 4
 CURVE_BITS = 12
-# Pieces of text whose ids a Python worker remembers.
-REMEMBERED_PIECES = 600_000
+GRAM_BUCKETS = 4096
+PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
-_LANE = np.uint64(64 // CURVE_DIMENSIONS)
-_WIDE_SPACE = re.compile(r"\s\s")
-_WORD_START = re.compile(r"(?<=\S)(?= \S)")
-PIECE_COLUMNS = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
+_DIRECTIONS = np.random.default_rng(7).standard_normal((GRAM_BUCKETS, CURVE_DIMENSIONS))
 
 
-def project(hashes: np.ndarray) -> np.ndarray:
-    """Mean of the words' random vectors, one per hash, scaled to whole numbers of CURVE_BITS bits.
+def project(text: bytes) -> np.ndarray:
+    """The text's point in curve space, as whole numbers of CURVE_BITS bits.
 
-    The mean of n random vectors shrinks with the root of n; scaling it back
-    spreads long and short texts over the same range.
+    Every run of four bytes is hashed into one of GRAM_BUCKETS counts.  The
+    vector of counts, scaled to length 1, is projected onto random directions,
+    where texts that share many runs come close to each other.
     """
-    if not len(hashes):
+    if len(text) < 4:
         return np.zeros(CURVE_DIMENSIONS, np.int64)
-    lanes = np.arange(CURVE_DIMENSIONS, dtype=np.uint64)[:, None] * _LANE
-    vectors = ((hashes[None, :] >> lanes) & np.uint64(0xFFFF)).astype(np.float64) / 0xFFFF - 0.5
-    spread = vectors.mean(axis=1) * np.sqrt(12 * min(len(hashes), 400))  # standard normal for random words
-    return np.clip((spread + 8) / 16 * (1 << CURVE_BITS), 0, (1 << CURVE_BITS) - 1).astype(np.int64)
+    grams = np.ndarray(len(text) - 3, "<u4", text, strides=(1,))
+    counts = np.bincount((grams * np.uint32(0x9E3779B1)) >> np.uint32(20), minlength=GRAM_BUCKETS).astype(np.float64)
+    point = counts @ _DIRECTIONS / np.sqrt(counts @ counts)
+    return np.clip((point + 4) / 8 * (1 << CURVE_BITS), 0, (1 << CURVE_BITS) - 1).astype(np.int64)
 
 
 def hilbert_keys(points: np.ndarray, bits: int = CURVE_BITS) -> np.ndarray:
@@ -80,7 +75,7 @@ def with_curve_key(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = [project(word_hashes(text.lower().split())) for text in text_bytes(batch.column("text"))]
+            points = [project(text) for text in text_bytes(batch.column("text"))]
             keys = hilbert_keys(np.array(points)) if points else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys)], ["doc_id", "text", "curve_key"])
 
@@ -88,43 +83,6 @@ def with_curve_key(docs: DataFrame) -> DataFrame:
             .mapInArrow(run, "doc_id long, text string, curve_key long"))
 
 
-def cut_pieces(text: str) -> list[str]:
-    """Cut ``text`` before each space that stands between two characters other than white space."""
-    if "\0" in text or text[:1] == " " or text[-1:] == " " or _WIDE_SPACE.search(text):
-        return _WORD_START.split(text)
-    return text.replace(" ", "\0 ").split("\0")  # every space is such a one
-
-
-class PieceTokenizer:
-    """Token ids of whole texts, by way of pieces that the tokenizer would cut apart anyway.
-
-    A byte-level vocabulary never joins characters across a space that stands
-    between two other characters that are not white space.  Texts are cut there,
-    and the ids of each distinct piece are asked for once.
-    """
-
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.ids: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """For each text its ids, as little-endian 32-bit integers."""
-        cut = [cut_pieces(text) for text in texts]
-        new = list(set().union(*cut).difference(self.ids))
-        if len(self.ids) + len(new) > REMEMBERED_PIECES:
-            self.ids = {}
-            new = list(set().union(*cut))
-        found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        self.ids.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(new, found, strict=True))
-        return [b"".join(map(self.ids.__getitem__, pieces)) for pieces in cut]
-
-
-@cache
-def piece_tokenizer(path: str) -> PieceTokenizer:
-    return PieceTokenizer(path)
-
-
 class _Packer:
     """Cuts documents into sequences in the order in which they come."""
 
@@ -168,7 +126,7 @@ def _piece_batch(pieces: list[list]) -> pa.RecordBatch:
         ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1,
+def pack_documents(docs: DataFrame, rank_path: str, end_id: int = 1,
                    size: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row per piece of a document: doc_id, start, length, doc_tokens, sequence_id, offset, ids.
 
@@ -179,19 +137,20 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1,
     sequences whose lengths are powers of two, which need no padding.  Null and
     empty texts consist of ``end_id`` alone.  Equal texts share a key and are
     ordered by id, so any number of them spreads over partitions.
-    ``tokenizer_path`` must be readable on every executor.
+    ``rank_path`` names the vocabulary's rank file and must be readable on every
+    executor; special tokens' strings in a text are ordinary text.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = piece_tokenizer(tokenizer_path), None
+        encoding, packer = load_tiktoken(rank_path), None
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
                 packer = packer or _Packer(part.column("part")[0].as_py() << 40, size)
-                encoded = encoder.encode([t or "" for t in part.column("text").to_pylist()])
-                yield _piece_batch([piece for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoded, strict=True)
-                                    for piece in packer.add(doc_id, ids + end)])
+                texts = zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True)
+                yield _piece_batch([piece for doc_id, text in texts for piece in packer.add(
+                    doc_id, encoding.encode_to_numpy(text or "", disallowed_special=()).tobytes() + end)])
         if packer:
             yield _piece_batch(list(packer.close()))
 

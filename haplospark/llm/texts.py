@@ -7,9 +7,13 @@ cuts UTF-8 text.
 
 from __future__ import annotations
 
+import base64
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +23,9 @@ REMEMBERED_WORDS = 400_000
 # Largest side, in bytes of its rows, that a join may broadcast.
 BROADCAST_MAX_BYTES = 32 << 20
 
+# How texts are cut before byte-level merges; pairs never merge across these matches.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
@@ -65,6 +72,18 @@ def shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(windows)
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Merge ranks, which are also token ids, from a file of lines "base64 token, space, rank"."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+@cache
+def load_tiktoken(path: str) -> tiktoken.Encoding:
+    """The byte-level vocabulary of a rank file, without special tokens."""
+    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+
+
 def broadcast_if_under(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """``df`` marked for broadcast if its rows take at most ``max_bytes``, else unchanged.
 
