@@ -206,4 +206,4 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Rows without an id cannot be told apart by it and stay.
     """
     dropped = near_duplicates(docs, similarity).where("not kept").select("doc_id").distinct()
-    return docs.join(broadcast_if_under(stage(dropped)), "doc_id", "left_anti")
+    return docs.join(broadcast_if_under(stage(dropped)), "doc_id", "left_anti").select(*docs.columns)

@@ -8,10 +8,30 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haplospark.llm import byte_bpe, curve_packing, digest_index, line_dedup, near_dedup
+from haplospark.llm import (
+    byte_bpe,
+    compression_rules,
+    curve_packing,
+    digest_index,
+    line_dedup,
+    near_dedup,
+    quality_classifier,
+    url_filter,
+)
 from haplospark.session import stage
 from haplospark.sources.tables import read_table
 
+# Sections of web hosts to take or leave; of several that fit, the longest decides.
+HOST_RULES = [
+    url_filter.UrlRule("allow", "com/"),
+    url_filter.UrlRule("block", "example.com/en/"),
+    url_filter.UrlRule("allow", "www.example.com/en/"),
+    url_filter.UrlRule("block", "net/es/"),
+    url_filter.UrlRule("block", "net/fr/"),
+]
+# Words in a host or path that mark spam, for URLs without a host rule.
+SPAM_WORDS = ["casino", "betting", "jackpot", "poker", "slots", "porn", "xxx", "viagra", "cheap-pills", "payday-loans"]
+
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles."""
@@ -53,3 +73,20 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
         byte_bpe.encode_documents(read_table(spark, data_dir, "documents"), path), path)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def rule_checked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, compression figures and verdict of the quality rules for each document."""
+    return compression_rules.judge_texts(read_table(spark, data_dir, "documents"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, learned from the labelled ones."""
+    return quality_classifier.classify_quality(read_table(spark, data_dir, "documents"),
+                                               read_table(spark, data_dir, "labels"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to take, by the rules for their hosts and by spam words."""
+    words = [url_filter.UrlRule("block", word, anywhere=True) for word in SPAM_WORDS]
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), HOST_RULES + words)
