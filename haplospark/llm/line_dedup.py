@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -38,11 +39,6 @@ def line_key(line: bytes, min_chars: int = MIN_CHARS) -> bytes | None:
     return key
 
 
-def _with_text_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a hash of the text, which tells apart rows that share an id."""
-    return docs.withColumn("text_key", F.xxhash64("text"))
-
-
 def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """One row per line of at least ``min_chars`` characters: its 128-bit key hash and place."""
 
@@ -63,7 +59,8 @@ def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
                  batch.column("text_key").take(place), pa.array(lines, pa.int32())],
                 ["key_high", "key_low", "doc_id", "text_key", "line"])
 
-    return (_with_text_key(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    # A hash of the text tells apart rows that share an id.
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
             .mapInArrow(run, _LINE_COLUMNS))
 
 
@@ -180,35 +177,35 @@ def keep_bitmaps(dropped: DataFrame) -> DataFrame:
             .mapInArrow(run, "doc_id long, text_key long, keep_bitmap binary"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """One row per row of ``docs``: doc_id, kept_text, n_lines, n_dropped, text_key.
+def with_lines_dropped(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """``docs`` with repeated lines taken out of ``text``, and the columns n_lines and n_dropped.
 
     Texts are split at line feeds.  Lines are compared without white space at
     their ends and without regard to the case of A-Z.  A line of at least
     ``min_chars`` characters that occurs in at least ``min_documents`` documents
     stays only in the one with the largest id, wherever it stands there; other
-    lines are untouched.  A null or empty text is one empty line.  Rows that
-    share an id count as one document; a missing id counts as the smallest.
+    lines are untouched.  A null or empty text is one empty line, and stays as
+    it is.  Rows that share an id count as one document; a missing id counts as
+    the smallest.
     """
     maps = stage(keep_bitmaps(repeated_lines(line_hashes(docs, min_chars), min_documents)))
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, totals, dropped = [], [], []
-            for text, bitmap in zip(text_bytes(batch.column("text")), batch.column("keep_bitmap").to_pylist(),
-                                    strict=True):
-                lines = text.split(b"\n")
+    def apply(texts: pd.Series, bitmaps: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, bitmap in zip(texts, bitmaps, strict=True):
+            lines = (text or "").split("\n")
+            if bitmap is None:
+                rows.append((text, len(lines), 0))
+            else:
                 kept = kept_lines(bitmap, len(lines))
-                texts.append(text if kept.all() else b"\n".join(x for x, k in zip(lines, kept, strict=True) if k))
-                totals.append(len(lines))
-                dropped.append(len(lines) - int(kept.sum()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(totals, pa.int64()),
-                 pa.array(dropped, pa.int64()), batch.column("text_key")],
-                ["doc_id", "kept_text", "n_lines", "n_dropped", "text_key"])
-
-    keyed = _with_text_key(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")).alias("d")
-    found = broadcast_if_under(maps).alias("m")
-    same = F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & (F.col("d.text_key") == F.col("m.text_key"))
-    return (keyed.join(found, same, "left").select("d.*", "m.keep_bitmap")
-            .mapInArrow(apply, "doc_id long, kept_text string, n_lines long, n_dropped long, text_key long"))
+                rows.append(("\n".join(x for x, k in zip(lines, kept, strict=True) if k), len(lines),
+                             len(lines) - int(kept.sum())))
+        return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
+
+    cut = F.pandas_udf(apply, "text string, n_lines long, n_dropped long")
+    held = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"),
+                       F.struct("*").alias("row")).alias("d")
+    same = F.expr("d.doc_id <=> m.doc_id AND d.text_key = m.text_key")
+    found = held.join(broadcast_if_under(maps).alias("m"), same, "left").select("row", cut("text", "keep_bitmap").alias("cut"))
+    counts = {"text", "n_lines", "n_dropped"}
+    return found.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in counts), "cut.*")

@@ -16,6 +16,7 @@ from haplospark.llm import (
     line_dedup,
     near_dedup,
     quality_classifier,
+    substring_dedup,
     url_filter,
 )
 from haplospark.session import stage
@@ -53,9 +54,9 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to others that hold the same line, and the digest of the rest."""
-    found = line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
-    return found.select("doc_id", "n_lines", "n_dropped",
-                        F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+    found = line_dedup.with_lines_dropped(read_table(spark, data_dir, "documents"))
+    kept = F.coalesce("text", F.lit("")).cast("binary")
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(kept, 256).alias("kept_sha256"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -90,3 +91,8 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages to take, by the rules for their hosts and by spam words."""
     words = [url_filter.UrlRule("block", word, anywhere=True) for word in SPAM_WORDS]
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), HOST_RULES + words)
+
+
+def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that documents share with others, where they would be removed."""
+    return substring_dedup.repeated_passages(read_table(spark, data_dir, "documents"))
