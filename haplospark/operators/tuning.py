@@ -24,18 +24,23 @@ from pyspark.sql import functions as F
 
 from haplospark.operators.boosting import BoosterParams, FitResult, ModelSpec, fit_many
 from haplospark.operators.trials import PARAM_COLUMNS, SEARCH_BOUNDS
+from haplospark.session import stage
 
 PATIENCE = 10
 
 
 def global_rank(df: DataFrame, order: list, n_parts: int | None = None) -> DataFrame:
-    """Adds ``rank`` (0-based, consecutive) in ``order`` without a single-partition window."""
+    """Adds ``rank`` (0-based, consecutive) in ``order`` without a single-partition window.
+
+    The sorted rows are staged once, so the partition sizes and the rows they
+    are joined to come from the same range bounds; pass a narrow table.
+    """
     spark = df.sparkSession
     n = n_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
     # After the sort, monotonically_increasing_id() is (partition id << 33) plus
     # the row's position in the partition, so the local rank needs no shuffle.
-    s = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    s = (stage(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
          .withColumn("_pid", F.spark_partition_id())
          .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)))
     counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -47,10 +52,14 @@ def global_rank(df: DataFrame, order: list, n_parts: int | None = None) -> DataF
 
 
 def assign_folds(rows: DataFrame, nfolds: int = 5, seed: int = 1, key: str = "hap") -> DataFrame:
-    """Adds ``fold`` in ``0..nfolds-1``; sizes differ by at most one; seeded and repeatable."""
-    h = F.xxhash64(F.lit(seed), F.col(key)).alias("_h")
-    ranked = global_rank(rows.withColumn("_h", h), ["_h", key])
-    return ranked.withColumn("fold", (F.col("rank") % nfolds).cast("int")).drop("_h", "rank")
+    """Adds ``fold`` in ``0..nfolds-1`` by ``key``, which is unique and not null.
+
+    Sizes differ by at most one.  Only keys and their seeded hashes are ranked,
+    so the folds depend on neither the other columns nor their partitioning.
+    """
+    keys = rows.select(key, F.xxhash64(F.lit(seed), F.col(key)).alias("_h"))
+    folds = global_rank(keys, ["_h", key]).select(key, (F.col("rank") % nfolds).cast("int").alias("fold"))
+    return rows.join(stage(folds), key)
 
 
 @dataclass

@@ -9,7 +9,6 @@ shuffled for prediction.
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
@@ -57,14 +56,6 @@ def require_trainable(n_classes: int, n_features: int, gene: str) -> None:
         raise ValueError(f"{gene}: no polymorphic concordant SNPs; nothing to train")
 
 
-def best_trial_row(trials: list[dict]) -> dict:
-    """Highest target; ties go to the earliest trial."""
-    scored = [t for t in trials if t.get("target") is not None and not math.isnan(t["target"])]
-    if not scored:
-        raise ValueError("no scored trial to train from")
-    return sorted(scored, key=lambda t: (-t["target"], t["trial"]))[0]
-
-
 def train_gene_model(spark: SparkSession, matrix: DataFrame, features: DataFrame, vocab: DataFrame,
                      gene: str, best: dict, nfolds: int = 5, seed: int = 1, weighted: bool = False,
                      budget: tuning.Budget | None = None) -> GeneModel:

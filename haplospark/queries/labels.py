@@ -121,10 +121,6 @@ def allele_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select(F.col("x").alias("drb1"), F.col("y").alias("dqb1"), "n", "share")
 
 
-def loci_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "loci")
-
-
 # Reference SQL (DuckDB) of the label queries, over tables registered as views.
 
 PRESENCE_COUNTS_SQL = f"""WITH {SQL_HLA_A_LABELS}

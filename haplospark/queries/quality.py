@@ -103,11 +103,6 @@ def qc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(metrics)
 
 
-def sample_variants_on_chrom(spark: SparkSession, data_dir: str) -> DataFrame:
-    return variants(spark, data_dir, "sample_bim").filter(F.col("chrom") == CHROM)
-
-
-
 # Reference SQL (DuckDB) of the quality queries, over tables registered as views.
 def _phased_problems_sql(table: str) -> str:
     return f"""SELECT '{table}' AS "table", file, ord, marker, reason FROM (

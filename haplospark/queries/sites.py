@@ -27,7 +27,7 @@ def canonical_variant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_ref_alleles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct site rows flagged where REF disagrees with the reference genome."""
-    sites = table(spark, data_dir, "site_records").select("chr", "pos", "id", "ref", "alt").distinct()
+    sites = table(spark, data_dir, "site_records").distinct()
     flagged = st.ref_matches(sites, table(spark, data_dir, "genome_bases"))
     return flagged.select("chr", "pos", "id", "ref", "alt", "ref_matches")
 
@@ -61,7 +61,7 @@ SELECT chr, pos, id, ref, alt, alt_index, qual FROM sp"""
 CANONICAL_VARIANT_IDS_SQL = f"""WITH {_CANON}
 SELECT chr, pos, ref, alt, chr || ':' || CAST(pos AS VARCHAR) || ':' || ref || ':' || alt AS id FROM cn"""
 
-CHECK_REF_ALLELES_SQL = f"""WITH d AS (SELECT DISTINCT chr, pos, id, ref, alt FROM site_records), {_GENOME}
+CHECK_REF_ALLELES_SQL = f"""WITH d AS (SELECT DISTINCT chr, pos, id, ref, alt, qual FROM site_records), {_GENOME}
 SELECT d.chr, d.pos, d.id, d.ref, d.alt,
        CASE WHEN g.base IS NULL OR g.base = 'N' THEN NULL ELSE upper(left(d.ref, 1)) = g.base END AS ref_matches
 FROM d LEFT JOIN g ON regexp_replace(d.chr, '^chr', '') = g.gchrom AND d.pos = g.gpos"""

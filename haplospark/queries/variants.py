@@ -112,10 +112,6 @@ def gene_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return mat.gene_window_summary(w, panel, sample, conc, CHROM)
 
 
-def panel_snps_on(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snp_variants(variants(spark, data_dir, "panel_bim"), CHROM)
-
-
 # Reference SQL (DuckDB) of the variant queries, over tables registered as views.
 _SNV = ("len(string_split(id, ':')) >= 4 AND length(split_part(id, ':', 3)) = 1 "
         "AND length(split_part(id, ':', 4)) = 1")

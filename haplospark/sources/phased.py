@@ -53,12 +53,14 @@ def marker_lines(heads: DataFrame) -> DataFrame:
     return heads.filter(~F.col("tag").isin(*HEADER_TAGS))
 
 
-def header_lines(heads: DataFrame) -> DataFrame:
-    return heads.filter(F.col("tag").isin(*HEADER_TAGS))
-
-
 def of_chromosome(df: DataFrame, chrom: str) -> DataFrame:
-    return df.filter(file_of_chromosome("file", chrom))
+    """Lines of the files named for chromosome ``chrom``.
+
+    The file names are read first, from their own narrow column, because the
+    scan can skip row groups by equal values but not by a regular expression.
+    """
+    names = df.select("file").distinct().filter(file_of_chromosome("file", chrom)).collect()
+    return df.filter(F.col("file").isin([r["file"] for r in names]))
 
 
 def calls(lines_with_tokens: DataFrame) -> DataFrame:
@@ -137,17 +139,6 @@ def target_haplotypes(heads: DataFrame) -> DataFrame:
                     "sample_id", "header"))
 
 
-def file_widths(heads: DataFrame) -> DataFrame:
-    """Per file, the number of haplotype columns: values after its ``I id`` line,
-    or after its ``P pedigree`` line when it has no ``I id`` line."""
-    hdr = heads.filter(((F.col("tag") == "I") & (F.col("marker") == "id"))
-                       | ((F.col("tag") == "P") & (F.col("marker") == "pedigree")))
-    ranked = hdr.select("file", "ord", "body",
-                        F.when(F.col("tag") == "I", 0).otherwise(1).alias("pref"))
-    best = ranked.groupBy("file").agg(F.min_by("body", F.struct("pref", "ord")).alias("body"))
-    return best.select("file", (F.size(F.split("body", " ")) - 2).cast("long").alias("width"))
-
-
 def select_lines(heads: DataFrame, markers: DataFrame | None = None, chrom: str | None = None,
                  allele_prefix: str | None = "HLA") -> DataFrame:
     """The lines a preparation or imputation job reads, taken in one pass over ``heads``.

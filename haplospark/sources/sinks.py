@@ -34,9 +34,3 @@ def write_quarantine(problems: DataFrame, path: str) -> None:
 def read_variants(spark, path: str) -> DataFrame:
     schema = "chr string, id string, dist double, pos long, a1 string, a2 string"
     return spark.read.schema(schema).option("sep", "\t").csv(path)
-
-
-def probabilities_wide(probs: DataFrame, alleles: list[str]) -> DataFrame:
-    """``sample_id, chromosome`` then one probability column per allele, in vocabulary order."""
-    cols = [F.col("probs")[i].alias(a) for i, a in enumerate(alleles)]
-    return probs.select("hap", "sample_id", "chromosome", *cols)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from haplospark.session import broadcast_if_small
 from haplospark.sources.phased import line_heads, select_lines
-from haplospark.sources.tables import spread_small_scan
 
 LINES = "file string, ord long, line string"
 
@@ -66,13 +65,3 @@ def test_broadcast_only_under_the_row_bound(spark):
         assert "BroadcastHashJoin" not in _join_plan(big, broadcast_if_small(small, max_rows=19))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-def test_small_scans_are_spread_and_large_ones_left_alone(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    spread = spread_small_scan(one)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r["id"] for r in spread.collect()) == list(range(100))
-    many = spark.range(0, 100, 1, cores + 2)
-    assert spread_small_scan(many) is many
