@@ -19,10 +19,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haplospark.llm.texts import SPLIT_PATTERN, read_ranks
+from haplospark.llm.texts import SPLIT_PATTERN, id_and_text, in_slices, read_ranks
 
 # Pre-tokens whose ids a Python worker remembers.
-REMEMBERED_TOKENS = 900_000
+REMEMBERED_TOKENS = 600_000
 _LEARNED_AT_ONCE = 20_000
 _BARRIER = b"\xff"  # never part of UTF-8 text, nor of a longer token
 
@@ -156,13 +156,11 @@ def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(rank_path)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
-                ids = encoder.encode([text or "" for text in part.column("text").to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        for batch in in_slices(batches):
+            ids = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return (id_and_text(docs)
             .mapInArrow(run, "doc_id long, ids binary"))
 
 
@@ -171,11 +169,9 @@ def decode_documents(encoded: DataFrame, rank_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(rank_path)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
-                texts = [encoder.decode(ids or b"") for ids in part.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
-                                                 ["doc_id", "ids", "decoded"])
+        for batch in in_slices(batches):
+            texts = [encoder.decode(ids or b"") for ids in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
+                                             ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded binary")

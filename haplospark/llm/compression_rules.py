@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haplospark.llm.texts import text_bytes
+from haplospark.llm.texts import id_and_text, in_slices, text_bytes
 
 CHUNK_BYTES = 4096
 # Compressed share of the bytes that a document may have: (from this many bytes on, at least, at most).
@@ -88,7 +88,7 @@ def judge_texts(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=3)
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for text in text_bytes(batch.column("text")):
                 words = text.split()
@@ -103,7 +103,7 @@ def judge_texts(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_bytes",
                  "ratio", "bad_chunks"])
 
-    counted = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    counted = (id_and_text(docs)
                .mapInArrow(run, _COLUMNS))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))

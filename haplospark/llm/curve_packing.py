@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haplospark.llm.texts import load_tiktoken, text_bytes
+from haplospark.llm.texts import id_and_text, in_slices, load_tiktoken, text_bytes
 
 SEQUENCE_TOKENS = 2048
 CURVE_DIMENSIONS = 4
@@ -74,12 +74,12 @@ def with_curve_key(docs: DataFrame) -> DataFrame:
     """doc_id, text and curve_key of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             points = [project(text) for text in text_bytes(batch.column("text"))]
             keys = hilbert_keys(np.array(points)) if points else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys)], ["doc_id", "text", "curve_key"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return (id_and_text(docs)
             .mapInArrow(run, "doc_id long, text string, curve_key long"))
 
 
@@ -144,13 +144,11 @@ def pack_documents(docs: DataFrame, rank_path: str, end_id: int = 1,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, packer = load_tiktoken(rank_path), None
-        for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
-                packer = packer or _Packer(part.column("part")[0].as_py() << 40, size)
-                texts = zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True)
-                yield _piece_batch([piece for doc_id, text in texts for piece in packer.add(
-                    doc_id, encoding.encode_to_numpy(text or "", disallowed_special=()).tobytes() + end)])
+        for batch in in_slices(batches):
+            packer = packer or _Packer(batch.column("part")[0].as_py() << 40, size)
+            texts = zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True)
+            yield _piece_batch([piece for doc_id, text in texts for piece in packer.add(
+                doc_id, encoding.encode_to_numpy(text or "", disallowed_special=()).tobytes() + end)])
         if packer:
             yield _piece_batch(list(packer.close()))
 

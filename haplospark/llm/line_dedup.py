@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haplospark.llm.texts import broadcast_if_under, text_bytes
+from haplospark.llm.texts import broadcast_if_under, id_and_text, in_slices, text_bytes
 from haplospark.session import stage
 
 MIN_CHARS = 20
@@ -43,7 +43,7 @@ def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """One row per line of at least ``min_chars`` characters: its 128-bit key hash and place."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             digests, rows, lines = [], [], []
             for row, text in enumerate(text_bytes(batch.column("text"))):
                 for i, line in enumerate(text.split(b"\n")):
@@ -60,7 +60,7 @@ def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
                 ["key_high", "key_low", "doc_id", "text_key", "line"])
 
     # A hash of the text tells apart rows that share an id.
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+    return (id_and_text(docs, F.xxhash64("text").alias("text_key"))
             .mapInArrow(run, _LINE_COLUMNS))
 
 
@@ -168,7 +168,7 @@ def keep_bitmaps(dropped: DataFrame) -> DataFrame:
     """doc_id, text_key, keep_bitmap for each document that loses lines."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             maps = [pack_bitmap(np.asarray(lines, np.int64)) for lines in batch.column("lines").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"),
                                               pa.array(maps, pa.binary())], ["doc_id", "text_key", "keep_bitmap"])
@@ -203,7 +203,7 @@ def with_lines_dropped(docs: DataFrame, min_chars: int = MIN_CHARS, min_document
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
     cut = F.pandas_udf(apply, "text string, n_lines long, n_dropped long")
-    held = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"),
+    held = id_and_text(docs, F.xxhash64("text").alias("text_key"),
                        F.struct("*").alias("row")).alias("d")
     same = F.expr("d.doc_id <=> m.doc_id AND d.text_key = m.text_key")
     found = held.join(broadcast_if_under(maps).alias("m"), same, "left").select("row", cut("text", "keep_bitmap").alias("cut"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haplospark.llm.components import connected_components
-from haplospark.llm.texts import broadcast_if_under, mix, shingle_hashes, text_bytes, word_hashes
+from haplospark.llm.texts import broadcast_if_under, id_and_text, in_slices, mix, shingle_hashes, text_bytes, word_hashes
 from haplospark.session import stage
 
 # Two documents of similarity 0.85 share none of 30 bands of 7 coordinates with
@@ -72,7 +72,7 @@ def signatures(docs: DataFrame, width: int = SHINGLE_WORDS, bands: int = BANDS,
     """doc_id, n_shingles, set_key (digest of the whole set, null if empty), bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sizes, keys, found = [], [], []
             for text in text_bytes(batch.column("text")):
                 shingles = shingle_set(text, width)
@@ -87,7 +87,7 @@ def signatures(docs: DataFrame, width: int = SHINGLE_WORDS, bands: int = BANDS,
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                  pa.array(found, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_key", "bands"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return (id_and_text(docs)
             .mapInArrow(run, "doc_id long, n_shingles long, set_key binary, bands array<long>"))
 
 
@@ -137,7 +137,7 @@ def _verified_links(docs: DataFrame, members: DataFrame, width: int, similarity:
     """
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows, found = [], []
             for i, (text, key) in enumerate(zip(text_bytes(batch.column("text")),
                                                 batch.column("set_key").to_pylist(), strict=True)):
@@ -157,7 +157,7 @@ def _verified_links(docs: DataFrame, members: DataFrame, width: int, similarity:
                          "other": pa.array([p[1] for p in pairs], pa.binary())})
 
     block = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
-    sets = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    sets = (id_and_text(docs)
             .join(broadcast_if_under(members), "doc_id")
             .select("text", "component", "blocks", "set_key")
             .mapInArrow(full_sets, "component binary, blocks long, set_key binary, shingles array<long>")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haplospark.llm.texts import broadcast_if_under, text_bytes
+from haplospark.llm.texts import broadcast_if_under, id_and_text, in_slices, text_bytes
 from haplospark.session import stage
 
 SHRINKAGE = 0.2
@@ -61,12 +61,12 @@ def document_features(docs: DataFrame) -> DataFrame:
     """doc_id and features of every whole text; null counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [text_statistics(text) for text in text_bytes(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.float64()))],
                                              ["doc_id", "features"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return (id_and_text(docs)
             .mapInArrow(run, "doc_id long, features array<double>"))
 
 
@@ -101,7 +101,7 @@ def fit_discriminant(examples: DataFrame) -> tuple[ClassDensity, ClassDensity] |
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
-        for batch in batches:
+        for batch in in_slices(batches):
             labels = batch.column("label").to_numpy(zero_copy_only=False)
             for label in np.unique(labels):
                 x = np.array(batch.filter(pa.array(labels == label)).column("features").to_pylist())
@@ -131,7 +131,7 @@ def score_features(features: DataFrame, densities: tuple[ClassDensity, ClassDens
     """``features`` with a score from 0 to 1; without densities every score is 0.5."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             scores = np.full(batch.num_rows, 0.5)
             if densities and batch.num_rows:
                 x = np.array(batch.column("features").to_pylist())

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haplospark.llm.components import connected_components
-from haplospark.llm.texts import broadcast_if_under, mix, shingle_hashes, text_bytes, word_hashes
+from haplospark.llm.texts import broadcast_if_under, id_and_text, in_slices, mix, shingle_hashes, text_bytes, word_hashes
 from haplospark.session import stage
 
 SHINGLE_WORDS = 5
@@ -71,7 +71,7 @@ def document_paragraphs(docs: DataFrame) -> DataFrame:
     """One row per document with paragraphs: doc_id, their starts (in words), content hashes and band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows, starts, contents, bands = [], [], [], []
             for row, text in enumerate(text_bytes(batch.column("text"))):
                 shingles = _shingles(text)
@@ -87,7 +87,7 @@ def document_paragraphs(docs: DataFrame) -> DataFrame:
                  pa.array(contents, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
                 ["doc_id", "starts", "contents", "bands"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
+    return (id_and_text(docs).where("doc_id IS NOT NULL")
             .mapInArrow(run, "doc_id long, starts array<int>, contents array<long>, bands array<long>"))
 
 
@@ -95,7 +95,7 @@ def _fetch_paragraphs(docs: DataFrame, places: DataFrame) -> DataFrame:
     """content and shingles (sorted set) for each place (doc_id, start, content)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             contents, sets = [], []
             for text, starts in zip(text_bytes(batch.column("text")), batch.column("starts").to_pylist(), strict=True):
                 shingles = _shingles(text)
@@ -107,7 +107,7 @@ def _fetch_paragraphs(docs: DataFrame, places: DataFrame) -> DataFrame:
                                              ["content", "shingles"])
 
     wanted = stage(places.groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return (id_and_text(docs)
             .join(broadcast_if_under(wanted), "doc_id").select("text", "starts")
             .mapInArrow(run, "content long, shingles array<long>").dropDuplicates(["content"]))
 
@@ -195,7 +195,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for doc_id, text, removed in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text")),
                                              batch.column("removed").to_pylist(), strict=True):
@@ -205,7 +205,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                              ["doc_id", "keep_doc_id", "start_char", "n_chars", "n_words"])
 
-    chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    chosen = id_and_text(docs)
     return (_with_removed(chosen, similarity).where("removed IS NOT NULL")
             .mapInArrow(run, "doc_id long, keep_doc_id long, start_char long, n_chars long, n_words long"))
 
@@ -224,7 +224,7 @@ def drop_repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFram
             rest.append(text)
         return pd.Series(rest, dtype=object)
 
-    held = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct("*").alias("row"))
+    held = id_and_text(docs, F.struct("*").alias("row"))
     without = F.pandas_udf(cut, "string")("text", "removed")
     return _with_removed(held, similarity).select("row", without.alias("rest")).select(
         *(F.col("rest").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

@@ -8,6 +8,7 @@ cuts UTF-8 text.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -15,17 +16,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words a Python worker remembers the hash of; further words are hashed anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
+SLICE_ROWS = 512
+ARROW_ROWS = 1024
 # Largest side, in bytes of its rows, that a join may broadcast.
 BROADCAST_MAX_BYTES = 32 << 20
 
 # How texts are cut before byte-level merges; pairs never merge across these matches.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+_ARROW_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
@@ -49,6 +53,25 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return pc.fill_null(column.cast(pa.binary()), b"").to_pylist()
 
 
+def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
+    """doc_id, text and further columns, for tasks that run Python on whole texts.
+
+    Texts are long, so the session sends at most ARROW_ROWS of them to Python at
+    a time from here on; the default of 10,000 rows fills executors with buffers.
+    """
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(_ARROW_SETTING)) <= ARROW_ROWS:
+        conf.set(_ARROW_SETTING, str(ARROW_ROWS))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *more)
+
+
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most SLICE_ROWS, so that a task holds few unpacked texts at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(_WORD_HASHES.__getitem__, words), np.uint64, len(words))
 
