@@ -1,56 +1,52 @@
-"""Multi-class gradient-boosted trees with a softmax objective, trained as Spark jobs.
+"""Multi-class gradient-boosted trees with a softmax objective, many models per Spark job.
 
-Training rows are ``hap, label_id, weight, x`` where ``x`` is an
+Training rows are ``gene, hap, label_id, weight, fold, x`` where ``x`` is an
 ``array<tinyint>`` of 0/1 features with NULL for missing.  Each round grows
 one tree per class, level by level (Friedman 2001; Chen and Guestrin 2016):
 
 * With ``p = softmax(margin)``, every row has ``g = w (p_k - [y = k])`` and
   ``h = max(2 w p_k (1 - p_k), 1e-16)``.
-* One Spark job per level: each partition sums ``g`` and ``h`` per
-  (model, class, open node), with one array entry per feature, over rows
-  where the feature is 1 and where it is missing (``mapInArrow``, NumPy
-  inside the task).  A ``groupBy`` on (model, class, node) adds the
-  partitions' arrays, and a vectorised task picks the best split per node.
-  Only one row per open node reaches the driver.  The shuffle carries one
-  row per (partition, model, class, node), so it does not grow with rows.
 * Features are binary, so each has a single candidate split; missing values
   go to the side with the larger gain, or to the side with more weight when
   the node saw none.
-* A round's trees are then added to the margins in one pass, and the margin
-  table is checkpointed to cut lineage.
-
-Several models train in the same passes: each model has its own settings and
-optionally holds out one fold, so all folds (and several trials) of a
-cross-validation share every job.  Row and column samples come from hashes of
-(seed, round, hap) and (seed, round, class), so they do not depend on
-partitioning.
+
+A search or a training run over all genes means many models on few rows: a
+panel has thousands of haplotypes however many markers and target samples there
+are.  So Spark spreads the models, one task for each :class:`Fit`, and a task
+runs all rounds of its model.  What a task holds is bounded: a gene with more
+than ``max_rows`` labelled haplotypes is fitted on a sample of about that many,
+chosen by a hash of the haplotype.  Prediction has no such bound.
+
+Row and column samples come from hashes of (seed, round, hap) and (seed, round,
+class), so they do not depend on partitioning.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from haplospark.session import checkpoint_root
+from haplospark.session import stage
 
 EPS_HESS = 1e-16
 GAIN_DIGITS = 10
-# Rows of the training table per partition of the margin state.  Each level
-# job runs one Python task per partition, so tiny tables use one partition
-# and large ones spread over the cluster.
-ROWS_PER_PARTITION = 50_000
-# Cells (rows x features) of one dense indicator matrix in a histogram task:
-# 4M float64 cells, 32 MB, per matrix.
+# Labelled haplotypes that one model is fitted on, at most (about).  With 2,000
+# SNPs the task's indicator matrices then take 640 MB.
+MAX_TRAINING_ROWS = 20_000
+# Cells of one dense work matrix: 4M float64 cells, 32 MB.
 CHUNK_CELLS = 1 << 22
+ALL_ROWS = -1
 
 
-@dataclass
+@dataclass(frozen=True)
 class BoosterParams:
     """Settings of one boosted model (the booster's usual names and meanings)."""
     max_depth: int = 6
@@ -65,97 +61,21 @@ class BoosterParams:
     seed: int = 1
 
 
-@dataclass
-class Tree:
-    """One class tree; node 0 is the root and leaves have ``feature == -1``.
-
-    ``gain`` is the loss reduction of a node's split (0 for leaves).
-    """
-    feature: list = field(default_factory=list)
-    left: list = field(default_factory=list)
-    right: list = field(default_factory=list)
-    missing_left: list = field(default_factory=list)
-    value: list = field(default_factory=list)
-    depth: list = field(default_factory=list)
-    gain: list = field(default_factory=list)
-
-    def add(self, depth: int) -> int:
-        self.feature.append(-1)
-        self.left.append(-1)
-        self.right.append(-1)
-        self.missing_left.append(True)
-        self.value.append(0.0)
-        self.depth.append(depth)
-        self.gain.append(0.0)
-        return len(self.feature) - 1
-
-    def arrays(self):
-        return (np.asarray(self.feature, dtype=np.int64), np.asarray(self.left, dtype=np.int64),
-                np.asarray(self.right, dtype=np.int64), np.asarray(self.missing_left, dtype=bool),
-                np.asarray(self.value, dtype=np.float64))
-
-
-def leaf_index(tree_arrays, X: np.ndarray) -> np.ndarray:
-    """Leaf reached by every row of ``X`` (int8, -1 = missing)."""
-    feature, left, right, missing_left, _ = tree_arrays
-    n = X.shape[0]
-    node = np.zeros(n, dtype=np.int64)
-    if n == 0:
-        return node
-    rows = np.arange(n)
-    while True:
-        f = feature[node]
-        inner = f >= 0
-        if not inner.any():
-            return node
-        xv = X[rows, np.maximum(f, 0)] if X.shape[1] else np.full(n, -1, dtype=np.int8)
-        go_left = np.where(xv < 0, missing_left[node], xv == 0)
-        nxt = np.where(go_left, left[node], right[node])
-        node = np.where(inner, nxt, node)
-
-
-@dataclass
-class BoostedModel:
-    """A fitted ensemble: ``trees[round][class]`` plus its shape and settings."""
+@dataclass(frozen=True)
+class Fit:
+    """One model: settings to fit on the rows of ``gene`` outside ``fold`` (``ALL_ROWS``: on all)."""
+    gene: str
     n_classes: int
-    n_features: int
-    trees: list
     params: BoosterParams
-    best_round: int | None = None
-
-    def margins(self, X: np.ndarray) -> np.ndarray:
-        out = np.zeros((X.shape[0], self.n_classes))
-        for round_trees in self.trees:
-            for k, tree in enumerate(round_trees):
-                arr = tree.arrays()
-                out[:, k] += arr[4][leaf_index(arr, X)]
-        return out
+    fold: int = ALL_ROWS
 
-    def to_rows(self) -> list[tuple]:
-        rows = []
-        for r, round_trees in enumerate(self.trees):
-            for k, t in enumerate(round_trees):
-                for n in range(len(t.feature)):
-                    rows.append((r, k, n, int(t.feature[n]), int(t.left[n]), int(t.right[n]),
-                                 bool(t.missing_left[n]), float(t.value[n]), float(t.gain[n])))
-        return rows
-
-    @staticmethod
-    def from_rows(rows, n_classes: int, n_features: int, params: BoosterParams) -> "BoostedModel":
-        n_rounds = 1 + max((r[0] for r in rows), default=-1)
-        trees = [[Tree() for _ in range(n_classes)] for _ in range(n_rounds)]
-        for row in sorted(rows):
-            r, k, n, f, lft, rgt, ml, v = row[:8]
-            t = trees[r][k]
-            while len(t.feature) <= n:
-                t.add(0)
-            t.feature[n], t.left[n], t.right[n], t.missing_left[n], t.value[n] = f, lft, rgt, ml, v
-            t.gain[n] = float(row[8]) if len(row) > 8 and row[8] is not None else 0.0
-        return BoostedModel(n_classes, n_features, trees, params)
 
-
-TREE_SCHEMA = ("round int, class int, node int, feature_idx int, left int, right int, "
-               "missing_left boolean, value double, gain double")
+# A round's trees share one node numbering: node k is the root of class k's tree,
+# and leaves have feature_idx -1.  ``loss`` is the model's log loss after the
+# round, over the fold it holds out (else over all rows).
+NODE_SCHEMA = ("class int, node int, feature_idx int, left int, right int, missing_left boolean, "
+               "value double, gain double")
+TREE_SCHEMA = f"gene string, fit int, fold int, round int, loss double, {NODE_SCHEMA}"
 
 
 def softmax(m: np.ndarray) -> np.ndarray:
@@ -191,429 +111,258 @@ def column_sample(seed: int, rnd: int, k: int, n_features: int, rate: float) ->
     return keep
 
 
-@dataclass
-class ModelSpec:
-    """One model trained in a shared pass: its settings and the fold it holds out (-1: none)."""
-    params: BoosterParams
-    fold: int = -1
-    group: int = 0
-
-
-def _batch_arrays(batch: pa.RecordBatch, n_features: int, width: int):
-    names = batch.schema.names
-    hap = batch.column(names.index("hap")).to_numpy(zero_copy_only=False).astype(np.int64)
-    y = batch.column(names.index("label_id")).to_numpy(zero_copy_only=False).astype(np.int64)
-    w = batch.column(names.index("weight")).to_numpy(zero_copy_only=False).astype(np.float64)
-    fold = batch.column(names.index("fold")).to_numpy(zero_copy_only=False).astype(np.int64)
-    xs = batch.column(names.index("x"))
-    flat = xs.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int8)
-    X = flat.reshape(len(hap), n_features) if n_features else np.zeros((len(hap), 0), dtype=np.int8)
-    ms = batch.column(names.index("margins")).flatten().to_numpy(zero_copy_only=False)
-    M = ms.reshape(len(hap), width)
-    return hap, y, w, fold, X, M
-
-
-def _histogram_fn(specs, round_trees, open_nodes, rnd, n_classes, n_features, col_masks):
-    """Per-partition partial sums of g and h for every open node of the round's trees."""
-    n_models = len(specs)
-
-    def fn(batches):
-        acc = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            arrays = _batch_arrays(batch, n_features, n_models * n_classes)
-            # The 0/1 and missing indicators are dense float matrices; taking
-            # the batch in row chunks bounds their size whatever the width.
-            step = max(1, CHUNK_CELLS // max(n_features, 1))
-            for start in range(0, batch.num_rows, step):
-                hap, y, w, fold, X, M = (a[start:start + step] for a in arrays)
-                X1 = (X == 1).astype(np.float64)
-                XM = (X < 0).astype(np.float64)
-                onehot = np.eye(n_classes)[y]
-                for m, spec in enumerate(specs):
-                    if not any(open_nodes[m][k] for k in range(n_classes)):
-                        continue
-                    train = fold != spec.fold if spec.fold >= 0 else np.ones(len(hap), dtype=bool)
-                    if spec.params.subsample < 1.0:
-                        train &= uniform_hash(spec.params.seed, rnd, hap) < spec.params.subsample
-                    p = softmax(M[:, m * n_classes:(m + 1) * n_classes])
-                    g = w[:, None] * (p - onehot)
-                    h = np.maximum(2.0 * w[:, None] * p * (1.0 - p), EPS_HESS)
-                    for k in range(n_classes):
-                        nodes = open_nodes[m][k]
-                        if not nodes:
-                            continue
-                        leaf = leaf_index(round_trees[m][k].arrays(), X)
-                        sel = (leaf[:, None] == np.asarray(nodes)[None, :]) & train[:, None]
-                        gk = sel * g[:, k:k + 1]
-                        hk = sel * h[:, k:k + 1]
-                        parts = (gk.sum(0), hk.sum(0), X1.T @ gk, X1.T @ hk, XM.T @ gk, XM.T @ hk)
-                        key = (m, k)
-                        if key in acc:
-                            acc[key] = tuple(a + b for a, b in zip(acc[key], parts))
-                        else:
-                            acc[key] = parts
-        if not acc:
-            return
-        keys = sorted(acc)
-        node_rows = [(m, k, j, node) for (m, k) in keys for j, node in enumerate(open_nodes[m][k])]
-        out = {"m": [], "k": [], "node": [], "g": [], "h": []}
-        arrays = {"g1": [], "h1": [], "gm": [], "hm": []}
-        use = []
-        for m, k, j, node in node_rows:
-            G, H, G1, H1, GM, HM = acc[(m, k)]
-            out["m"].append(m)
-            out["k"].append(k)
-            out["node"].append(node)
-            out["g"].append(G[j])
-            out["h"].append(H[j])
-            for name, arr in (("g1", G1), ("h1", H1), ("gm", GM), ("hm", HM)):
-                arrays[name].append(arr[:, j])
-            use.append(col_masks[m][k])
-        n_rows = len(node_rows)
-        cols = [pa.array(np.asarray(out["m"], dtype=np.int32)), pa.array(np.asarray(out["k"], dtype=np.int32)),
-                pa.array(np.asarray(out["node"], dtype=np.int32)), pa.array(np.asarray(out["g"])),
-                pa.array(np.asarray(out["h"]))]
-        for name in ("g1", "h1", "gm", "hm"):
-            flat = np.concatenate(arrays[name]) if n_rows else np.zeros(0)
-            cols.append(pa.ListArray.from_arrays(pa.array(np.arange(n_rows + 1, dtype=np.int32) * n_features),
-                                                 pa.array(flat)))
-        flat_use = np.concatenate(use) if n_rows else np.zeros(0, dtype=bool)
-        cols.append(pa.ListArray.from_arrays(pa.array(np.arange(n_rows + 1, dtype=np.int32) * n_features),
-                                             pa.array(flat_use)))
-        yield pa.RecordBatch.from_arrays(cols, names=["m", "k", "node", "g", "h", "g1", "h1", "gm", "hm", "use"])
-
-    return fn
-
+def leaf_weight(G: np.ndarray, H: np.ndarray, p: BoosterParams) -> np.ndarray:
+    v = -G / (H + p.reg_lambda)
+    return np.clip(v, -p.max_delta_step, p.max_delta_step) if p.max_delta_step > 0 else v
 
-HIST_SCHEMA = ("m int, k int, node int, g double, h double, g1 array<double>, h1 array<double>, "
-               "gm array<double>, hm array<double>, use array<boolean>")
 
+def node_score(G: np.ndarray, H: np.ndarray, p: BoosterParams) -> np.ndarray:
+    """Loss reduction of a leaf: G^2 / (H + lambda), or its clipped form when max_delta_step > 0."""
+    v = leaf_weight(G, H, p)
+    return -(2.0 * G * v + (H + p.reg_lambda) * v * v)
 
-def _np_score(G, H, lam, mds):
-    """Structure score of a node: G^2 / (H + lambda), or its clipped form when max_delta_step > 0."""
-    v = -G / (H + lam)
-    v = np.where(mds > 0, np.clip(v, -np.abs(mds), np.abs(mds)), v)
-    return -(2.0 * G * v + (H + lam) * v * v)
 
+class Indicators:
+    """0/1 matrices of where a feature is 1 and where it is missing, to sum over rows."""
 
-def _select_fn(specs: list, n_features: int):
-    """Per summed node histogram, the best feature split (NumPy over the node's features)."""
-    lam_m = np.array([sp.params.reg_lambda for sp in specs], dtype=np.float64)
-    mcw_m = np.array([sp.params.min_child_weight for sp in specs], dtype=np.float64)
-    mds_m = np.array([sp.params.max_delta_step for sp in specs], dtype=np.float64)
+    def __init__(self, X: np.ndarray) -> None:
+        self.n_features = X.shape[1]
+        self.gaps = np.nonzero((X < 0).any(axis=0))[0]
+        self.matrix = np.concatenate([X == 1, X[:, self.gaps] < 0], axis=1).T.astype(np.float64)
 
-    def matrix(col, dtype=np.float64):
-        flat = col.flatten().to_numpy(zero_copy_only=False).astype(dtype)
-        return flat.reshape(len(col), n_features)
+    def sums(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per column of ``values`` and feature: the sum where it is 1 and where it is missing."""
+        both = (self.matrix @ values).T
+        missing = np.zeros((values.shape[1], self.n_features))
+        missing[:, self.gaps] = both[:, self.n_features:]
+        return both[:, :self.n_features], missing
 
-    def fn(batches):
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            c = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
-            m = c["m"].to_numpy(zero_copy_only=False)
-            G = c["g"].to_numpy(zero_copy_only=False)[:, None]
-            H = c["h"].to_numpy(zero_copy_only=False)[:, None]
-            lam, mcw, mds = lam_m[m][:, None], mcw_m[m][:, None], mds_m[m][:, None]
-            if n_features:
-                g1, h1, gm, hm = (matrix(c[x]) for x in ("g1", "h1", "gm", "hm"))
-                use = matrix(c["use"], bool)
-            else:
-                g1 = h1 = gm = hm = np.zeros((n, 1))
-                use = np.zeros((n, 1), dtype=bool)
-            g0, h0 = G - g1 - gm, H - h1 - hm
-            parent = _np_score(G, H, lam, mds)
-            with np.errstate(invalid="ignore", divide="ignore"):
-                gain_a = _np_score(g0 + gm, h0 + hm, lam, mds) + _np_score(g1, h1, lam, mds) - parent
-                gain_b = _np_score(g0, h0, lam, mds) + _np_score(g1 + gm, h1 + hm, lam, mds) - parent
-            ok_a = (h0 + hm >= mcw) & (h1 >= mcw)
-            ok_b = (h0 >= mcw) & (h1 + hm >= mcw)
-            ga = np.where(ok_a, gain_a, -np.inf)
-            gb = np.where(ok_b, gain_b, -np.inf)
-            ml = np.where(hm <= 0, h0 >= h1, ga >= gb)
-            gain = np.where(ml, ga, gb)
-            gain = np.where(use, gain, -np.inf)
-            rank = np.where(np.isfinite(gain), np.round(gain, GAIN_DIGITS), -np.inf)
-            f = rank.argmax(axis=1)          # first maximum: lowest feature index on ties
-            rows = np.arange(n)
-            best = gain[rows, f]
-            mlb = ml[rows, f]
-            gl = np.where(mlb, (g0 + gm)[rows, f], g0[rows, f])
-            hl = np.where(mlb, (h0 + hm)[rows, f], h0[rows, f])
-            gr = np.where(mlb, g1[rows, f], (g1 + gm)[rows, f])
-            hr = np.where(mlb, h1[rows, f], (h1 + hm)[rows, f])
-            valid = np.isfinite(best)
-            yield pa.RecordBatch.from_arrays(
-                [c["m"], c["k"], c["node"], pa.array(f.astype(np.int32)),
-                 pa.array(np.where(valid, best, 0.0), mask=~valid), pa.array(mlb),
-                 pa.array(gl), pa.array(hl), pa.array(gr), pa.array(hr),
-                 c["g"], c["h"]],
-                names=["m", "k", "node", "f", "gain", "missing_left", "gl", "hl", "gr", "hr", "g", "h"])
-
-    return fn
 
+def best_splits(G, H, g1, h1, gm, hm, allowed, p: BoosterParams):
+    """Feature, gain and side of missing values of each node's best split; ties take the first feature."""
+    G, H = G[:, None], H[:, None]
+    g0, h0 = G - g1 - gm, H - h1 - hm
+    parent = node_score(G, H, p)
 
-SPLIT_SCHEMA = ("m int, k int, node int, f int, gain double, missing_left boolean, gl double, hl double, "
-                "gr double, hr double, g double, h double")
+    def gain(gl, hl, gr, hr):
+        fits = allowed & (hl >= p.min_child_weight) & (hr >= p.min_child_weight)
+        return np.where(fits, node_score(gl, hl, p) + node_score(gr, hr, p) - parent, -np.inf)
 
+    left, right = gain(g0 + gm, h0 + hm, g1, h1), gain(g0, h0, g1 + gm, h1 + hm)
+    missing_left = np.where(hm <= 0, h0 >= h1, left >= right)
+    gains = np.where(missing_left, left, right)
+    best = np.round(gains, GAIN_DIGITS).argmax(axis=1)
+    nodes = np.arange(len(best))
+    return best, gains[nodes, best], missing_left[nodes, best]
 
-def _sum_arrays(c: str, n: int) -> F.Column:
-    """Element-wise sum of the per-partition arrays of one group (one array per partition)."""
-    return F.aggregate(F.collect_list(c), F.array_repeat(F.lit(0.0), n),
-                       lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
 
+def grow_round(X: np.ndarray, indicators: Indicators, g: np.ndarray, h: np.ndarray,
+               allowed: np.ndarray, p: BoosterParams) -> tuple[list[tuple], np.ndarray]:
+    """One tree per class: their nodes, level by level, and what they add to every row's margins.
 
-def best_splits(hist: DataFrame, specs: list, n_features: int) -> DataFrame:
-    """Best split per (model, class, node) from the partial histograms; one row per node.
-
-    One ``groupBy`` adds the partitions' arrays (one array per partition and
-    node, so a group holds at most as many arrays as the state has
-    partitions); the split search over the node's features then runs in a
-    vectorised task on the summed rows.
+    ``allowed`` marks each class's sampled features.  Rows with ``g = h = 0``
+    do not shape the trees but are scored by them.
     """
-    s = hist.groupBy("m", "k", "node").agg(
-        F.sum("g").alias("g"), F.sum("h").alias("h"),
-        *[_sum_arrays(c, n_features).alias(c) for c in ("g1", "h1", "gm", "hm")],
-        F.first("use").alias("use"))
-    return s.mapInArrow(_select_fn(specs, n_features), SPLIT_SCHEMA)
-
-
-def leaf_value(G: float, H: float, p: BoosterParams) -> float:
-    v = -G / (H + p.reg_lambda)
-    if p.max_delta_step > 0:
-        v = max(-p.max_delta_step, min(p.max_delta_step, v))
-    return p.eta * v
+    n, n_classes = g.shape
+    row, cls = (a.ravel() for a in np.indices((n, n_classes)))
+    gv, hv = g.ravel(), h.ravel()
+    at = cls.copy()                       # open node, counted within its level, of each (row, class)
+    node_class = np.arange(n_classes)
+    step = np.zeros((n, n_classes))
+    levels, first = [], 0
+    for depth in range(p.max_depth + 1):
+        m = len(node_class)
+        G, H = np.bincount(at, gv, m), np.bincount(at, hv, m)
+        feature, gain, missing_left = np.full(m, -1), np.zeros(m), np.ones(m, dtype=bool)
+        # a node that two children cannot share needs no histogram
+        able = np.nonzero(H >= 2 * p.min_child_weight - 1e-9)[0] if depth < p.max_depth and X.shape[1] else []
+        place = np.full(m, -1)
+        place[able] = np.arange(len(able))
+        block = max(1, CHUNK_CELLS // (2 * max(n, 2 * X.shape[1])))
+        for start in range(0, len(able), block):
+            ids = able[start:start + block]
+            mine = np.nonzero((place[at] >= start) & (place[at] < start + block))[0]
+            values = np.zeros((n, 2 * len(ids)))
+            values[row[mine], place[at[mine]] - start] = gv[mine]
+            values[row[mine], place[at[mine]] - start + len(ids)] = hv[mine]
+            one, gap = indicators.sums(values)
+            f, best, ml = best_splits(G[ids], H[ids], one[:len(ids)], one[len(ids):], gap[:len(ids)],
+                                      gap[len(ids):], allowed[node_class[ids]], p)
+            good = best > max(p.gamma, 0.0)
+            feature[ids[good]], gain[ids[good]], missing_left[ids[good]] = f[good], best[good], ml[good]
+        split = feature >= 0
+        child = np.where(split, 2 * (np.cumsum(split) - 1), -1)
+        value = np.where(split, 0.0, p.eta * leaf_weight(G, H, p))
+        below = first + m
+        levels.append((node_class, first + np.arange(m), feature, np.where(split, below + child, -1),
+                       np.where(split, below + child + 1, -1), missing_left, value, gain))
+        ends = ~split[at]
+        step[row[ends], cls[ends]] = value[at[ends]]
+        if not split.any():
+            break
+        row, cls, at, gv, hv = (a[~ends] for a in (row, cls, at, gv, hv))
+        x = X[row, feature[at]]
+        at = child[at] + ~np.where(x < 0, missing_left[at], x == 0)
+        node_class, first = np.repeat(node_class[split], 2), below
+    return [np.concatenate(c) for c in zip(*levels)], step
+
+
+def boost(X: np.ndarray, y: np.ndarray, w: np.ndarray, hap: np.ndarray, fold: np.ndarray,
+          fit: Fit) -> Iterator[tuple]:
+    """Run all rounds of a fit; yields each round's number, log loss and node columns."""
+    p, n_classes = fit.params, fit.n_classes
+    indicators = Indicators(X)
+    truth = np.eye(n_classes)[y]
+    everywhere = fit.fold == ALL_ROWS
+    trained, judged = w * (everywhere | (fold != fit.fold)), w * (everywhere | (fold == fit.fold))
+    margins = np.zeros((len(y), n_classes))
+    prob = softmax(margins)
+    for rnd in range(p.rounds):
+        used = (trained * (uniform_hash(p.seed, rnd, hap) < p.subsample))[:, None]
+        hess = np.where(used > 0, np.maximum(2.0 * used * prob * (1.0 - prob), EPS_HESS), 0.0)
+        allowed = np.array([column_sample(p.seed, rnd, k, X.shape[1], p.colsample_bytree)
+                            for k in range(n_classes)])
+        nodes, step = grow_round(X, indicators, used * (prob - truth), hess, allowed, p)
+        margins += step
+        prob = softmax(margins)
+        miss = -np.log(np.maximum(prob[np.arange(len(y)), y], 1e-15))
+        yield rnd, float((miss * judged).sum() / judged.sum()) if judged.any() else math.nan, nodes
+
+
+def _matrix(xs: pa.ChunkedArray | pa.Array, n: int) -> np.ndarray:
+    """Feature vectors as one int8 matrix, -1 where missing."""
+    flat = (xs.combine_chunks() if isinstance(xs, pa.ChunkedArray) else xs).flatten()
+    return flat.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int8).reshape(n, len(flat) // max(n, 1))
+
+
+def fit_trees(rows: DataFrame, fits: list[Fit], weighted: bool = False, with_trees: bool = True,
+              max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """Run every fit in a task of its own; returns the staged node table (``TREE_SCHEMA``).
+
+    ``fit`` numbers the fits in the given order.  ``weighted`` uses the rows'
+    class weights.  Without ``with_trees`` only the roots come back, which carry
+    the losses.  Genes with more than ``max_rows`` rows are sampled.
+    """
+    spark = rows.sparkSession
+    sizes = {r["gene"]: r["n"] for r in rows.groupBy("gene").agg(F.count(F.lit(1)).alias("n")).collect()}
+    plan = spark.createDataFrame([(f.gene, i, max_rows / max(sizes.get(f.gene, 0), 1)) for i, f in enumerate(fits)],
+                                 "gene string, fit int, share double")
+    draw = F.pmod(F.xxhash64("hap"), F.lit(1 << 30)) / float(1 << 30)
+    weight = F.col("weight") if weighted else F.lit(1.0)
+    given = (rows.join(F.broadcast(plan), "gene").filter(draw < F.col("share"))
+             .select("fit", "hap", "label_id", weight.cast("double").alias("weight"), "fold", "x"))
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("hap")
+        fit = fits[table["fit"][0].as_py()]
+        hap, y, w, fold = (table[c].to_numpy() for c in ("hap", "label_id", "weight", "fold"))
+        parts = []
+        for rnd, loss, nodes in boost(_matrix(table["x"], len(hap)), y, w, hap, fold, fit):
+            nodes = nodes if with_trees else [c[:1] for c in nodes]
+            same = np.ones(len(nodes[0]))
+            parts.append([same * fit.fold, same * rnd, same * loss, *nodes])
+        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0)] * 11
+        kinds = [pa.int32(), pa.int32(), pa.float64()] + [pa.int32()] * 5 + [pa.bool_(), pa.float64(), pa.float64()]
+        arrays = [pa.array(c).cast(kind) for c, kind in zip(columns, kinds)]
+        n = len(columns[0])
+        return pa.table([pa.array([fit.gene] * n, pa.string()), pa.array(np.full(n, table["fit"][0].as_py(), np.int32)),
+                         *arrays], names=TREE_COLUMNS)
+
+    # one partition for each fit, which adaptive execution leaves as they are
+    return stage(given.repartitionById(max(len(fits), 1), F.col("fit")).groupBy("fit").applyInArrow(run, TREE_SCHEMA))
+
+
+TREE_COLUMNS = [c.split()[0] for c in TREE_SCHEMA.split(", ")]
 
 
-def _update_fn(specs, round_trees, n_classes, n_features, weighted: bool):
-    """Add the round's leaf values to the margins and record per-model log loss per row."""
-    n_models = len(specs)
+@dataclass
+class BoostedModel:
+    """A fitted ensemble as flat node arrays; ``left`` and ``right`` point into them."""
+    n_classes: int
+    roots: np.ndarray       # rounds x classes
+    feature: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    missing_left: np.ndarray
+    value: np.ndarray
 
-    def fn(batches):
-        for batch in batches:
-            hap, y, w, fold, X, M = _batch_arrays(batch, n_features, n_models * n_classes)
-            M = M.copy()
-            losses = np.zeros((len(hap), n_models))
-            for m in range(n_models):
-                trees = round_trees[m]
-                if trees is not None:
-                    for k in range(n_classes):
-                        arr = trees[k].arrays()
-                        M[:, m * n_classes + k] += arr[4][leaf_index(arr, X)]
-                p = softmax(M[:, m * n_classes:(m + 1) * n_classes])
-                pt = p[np.arange(len(hap)), y] if len(hap) else np.zeros(0)
-                losses[:, m] = -np.log(np.maximum(pt, 1e-15))
-            names = batch.schema.names
-            cols = [batch.column(names.index(c)) for c in ("hap", "label_id", "weight", "fold", "x")]
-            width = n_models * n_classes
-            margins = pa.FixedSizeListArray.from_arrays(pa.array(M.reshape(-1)), width) \
-                if width else pa.array([[]] * len(hap), pa.list_(pa.float64()))
-            loss = pa.FixedSizeListArray.from_arrays(pa.array(losses.reshape(-1)), n_models) \
-                .cast(pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays(
-                cols + [margins.cast(pa.list_(pa.float64())), loss],
-                names=["hap", "label_id", "weight", "fold", "x", "margins", "loss"])
+    @staticmethod
+    def from_nodes(nodes: pa.Table, n_classes: int) -> "BoostedModel":
+        """From one model's rows of the node table."""
+        t = nodes.sort_by([("round", "ascending"), ("node", "ascending")])
+        feature, left, right, missing_left, value, node = (
+            t[c].to_numpy() for c in ("feature_idx", "left", "right", "missing_left", "value", "node"))
+        starts = np.nonzero(node == 0)[0]
+        shift = np.arange(len(node)) - node
+        return BoostedModel(n_classes, starts[:, None] + np.arange(n_classes), feature.astype(np.int64),
+                            left + shift, right + shift, missing_left.astype(bool), value)
 
-    return fn
+    def margins(self, X: np.ndarray) -> np.ndarray:
+        """Summed leaf values per row and class; ``X`` is int8 with -1 for missing."""
+        out = np.zeros((len(X), self.n_classes))
+        rounds = max(1, CHUNK_CELLS // max(len(X) * self.n_classes, 1))
+        for start in range(0, len(self.roots), rounds):
+            roots = self.roots[start:start + rounds]
+            node = np.tile(roots.ravel(), (len(X), 1))
+            row, tree = np.nonzero(self.feature[node] >= 0)
+            while len(row):
+                at = node[row, tree]
+                x = X[row, self.feature[at]]
+                at = np.where(np.where(x < 0, self.missing_left[at], x == 0), self.left[at], self.right[at])
+                node[row, tree] = at
+                inner = self.feature[at] >= 0
+                row, tree = row[inner], tree[inner]
+            out += self.value[node].reshape(len(X), len(roots), self.n_classes).sum(axis=1)
+        return out
 
 
-STATE_SCHEMA = ("hap long, label_id int, weight double, fold int, x array<tinyint>, "
-                "margins array<double>, loss array<double>")
+def fitted_models(trees: DataFrame, n_classes: dict, key: str = "gene") -> dict:
+    """``{key: BoostedModel}`` of a node table; what reaches the driver is the models, not the rows."""
+    nodes = trees.select(key, "round", "node", "feature_idx", "left", "right", "missing_left", "value").toArrow()
+    return {k: BoostedModel.from_nodes(nodes.filter(pc.equal(nodes[key], k)), n)
+            for k, n in n_classes.items()}
 
 
-@dataclass
-class FitResult:
-    models: list            # BoostedModel per spec
-    history: list           # per round: list of per-model eval loss (None when inactive)
-    state: DataFrame | None = None
-
-
-def fit_many(spark: SparkSession, data: DataFrame, specs: list[ModelSpec], n_classes: int,
-             n_features: int, weighted: bool = False, patience: int | None = None,
-             checkpoint_every: int = 5, track_loss: bool | None = None) -> FitResult:
-    """Fit several boosted models in shared Spark passes over ``data``.
-
-    ``data`` has ``hap, label_id, weight, x`` and ``fold`` (use -1 for no
-    folds).  A model with ``fold >= 0`` trains on the other folds and is
-    evaluated on its own fold; others are evaluated on all rows.  With
-    ``patience``, a group of models (one trial's folds) stops after that many
-    rounds without a better mean evaluation loss.  Evaluation losses are
-    computed each round when ``track_loss`` (default: when ``patience`` is set).
-    """
-    if track_loss is None:
-        track_loss = patience is not None
-    checkpoint_root(spark)
-    n_models = len(specs)
-    width = n_models * n_classes
-    w_col = F.col("weight") if weighted else F.lit(1.0)
-    base = data.select("hap", "label_id", w_col.cast("double").alias("weight"),
-                       F.col("fold").cast("int").alias("fold"), "x")
-    n_rows = base.count()
-    n_parts = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-n_rows // ROWS_PER_PARTITION)))
-    state = (base.repartition(n_parts)
-             .withColumn("margins", F.array_repeat(F.lit(0.0), width))
-             .withColumn("loss", F.array_repeat(F.lit(0.0), n_models)))
-    state = state.checkpoint(eager=True)
-    models = [BoostedModel(n_classes, n_features, [], s.params) for s in specs]
-    active = [s.params.rounds > 0 for s in specs]
-    groups = sorted({s.group for s in specs})
-    best = {g: (math.inf, -1) for g in groups}
-    history = []
-    cached = []
-    max_rounds = max((s.params.rounds for s in specs), default=0)
-    for rnd in range(max_rounds):
-        if not any(active):
-            break
-        round_trees = [[Tree() for _ in range(n_classes)] if active[m] else None for m in range(n_models)]
-        open_nodes = [[[] for _ in range(n_classes)] for _ in range(n_models)]
-        node_stats = {}
-        for m in range(n_models):
-            if round_trees[m] is not None:
-                for k in range(n_classes):
-                    root = round_trees[m][k].add(0)
-                    open_nodes[m][k] = [root] if specs[m].params.max_depth > 0 else []
-                    node_stats[(m, k, root)] = None
-        col_masks = [[column_sample(specs[m].params.seed, rnd, k, n_features, specs[m].params.colsample_bytree)
-                      for k in range(n_classes)] for m in range(n_models)]
-        while any(open_nodes[m][k] for m in range(n_models) for k in range(n_classes)):
-            fn = _histogram_fn(specs, round_trees, open_nodes, rnd, n_classes, n_features, col_masks)
-            hist = state.mapInArrow(fn, HIST_SCHEMA)
-            rows = best_splits(hist, specs, n_features).collect()
-            chosen = {(r["m"], r["k"], r["node"]): r for r in rows}
-            next_open = [[[] for _ in range(n_classes)] for _ in range(n_models)]
-            for m in range(n_models):
-                p = specs[m].params
-                for k in range(n_classes):
-                    tree = round_trees[m][k]
-                    for node in open_nodes[m][k]:
-                        b = chosen.get((m, k, node))
-                        if b is None:
-                            tree.value[node] = leaf_value(0.0, 0.0, p)
-                            continue
-                        tree.value[node] = leaf_value(b["g"], b["h"], p)
-                        if b["gain"] is None or b["gain"] <= p.gamma or b["gain"] <= 0:
-                            continue
-                        d = tree.depth[node] + 1
-                        lft, rgt = tree.add(d), tree.add(d)
-                        tree.feature[node], tree.left[node], tree.right[node] = b["f"], lft, rgt
-                        tree.gain[node] = float(b["gain"])
-                        tree.missing_left[node] = bool(b["missing_left"])
-                        tree.value[lft] = leaf_value(b["gl"], b["hl"], p)
-                        tree.value[rgt] = leaf_value(b["gr"], b["hr"], p)
-                        if d < p.max_depth:
-                            next_open[m][k] += [lft, rgt]
-            open_nodes = next_open
-        for m in range(n_models):
-            if round_trees[m] is not None:
-                for tree in round_trees[m]:
-                    for n in range(len(tree.feature)):
-                        if tree.feature[n] >= 0:
-                            tree.value[n] = 0.0
-                models[m].trees.append(round_trees[m])
-        state = state.mapInArrow(_update_fn(specs, round_trees, n_classes, n_features, weighted), STATE_SCHEMA)
-        if checkpoint_every and (rnd + 1) % checkpoint_every == 0:
-            # a reliable checkpoint cuts lineage; cached rounds before it are no longer needed
-            state = state.checkpoint(eager=True)
-            for old in cached:
-                old.unpersist()
-            cached = []
-        else:
-            state = state.persist()
-            cached.append(state)
-        losses = evaluation_losses(state, specs) if track_loss else {}
-        history.append([losses.get(m) if active[m] else None for m in range(n_models)])
-        for m in range(n_models):
-            if active[m] and rnd + 1 >= specs[m].params.rounds:
-                active[m] = False
-        if patience is not None and track_loss:
-            for g in groups:
-                members = [m for m in range(n_models) if specs[m].group == g]
-                vals = [losses.get(m) for m in members]
-                if any(v is None for v in vals):
-                    continue
-                mean = float(np.mean(vals))
-                if mean < best[g][0]:
-                    best[g] = (mean, rnd)
-                elif rnd - best[g][1] >= patience:
-                    for m in members:
-                        active[m] = False
-    for m, s in enumerate(specs):
-        models[m].best_round = best.get(s.group, (None, None))[1] if patience is not None else None
-    return FitResult(models, history, state)
-
-
-def evaluation_losses(state: DataFrame, specs: list[ModelSpec]) -> dict:
-    """Mean (weighted) log loss per model over its evaluation rows: the held-out fold, else all rows."""
-    folds = F.array(*[F.lit(s.fold) for s in specs])
-    ex = state.select("fold", "weight", F.posexplode("loss").alias("m", "l"))
-    ex = ex.withColumn("efold", F.element_at(folds, F.col("m") + 1))
-    ex = ex.filter((F.col("efold") < 0) | (F.col("fold") == F.col("efold")))
-    agg = ex.groupBy("m").agg((F.sum(F.col("l") * F.col("weight")) / F.sum("weight")).alias("loss"))
-    return {r["m"]: r["loss"] for r in agg.collect()}
-
-
-def fit(spark: SparkSession, data: DataFrame, params: BoosterParams, n_classes: int, n_features: int,
-        weighted: bool = False) -> BoostedModel:
+def fit(data: DataFrame, params: BoosterParams, n_classes: int, weighted: bool = False) -> BoostedModel:
     """Fit one model on all rows of ``data`` (``hap, label_id, weight, x``)."""
-    d = data.withColumn("fold", F.lit(-1))
-    return fit_many(spark, d, [ModelSpec(params)], n_classes, n_features, weighted).models[0]
+    rows = data.withColumn("gene", F.lit("")).withColumn("fold", F.lit(ALL_ROWS))
+    return fitted_models(fit_trees(rows, [Fit("", n_classes, params)], weighted), {"": n_classes})[""]
 
 
-def predict_fn(models_by_key, key_col: str | None):
+def predict_fn(models, key_col: str):
     """``mapInArrow`` function adding ``probs`` (softmax of summed leaf values) to each row.
 
-    ``models_by_key`` is a dict, or a broadcast variable holding one.
-
-    Rows are grouped by model key with NumPy, each group is scored as one
-    matrix, and the probabilities are written into one flat buffer whose
-    per-row offsets follow each row's class count, so no Python runs per row.
+    ``models`` is a broadcast variable of models by key.  Rows are grouped by key,
+    each group is scored as one matrix, and the probabilities go into one flat
+    buffer whose offsets follow each row's class count.
     """
 
     def fn(batches):
-        models = models_by_key if isinstance(models_by_key, dict) else models_by_key.value
         for batch in batches:
-            names = batch.schema.names
-            n = batch.num_rows
-            if key_col:
-                enc = batch.column(names.index(key_col)).dictionary_encode()
-                codes = enc.indices.to_numpy(zero_copy_only=False)
-                groups = [(key, np.nonzero(codes == i)[0]) for i, key in enumerate(enc.dictionary.to_pylist())]
-                groups = [(key, idx) for key, idx in groups if len(idx)]
-            else:
-                groups = [(None, np.arange(n))]
-            widths = np.zeros(n, dtype=np.int64)
-            for key, idx in groups:
-                widths[idx] = models[key].n_classes
-            offsets = np.zeros(n + 1, dtype=np.int64)
-            np.cumsum(widths, out=offsets[1:])
-            flat = np.zeros(offsets[-1], dtype=np.float64)
-            xs = batch.column(names.index("x"))
-            for key, idx in groups:
-                model = models[key]
-                sub = xs.take(pa.array(idx))
-                vals = sub.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int8)
-                X = vals.reshape(len(idx), model.n_features) if model.n_features \
-                    else np.zeros((len(idx), 0), dtype=np.int8)
-                P = softmax(model.margins(X))
-                flat[offsets[idx][:, None] + np.arange(model.n_classes)[None, :]] = P
+            keys = batch.column(key_col).dictionary_encode()
+            codes = keys.indices.to_numpy(zero_copy_only=False)
+            groups = [(models.value[key], np.nonzero(codes == i)[0]) for i, key in enumerate(keys.dictionary.to_pylist())]
+            offsets = np.zeros(batch.num_rows + 1, dtype=np.int64)
+            for model, idx in groups:
+                offsets[idx + 1] = model.n_classes
+            offsets = np.cumsum(offsets)
+            flat = np.zeros(offsets[-1])
+            for model, idx in groups:
+                X = _matrix(batch.column("x").take(pa.array(idx)), len(idx))
+                flat[offsets[idx][:, None] + np.arange(model.n_classes)] = softmax(model.margins(X))
             probs = pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(flat)).cast(pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(i) for i in range(batch.num_columns)] + [probs],
-                names=names + ["probs"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, probs], names=batch.schema.names + ["probs"])
 
     return fn
 
 
-def predict_probabilities(rows: DataFrame, models_by_key: dict, key_col: str | None = None) -> DataFrame:
+def predict_probabilities(rows: DataFrame, models_by_key: dict, key_col: str = "gene") -> DataFrame:
     """Adds ``probs array<double>``: K class probabilities per row, missing features allowed.
 
-    ``models_by_key`` maps the value of ``key_col`` (e.g. a gene) to its
-    model.  The models go out once per executor as a broadcast variable (their
-    size is the models', not the rows'); rows are scored where they are and
-    never shuffle.
+    ``models_by_key`` maps the value of ``key_col`` to its model.  The models go
+    out once per executor as a broadcast variable (their size is bounded by the
+    rows they were fitted on, not by those scored); rows are scored where they
+    are and never shuffle.
     """
     schema = StructType(rows.schema.fields + [StructField("probs", ArrayType(DoubleType()))])
     shared = rows.sparkSession.sparkContext.broadcast(models_by_key)

@@ -17,7 +17,7 @@ from pyspark.ml.param.shared import (HasFeaturesCol, HasLabelCol, HasMaxIter, Ha
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haplospark.operators.boosting import BoostedModel, BoosterParams, ModelSpec, fit_many, predict_probabilities
+from haplospark.operators.boosting import BoostedModel, BoosterParams, fit, predict_probabilities
 
 
 class _BoosterParams(HasFeaturesCol, HasLabelCol, HasWeightCol, HasPredictionCol, HasProbabilityCol,
@@ -66,13 +66,10 @@ class BoostedTreesClassifier(Estimator, _BoosterParams):
         rows = dataset.select(F.col(g(self.idCol)).cast("long").alias("hap"),
                               F.col(g(self.labelCol)).cast("int").alias("label_id"),
                               weight.cast("double").alias("weight"),
-                              F.col(g(self.featuresCol)).cast("array<tinyint>").alias("x"),
-                              F.lit(-1).alias("fold"))
-        shape = rows.agg(F.max("label_id").alias("k"), F.max(F.size("x")).alias("f")).first()
-        n_classes = g(self.numClasses) if self.isSet(self.numClasses) else int(shape["k"]) + 1
-        n_features = int(shape["f"] or 0)
-        booster = fit_many(dataset.sparkSession, rows, [ModelSpec(self.booster_params())], n_classes,
-                           n_features, weighted).models[0]
+                              F.col(g(self.featuresCol)).cast("array<tinyint>").alias("x"))
+        n_classes = g(self.numClasses) if self.isSet(self.numClasses) \
+            else int(rows.agg(F.max("label_id")).first()[0]) + 1
+        booster = fit(rows, self.booster_params(), n_classes, weighted)
         model = BoostedTreesModel(booster)
         return self._copyValues(model)
 

@@ -4,9 +4,10 @@
   sizes differ by at most one and do not depend on partitioning.  The global
   rank is computed per range partition plus per-partition offsets; no single
   task sees all rows.
-* Cross-validation: every fold (and every trial of a batch) is one model of a
-  shared boosting pass; a trial stops after ``patience`` rounds without a
-  lower mean held-out log loss, and its target is minus the lowest mean.
+* Cross-validation: all folds of all trials of a batch run at once, each in a
+  task of its own.  A trial's curve, the mean held-out log loss over its folds,
+  ends after ``patience`` rounds without a lower value; its target is minus the
+  lowest one.
 * Search: the first trials are seeded uniform draws inside the bounds; the
   rest maximise an upper confidence bound of a Gaussian process (Matérn 5/2)
   fitted to the scores so far (Snoek, Larochelle and Adams 2012).  Only the
@@ -16,13 +17,13 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haplospark.operators.boosting import BoosterParams, FitResult, ModelSpec, fit_many
+from haplospark.operators.boosting import BoosterParams, Fit, fit_trees
 from haplospark.operators.trials import PARAM_COLUMNS, SEARCH_BOUNDS
 from haplospark.session import stage
 
@@ -62,18 +63,6 @@ def assign_folds(rows: DataFrame, nfolds: int = 5, seed: int = 1, key: str = "ha
     return rows.join(stage(folds), key)
 
 
-@dataclass
-class Budget:
-    """Optional caps on rounds and depth, for quick runs; None keeps the settings as given."""
-    max_rounds: int | None = None
-    max_depth: int | None = None
-
-    def apply(self, p: BoosterParams) -> BoosterParams:
-        r = p.rounds if self.max_rounds is None else min(p.rounds, self.max_rounds)
-        d = p.max_depth if self.max_depth is None else min(p.max_depth, self.max_depth)
-        return replace(p, rounds=r, max_depth=d)
-
-
 def cv_params(trial: dict, seed: int) -> BoosterParams:
     """Cross-validation settings of a trial: rounds = ceil(n_estimators), depth and
     max_delta_step truncated, subsample clamped to [0, 1], lambda 1."""
@@ -102,28 +91,30 @@ class CVScore:
     curve: list            # mean held-out loss per round
 
 
-def cross_validate_many(spark: SparkSession, folded: DataFrame, trials: list[dict], nfolds: int,
-                        n_classes: int, n_features: int, seed: int = 1, weighted: bool = False,
-                        budget: Budget | None = None, patience: int = PATIENCE) -> list[CVScore]:
-    """Score several trials in shared passes; ``folded`` has a ``fold`` column."""
-    b = budget or Budget()
-    specs = [ModelSpec(b.apply(cv_params(t, seed)), fold=f, group=i)
-             for i, t in enumerate(trials) for f in range(nfolds)]
-    res: FitResult = fit_many(spark, folded, specs, n_classes, n_features, weighted, patience=patience)
+def stopped_early(curve: list[float], patience: int) -> list[float]:
+    """The losses up to the round where ``patience`` rounds have passed without a lower one."""
+    best = 0
+    for i, loss in enumerate(curve):
+        if loss < curve[best]:
+            best = i
+        elif i - best >= patience:
+            return curve[:i + 1]
+    return curve
+
+
+def cross_validate_many(folded: DataFrame, gene: str, trials: list[dict], nfolds: int, n_classes: int,
+                        seed: int = 1, weighted: bool = False, patience: int = PATIENCE) -> list[CVScore]:
+    """Score several trials at once; ``folded`` holds the gene's training rows with their ``fold``."""
+    fits = [Fit(gene, n_classes, cv_params(t, seed), fold) for t in trials for fold in range(nfolds)]
+    losses = (fit_trees(folded, fits, weighted, with_trees=False)
+              .filter((F.col("node") == 0) & ~F.isnan("loss"))
+              .groupBy(F.floor(F.col("fit") / nfolds).alias("trial"), "round").agg(F.avg("loss").alias("loss"))
+              .orderBy("trial", "round").collect())
     scores = []
     for i in range(len(trials)):
-        members = [m for m, s in enumerate(specs) if s.group == i]
-        curve = []
-        for per_round in res.history:
-            vals = [per_round[m] for m in members]
-            if any(v is None for v in vals):
-                break
-            curve.append(float(np.mean(vals)))
-        if not curve:
-            scores.append(CVScore(float("nan"), 0, []))
-            continue
-        best = int(np.argmin(curve))
-        scores.append(CVScore(-curve[best], best + 1, curve))
+        curve = stopped_early([r["loss"] for r in losses if r["trial"] == i], patience)
+        best = int(np.argmin(curve)) if curve else -1
+        scores.append(CVScore(-curve[best] if curve else math.nan, best + 1, curve))
     return scores
 
 
@@ -183,13 +174,11 @@ class SearchSettings:
     seed: int = 1
     weighted: bool = False
     bounds: dict | None = None
-    budget: Budget | None = None
     patience: int = PATIENCE
 
 
-def bayesian_search(spark: SparkSession, folded: DataFrame, n_classes: int, n_features: int,
-                    settings: SearchSettings | None = None, done: list[dict] | None = None,
-                    on_trial=None) -> list[dict]:
+def bayesian_search(folded: DataFrame, gene: str, n_classes: int, settings: SearchSettings | None = None,
+                    done: list[dict] | None = None, on_trial=None) -> list[dict]:
     """Run (or continue) a search; returns every trial as ``trial, target, <8 settings>``.
 
     ``done`` holds already scored trials of the same run (by ``trial``
@@ -203,8 +192,7 @@ def bayesian_search(spark: SparkSession, folded: DataFrame, n_classes: int, n_fe
     total = s.init + s.iters
 
     def score(batch: list[dict]):
-        res = cross_validate_many(spark, folded, batch, s.nfolds, n_classes, n_features, s.seed,
-                                  s.weighted, s.budget, s.patience)
+        res = cross_validate_many(folded, gene, batch, s.nfolds, n_classes, s.seed, s.weighted, s.patience)
         new = []
         for t, r in zip(batch, res):
             row = dict(t)

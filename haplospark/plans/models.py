@@ -1,162 +1,88 @@
 """Tune, train, store and apply per-gene HLA models.
 
-A stored model is a folder of Parquet tables partitioned by gene: the tree
-nodes, the ordered feature list, the label vocabulary and the settings.  The
-node table is small (rounds x classes x nodes), so applying a model loads it
-on the driver and ships it with the prediction tasks; target rows are never
-shuffled for prediction.
+A stored model is a folder of Parquet tables: the tree nodes, the ordered
+feature list, the label vocabulary and the settings of every gene.  Training
+writes the node table as Spark computes it.  Applying models loads them on the
+driver and ships them with the prediction tasks: their size is bounded by the
+labelled rows they were fitted on, and target rows never shuffle for prediction.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haplospark.operators import tuning
-from haplospark.operators.boosting import (TREE_SCHEMA, BoostedModel, BoosterParams, ModelSpec, fit_many,
-                                           predict_probabilities)
+from haplospark.operators.boosting import BoostedModel, BoosterParams, Fit, fit_trees, fitted_models, predict_probabilities
 from haplospark.operators.features import panel_width, target_feature_matrix
-from haplospark.operators.trials import PARAM_COLUMNS
-from haplospark.session import broadcast_if_small, checkpoint_root, stage
+from haplospark.session import broadcast_if_small, stage
 from haplospark.sources.phased import panel_haplotypes, select_lines, target_haplotypes
 from haplospark.sources.sinks import write_tsv_gz
 
+log = logging.getLogger(__name__)
 
-@dataclass
-class GeneModel:
-    gene: str
-    model: BoostedModel
-    features: list      # marker ids in model order
-    feature_ref: list
-    feature_alt: list
-    alleles: list       # vocabulary in label-code order
-
-
-def training_rows(matrix: DataFrame, gene: str) -> DataFrame:
-    return matrix.filter(F.col("gene") == gene).select("hap", "label_id", "weight", "x")
-
-
-def vocabulary_of(vocab: DataFrame, gene: str) -> list[str]:
-    rows = vocab.filter(F.col("gene") == gene).select("label_id", "allele").collect()
-    return [r["allele"] for r in sorted(rows, key=lambda r: r["label_id"])]
-
-
-def features_of(features: DataFrame, gene: str) -> list[tuple]:
-    rows = features.filter(F.col("gene") == gene).select("feature_idx", "marker", "ref", "alt").collect()
-    return [(r["marker"], r["ref"], r["alt"]) for r in sorted(rows, key=lambda r: r["feature_idx"])]
-
-
-def require_trainable(n_classes: int, n_features: int, gene: str) -> None:
-    if n_classes < 2:
-        raise ValueError(f"{gene}: fewer than two allele classes remain; nothing to train")
-    if n_features == 0:
-        raise ValueError(f"{gene}: no polymorphic concordant SNPs; nothing to train")
-
-
-def train_gene_model(spark: SparkSession, matrix: DataFrame, features: DataFrame, vocab: DataFrame,
-                     gene: str, best: dict, nfolds: int = 5, seed: int = 1, weighted: bool = False,
-                     budget: tuning.Budget | None = None) -> GeneModel:
-    """Refit on all kept haplotypes with the best trial's settings (rounds scaled by 1 + 1/nfolds)."""
-    alleles = vocabulary_of(vocab, gene)
-    feats = features_of(features, gene)
-    require_trainable(len(alleles), len(feats), gene)
-    params = tuning.refit_params(best, nfolds, seed)
-    if budget:
-        params = budget.apply(params)
-    rows = training_rows(matrix, gene).withColumn("fold", F.lit(-1))
-    model = fit_many(spark, rows, [ModelSpec(params)], len(alleles), len(feats), weighted).models[0]
-    return GeneModel(gene, model, [f[0] for f in feats], [f[1] for f in feats], [f[2] for f in feats], alleles)
 
-
-# Genes fitted at once by :func:`fit_genes`.  A gene's fit is a series of small
-# Spark jobs whose cost is mostly scheduling latency; several genes submitting
-# jobs from their own driver threads keep the executors busy between them.
-GENES_IN_PARALLEL = 4
-
-
-def fit_genes(spark: SparkSession, genes: list[str], fit_one, parallel: int = GENES_IN_PARALLEL) -> dict:
-    """``{gene: fit_one(gene)}``, fitting up to ``parallel`` genes concurrently.
-
-    Every fit still runs as distributed Spark jobs; the threads only submit
-    them.  Results are returned in gene order, so the outcome does not
-    depend on which fit finishes first.
-    """
-    checkpoint_root(spark)
-    if parallel <= 1 or len(genes) <= 1:
-        return {g: fit_one(g) for g in genes}
-    with ThreadPoolExecutor(max_workers=min(parallel, len(genes))) as pool:
-        fitted = list(pool.map(fit_one, genes))
-    return dict(zip(genes, fitted))
-
-
-def store_models(spark: SparkSession, models: list[GeneModel], model_dir: str) -> None:
-    """Write node, feature, vocabulary and settings tables, partitioned by gene."""
-    nodes, feats, vocab, params = [], [], [], []
-    for gm in models:
-        nodes += [(gm.gene,) + r for r in gm.model.to_rows()]
-        feats += [(gm.gene, i, m, r, a) for i, (m, r, a) in enumerate(zip(gm.features, gm.feature_ref,
-                                                                         gm.feature_alt))]
-        vocab += [(gm.gene, i, a) for i, a in enumerate(gm.alleles)]
-        p = asdict(gm.model.params)
-        params.append((gm.gene, gm.model.n_classes, gm.model.n_features) + tuple(float(p[k]) for k in PARAM_KEYS))
-    spark.createDataFrame(nodes, "gene string, " + TREE_SCHEMA).write.mode("overwrite") \
-        .partitionBy("gene").parquet(f"{model_dir}/trees")
-    spark.createDataFrame(feats, "gene string, feature_idx int, marker string, ref string, alt string") \
-        .write.mode("overwrite").partitionBy("gene").parquet(f"{model_dir}/features")
-    spark.createDataFrame(vocab, "gene string, label_id int, allele string") \
-        .write.mode("overwrite").partitionBy("gene").parquet(f"{model_dir}/vocabulary")
-    spark.createDataFrame(params, "gene string, n_classes int, n_features int, "
-                          + ", ".join(f"{k} double" for k in PARAM_KEYS)) \
-        .write.mode("overwrite").parquet(f"{model_dir}/params")
-
-
-PARAM_KEYS = ("max_depth", "min_child_weight", "subsample", "eta", "gamma", "colsample_bytree",
-              "max_delta_step", "reg_lambda", "rounds", "seed")
-
-
-def load_models(spark: SparkSession, model_dir: str, genes: list[str] | None = None) -> dict:
-    """Stored models by gene."""
-    params = spark.read.parquet(f"{model_dir}/params")
-    if genes:
-        params = params.filter(F.col("gene").isin(*genes))
-    out = {}
-    for p in params.collect():
-        gene = p["gene"]
-        bp = BoosterParams(**{k: (int(p[k]) if k in ("max_depth", "rounds", "seed") else p[k])
-                              for k in PARAM_KEYS})
-        nodes = (spark.read.parquet(f"{model_dir}/trees").filter(F.col("gene") == gene)
-                 .select("round", "class", "node", "feature_idx", "left", "right", "missing_left", "value",
-                         "gain")
-                 .collect())
-        model = BoostedModel.from_rows([tuple(r) for r in nodes], p["n_classes"], p["n_features"], bp)
-        feats = sorted(spark.read.parquet(f"{model_dir}/features").filter(F.col("gene") == gene).collect(),
-                       key=lambda r: r["feature_idx"])
-        vocab = sorted(spark.read.parquet(f"{model_dir}/vocabulary").filter(F.col("gene") == gene).collect(),
-                       key=lambda r: r["label_id"])
-        out[gene] = GeneModel(gene, model, [r["marker"] for r in feats], [r["ref"] for r in feats],
-                              [r["alt"] for r in feats], [r["allele"] for r in vocab])
-    return out
-
-
-def model_features(spark: SparkSession, models: dict) -> DataFrame:
-    """``gene, feature_idx, marker, ref, alt`` of loaded models (small: the models' feature lists)."""
-    rows = [(g, i, m, r, a) for g, gm in models.items()
-            for i, (m, r, a) in enumerate(zip(gm.features, gm.feature_ref, gm.feature_alt))]
-    return spark.createDataFrame(rows, "gene string, feature_idx int, marker string, ref string, alt string")
-
-
-def hard_calls(probs: DataFrame, alleles_by_gene: dict) -> DataFrame:
-    """Most probable allele per row; ties go to the first allele in vocabulary order."""
-    mapping = F.create_map(*[x for g, al in alleles_by_gene.items()
-                             for x in (F.lit(g), F.array(*[F.lit(a) for a in al]))])
-    idx = F.array_position("probs", F.array_max("probs"))
-    return probs.withColumn("hard_call", F.element_at(F.element_at(mapping, F.col("gene")), idx.cast("int")))
-
-
-def impute(spark: SparkSession, target_heads: DataFrame, models: dict, chrom: str = "6") -> DataFrame:
+@dataclass
+class GeneModels:
+    """Models of several genes, ready to apply."""
+    models: dict[str, BoostedModel]
+    alleles: dict[str, list[str]]   # vocabulary in label-code order
+    features: DataFrame             # gene, feature_idx, marker, ref, alt
+
+
+def vocabularies(vocabulary: DataFrame) -> dict[str, list[str]]:
+    """``{gene: alleles in label-code order}``."""
+    rows = vocabulary.groupBy("gene").agg(F.sort_array(F.collect_list(F.struct("label_id", "allele"))).alias("v"))
+    return {r["gene"]: [v["allele"] for v in r["v"]] for r in rows.collect()}
+
+
+def trainable_genes(features: DataFrame, vocabulary: DataFrame) -> dict[str, int]:
+    """``{gene: number of classes}`` of the genes with two classes and a feature; others are logged."""
+    classes = {r["gene"]: r["n"] for r in vocabulary.groupBy("gene").agg(F.count(F.lit(1)).alias("n")).collect()}
+    with_features = {r["gene"] for r in features.select("gene").distinct().collect()}
+    for gene in sorted(classes):
+        if classes[gene] < 2 or gene not in with_features:
+            log.warning("%s: nothing to train (%d allele classes)", gene, classes[gene])
+    return {g: n for g, n in sorted(classes.items()) if n >= 2 and g in with_features}
+
+
+def train_models(matrix: DataFrame, features: DataFrame, vocabulary: DataFrame, params: dict[str, BoosterParams],
+                 model_dir: str, weighted: bool = False) -> None:
+    """Fit every trainable gene of ``params`` on all its rows, all at once, and store the models."""
+    spark = matrix.sparkSession
+    classes = {g: n for g, n in trainable_genes(features, vocabulary).items() if g in params}
+    rows = matrix.select("gene", "hap", "label_id", "weight", "x").withColumn("fold", F.lit(-1))
+    trees = fit_trees(rows, [Fit(g, n, params[g]) for g, n in classes.items()], weighted)
+    settings = spark.createDataFrame([(g, n, *(float(v) for v in asdict(params[g]).values())) for g, n in classes.items()],
+                                     "gene string, n_classes int, "
+                                     + ", ".join(f"{k} double" for k in asdict(BoosterParams())))
+    trained = F.col("gene").isin(*classes)
+    trees.drop("fit", "fold").write.parquet(f"{model_dir}/trees")
+    features.filter(trained).select("gene", "feature_idx", "marker", "ref", "alt").write.parquet(f"{model_dir}/features")
+    vocabulary.filter(trained).select("gene", "label_id", "allele").write.parquet(f"{model_dir}/vocabulary")
+    settings.write.parquet(f"{model_dir}/settings")
+
+
+def load_models(spark: SparkSession, model_dir: str) -> GeneModels:
+    """The models that :func:`train_models` stored."""
+    alleles = vocabularies(spark.read.parquet(f"{model_dir}/vocabulary"))
+    trees = spark.read.parquet(f"{model_dir}/trees")
+    return GeneModels(fitted_models(trees, {g: len(a) for g, a in alleles.items()}), alleles,
+                      spark.read.parquet(f"{model_dir}/features"))
+
+
+def hard_calls(probs: DataFrame, alleles: dict[str, list[str]]) -> DataFrame:
+    """Adds ``hard_call``, the most probable allele; ties go to the first in vocabulary order."""
+    names = probs.sparkSession.createDataFrame(list(alleles.items()), "gene string, alleles array<string>")
+    best = F.array_position("probs", F.array_max("probs")).cast("int")
+    return (probs.join(F.broadcast(names), "gene")
+            .withColumn("hard_call", F.element_at("alleles", best)).drop("alleles"))
+
+
+def impute(target_heads: DataFrame, genes: GeneModels, chrom: str = "6") -> DataFrame:
     """Impute every modelled gene for every haplotype of one target phased file.
 
     ``target_heads`` are the file's line heads (``sources.phased.line_heads``).
@@ -166,31 +92,41 @@ def impute(spark: SparkSession, target_heads: DataFrame, models: dict, chrom: st
     missing), K probabilities and the most probable allele.  Columns:
     ``gene, hap, sample_id, chromosome, x, probs, hard_call``.
     """
-    features = model_features(spark, models)
-    lines = stage(select_lines(target_heads, features.select("marker"), None, allele_prefix=None))
-    haps = target_haplotypes(lines)
-    x = target_feature_matrix(lines, haps, features, chrom)
-    probs = predict_probabilities(x, {g: gm.model for g, gm in models.items()}, "gene")
-    return hard_calls(probs, {g: gm.alleles for g, gm in models.items()})
+    lines = stage(select_lines(target_heads, genes.features.select("marker"), None, allele_prefix=None))
+    x = target_feature_matrix(lines, target_haplotypes(lines), genes.features, chrom)
+    return hard_calls(predict_probabilities(x, genes.models), genes.alleles)
 
 
-def write_gene_results(probs: DataFrame, gm: GeneModel, out_dir: str) -> tuple[str, str]:
+def write_gene_results(calls: DataFrame, gene: str, alleles: list[str], out_dir: str) -> tuple[str, str]:
     """The probability and hard-call files of one gene, gzipped TSV with headers, by haplotype."""
-    g = probs.filter(F.col("gene") == gm.gene)
-    cols = [F.col("probs")[i].alias(a) for i, a in enumerate(gm.alleles)]
-    p_path = f"{out_dir}/imputation_results_{gm.gene}_probabilities.tsv.gz"
-    h_path = f"{out_dir}/imputation_results_{gm.gene}_hard_calls.tsv.gz"
-    ordered = g.orderBy("hap")
+    ordered = calls.filter(F.col("gene") == gene).orderBy("hap")
+    cols = [F.col("probs")[i].alias(a) for i, a in enumerate(alleles)]
+    p_path = f"{out_dir}/imputation_results_{gene}_probabilities.tsv.gz"
+    h_path = f"{out_dir}/imputation_results_{gene}_hard_calls.tsv.gz"
     write_tsv_gz(ordered.select("sample_id", "chromosome", *cols), p_path)
     write_tsv_gz(ordered.select("sample_id", "chromosome", "hard_call"), h_path)
     return p_path, h_path
 
 
+def held_out_calls(matrix: DataFrame, gene: str, alleles: list[str], params: BoosterParams,
+                   nfolds: int = 5, seed: int = 1) -> DataFrame:
+    """Each haplotype's probabilities and call from the model fitted on the other folds.
+
+    Columns: ``gene, hap, allele, probs, hard_call``.
+    """
+    folded = stage(tuning.assign_folds(matrix.filter(F.col("gene") == gene), nfolds, seed))
+    folds = range(nfolds)
+    trees = fit_trees(folded, [Fit(gene, len(alleles), params, f) for f in folds])
+    models = fitted_models(trees, {f: len(alleles) for f in folds}, key="fold")
+    return hard_calls(predict_probabilities(folded, models, "fold"), {gene: alleles}) \
+        .select("gene", "hap", "allele", "probs", "hard_call")
+
+
 @dataclass
 class HoldoutResult:
     calls: DataFrame        # gene, hap, person, true_allele, hard_call, probs (held-out haplotypes)
     report: DataFrame       # one row per gene
-    model: GeneModel
+    genes: GeneModels
 
 
 def person_folds(persons: DataFrame, nfolds: int = 5, seed: int = 1) -> DataFrame:
@@ -198,42 +134,34 @@ def person_folds(persons: DataFrame, nfolds: int = 5, seed: int = 1) -> DataFram
     return stage(tuning.assign_folds(persons.select("person").distinct(), nfolds, seed, key="person"))
 
 
-def holdout_evaluation(spark: SparkSession, ts, gene: str, params: BoosterParams, nfolds: int = 5,
-                       seed: int = 1, weighted: bool = False, folds: DataFrame | None = None) -> HoldoutResult:
+def holdout_evaluation(ts, params: dict[str, BoosterParams], nfolds: int = 5, seed: int = 1,
+                       weighted: bool = False, folds: DataFrame | None = None) -> HoldoutResult:
     """Train on all but one seeded fold of complete persons and impute the rest as a target.
 
     Persons are dealt into ``nfolds`` folds by a seeded hash (whole persons,
-    both haplotypes together); fold 0 is held out.  The model trains on the
-    other persons' rows; the held-out haplotypes then go through the target
-    path: their panel lines are aligned to the model's features by marker id,
-    scored and called.  The report gives, per gene, held-out haplotypes and
-    the share called right, and held-out persons with the mean genotype
-    concordance (alleles of the unordered true pair matched by the called
-    pair, over two).  ``folds`` (``person, fold``) gives a shared split, so
-    several genes can be held out on the same persons.
+    both haplotypes together); fold 0 is held out for every gene of ``params``.
+    The models train on the other persons' rows, all at once; the held-out
+    haplotypes then go through the target path: their panel lines are aligned to
+    the models' features by marker id, scored and called.  The report gives, per
+    gene, held-out haplotypes and the share called right, and held-out persons
+    with the mean genotype concordance (alleles of the unordered true pair matched
+    by the called pair, over two).  ``folds`` (``person, fold``) replaces the split.
     """
-    alleles = vocabulary_of(ts.vocabulary, gene)
-    feats = features_of(ts.features, gene)
-    require_trainable(len(alleles), len(feats), gene)
-    kept = ts.haplotypes.filter(F.col("gene") == gene).select("hap", "person", "allele")
-    if folds is None:
-        folds = person_folds(kept, nfolds, seed)
-    folds = folds.join(kept.select("person").distinct(), "person", "inner")
-    rows = (training_rows(ts.matrix, gene).withColumn("person", (F.col("hap") / 2).cast("long"))
-            .join(broadcast_if_small(folds), "person", "inner").drop("person"))
-    fit = fit_many(spark, rows, [ModelSpec(params, fold=0)], len(alleles), len(feats), weighted)
-    model = GeneModel(gene, fit.models[0], [f[0] for f in feats], [f[1] for f in feats],
-                      [f[2] for f in feats], alleles)
-
-    held = kept.join(folds.filter(F.col("fold") == 0).select("person"), "person", "inner")
+    classes = {g: n for g, n in trainable_genes(ts.features, ts.vocabulary).items() if g in params}
+    kept = ts.haplotypes.filter(F.col("gene").isin(*classes)).select("gene", "hap", "person", "allele")
+    folds = broadcast_if_small(folds if folds is not None else person_folds(kept, nfolds, seed))
+    rows = ts.matrix.withColumn("person", (F.col("hap") / 2).cast("long")).join(folds, "person")
+    trees = fit_trees(rows, [Fit(g, n, params[g], 0) for g, n in classes.items()], weighted)
+    alleles = {g: a for g, a in vocabularies(ts.vocabulary).items() if g in classes}
+    genes = GeneModels(fitted_models(trees, classes), alleles, ts.features.filter(F.col("gene").isin(*classes)))
+
+    held = (kept.join(folds.filter(F.col("fold") == 0), "person")
+            .select("gene", "hap", "person", F.col("allele").alias("true_allele")))
     ids = panel_haplotypes(ts.lines).select("hap", "sample_id")
-    target_haps = held.select("hap").join(ids, "hap", "inner")
-    x = target_feature_matrix(ts.lines, target_haps, model_features(spark, {gene: model}),
+    x = target_feature_matrix(ts.lines, ids.join(held.select("hap").distinct(), "hap"), genes.features,
                               width=panel_width(ts.lines))
-    probs = predict_probabilities(x, {gene: model.model}, "gene")
-    calls = (hard_calls(probs, {gene: alleles})
-             .join(held.select("hap", "person", F.col("allele").alias("true_allele")), "hap", "inner")
-             .select("gene", "hap", "person", "true_allele", "hard_call", "probs"))
+    probs = predict_probabilities(x.join(held, ["gene", "hap"]), genes.models)
+    calls = stage(hard_calls(probs, alleles).select("gene", "hap", "person", "true_allele", "hard_call", "probs"))
 
     per_person = calls.groupBy("gene", "person").agg(
         F.max(F.when(F.col("hap") % 2 == 0, F.col("true_allele"))).alias("t1"),
@@ -249,4 +177,4 @@ def holdout_evaluation(spark: SparkSession, ts, gene: str, params: BoosterParams
         F.avg((F.col("hard_call") == F.col("true_allele")).cast("double")).alias("haplotype_accuracy"))
     report = haps.join(persons, "gene", "inner").select(
         "gene", "n_haplotypes", "haplotype_accuracy", "n_persons", "genotype_concordance")
-    return HoldoutResult(calls, report, model)
+    return HoldoutResult(calls, report, genes)

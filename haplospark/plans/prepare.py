@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haplospark.functions.columns import ALLELE_PRESENT
@@ -115,6 +115,12 @@ def prepare(panel_phased: DataFrame, panel_bim: DataFrame, sample_bim: DataFrame
 
 def write_training_set(ts: TrainingSet, out_dir: str) -> None:
     """Store features, vocabulary and matrix as Parquet, partitioned by gene."""
-    ts.features.write.mode("overwrite").partitionBy("gene").parquet(f"{out_dir}/features")
-    ts.vocabulary.write.mode("overwrite").partitionBy("gene").parquet(f"{out_dir}/vocabulary")
-    ts.matrix.write.mode("overwrite").partitionBy("gene").parquet(f"{out_dir}/matrix")
+    ts.features.write.partitionBy("gene").parquet(f"{out_dir}/features")
+    ts.vocabulary.write.partitionBy("gene").parquet(f"{out_dir}/vocabulary")
+    ts.matrix.write.partitionBy("gene").parquet(f"{out_dir}/matrix")
+
+
+def read_training_set(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored matrix, features and vocabulary of :func:`write_training_set`."""
+    matrix, features, vocabulary = (spark.read.parquet(f"{path}/{name}") for name in ("matrix", "features", "vocabulary"))
+    return matrix, features, vocabulary

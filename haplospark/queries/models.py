@@ -1,11 +1,11 @@
 """Training-set preparation, tuning, training and imputation jobs.
 
-The named jobs below run the full logic over the whole tables.  Searching and
-refitting at the library defaults (up to 300 rounds of depth up to 100 per
-fit, 30 trials of 5 folds) takes hours on one machine, so these jobs pass a
-small :data:`QUICK` budget that caps rounds and depth, and search with
-:data:`QUICK_SEARCH`; callers that want the full search call the plan
-functions without a budget.
+The phases hand over through storage: preparation writes the matched variants and
+training sets, training reads those and writes the models, and imputation reads
+the models.  Every job of a later phase takes ``model_dir``, a folder that an
+earlier :func:`train_final_model` or :func:`train_all_genes` filled; without it, it
+runs the earlier phases first.  Keyword options go to ``PrepareOptions`` (window,
+``min_ac``, ``two_fields``).
 """
 
 from __future__ import annotations
@@ -15,15 +15,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from haplospark.functions.columns import two_field_label
 from haplospark.operators import tuning
-from haplospark.operators.boosting import TREE_SCHEMA, ModelSpec, fit_many, predict_probabilities
+from haplospark.operators.boosting import predict_probabilities
 from haplospark.operators.trials import PARAM_COLUMNS, best_trials, dedupe_trials
 from haplospark.plans import models as pm
-from haplospark.plans.prepare import PrepareOptions, TrainingSet, prepare, write_training_set
+from haplospark.plans.prepare import PrepareOptions, TrainingSet, prepare, read_training_set, write_training_set
 from haplospark.plans.trial_store import TRIAL_SCHEMA, read_trials, upsert_trials
 from haplospark.queries.common import CHROM, GENE, table, target_file
 from haplospark.queries.matrix import hla_a_training_set
-from haplospark.session import checkpoint_root, stage, work_dir
+from haplospark.session import stage, work_dir
 from haplospark.sources import phased
 from haplospark.sources.sinks import write_variants
 
@@ -31,8 +32,6 @@ log = logging.getLogger(__name__)
 
 NFOLDS = 5
 SEED = 1
-QUICK = tuning.Budget(max_rounds=4, max_depth=3)
-QUICK_SEARCH = tuning.SearchSettings(init=3, iters=2, nfolds=3, seed=SEED, budget=QUICK)
 
 # Settings used when no stored trial exists for a gene: the booster's usual
 # defaults with 100 rounds.
@@ -41,44 +40,11 @@ DEFAULT_TRIAL = {"trial": -1, "target": None, "max_depth": 6.0, "min_child_weigh
                  "n_estimators": 100.0}
 
 
-def materialized(ts: TrainingSet) -> TrainingSet:
-    """Stage the vocabulary and matrix (features and labels are staged already) for reuse."""
-    return TrainingSet(ts.windows, ts.concordant, ts.labels, ts.features, stage(ts.vocabulary),
-                       ts.haplotypes, stage(ts.matrix), ts.lines)
-
-
-def _hla_a(spark, data_dir, gene=GENE) -> TrainingSet:
-    checkpoint_root(spark)
-    return materialized(hla_a_training_set(spark, data_dir, gene=gene))
-
-
-def _shape(ts: TrainingSet, gene: str) -> tuple[int, int]:
-    k = len(pm.vocabulary_of(ts.vocabulary, gene))
-    f = len(pm.features_of(ts.features, gene))
-    pm.require_trainable(k, f, gene)
-    return k, f
-
-
-def _folded(ts: TrainingSet, gene: str, nfolds: int = NFOLDS, seed: int = SEED) -> DataFrame:
-    return tuning.assign_folds(pm.training_rows(ts.matrix, gene), nfolds, seed).cache()
-
-
-def stored_best_trial(spark: SparkSession, data_dir: str, gene: str) -> dict:
-    """The best stored trial of any run for ``gene`` (ties: lowest run, then trial), else defaults."""
-    best = best_trials(table(spark, data_dir, "tuning_trials")).filter(F.col("gene") == gene)
-    # Top one across runs, ranked on Spark (a per-partition top-1, then a merge).
-    rows = best.orderBy(F.desc("target"), "run_id", "trial").limit(1).collect()
-    if not rows:
-        log.info("%s: no stored trial; using default settings", gene)
-        return dict(DEFAULT_TRIAL)
-    return rows[0].asDict()
-
-
 def stored_best_trials(spark: SparkSession, data_dir: str) -> dict:
     """``{gene: best stored trial}`` for every gene with a scored trial, in one Spark job.
 
-    Same ranking as :func:`stored_best_trial` (highest target, then lowest
-    run, then lowest trial); one row per gene reaches the driver.
+    Highest target, then lowest run, then lowest trial; one row per gene reaches
+    the driver.
     """
     best = best_trials(table(spark, data_dir, "tuning_trials"))
     rank = F.struct((-F.col("target")).alias("t"), F.col("run_id"), F.col("trial"))
@@ -86,23 +52,35 @@ def stored_best_trials(spark: SparkSession, data_dir: str) -> dict:
     return {r["gene"]: r.asDict() for r in top.collect()}
 
 
-def prepare_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """HLA_A training set: writes matched variants, features, vocabulary and the 0/1 matrix."""
-    ts = hla_a_training_set(spark, data_dir)
-    path = out_dir or work_dir(spark, "training-set")
-    write_variants(ts.concordant, f"{path}/model_snps_used_{GENE}.bim")
-    write_training_set(ts, path)
-    return spark.read.parquet(f"{path}/matrix").select("gene", "hap", "allele", "label_id", "weight", "x")
+def training_sets(spark: SparkSession, data_dir: str, genes: list[str] | None = None, **options) -> TrainingSet:
+    """The preparation plan of the given genes (default: every locus)."""
+    if genes and len(genes) == 1:
+        return hla_a_training_set(spark, data_dir, gene=genes[0], **options)
+    return prepare(table(spark, data_dir, "panel_phased"), table(spark, data_dir, "panel_bim"),
+                   table(spark, data_dir, "sample_bim"), table(spark, data_dir, "loci"),
+                   PrepareOptions(genes=genes, **options))
 
 
-def prepare_all_genes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Training sets of every locus in one job, stored partitioned by gene."""
-    ts = prepare(table(spark, data_dir, "panel_phased"), table(spark, data_dir, "panel_bim"),
-                 table(spark, data_dir, "sample_bim"), table(spark, data_dir, "loci"),
-                 PrepareOptions(genes=None))
-    path = out_dir or work_dir(spark, "training-sets")
+def _stored_training_sets(spark, data_dir, path, genes=None, **options) -> str:
+    """Write each gene's matched variant list and training set below ``path``."""
+    ts = training_sets(spark, data_dir, genes, **options)
+    for gene in sorted(r["gene"] for r in ts.windows.select("gene").collect()):
+        write_variants(ts.concordant.filter(F.col("gene") == gene), f"{path}/model_snps_used_{gene}.bim")
     write_training_set(ts, path)
-    return spark.read.parquet(f"{path}/matrix").select("gene", "hap", "allele", "label_id", "weight", "x")
+    return path
+
+
+def prepare_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None, gene: str = GENE,
+                         **options) -> DataFrame:
+    """One gene's training set: writes matched variants, features, vocabulary and the 0/1 matrix."""
+    path = _stored_training_sets(spark, data_dir, out_dir or work_dir(spark, "training-set"), [gene], **options)
+    return read_training_set(spark, path)[0].select("gene", "hap", "allele", "label_id", "weight", "x")
+
+
+def prepare_all_genes(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
+    """Matched variants and training sets of every locus, prepared in one pass over the panel."""
+    path = _stored_training_sets(spark, data_dir, out_dir or work_dir(spark, "training-sets"), **options)
+    return read_training_set(spark, path)[0].select("gene", "hap", "allele", "label_id", "weight", "x")
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,29 +89,44 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.assign_folds(ts.haplotypes.select("hap"), NFOLDS, SEED).select("hap", "fold")
 
 
-def _quick_model(spark, ts, gene=GENE):
-    k, f = _shape(ts, gene)
-    params = QUICK.apply(tuning.cv_params(DEFAULT_TRIAL, SEED))
-    rows = pm.training_rows(ts.matrix, gene).withColumn("fold", F.lit(-1))
-    model = fit_many(spark, rows, [ModelSpec(params)], k, f).models[0]
-    feats = pm.features_of(ts.features, gene)
-    return pm.GeneModel(gene, model, [x[0] for x in feats], [x[1] for x in feats], [x[2] for x in feats],
-                        pm.vocabulary_of(ts.vocabulary, gene))
+def _refit_params(spark, data_dir, genes, nfolds=NFOLDS, seed=SEED) -> dict:
+    """``{gene: settings}`` of the final fit, from each gene's best stored trial."""
+    trials = stored_best_trials(spark, data_dir)
+    return {g: tuning.refit_params(trials.get(g, DEFAULT_TRIAL), nfolds, seed) for g in genes}
+
+
+def _trained(spark, data_dir, path, genes=None, weighted=False, nfolds=NFOLDS, seed=SEED, **options) -> str:
+    """Prepare, then train from the stored training sets; returns the folder of the models."""
+    matrix, features, vocabulary = read_training_set(
+        spark, _stored_training_sets(spark, data_dir, f"{path}/training", genes, **options))
+    params = _refit_params(spark, data_dir, [r["gene"] for r in vocabulary.select("gene").distinct().collect()],
+                           nfolds, seed)
+    pm.train_models(matrix, features, vocabulary, params, path, weighted)
+    return path
+
+
+def train_final_model(spark: SparkSession, data_dir: str, model_dir: str | None = None, gene: str = GENE,
+                      weighted: bool = False, **options) -> DataFrame:
+    """Refit one gene with its best stored trial's settings; store model, features and vocabulary."""
+    path = _trained(spark, data_dir, model_dir or work_dir(spark, "models"), [gene], weighted, **options)
+    return spark.read.parquet(f"{path}/trees")
+
+
+def train_all_genes(spark: SparkSession, data_dir: str, model_dir: str, weighted: bool = False, **options) -> DataFrame:
+    """As :func:`train_final_model`, for every locus at once."""
+    return spark.read.parquet(f"{_trained(spark, data_dir, model_dir, None, weighted, **options)}/trees")
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit softmax boosted trees on the HLA_A training set; returns the node table."""
-    ts = _hla_a(spark, data_dir)
-    gm = _quick_model(spark, ts)
-    return spark.createDataFrame(gm.model.to_rows(), TREE_SCHEMA)
+    """Softmax boosted trees fitted on the HLA_A training set: the node table."""
+    return train_final_model(spark, data_dir)
 
 
 def multiclass_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean -log p(true allele) of the fitted HLA_A model on its haplotypes, plain and class-weighted."""
-    ts = _hla_a(spark, data_dir)
-    gm = _quick_model(spark, ts)
-    probs = predict_probabilities(ts.matrix.filter(F.col("gene") == GENE), {GENE: gm.model}, "gene")
-    return log_loss_table(probs)
+    path = _trained(spark, data_dir, work_dir(spark, "models"), [GENE])
+    matrix = read_training_set(spark, f"{path}/training")[0]
+    return log_loss_table(predict_probabilities(matrix, pm.load_models(spark, path).models))
 
 
 def log_loss_table(probs: DataFrame) -> DataFrame:
@@ -145,13 +138,23 @@ def log_loss_table(probs: DataFrame) -> DataFrame:
         (F.sum(nll * F.col("weight")) / F.sum("weight")).alias("weighted_log_loss"))
 
 
+def _folded(spark, data_dir, gene=GENE, nfolds=NFOLDS, seed=SEED) -> tuple[DataFrame, int]:
+    """One gene's training rows with their folds, staged, and its number of classes."""
+    ts = training_sets(spark, data_dir, [gene])
+    classes = pm.trainable_genes(ts.features, ts.vocabulary)
+    if gene not in classes:
+        raise ValueError(f"{gene}: fewer than two allele classes or no polymorphic matched SNP")
+    return stage(tuning.assign_folds(ts.matrix, nfolds, seed)), classes[gene]
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """5-fold score of the best stored HLA_A settings: mean held-out loss per round and the target."""
-    ts = _hla_a(spark, data_dir)
-    k, f = _shape(ts, GENE)
-    trial = stored_best_trial(spark, data_dir, GENE)
-    score = tuning.cross_validate_many(spark, _folded(ts, GENE), [trial], NFOLDS, k, f, SEED,
-                                       budget=QUICK)[0]
+    """5-fold score of the best stored HLA_A settings: mean held-out loss per round and the target.
+
+    Rounds end with the settings' number or after ten without a lower loss.
+    """
+    folded, n_classes = _folded(spark, data_dir)
+    trial = stored_best_trials(spark, data_dir).get(GENE, DEFAULT_TRIAL)
+    score = tuning.cross_validate_many(folded, GENE, [trial], NFOLDS, n_classes, SEED)[0]
     rows = [(i + 1, float(v), float(score.target), score.best_round) for i, v in enumerate(score.curve)]
     return spark.createDataFrame(rows, "round int, mean_test_loss double, target double, best_round int")
 
@@ -163,246 +166,198 @@ def _trials_df(spark, trials: list[dict], run_id: int, gene: str) -> DataFrame:
 
 
 def bayesian_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A seeded settings search for HLA_A (quick budget); returns every trial."""
-    ts = _hla_a(spark, data_dir)
-    k, f = _shape(ts, GENE)
-    folded = _folded(ts, GENE, QUICK_SEARCH.nfolds)
-    trials = tuning.bayesian_search(spark, folded, k, f, QUICK_SEARCH)
+    """A seeded settings search for HLA_A, 15 random and 15 guided trials of 5 folds; returns every trial."""
+    folded, n_classes = _folded(spark, data_dir)
+    trials = tuning.bayesian_search(folded, GENE, n_classes)
     return _trials_df(spark, trials, 0, GENE).drop("run_id", "gene")
 
 
-def tune_hyperparameters(spark: SparkSession, data_dir: str, store: str | None = None,
-                         run_id: int = 1) -> DataFrame:
-    """Search HLA_A settings and store each batch of trials in the trial store as it finishes."""
-    ts = _hla_a(spark, data_dir)
-    k, f = _shape(ts, GENE)
+def tune_hyperparameters(spark: SparkSession, data_dir: str, store: str | None = None, run_id: int = 1,
+                         gene: str = GENE, settings: tuning.SearchSettings | None = None) -> DataFrame:
+    """Search one gene's settings and store each batch of trials in the trial store as it finishes.
+
+    Trials of the run that the store already holds are kept, and only missing
+    ones are scored.
+    """
+    settings = settings or tuning.SearchSettings()
     path = store or work_dir(spark, "trial-store")
-    folded = _folded(ts, GENE, QUICK_SEARCH.nfolds)
-    tuning.bayesian_search(spark, folded, k, f, QUICK_SEARCH,
-                           on_trial=lambda new: upsert_trials(spark, path, _trials_df(spark, new, run_id, GENE)))
+    done = [r.asDict() for r in read_trials(spark, path).filter(F.col("run_id") == run_id).collect()]
+    folded, n_classes = _folded(spark, data_dir, gene, settings.nfolds, settings.seed)
+    tuning.bayesian_search(folded, gene, n_classes, settings, done,
+                           lambda new: upsert_trials(spark, path, _trials_df(spark, new, run_id, gene)))
     return read_trials(spark, path).filter(F.col("run_id") == run_id)
 
 
 def resume_tuning(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Continue the stopped run closest to completion, adding only its missing trials.
+    """Finish every stopped run of the stored trials; returns the whole store.
 
-    Missing initial trials are the run's seeded draws; missing guided trials
-    are proposed from the stored scores before them, as an uninterrupted run
-    would.  New trials are upserted into a copy of the stored trials.
+    Missing initial trials are the run's seeded draws; missing guided trials are
+    proposed from the scores before them, as an uninterrupted run would.  All are
+    scored in full, like :func:`tune_hyperparameters` does.
     """
-    stored = dedupe_trials(table(spark, data_dir, "tuning_trials"))
     path = store or work_dir(spark, "trial-store")
-    store_df = upsert_trials(spark, path, stored)
-    runs = store_df.groupBy("run_id", "gene").agg(F.count(F.lit(1)).alias("n")) \
-        .filter(F.col("n") < tuning.SearchSettings().init + tuning.SearchSettings().iters) \
-        .orderBy(F.desc("n"), "run_id").limit(1).collect()
-    if not runs:
-        return store_df
-    run_id, gene = runs[0]["run_id"], runs[0]["gene"]
-    done = [r.asDict() for r in store_df.filter(F.col("run_id") == run_id).collect()]
-    ts = _hla_a(spark, data_dir, gene)
-    k, f = _shape(ts, gene)
-    settings = tuning.SearchSettings(nfolds=NFOLDS, seed=SEED, budget=QUICK)
-    tuning.bayesian_search(spark, _folded(ts, gene), k, f, settings, done=done,
-                           on_trial=lambda new: upsert_trials(spark, path, _trials_df(spark, new, run_id, gene)))
-    return read_trials(spark, path).filter(F.col("run_id") == run_id)
-
-
-def _train(spark, data_dir, gene, ts, budget=QUICK, best: dict | None = None):
-    best = best or stored_best_trial(spark, data_dir, gene)
-    return pm.train_gene_model(spark, ts.matrix, ts.features, ts.vocabulary, gene, best, NFOLDS, SEED,
-                               budget=budget)
-
-
-def train_final_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Refit HLA_A with the best stored trial's settings and store model, features and vocabulary."""
-    ts = _hla_a(spark, data_dir)
-    gm = _train(spark, data_dir, GENE, ts)
-    path = model_dir or work_dir(spark, "models")
-    pm.store_models(spark, [gm], path)
-    return spark.read.parquet(f"{path}/trees")
-
-
-def _impute(spark, data_dir, models: dict) -> DataFrame:
-    return pm.impute(spark, target_file(spark, data_dir), models, CHROM)
+    stored = upsert_trials(spark, path, dedupe_trials(table(spark, data_dir, "tuning_trials")))
+    full = tuning.SearchSettings().init + tuning.SearchSettings().iters
+    stopped = stored.groupBy("run_id", "gene").count().filter(F.col("count") < full).orderBy("run_id").collect()
+    for run in stopped:
+        tune_hyperparameters(spark, data_dir, path, run["run_id"], run["gene"])
+    return read_trials(spark, path)
 
 
-def _hla_a_predictions(spark, data_dir):
-    ts = _hla_a(spark, data_dir)
-    gm = _train(spark, data_dir, GENE, ts)
-    return _impute(spark, data_dir, {GENE: gm}), gm
+def _imputed(spark, data_dir, model_dir=None, genes=None, **options) -> tuple[DataFrame, pm.GeneModels]:
+    """Staged calls of every target haplotype from stored models, trained first without ``model_dir``."""
+    path = model_dir or _trained(spark, data_dir, work_dir(spark, "models"), genes, **options)
+    models = pm.load_models(spark, path)
+    return stage(pm.impute(target_file(spark, data_dir), models, CHROM)), models
 
 
-def predict_probabilities_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """K allele probabilities per target haplotype from the trained HLA_A model."""
-    preds, _ = _hla_a_predictions(spark, data_dir)
-    return preds.select("hap", "sample_id", "chromosome", "probs")
+def predict_probabilities_query(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """K allele probabilities per target haplotype from the stored HLA_A model."""
+    return _imputed(spark, data_dir, model_dir, [GENE])[0].select("hap", "sample_id", "chromosome", "probs")
 
 
-def probability_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def probability_table(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """One probability column per HLA_A allele, in vocabulary order, per target haplotype."""
-    preds, gm = _hla_a_predictions(spark, data_dir)
-    cols = [F.col("probs")[i].alias(a) for i, a in enumerate(gm.alleles)]
-    return preds.select("hap", "sample_id", "chromosome", *cols)
+    calls, models = _imputed(spark, data_dir, model_dir, [GENE])
+    cols = [F.col("probs")[i].alias(a) for i, a in enumerate(models.alleles[GENE])]
+    return calls.select("hap", "sample_id", "chromosome", *cols)
 
 
-def hard_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def hard_calls(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Most probable HLA_A allele per target haplotype (ties to the first allele)."""
-    preds, _ = _hla_a_predictions(spark, data_dir)
-    return preds.select("hap", "sample_id", "chromosome", "hard_call")
+    return _imputed(spark, data_dir, model_dir, [GENE])[0].select("hap", "sample_id", "chromosome", "hard_call")
 
 
-def export_imputation_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_imputation_files(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            model_dir: str | None = None) -> DataFrame:
     """Write the HLA_A probability and hard-call files; returns the hard-call file as read back."""
-    preds, gm = _hla_a_predictions(spark, data_dir)
-    path = out_dir or work_dir(spark, "imputation")
-    _, h_path = pm.write_gene_results(preds, gm, path)
-    return spark.read.option("sep", "\t").option("header", "true").csv(h_path)
+    calls, models = _imputed(spark, data_dir, model_dir, [GENE])
+    _, path = pm.write_gene_results(calls, GENE, models.alleles[GENE], out_dir or work_dir(spark, "imputation"))
+    return spark.read.option("sep", "\t").option("header", "true").csv(path)
 
 
-def impute_hla_alleles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Impute HLA_A for every target haplotype and write both result files."""
-    preds, gm = _hla_a_predictions(spark, data_dir)
-    path = out_dir or work_dir(spark, "imputation")
-    preds = preds.cache()
-    pm.write_gene_results(preds, gm, path)
-    return preds.select("hap", "sample_id", "chromosome", "hard_call", "probs")
+def impute_hla_alleles(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None,
+                       gene: str = GENE, **options) -> DataFrame:
+    """Impute one gene for every target haplotype and write both result files."""
+    calls, models = _imputed(spark, data_dir, model_dir, [gene], **options)
+    pm.write_gene_results(calls, gene, models.alleles[gene], out_dir or work_dir(spark, "imputation"))
+    return calls.select("hap", "sample_id", "chromosome", "hard_call", "probs")
 
 
-def impute_all_genes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Train, store and apply one model per locus; one pass over the target file predicts all genes.
+def impute_all_genes(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None,
+                     **options) -> DataFrame:
+    """Impute every locus from its stored model and write each gene's result files.
 
     Loci without two allele classes or without a polymorphic matched SNP are
-    skipped and logged.  Several loci are fitted at once from driver threads.
+    skipped and logged.
     """
-    ts = prepare(table(spark, data_dir, "panel_phased"), table(spark, data_dir, "panel_bim"),
-                 table(spark, data_dir, "sample_bim"), table(spark, data_dir, "loci"),
-                 PrepareOptions(genes=None))
-    path = model_dir or work_dir(spark, "training-sets")
-    write_training_set(ts, path)
-    stored = TrainingSet(ts.windows, ts.concordant, ts.labels,
-                         spark.read.parquet(f"{path}/features"), spark.read.parquet(f"{path}/vocabulary"),
-                         ts.haplotypes, spark.read.parquet(f"{path}/matrix"), ts.lines)
-    k_by_gene = {r["gene"]: r["k"] for r in stored.vocabulary.groupBy("gene").agg(F.count(F.lit(1)).alias("k")).collect()}
-    f_by_gene = {r["gene"]: r["f"] for r in stored.features.groupBy("gene").agg(F.count(F.lit(1)).alias("f")).collect()}
-    trainable = []
-    for gene in sorted(k_by_gene):
-        if k_by_gene.get(gene, 0) < 2 or f_by_gene.get(gene, 0) == 0:
-            log.warning("%s: skipped (classes=%s, features=%s)", gene, k_by_gene.get(gene), f_by_gene.get(gene))
-            continue
-        trainable.append(gene)
-    trials = stored_best_trials(spark, data_dir)
-    models = pm.fit_genes(spark, trainable, lambda gene: _train(spark, data_dir, gene, stored,
-                                                                best=trials.get(gene, dict(DEFAULT_TRIAL))))
-    pm.store_models(spark, list(models.values()), f"{path}/models")
-    loaded = pm.load_models(spark, f"{path}/models")
-    return _impute(spark, data_dir, loaded).select("gene", "hap", "sample_id", "chromosome", "hard_call")
-
-
-def _held_out_calls(spark, data_dir):
-    """Under 5-fold cross-validation, each kept HLA_A haplotype's label code and the code called
-    for it by the model that held it out (``label_id, pred``), plus the gene's vocabulary."""
-    ts = _hla_a(spark, data_dir)
-    k, f = _shape(ts, GENE)
-    trial = stored_best_trial(spark, data_dir, GENE)
-    params = QUICK.apply(tuning.cv_params(trial, SEED))
-    specs = [ModelSpec(params, fold=i) for i in range(NFOLDS)]
-    res = fit_many(spark, _folded(ts, GENE), specs, k, f)
-    held = res.state.select(
-        "label_id", F.slice("margins", F.col("fold") * k + 1, k).alias("m"))
-    pred = held.select("label_id", (F.array_position("m", F.array_max("m")) - 1).cast("int").alias("pred"))
-    vocab = ts.vocabulary.filter(F.col("gene") == GENE).select("label_id", "allele")
-    return pred, vocab
+    calls, models = _imputed(spark, data_dir, model_dir, **options)
+    path = out_dir or work_dir(spark, "imputation")
+    for gene, alleles in models.alleles.items():
+        pm.write_gene_results(calls, gene, alleles, path)
+    return calls.select("gene", "hap", "sample_id", "chromosome", "hard_call", "probs")
+
+
+def run_phases_all_genes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Prepare, train and impute every locus with two-field labels, 20 haplotypes a label and weighted loss.
+
+    Matched variants, training sets, models and result files are stored per gene.
+    """
+    path = out_dir or work_dir(spark, "phases")
+    calls = impute_all_genes(spark, data_dir, f"{path}/results",
+                             _trained(spark, data_dir, path, weighted=True, two_fields=True, min_ac=20))
+    n_features = (spark.read.parquet(f"{path}/features").groupBy("gene")
+                  .agg(F.count(F.lit(1)).alias("n_features")))
+    return calls.join(F.broadcast(n_features), "gene").select(
+        "gene", "hap", "sample_id", "chromosome", "hard_call", F.array_max("probs").alias("probability"),
+        F.size("probs").cast("long").alias("n_alleles"), "n_features")
+
+
+def impute_allele_dosages(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Expected copies (0 to 2) of every two-field allele of every locus per target person."""
+    calls, models = _imputed(spark, data_dir, model_dir)
+    names = spark.createDataFrame([(g, i, a) for g, alleles in models.alleles.items() for i, a in enumerate(alleles)],
+                                  "gene string, label_id int, allele string")
+    names = names.withColumn("allele", F.coalesce(two_field_label("allele"), "allele"))
+    first = F.when(F.col("hap") % 2 == 0, F.col("sample_id"))
+    return (calls.select("gene", "hap", "sample_id", F.posexplode("probs").alias("label_id", "p"))
+            .join(F.broadcast(names), ["gene", "label_id"])
+            .groupBy("gene", F.floor(F.col("hap") / 2).alias("person"), "allele")
+            .agg(F.max(first).alias("sample_id"), F.sum("p").alias("dosage"))
+            .select("gene", "person", "sample_id", "allele", "dosage"))
+
+
+def _held_out_calls(spark, data_dir) -> DataFrame:
+    """Each kept HLA_A haplotype's call by the model that did not see it, over 5 folds."""
+    ts = training_sets(spark, data_dir, [GENE])
+    params = _refit_params(spark, data_dir, [GENE])[GENE]
+    return stage(pm.held_out_calls(ts.matrix, GENE, pm.vocabularies(ts.vocabulary)[GENE], params, NFOLDS, SEED))
 
 
 def cross_validated_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per HLA_A allele: share of held-out haplotypes called correctly by the fold that held them out."""
-    pred, vocab = _held_out_calls(spark, data_dir)
-    acc = pred.groupBy("label_id").agg(F.count(F.lit(1)).alias("n"),
-                                       F.avg((F.col("pred") == F.col("label_id")).cast("double")).alias("accuracy"))
-    return acc.join(F.broadcast(vocab), "label_id").select("allele", "n", "accuracy")
+    right = (F.col("hard_call") == F.col("allele")).cast("double")
+    return _held_out_calls(spark, data_dir).groupBy("allele").agg(F.count(F.lit(1)).alias("n"),
+                                                                  F.avg(right).alias("accuracy"))
 
 
 def allele_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of (true allele, called allele) over held-out HLA_A haplotypes under cross-validation.
 
-    Off-diagonal rows show which alleles the model mistakes for which; the
-    pair table has at most K x K rows and the vocabulary (K rows) is broadcast.
+    Off-diagonal rows show which alleles the model mistakes for which.
     """
-    pred, vocab = _held_out_calls(spark, data_dir)
-    pairs = pred.groupBy("label_id", "pred").agg(F.count(F.lit(1)).alias("n"))
-    true_v = F.broadcast(vocab.select("label_id", F.col("allele").alias("true_allele")))
-    called_v = F.broadcast(vocab.select(F.col("label_id").alias("pred"), F.col("allele").alias("called_allele")))
-    out = pairs.join(true_v, "label_id").join(called_v, "pred")
+    pairs = _held_out_calls(spark, data_dir).groupBy(
+        F.col("allele").alias("true_allele"), F.col("hard_call").alias("called_allele")).agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy("true_allele"))
-    return out.select("true_allele", "called_allele", "n", (F.col("n") / total).alias("share"))
+    return pairs.withColumn("share", F.col("n") / total)
+
 
+def call_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out HLA_A calls that remain, and that are right, at probability thresholds of 0 to 95 %."""
+    calls = _held_out_calls(spark, data_dir).select(
+        F.array_max("probs").alias("p"), (F.col("hard_call") == F.col("allele")).alias("right"))
+    steps = F.explode(F.sequence(F.lit(0), F.lit(95), F.lit(5))).alias("threshold_pct")
+    called = F.col("p") >= F.col("threshold_pct") / 100
+    return (calls.select("p", "right", steps).groupBy("threshold_pct")
+            .agg(F.count(F.lit(1)).alias("n_haps"), F.count_if(called).alias("n_called"),
+                 F.count_if(called & F.col("right")).alias("n_correct"))
+            .withColumn("call_rate", F.col("n_called") / F.col("n_haps"))
+            .withColumn("accuracy", F.try_divide("n_correct", "n_called")))
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per HLA_A SNP feature of the refitted model: splits on it, their total gain and its share.
 
-    Every feature is listed, unused ones with zero.  The node table is the
-    model itself (rounds x classes x nodes), so it is built from the fitted
-    trees; the per-feature sums run on Spark.
+def feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Per HLA_A SNP feature of the final model: splits on it, their total gain and its share.
+
+    Every feature is listed, unused ones with zero.
     """
-    ts = _hla_a(spark, data_dir)
-    gm = _train(spark, data_dir, GENE, ts)
-    nodes = spark.createDataFrame(gm.model.to_rows(), TREE_SCHEMA).filter(F.col("feature_idx") >= 0)
+    path = model_dir or _trained(spark, data_dir, work_dir(spark, "models"), [GENE])
+    nodes = spark.read.parquet(f"{path}/trees").filter((F.col("gene") == GENE) & (F.col("feature_idx") >= 0))
     per = nodes.groupBy("feature_idx").agg(F.count(F.lit(1)).alias("n_splits"), F.sum("gain").alias("total_gain"))
-    feats = ts.features.filter(F.col("gene") == GENE).select("feature_idx", "marker")
+    feats = spark.read.parquet(f"{path}/features").filter(F.col("gene") == GENE).select("feature_idx", "marker")
     out = feats.join(per, "feature_idx", "left").select(
         "feature_idx", "marker", F.coalesce("n_splits", F.lit(0)).cast("long").alias("n_splits"),
         F.coalesce("total_gain", F.lit(0.0)).alias("total_gain"))
-    share = F.col("total_gain") / F.sum("total_gain").over(Window.partitionBy())
     # One row per feature: the global share window covers the model's feature list only.
-    return out.withColumn("share", F.coalesce(share, F.lit(0.0)))
+    return out.withColumn("share", F.coalesce(F.try_divide("total_gain", F.sum("total_gain").over(Window.partitionBy())),
+                                              F.lit(0.0)))
 
 
 def impute_accuracy_vs_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out HLA_A accuracy of the whole imputation path against known labels.
 
     A seeded fifth of the complete panel persons is held out; the model is fit
-    on the others with the best stored settings (quick budget), and the
-    held-out haplotypes are aligned by marker id, scored and called as a
-    target cohort would be.  Returns one row: held-out haplotypes and the
-    share called right, held-out persons and their mean genotype concordance.
+    on the others with the best stored settings, and the held-out haplotypes are
+    aligned by marker id, scored and called as a target cohort would be.  Returns
+    one row: held-out haplotypes and the share called right, held-out persons
+    and their mean genotype concordance.
     """
-    ts = _hla_a(spark, data_dir)
-    trial = stored_best_trial(spark, data_dir, GENE)
-    params = QUICK.apply(tuning.refit_params(trial, NFOLDS, SEED))
-    return pm.holdout_evaluation(spark, ts, GENE, params, NFOLDS, SEED).report
+    ts = training_sets(spark, data_dir, [GENE])
+    return pm.holdout_evaluation(ts, _refit_params(spark, data_dir, [GENE]), NFOLDS, SEED).report
 
 
 def impute_accuracy_all_genes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out accuracy of every locus on one person split.
-
-    The training sets of all loci are prepared in one staged pass; a seeded
-    fifth of the panel's persons is held out for every locus alike; each
-    trainable locus is fit on its remaining complete persons (several loci at
-    once) and its held-out haplotypes are imputed through the target path.
-    One row per locus, as :func:`impute_accuracy_vs_truth`.
-    """
-    ts = prepare(table(spark, data_dir, "panel_phased"), table(spark, data_dir, "panel_bim"),
-                 table(spark, data_dir, "sample_bim"), table(spark, data_dir, "loci"),
-                 PrepareOptions(genes=None))
-    ts = materialized(ts)
+    """As :func:`impute_accuracy_vs_truth`, one row per locus, all held out on one split of the panel's persons."""
+    ts = training_sets(spark, data_dir)
     folds = pm.person_folds(phased.panel_haplotypes(ts.lines, CHROM), NFOLDS, SEED)
-    k_by_gene = {r["gene"]: r["k"] for r in ts.vocabulary.groupBy("gene").agg(F.count(F.lit(1)).alias("k")).collect()}
-    f_by_gene = {r["gene"]: r["f"] for r in ts.features.groupBy("gene").agg(F.count(F.lit(1)).alias("f")).collect()}
-    genes = [g for g in sorted(k_by_gene) if k_by_gene[g] >= 2 and f_by_gene.get(g, 0) > 0]
-
-    trials = stored_best_trials(spark, data_dir)
-
-    def evaluate(gene):
-        trial = trials.get(gene, dict(DEFAULT_TRIAL))
-        params = QUICK.apply(tuning.refit_params(trial, NFOLDS, SEED))
-        return pm.holdout_evaluation(spark, ts, gene, params, NFOLDS, SEED, folds=folds).report
-
-    reports = list(pm.fit_genes(spark, genes, evaluate).values())
-    if not reports:
-        return spark.createDataFrame([], "gene string, n_haplotypes long, haplotype_accuracy double, "
-                                         "n_persons long, genotype_concordance double")
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    params = _refit_params(spark, data_dir, [r["gene"] for r in ts.windows.select("gene").collect()])
+    return pm.holdout_evaluation(ts, params, NFOLDS, SEED, folds=folds).report

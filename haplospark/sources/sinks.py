@@ -16,13 +16,13 @@ VARIANT_COLUMNS = ("chr", "id", "dist", "pos", "a1", "a2")
 def write_variants(variants: DataFrame, path: str) -> None:
     """Matched variants as headerless tab-separated ``chr id dist pos a1 a2`` in ``ord`` order."""
     (variants.orderBy("ord").select(*VARIANT_COLUMNS)
-     .write.mode("overwrite").option("sep", "\t").option("header", "false").csv(path))
+     .write.option("sep", "\t").option("header", "false").csv(path))
 
 
 def write_tsv_gz(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
     """Gzipped tab-separated file with a header row; sorted first when ``order_by`` is given."""
     out = df.orderBy(*order_by) if order_by else df
-    (out.write.mode("overwrite")
+    (out.write
      .option("sep", "\t").option("header", "true").option("compression", "gzip").csv(path))
 
 

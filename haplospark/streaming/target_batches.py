@@ -30,7 +30,7 @@ LINE_SCHEMA = "file string, ord long, line string"
 RESULT_COLUMNS = ("file", "gene", "hap", "sample_id", "chromosome", "hard_call", "probs")
 
 
-def impute_lines(spark: SparkSession, lines: DataFrame, models: dict, chrom: str = "6") -> DataFrame:
+def impute_lines(spark: SparkSession, lines: DataFrame, genes: pm.GeneModels, chrom: str = "6") -> DataFrame:
     """Hard calls and probabilities for every haplotype of every phased file in ``lines``.
 
     Files are imputed one by one (a batch holds few files); each file's rows
@@ -41,7 +41,7 @@ def impute_lines(spark: SparkSession, lines: DataFrame, models: dict, chrom: str
     names = [r["file"] for r in heads.select("file").distinct().collect()]
     out = []
     for name in sorted(names):
-        calls = pm.impute(spark, heads.filter(F.col("file") == name), models, chrom)
+        calls = pm.impute(heads.filter(F.col("file") == name), genes, chrom)
         out.append(calls.withColumn("file", F.lit(name)).select(*RESULT_COLUMNS))
     if not out:
         return spark.createDataFrame([], "file string, gene string, hap long, sample_id string, "
@@ -63,7 +63,7 @@ def start_stream(spark: SparkSession, landing_dir: str, model_dir: str, out_dir:
                  checkpoint_dir: str, quarantine_dir: str, files_per_trigger: int = 1,
                  available_now: bool = True, chrom: str = "6") -> StreamingQuery:
     """Start the stream over ``landing_dir``; returns the running query."""
-    models = pm.load_models(spark, model_dir)
+    genes = pm.load_models(spark, model_dir)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -71,7 +71,7 @@ def start_stream(spark: SparkSession, landing_dir: str, model_dir: str, out_dir:
         if invalid.limit(1).count():
             invalid.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
             log.warning("batch %d: files without a valid header were quarantined", batch_id)
-        result = impute_lines(spark, valid, models, chrom)
+        result = impute_lines(spark, valid, genes, chrom)
         result.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
         batch.unpersist()
 

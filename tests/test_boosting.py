@@ -6,10 +6,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from haplospark.operators.boosting import (BoosterParams, ModelSpec, fit, fit_many, predict_probabilities,
+from haplospark.operators.boosting import (BoosterParams, Fit, fit, fit_trees, fitted_models, predict_probabilities,
                                            softmax)
-from haplospark.operators.tuning import assign_folds, cv_params, refit_params
+from haplospark.operators.tuning import (SearchSettings, assign_folds, bayesian_search, cross_validate_many, cv_params,
+                                         refit_params, stopped_early)
 from haplospark.plans.models import hard_calls
 
 SCHEMA = "hap long, label_id int, weight double, x array<tinyint>"
@@ -105,9 +107,14 @@ def to_df(spark, X, y, w, parts=3):
     return spark.createDataFrame(rows, SCHEMA).repartition(parts)
 
 
+def keyed(df, gene="g"):
+    """Training rows of one gene that belong to no fold."""
+    return df.withColumn("gene", F.lit(gene)).withColumn("fold", F.lit(-1))
+
+
 def test_one_round_matches_hand_worked_values(spark):
     df = spark.createDataFrame([(0, 0, 1.0, [0]), (1, 0, 1.0, [0]), (2, 1, 1.0, [1]), (3, 1, 1.0, [1])], SCHEMA)
-    m = fit(spark, df, BoosterParams(max_depth=1, eta=0.3, min_child_weight=1, rounds=1), 2, 1)
+    m = fit(df, BoosterParams(max_depth=1, eta=0.3, min_child_weight=1, rounds=1), 2)
     P = softmax(m.margins(np.array([[0], [0], [1], [1]], dtype=np.int8)))
     p_true = P[np.arange(4), [0, 0, 1, 1]]
     assert np.allclose(p_true, 0.574443, atol=1e-6)
@@ -118,7 +125,7 @@ def test_one_round_matches_hand_worked_values(spark):
 def test_spark_fit_equals_brute_force(spark, weighted):
     X, y, w = make_data()
     p = BoosterParams(max_depth=3, eta=0.3, min_child_weight=1.0, gamma=0.0, max_delta_step=0.7, rounds=3)
-    model = fit(spark, to_df(spark, X, y, w), p, 3, X.shape[1], weighted=weighted)
+    model = fit(to_df(spark, X, y, w), p, 3, weighted=weighted)
     expected = brute_force_fit(X, y, w if weighted else np.ones_like(w), 3, p)
     assert np.allclose(model.margins(X), expected, atol=1e-9)
 
@@ -126,17 +133,15 @@ def test_spark_fit_equals_brute_force(spark, weighted):
 def test_split_gains_equal_brute_force(spark):
     X, y, w = make_data(seed=11)
     p = BoosterParams(max_depth=3, eta=0.3, min_child_weight=1.0, gamma=0.0, rounds=2)
-    model = fit(spark, to_df(spark, X, y, w), p, 3, X.shape[1])
     expected = {}
     brute_force_fit(X, y, np.ones_like(w), 3, p, expected)
     got = {}
-    for row in model.to_rows():
-        feature, gain = row[3], row[8]
-        if feature >= 0:
-            assert gain > 0
-            got[feature] = got.get(feature, 0.0) + gain
+    for r in fit_trees(keyed(to_df(spark, X, y, w)), [Fit("g", 3, p)]).collect():
+        if r["feature_idx"] >= 0:
+            assert r["gain"] > 0
+            got[r["feature_idx"]] = got.get(r["feature_idx"], 0.0) + r["gain"]
         else:
-            assert gain == 0.0
+            assert r["gain"] == 0.0
     assert got.keys() == expected.keys()
     assert all(abs(got[f] - expected[f]) < 1e-9 for f in got)
 
@@ -144,14 +149,13 @@ def test_split_gains_equal_brute_force(spark):
 def test_fit_does_not_depend_on_partitioning(spark):
     X, y, w = make_data(seed=3)
     p = BoosterParams(max_depth=2, rounds=2, subsample=0.8, colsample_bytree=0.7, seed=5)
-    a = fit(spark, to_df(spark, X, y, w, parts=1), p, 3, X.shape[1]).to_rows()
-    b = fit(spark, to_df(spark, X, y, w, parts=5), p, 3, X.shape[1]).to_rows()
-    assert a == b
+    a, b = fit(to_df(spark, X, y, w, parts=1), p, 3), fit(to_df(spark, X, y, w, parts=5), p, 3)
+    assert np.array_equal(a.feature, b.feature) and np.array_equal(a.value, b.value)
 
 
 def test_predictions_tolerate_missing_features(spark):
     X, y, w = make_data(seed=11)
-    model = fit(spark, to_df(spark, X, y, w), BoosterParams(max_depth=2, rounds=2), 3, X.shape[1])
+    model = fit(to_df(spark, X, y, w), BoosterParams(max_depth=2, rounds=2), 3)
     # made-up target rows: one fully missing, one partly missing
     rows = spark.createDataFrame([("g", 0, [None] * 6), ("g", 1, [1, None, 0, None, 1, 0])],
                                  "gene string, hap long, x array<tinyint>")
@@ -192,22 +196,24 @@ def test_cross_validation_models_hold_out_their_fold(spark):
     X, y, w = make_data(seed=5, n=90)
     df = assign_folds(to_df(spark, X, y, w), 3, 1)
     p = BoosterParams(max_depth=2, rounds=2)
-    specs = [ModelSpec(p, fold=f) for f in range(3)]
-    res = fit_many(spark, df, specs, 3, X.shape[1], track_loss=True)
+    trees = fit_trees(df.withColumn("gene", F.lit("g")), [Fit("g", 3, p, f) for f in range(3)])
+    models = fitted_models(trees, {f: 3 for f in range(3)}, key="fold")
     folds = {r["hap"]: r["fold"] for r in df.select("hap", "fold").collect()}
-    for f, m in enumerate(res.models):
+    for f, m in models.items():
         train = np.array([folds[i] != f for i in range(len(y))])
         expected = brute_force_fit(X[train], y[train], np.ones(train.sum()), 3, p)
         assert np.allclose(m.margins(X[train]), expected, atol=1e-9)
-    assert len(res.history) == 2 and all(v is not None for v in res.history[-1])
+        held = softmax(m.margins(X[~train]))[np.arange((~train).sum()), y[~train]]
+        loss = trees.filter((F.col("fold") == f) & (F.col("round") == 1)).first()["loss"]
+        assert abs(loss + np.log(held).mean()) < 1e-9
 
 
 def test_predictions_for_interleaved_genes_with_different_class_counts(spark):
     X2, y2, w2 = make_data(seed=21, k=2)
     X3, y3, w3 = make_data(seed=22, k=3)
     p = BoosterParams(max_depth=2, rounds=2)
-    m2 = fit(spark, to_df(spark, X2, y2, w2), p, 2, X2.shape[1])
-    m3 = fit(spark, to_df(spark, X3, y3, w3), p, 3, X3.shape[1])
+    m2 = fit(to_df(spark, X2, y2, w2), p, 2)
+    m3 = fit(to_df(spark, X3, y3, w3), p, 3)
     rows = []
     for i in range(40):
         gene, X = ("g2", X2) if i % 3 else ("g3", X3)
@@ -221,30 +227,66 @@ def test_predictions_for_interleaved_genes_with_different_class_counts(spark):
         assert np.allclose(got[i], expected, atol=1e-12)
 
 
-def test_concurrent_gene_fits_equal_sequential_fits(spark):
-    from haplospark.plans.models import fit_genes
-
-    data = {f"g{s}": make_data(seed=s) for s in (31, 32, 33)}
+def test_models_fitted_together_equal_single_fits(spark):
     p = BoosterParams(max_depth=2, rounds=2, subsample=0.9, seed=3)
-
-    def fit_one(gene):
-        X, y, w = data[gene]
-        return fit(spark, to_df(spark, X, y, w), p, 3, X.shape[1]).to_rows()
-
-    genes = sorted(data)
-    assert fit_genes(spark, genes, fit_one, parallel=3) == fit_genes(spark, genes, fit_one, parallel=1)
+    data = {f"g{seed}": make_data(seed=seed) for seed in (31, 32, 33)}
+    rows = [keyed(to_df(spark, *d), gene) for gene, d in data.items()]
+    trees = fit_trees(rows[0].union(rows[1]).union(rows[2]), [Fit(gene, 3, p) for gene in data])
+    together = fitted_models(trees, {gene: 3 for gene in data})
+    for gene, (X, y, w) in data.items():
+        assert np.array_equal(together[gene].margins(X), fit(to_df(spark, X, y, w), p, 3).margins(X))
 
 
-def test_histograms_in_row_chunks_give_the_same_trees(spark, monkeypatch):
+def test_histograms_in_blocks_give_the_same_trees(spark):
     import haplospark.operators.boosting as boosting
 
     X, y, w = make_data(seed=41)
-    p = BoosterParams(max_depth=3, rounds=2, max_delta_step=0.5)
-    whole = fit(spark, to_df(spark, X, y, w, parts=1), p, 3, X.shape[1]).margins(X)
-    # chunks of 7 rows (42 cells / 6 features) split every batch many times
-    monkeypatch.setattr(boosting, "CHUNK_CELLS", 42)
-    chunked = fit(spark, to_df(spark, X, y, w, parts=1), p, 3, X.shape[1]).margins(X)
-    assert np.allclose(whole, chunked, atol=1e-9)
+    spec = Fit("g", 3, BoosterParams(max_depth=4, rounds=3, max_delta_step=0.5))
+    args = (X, y, w, np.arange(len(y)), np.zeros(len(y)), spec)
+    whole = [loss for _, loss, _ in boosting.boost(*args)]
+    cells, boosting.CHUNK_CELLS = boosting.CHUNK_CELLS, 1   # one node at a time
+    try:
+        blocks = [loss for _, loss, _ in boosting.boost(*args)]
+    finally:
+        boosting.CHUNK_CELLS = cells
+    assert np.allclose(whole, blocks, atol=1e-12)
+
+
+def test_large_training_tables_are_sampled(spark):
+    X, y, w = make_data(seed=51, n=600)
+    p = BoosterParams(max_depth=0, rounds=1, eta=1.0)
+    root = fit_trees(keyed(to_df(spark, X, y, w)), [Fit("g", 3, p)], max_rows=200).filter("node = 0").first()
+    # with p = 1/3 the root's value is -(n/3 - n_0) / (4n/9 + 1): it follows from the sampled rows alone
+    full = fit_trees(keyed(to_df(spark, X, y, w)), [Fit("g", 3, p)]).filter("node = 0").first()
+    n, n0 = 600, int((y == 0).sum())
+    assert abs(full["value"] + (n / 3 - n0) / (4 * n / 9 + 1)) < 1e-9
+    assert root["value"] != full["value"]
+
+
+def test_early_stopping_ends_the_curve():
+    assert stopped_early([5, 4, 3, 3.5, 3.2, 3.1, 2], 3) == [5, 4, 3, 3.5, 3.2, 3.1]
+    assert stopped_early([5, 4, 3, 3.5, 2, 3.1], 3) == [5, 4, 3, 3.5, 2, 3.1]
+
+
+def test_cross_validation_stops_on_labels_that_no_feature_explains(spark):
+    X, _, w = make_data(seed=61, n=90)
+    y = np.random.default_rng(1).integers(0, 3, 90)
+    df = assign_folds(keyed(to_df(spark, X, y, w)).drop("fold"), 3, 1)
+    trial = {"max_depth": 8, "min_child_weight": 1, "subsample": 1, "eta": 0.3, "gamma": 0, "colsample_bytree": 1,
+             "max_delta_step": 0, "n_estimators": 60}
+    score = cross_validate_many(df, "g", [trial], 3, 3)[0]
+    assert len(score.curve) == score.best_round + 10 < 60
+    assert score.target == -min(score.curve)
+
+
+def test_resumed_search_ends_like_an_uninterrupted_one(spark):
+    X, y, w = make_data(seed=71, n=90)
+    df = assign_folds(keyed(to_df(spark, X, y, w)).drop("fold"), 3, 1).cache()
+    settings = SearchSettings(init=2, iters=2, nfolds=3)
+    whole = bayesian_search(df, "g", 3, settings)
+    added = []
+    assert bayesian_search(df, "g", 3, settings, done=[whole[0], whole[2]], on_trial=added.extend) == whole
+    assert [t["trial"] for t in added] == [1, 3]
 
 
 def test_global_rank_matches_a_sort_across_partitions(spark):

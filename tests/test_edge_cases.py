@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from haplospark.functions.columns import two_field_label
+from haplospark.operators.boosting import BoosterParams, fit
 from haplospark.plans import models as pm
 from haplospark.sources.phased import calls, line_heads, marker_lines, with_tokens
-from tests.test_round_trips import _model
+from tests.test_boosting import make_data, to_df
+from tests.test_round_trips import ALLELES
 
 LINES = "file string, ord long, line string"
 
@@ -32,14 +34,17 @@ def test_every_line_of_every_file_is_read(spark):
 
 
 def test_target_sharing_no_marker_gets_all_null_rows_and_one_call(spark):
-    gm = _model(spark)
+    X, y, w = make_data(seed=17)
+    feats = [("HLA_T", i, f"chr6:{100 + i}:A:G", "A", "G") for i in range(X.shape[1])]
+    genes = pm.GeneModels({"HLA_T": fit(to_df(spark, X, y, w), BoosterParams(max_depth=2, rounds=2), 3)}, {"HLA_T": ALLELES},
+                          spark.createDataFrame(feats, "gene string, feature_idx int, marker string, ref string, alt string"))
     # a target file whose markers the model does not use; ids made up for the test
     rows = [("cohort_chr6.bgl.phased", 0, "I id p1 p1 p2 p2 p3 p3")]
     rows += [("cohort_chr6.bgl.phased", i, f"M chr6:{5000 + i}:C:T C T C C T T") for i in range(1, 6)]
     heads = line_heads(spark.createDataFrame(rows, LINES))
-    out = pm.impute(spark, heads, {"HLA_T": gm}).collect()
+    out = pm.impute(heads, genes).collect()
     assert sorted(r["hap"] for r in out) == list(range(6))
-    assert all(r["x"] == [None] * len(gm.features) for r in out)
-    assert len({r["hard_call"] for r in out}) == 1 and out[0]["hard_call"] in gm.alleles
+    assert all(r["x"] == [None] * len(feats) for r in out)
+    assert len({r["hard_call"] for r in out}) == 1 and out[0]["hard_call"] in ALLELES
     assert [r["sample_id"] for r in sorted(out, key=lambda r: r["hap"])] == ["p1", "p1", "p2", "p2", "p3", "p3"]
     assert all(abs(sum(r["probs"]) - 1.0) < 1e-9 for r in out)

@@ -15,8 +15,9 @@ def test_estimator_fits_the_same_trees_and_scores_rows(spark):
     df = to_df(spark, X, y, w)
     est = BoostedTreesClassifier(maxDepth=2, maxIter=3, stepSize=0.3, weightCol="weight")
     model = est.fit(df)
-    direct = fit(spark, df, BoosterParams(max_depth=2, rounds=3, eta=0.3), 3, X.shape[1], weighted=True)
-    assert model.booster.to_rows() == direct.to_rows()
+    direct = fit(df, BoosterParams(max_depth=2, rounds=3, eta=0.3), 3, weighted=True)
+    assert np.array_equal(model.booster.feature, direct.feature)
+    assert np.array_equal(model.booster.value, direct.value)
     out = {r["hap"]: r for r in model.transform(df).collect()}
     P = softmax(direct.margins(X))
     for i in range(len(y)):

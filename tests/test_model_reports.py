@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from collections import Counter, defaultdict
 
@@ -39,8 +40,11 @@ def test_confusion_counts_agree_with_accuracy_and_labels(spark):
 
 def test_importance_sums_the_stored_model_gains(spark):
     d = scale_dir("sf0.01")
-    imp = models.feature_importance(spark, d).collect()
-    trees = models.train_final_model(spark, d, model_dir=tempfile.mkdtemp(prefix="imp-model-")).collect()
+    path = tempfile.mkdtemp(prefix="imp-model-")
+    trees = models.train_final_model(spark, d, model_dir=path).collect()
+    # without a stored trial the defaults apply: 100 rounds, times 1 + 1/5 for the final fit
+    assert {r["round"] for r in trees} == set(range(120))
+    imp = models.feature_importance(spark, d, path).collect()
     expected_gain, expected_n = defaultdict(float), defaultdict(int)
     for r in trees:
         if r["feature_idx"] >= 0:
@@ -58,7 +62,7 @@ def test_importance_sums_the_stored_model_gains(spark):
 def test_holdout_imputes_whole_persons_through_the_target_path(spark):
     d = scale_dir("sf0.01")
     ts = hla_a_training_set(spark, d)
-    res = pm.holdout_evaluation(spark, ts, "HLA_A", BoosterParams(max_depth=3, rounds=3))
+    res = pm.holdout_evaluation(ts, {"HLA_A": BoosterParams(max_depth=3, rounds=3)})
     calls = res.calls.collect()
     kept_persons = ts.haplotypes.filter(F.col("gene") == "HLA_A").select("person").distinct().count()
     by_person = defaultdict(dict)
@@ -71,7 +75,7 @@ def test_holdout_imputes_whole_persons_through_the_target_path(spark):
     matrix = {r["hap"]: r["x"] for r in ts.matrix.filter(F.col("gene") == "HLA_A").collect()}
     for r in calls:
         x = np.array([[-1 if v is None else v for v in matrix[r["hap"]]]], dtype=np.int8)
-        assert np.allclose(r["probs"], softmax(res.model.model.margins(x))[0], atol=1e-12)
+        assert np.allclose(r["probs"], softmax(res.genes.models["HLA_A"].margins(x))[0], atol=1e-12)
     # the report, recomputed here
     rep = res.report.collect()[0]
     assert rep["n_haplotypes"] == len(calls) and rep["n_persons"] == len(by_person)
@@ -126,17 +130,46 @@ def test_loci_are_held_out_on_one_person_split(spark):
     held = {r["person"] for r in folds.filter(F.col("fold") == 0).collect()}
     all_persons = {r["person"] for r in folds.collect()}
     assert len(all_persons) // 5 <= len(held) <= -(-len(all_persons) // 5)
+    params = BoosterParams(max_depth=2, rounds=2)
+    calls = pm.holdout_evaluation(ts, {"HLA_A": params, "HLA_B": params}, folds=folds).calls.collect()
     for gene in ("HLA_A", "HLA_B"):
-        res = pm.holdout_evaluation(spark, ts, gene, BoosterParams(max_depth=2, rounds=2), folds=folds)
         kept = {r["person"] for r in ts.haplotypes.filter(F.col("gene") == gene).collect()}
-        assert {r["person"] for r in res.calls.collect()} == held & kept
+        assert {r["person"] for r in calls if r["gene"] == gene} == held & kept
 
 
-def test_best_trials_of_all_genes_match_the_per_gene_lookup(spark):
+def test_best_stored_trial_of_every_gene(spark):
     d = scale_dir("sf0.01")
-    all_best = models.stored_best_trials(spark, d)
-    assert all_best
-    for gene, trial in all_best.items():
-        one = models.stored_best_trial(spark, d, gene)
-        assert {k: one[k] for k in ("run_id", "trial", "target")} == \
-            {k: trial[k] for k in ("run_id", "trial", "target")}
+    best = {}
+    for r in models.table(spark, d, "tuning_trials").collect():
+        if r["target"] is not None:
+            rank = (-r["target"], r["run_id"], r["trial"])
+            best[r["gene"]] = min(best.get(r["gene"], rank), rank)
+    got = {g: (-t["target"], t["run_id"], t["trial"]) for g, t in models.stored_best_trials(spark, d).items()}
+    assert got and got == best
+
+
+def test_phases_reuse_what_the_one_before_stored(spark):
+    d = scale_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="phases-")
+    rows = models.run_phases_all_genes(spark, d, root).collect()
+    alleles = pm.load_models(spark, root).alleles
+    assert {r["gene"] for r in rows} == set(alleles)
+    assert len({(r["gene"], r["hap"]) for r in rows}) == len(rows)
+    for r in rows:
+        assert r["hard_call"] in alleles[r["gene"]] and r["n_alleles"] == len(alleles[r["gene"]])
+        assert 1 / r["n_alleles"] - 1e-9 <= r["probability"] <= 1
+    files = os.listdir(f"{root}/results")
+    assert len(files) == 2 * len(alleles)
+    # dosages of a person add up to two copies, with the same stored models
+    totals = defaultdict(float)
+    for r in models.impute_allele_dosages(spark, d, root).collect():
+        totals[r["gene"], r["person"]] += r["dosage"]
+    assert len(totals) == len(rows) // 2 and all(abs(t - 2) < 1e-5 for t in totals.values())
+
+
+def test_threshold_curve_falls(spark):
+    curve = sorted(models.call_threshold_curve(spark, scale_dir("sf0.001")).collect())
+    assert [r["threshold_pct"] for r in curve] == list(range(0, 100, 5))
+    assert curve[0]["n_called"] == curve[0]["n_haps"]
+    for a, b in zip(curve, curve[1:]):
+        assert a["n_called"] >= b["n_called"] and a["n_correct"] >= b["n_correct"]

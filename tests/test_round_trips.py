@@ -7,6 +7,7 @@ import gzip
 import os
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from haplospark.operators.boosting import BoosterParams, fit
@@ -28,38 +29,37 @@ def _part_lines(folder: str, gz: bool) -> list[list[str]]:
     return out
 
 
-def _model(spark, gene="HLA_T"):
-    X, y, w = make_data(seed=17)
-    booster = fit(spark, to_df(spark, X, y, w), BoosterParams(max_depth=2, rounds=2, eta=0.2), 3, X.shape[1])
-    # marker names and alleles made up for the test
-    feats = [f"chr6:{100 + i}:A:G" for i in range(X.shape[1])]
-    return pm.GeneModel(gene, booster, feats, ["A"] * len(feats), ["G"] * len(feats),
-                        ["HLA_T_01:01", "HLA_T_02:01", "HLA_T_03:01"])
+ALLELES = ["HLA_T_01:01", "HLA_T_02:01", "HLA_T_03:01"]   # made up for the test
 
 
 def test_model_store_round_trip(spark):
     path = tempfile.mkdtemp(prefix="models-")
-    gm = _model(spark)
-    pm.store_models(spark, [gm], path)
-    back = pm.load_models(spark, path)["HLA_T"]
-    assert back.model.to_rows() == gm.model.to_rows()
-    assert (back.features, back.feature_ref, back.feature_alt) == (gm.features, gm.feature_ref, gm.feature_alt)
-    assert back.alleles == gm.alleles
-    assert back.model.params == gm.model.params
-    assert (back.model.n_classes, back.model.n_features) == (3, len(gm.features))
+    X, y, w = make_data(seed=17)
+    matrix = to_df(spark, X, y, w).withColumn("gene", F.lit("HLA_T"))
+    # marker names made up for the test; HLA_U has one allele, so there is nothing to train
+    feats = [("HLA_T", i, f"chr6:{100 + i}:A:G", "A", "G") for i in range(X.shape[1])]
+    features = spark.createDataFrame(feats, "gene string, feature_idx int, marker string, ref string, alt string")
+    vocabulary = spark.createDataFrame([("HLA_T", i, a) for i, a in enumerate(ALLELES)] + [("HLA_U", 0, "HLA_U_01:01")],
+                                       "gene string, label_id int, allele string")
+    params = BoosterParams(max_depth=2, rounds=2, eta=0.2)
+    pm.train_models(matrix, features, vocabulary, {"HLA_T": params, "HLA_U": params}, path)
+    back = pm.load_models(spark, path)
+    assert back.alleles == {"HLA_T": ALLELES}
+    assert np.array_equal(back.models["HLA_T"].margins(X), fit(to_df(spark, X, y, w), params, 3).margins(X))
+    assert sorted(tuple(r) for r in back.features.collect()) == sorted(feats)
+    assert spark.read.parquet(f"{path}/settings").first()["eta"] == 0.2
 
 
 def test_result_files_have_headers_and_haplotype_order(spark):
-    gm = _model(spark)
     rows = [("HLA_T", h, f"S{h // 2}", "chr6_a" if h % 2 == 0 else "chr6_b",
              [0.5, 0.25, 0.25] if h % 3 else [0.2, 0.3, 0.5]) for h in range(40)]
     probs = spark.createDataFrame(rows, "gene string, hap long, sample_id string, chromosome string, "
                                         "probs array<double>").repartition(4)
-    calls = pm.hard_calls(probs, {"HLA_T": gm.alleles})
+    calls = pm.hard_calls(probs, {"HLA_T": ALLELES})
     out = tempfile.mkdtemp(prefix="results-")
-    p_path, h_path = pm.write_gene_results(calls, gm, out)
+    p_path, h_path = pm.write_gene_results(calls, "HLA_T", ALLELES, out)
     assert p_path.endswith("imputation_results_HLA_T_probabilities.tsv.gz")
-    for path, header in ((p_path, ["sample_id", "chromosome"] + gm.alleles),
+    for path, header in ((p_path, ["sample_id", "chromosome"] + ALLELES),
                          (h_path, ["sample_id", "chromosome", "hard_call"])):
         parts = [p for p in _part_lines(path, gz=True) if p]
         assert all(p[0].split("\t") == header for p in parts)
