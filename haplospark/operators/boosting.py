@@ -126,6 +126,7 @@ class Indicators:
     """0/1 matrices of where a feature is 1 and where it is missing, to sum over rows."""
 
     def __init__(self, X: np.ndarray) -> None:
+        self.X = X
         self.n_features = X.shape[1]
         self.gaps = np.nonzero((X < 0).any(axis=0))[0]
         self.matrix = np.concatenate([X == 1, X[:, self.gaps] < 0], axis=1).T.astype(np.float64)
@@ -156,13 +157,14 @@ def best_splits(G, H, g1, h1, gm, hm, allowed, p: BoosterParams):
     return best, gains[nodes, best], missing_left[nodes, best]
 
 
-def grow_round(X: np.ndarray, indicators: Indicators, g: np.ndarray, h: np.ndarray,
+def grow_round(features: Indicators, g: np.ndarray, h: np.ndarray,
                allowed: np.ndarray, p: BoosterParams) -> tuple[list[tuple], np.ndarray]:
     """One tree per class: their nodes, level by level, and what they add to every row's margins.
 
     ``allowed`` marks each class's sampled features.  Rows with ``g = h = 0``
     do not shape the trees but are scored by them.
     """
+    X = features.X
     n, n_classes = g.shape
     row, cls = (a.ravel() for a in np.indices((n, n_classes)))
     gv, hv = g.ravel(), h.ravel()
@@ -185,7 +187,7 @@ def grow_round(X: np.ndarray, indicators: Indicators, g: np.ndarray, h: np.ndarr
             values = np.zeros((n, 2 * len(ids)))
             values[row[mine], place[at[mine]] - start] = gv[mine]
             values[row[mine], place[at[mine]] - start + len(ids)] = hv[mine]
-            one, gap = indicators.sums(values)
+            one, gap = features.sums(values)
             f, best, ml = best_splits(G[ids], H[ids], one[:len(ids)], one[len(ids):], gap[:len(ids)],
                                       gap[len(ids):], allowed[node_class[ids]], p)
             good = best > max(p.gamma, 0.0)
@@ -207,11 +209,10 @@ def grow_round(X: np.ndarray, indicators: Indicators, g: np.ndarray, h: np.ndarr
     return [np.concatenate(c) for c in zip(*levels)], step
 
 
-def boost(X: np.ndarray, y: np.ndarray, w: np.ndarray, hap: np.ndarray, fold: np.ndarray,
+def boost(features: Indicators, y: np.ndarray, w: np.ndarray, hap: np.ndarray, fold: np.ndarray,
           fit: Fit) -> Iterator[tuple]:
     """Run all rounds of a fit; yields each round's number, log loss and node columns."""
     p, n_classes = fit.params, fit.n_classes
-    indicators = Indicators(X)
     truth = np.eye(n_classes)[y]
     everywhere = fit.fold == ALL_ROWS
     trained, judged = w * (everywhere | (fold != fit.fold)), w * (everywhere | (fold == fit.fold))
@@ -220,9 +221,9 @@ def boost(X: np.ndarray, y: np.ndarray, w: np.ndarray, hap: np.ndarray, fold: np
     for rnd in range(p.rounds):
         used = (trained * (uniform_hash(p.seed, rnd, hap) < p.subsample))[:, None]
         hess = np.where(used > 0, np.maximum(2.0 * used * prob * (1.0 - prob), EPS_HESS), 0.0)
-        allowed = np.array([column_sample(p.seed, rnd, k, X.shape[1], p.colsample_bytree)
+        allowed = np.array([column_sample(p.seed, rnd, k, features.n_features, p.colsample_bytree)
                             for k in range(n_classes)])
-        nodes, step = grow_round(X, indicators, used * (prob - truth), hess, allowed, p)
+        nodes, step = grow_round(features, used * (prob - truth), hess, allowed, p)
         margins += step
         prob = softmax(margins)
         miss = -np.log(np.maximum(prob[np.arange(len(y)), y], 1e-15))
@@ -235,41 +236,57 @@ def _matrix(xs: pa.ChunkedArray | pa.Array, n: int) -> np.ndarray:
     return flat.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int8).reshape(n, len(flat) // max(n, 1))
 
 
+def out_of_patience(curve: list[float], patience: int | None) -> bool:
+    """Whether ``patience`` rounds have passed since the first lowest loss."""
+    return patience is not None and len(curve) - 1 - int(np.argmin(curve)) >= patience
+
+
 def fit_trees(rows: DataFrame, fits: list[Fit], weighted: bool = False, with_trees: bool = True,
-              max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+              max_rows: int = MAX_TRAINING_ROWS, together: int = 1, patience: int | None = None) -> DataFrame:
     """Run every fit in a task of its own; returns the staged node table (``TREE_SCHEMA``).
 
+    With ``together`` above 1, that many consecutive fits (one trial's folds, alike
+    but for the fold) share a task and take their rounds side by side; all stop
+    once their mean loss has not fallen for ``patience`` rounds.
+
     ``fit`` numbers the fits in the given order.  ``weighted`` uses the rows'
     class weights.  Without ``with_trees`` only the roots come back, which carry
     the losses.  Genes with more than ``max_rows`` rows are sampled.
     """
     spark = rows.sparkSession
     sizes = {r["gene"]: r["n"] for r in rows.groupBy("gene").agg(F.count(F.lit(1)).alias("n")).collect()}
-    plan = spark.createDataFrame([(f.gene, i, max_rows / max(sizes.get(f.gene, 0), 1)) for i, f in enumerate(fits)],
-                                 "gene string, fit int, share double")
+    plan = spark.createDataFrame([(f.gene, i, max_rows / max(sizes.get(f.gene, 0), 1))
+                                  for i, f in enumerate(fits[::together])],
+                                 "gene string, task int, share double")
     draw = F.pmod(F.xxhash64("hap"), F.lit(1 << 30)) / float(1 << 30)
     weight = F.col("weight") if weighted else F.lit(1.0)
     given = (rows.join(F.broadcast(plan), "gene").filter(draw < F.col("share"))
-             .select("fit", "hap", "label_id", weight.cast("double").alias("weight"), "fold", "x"))
+             .select("task", "hap", "label_id", weight.cast("double").alias("weight"), "fold", "x"))
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("hap")
-        fit = fits[table["fit"][0].as_py()]
+        first = table["task"][0].as_py() * together
+        members = fits[first:first + together]
         hap, y, w, fold = (table[c].to_numpy() for c in ("hap", "label_id", "weight", "fold"))
-        parts = []
-        for rnd, loss, nodes in boost(_matrix(table["x"], len(hap)), y, w, hap, fold, fit):
-            nodes = nodes if with_trees else [c[:1] for c in nodes]
-            same = np.ones(len(nodes[0]))
-            parts.append([same * fit.fold, same * rnd, same * loss, *nodes])
-        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0)] * 11
-        kinds = [pa.int32(), pa.int32(), pa.float64()] + [pa.int32()] * 5 + [pa.bool_(), pa.float64(), pa.float64()]
+        features = Indicators(_matrix(table["x"], len(hap)))
+        parts, curve = [], []
+        for results in zip(*(boost(features, y, w, hap, fold, fit) for fit in members)):
+            for i, (rnd, loss, nodes) in enumerate(results):
+                nodes = nodes if with_trees else [c[:1] for c in nodes]
+                same = np.ones(len(nodes[0]))
+                parts.append([same * (first + i), same * members[i].fold, same * rnd, same * loss, *nodes])
+            curve.append(float(np.nanmean([loss for _, loss, _ in results])))
+            if out_of_patience(curve, patience):
+                break
+        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0)] * 12
+        kinds = [pa.int32(), pa.int32(), pa.int32(), pa.float64()] + [pa.int32()] * 5 + [pa.bool_(), pa.float64(), pa.float64()]
         arrays = [pa.array(c).cast(kind) for c, kind in zip(columns, kinds)]
-        n = len(columns[0])
-        return pa.table([pa.array([fit.gene] * n, pa.string()), pa.array(np.full(n, table["fit"][0].as_py(), np.int32)),
-                         *arrays], names=TREE_COLUMNS)
+        genes = pa.array([members[0].gene] * len(columns[0]), pa.string())
+        return pa.table([genes, *arrays], names=TREE_COLUMNS)
 
-    # one partition for each fit, which adaptive execution leaves as they are
-    return stage(given.repartitionById(max(len(fits), 1), F.col("fit")).groupBy("fit").applyInArrow(run, TREE_SCHEMA))
+    # one partition for each task, which adaptive execution leaves as they are
+    return stage(given.repartitionById(max(len(fits) // together, 1), F.col("task"))
+                 .groupBy("task").applyInArrow(run, TREE_SCHEMA))
 
 
 TREE_COLUMNS = [c.split()[0] for c in TREE_SCHEMA.split(", ")]

@@ -4,9 +4,8 @@
   sizes differ by at most one and do not depend on partitioning.  The global
   rank is computed per range partition plus per-partition offsets; no single
   task sees all rows.
-* Cross-validation: all folds of all trials of a batch run at once, each in a
-  task of its own.  A trial's curve, the mean held-out log loss over its folds,
-  ends after ``patience`` rounds without a lower value; its target is minus the
+* Cross-validation: the trials of a batch run at once, each in a task of its own.
+  A trial's curve, the mean held-out log loss over its folds, ends after ``patience`` rounds without a lower value; its target is minus the
   lowest one.
 * Search: the first trials are seeded uniform draws inside the bounds; the
   rest maximise an upper confidence bound of a Gaussian process (Matérn 5/2)
@@ -91,28 +90,17 @@ class CVScore:
     curve: list            # mean held-out loss per round
 
 
-def stopped_early(curve: list[float], patience: int) -> list[float]:
-    """The losses up to the round where ``patience`` rounds have passed without a lower one."""
-    best = 0
-    for i, loss in enumerate(curve):
-        if loss < curve[best]:
-            best = i
-        elif i - best >= patience:
-            return curve[:i + 1]
-    return curve
-
-
 def cross_validate_many(folded: DataFrame, gene: str, trials: list[dict], nfolds: int, n_classes: int,
                         seed: int = 1, weighted: bool = False, patience: int = PATIENCE) -> list[CVScore]:
     """Score several trials at once; ``folded`` holds the gene's training rows with their ``fold``."""
     fits = [Fit(gene, n_classes, cv_params(t, seed), fold) for t in trials for fold in range(nfolds)]
-    losses = (fit_trees(folded, fits, weighted, with_trees=False)
+    losses = (fit_trees(folded, fits, weighted, with_trees=False, together=nfolds, patience=patience)
               .filter((F.col("node") == 0) & ~F.isnan("loss"))
               .groupBy(F.floor(F.col("fit") / nfolds).alias("trial"), "round").agg(F.avg("loss").alias("loss"))
               .orderBy("trial", "round").collect())
     scores = []
     for i in range(len(trials)):
-        curve = stopped_early([r["loss"] for r in losses if r["trial"] == i], patience)
+        curve = [r["loss"] for r in losses if r["trial"] == i]
         best = int(np.argmin(curve)) if curve else -1
         scores.append(CVScore(-curve[best] if curve else math.nan, best + 1, curve))
     return scores

@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from haplospark.operators.boosting import (BoosterParams, Fit, fit, fit_trees, fitted_models, predict_probabilities,
+from haplospark.operators.boosting import (BoosterParams, Fit, fit, fit_trees, fitted_models, out_of_patience, predict_probabilities,
                                            softmax)
 from haplospark.operators.tuning import (SearchSettings, assign_folds, bayesian_search, cross_validate_many, cv_params,
-                                         refit_params, stopped_early)
+                                         refit_params)
 from haplospark.plans.models import hard_calls
 
 SCHEMA = "hap long, label_id int, weight double, x array<tinyint>"
@@ -242,7 +242,7 @@ def test_histograms_in_blocks_give_the_same_trees(spark):
 
     X, y, w = make_data(seed=41)
     spec = Fit("g", 3, BoosterParams(max_depth=4, rounds=3, max_delta_step=0.5))
-    args = (X, y, w, np.arange(len(y)), np.zeros(len(y)), spec)
+    args = (boosting.Indicators(X), y, w, np.arange(len(y)), np.zeros(len(y)), spec)
     whole = [loss for _, loss, _ in boosting.boost(*args)]
     cells, boosting.CHUNK_CELLS = boosting.CHUNK_CELLS, 1   # one node at a time
     try:
@@ -264,8 +264,9 @@ def test_large_training_tables_are_sampled(spark):
 
 
 def test_early_stopping_ends_the_curve():
-    assert stopped_early([5, 4, 3, 3.5, 3.2, 3.1, 2], 3) == [5, 4, 3, 3.5, 3.2, 3.1]
-    assert stopped_early([5, 4, 3, 3.5, 2, 3.1], 3) == [5, 4, 3, 3.5, 2, 3.1]
+    assert out_of_patience([5, 4, 3, 3.5, 3.2, 3.1], 3)
+    assert not out_of_patience([5, 4, 3, 3.5, 3.2], 3) and not out_of_patience([5, 4, 3, 3.5, 2, 3.1], 3)
+    assert not out_of_patience([1, 2, 3, 4, 5], None)
 
 
 def test_cross_validation_stops_on_labels_that_no_feature_explains(spark):
