@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from haplospark.queries import labels, matrix, quality, readers, sites, trials, variants
+from haplospark.queries import cohorts, labels, matrix, quality, readers, sites, trials, variants
 from tests.conftest import duck_for, duck_rows, scale_dir, spark_rows
 
 CASES = [
@@ -50,6 +50,8 @@ CASES = [
     (quality.marker_call_rates, quality.MARKER_CALL_RATES_SQL),
     (quality.target_missingness, quality.TARGET_MISSINGNESS_SQL),
     (quality.cohort_allele_frequency_diff, quality.COHORT_ALLELE_FREQUENCY_DIFF_SQL),
+    (cohorts.harmonize_target_cohort, cohorts.HARMONIZE_TARGET_COHORT_SQL),
+    (cohorts.tag_snps, cohorts.TAG_SNPS_SQL),
     (sites.split_multiallelic, sites.SPLIT_MULTIALLELIC_SQL),
     (sites.canonical_variant_ids, sites.CANONICAL_VARIANT_IDS_SQL),
     (sites.check_ref_alleles, sites.CHECK_REF_ALLELES_SQL),
