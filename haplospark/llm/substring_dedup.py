@@ -1,17 +1,20 @@
 """Passages that repeat across documents, removed from all documents but one.
 
-A shared passage may start anywhere, so paragraphs are not taken from the
-layout: the smallest shingle hash of every window of words marks where one
-starts.  Equal text then gives equal paragraphs wherever it stands, and every
-passage of 50 words holds a whole one.  Paragraphs that share a start and a
-MinHash value in one of several bands are candidates, exact Jaccard similarity
-confirms them, and connected paragraphs form one cluster, which keeps its text
-in the document with the smallest id.
+A shared passage may start anywhere, so places are not taken from the layout:
+the smallest hash in every window of short word sequences marks an anchor.
+Equal text gives equal anchors wherever it stands, and every run of
+PASSAGE_WORDS words holds a whole one.  All different surroundings of an anchor
+are compared with each other word by word.  Where a run of PASSAGE_WORDS words
+agrees with a document of a smaller id, it is followed to both its ends, and
+joined with the runs next to it if the passage as a whole is similar enough.
+The smallest id that holds a text never loses it.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -19,179 +22,300 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haplospark.llm.components import connected_components
-from haplospark.llm.texts import broadcast_if_under, id_and_text, in_slices, mix, shingle_hashes, text_bytes, word_hashes
+from haplospark.llm.texts import (
+    BROADCAST_MAX_BYTES,
+    broadcast_if_under,
+    id_and_text,
+    in_slices,
+    mix,
+    shingle_hashes,
+    text_bytes,
+    word_hashes,
+)
 from haplospark.session import stage
 
 SHINGLE_WORDS = 5
-PARAGRAPH_WORDS = 24
-# Shingles in a window; a window and a paragraph together fit into 50 words.
-START_WINDOW = 22
-# Two paragraphs with the same start and a similarity of 0.8 share neither band once in 25 times; a passage
-# holds several paragraphs.
-BANDS = 2
-
-_INSIDE = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
-
-
-def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
-    """Places of the smallest hash in each window; a text shorter than a paragraph has none."""
-    last = len(shingles) - _INSIDE
-    if last < 0:
+# Shortest passage.  One that has a Jaccard similarity of 0.8 holds an exact run of this length: each changed
+# word costs five shingles, so there is at most one in 45 words.
+PASSAGE_WORDS = 24
+ANCHOR_WORDS = 8
+# Words on each side of an anchor that are compared; the next anchor of a run is always nearer.
+AROUND = 40
+# Surroundings of one anchor that a comparison takes from each of two blocks.
+BLOCK_PLACES = 1_000
+
+_WINDOW = PASSAGE_WORDS - ANCHOR_WORDS + 1
+_WIDTH = 2 * AROUND + ANCHOR_WORDS
+_WEIGHTS = mix(np.arange(1, _WIDTH + 1, dtype=np.uint64)) | np.uint64(1)
+_PAIRS_AT_ONCE = 20_000
+
+
+def anchor_starts(sequences: np.ndarray) -> np.ndarray:
+    """Places of the smallest hash in each window; a text shorter than a passage has none."""
+    if len(sequences) < _WINDOW:
         return np.zeros(0, np.int64)
-    width = min(START_WINDOW, len(shingles))
-    windows = np.lib.stride_tricks.sliding_window_view(shingles, width)
-    return np.unique(np.minimum(windows.argmin(axis=1) + np.arange(len(windows)), last))
+    windows = np.lib.stride_tricks.sliding_window_view(sequences, _WINDOW)
+    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
-def paragraph_shingles(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One row of shingle hashes per paragraph."""
-    return shingles[starts[:, None] + np.arange(_INSIDE)]
+def surroundings(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One row of 32-bit word hashes per anchor, with zeros beyond the ends of the text."""
+    padded = np.zeros(len(words) + 2 * AROUND, np.uint32)
+    padded[AROUND:AROUND + len(words)] = (words >> np.uint64(32)) | np.uint64(1)
+    return np.lib.stride_tricks.sliding_window_view(padded, _WIDTH)[starts]
 
 
-def content_hashes(paragraphs: np.ndarray) -> np.ndarray:
-    """One hash per paragraph for its whole text."""
-    content = np.zeros(len(paragraphs), np.uint64)
-    for column in paragraphs.T:
-        content = mix(content ^ column) + column
-    return content.view(np.int64)
+def surrounding_hashes(around: np.ndarray) -> np.ndarray:
+    """One hash per row of ``surroundings``."""
+    return mix((around * _WEIGHTS).sum(axis=1, dtype=np.uint64)).view(np.int64)
 
 
-def band_keys(paragraphs: np.ndarray) -> np.ndarray:
-    """BANDS hashes per paragraph, each of its first shingle and one MinHash value."""
-    smallest = [mix(paragraphs ^ mix(np.full(1, band + 1, np.uint64))).min(axis=1) for band in range(BANDS)]
-    return np.stack([mix(paragraphs[:, 0] ^ low) + np.uint64(band) for band, low in enumerate(smallest)], 1).view(np.int64)
+def _words(text: bytes) -> np.ndarray:
+    return word_hashes(text.lower().split())
 
 
-def _shingles(text: bytes) -> np.ndarray:
-    return shingle_hashes(word_hashes(text.lower().split()), SHINGLE_WORDS)
+def _still_there(words: np.ndarray, starts: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which anchors this text has, and their surroundings: another text may have the same id."""
+    rows = np.flatnonzero(starts <= len(words) - ANCHOR_WORDS)
+    around = surroundings(words, starts[rows]) if len(rows) else np.zeros((0, _WIDTH), np.uint32)
+    equal = surrounding_hashes(around) == contexts[rows]
+    return rows[equal], around[equal]
 
 
-def document_paragraphs(docs: DataFrame) -> DataFrame:
-    """One row per document with paragraphs: doc_id, their starts (in words), content hashes and band keys."""
+def document_anchors(docs: DataFrame) -> DataFrame:
+    """One row per document with anchors: doc_id, their starts (in words), hashes and hashes of their surroundings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            rows, starts, contents, bands = [], [], [], []
+            rows, starts, anchors, contexts = [], [], [], []
             for row, text in enumerate(text_bytes(batch.column("text"))):
-                shingles = _shingles(text)
-                first = paragraph_starts(shingles)
-                if len(first):
-                    paragraphs = paragraph_shingles(shingles, first)
+                words = _words(text)
+                if len(words) >= PASSAGE_WORDS:
+                    sequences = shingle_hashes(words, ANCHOR_WORDS)
+                    found = anchor_starts(sequences)
                     rows.append(row)
-                    starts.append(first.astype(np.int32))
-                    contents.append(content_hashes(paragraphs))
-                    bands.append(band_keys(paragraphs).ravel())
+                    starts.append(found.astype(np.int32))
+                    anchors.append(sequences[found].view(np.int64))
+                    contexts.append(surrounding_hashes(surroundings(words, found)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(starts, pa.list_(pa.int32())),
-                 pa.array(contents, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "starts", "contents", "bands"])
+                 pa.array(anchors, pa.list_(pa.int64())), pa.array(contexts, pa.list_(pa.int64()))],
+                ["doc_id", "start", "anchor", "context"])
 
     return (id_and_text(docs).where("doc_id IS NOT NULL")
-            .mapInArrow(run, "doc_id long, starts array<int>, contents array<long>, bands array<long>"))
+            .mapInArrow(run, "doc_id long, start array<int>, anchor array<long>, context array<long>"))
 
 
-def _fetch_paragraphs(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """content and shingles (sorted set) for each place (doc_id, start, content)."""
+def _with_surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``places`` (doc_id, start, anchor, context, blocks) with the words around them."""
+    kinds = ("start", "anchor", "context", "blocks")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            contents, sets = [], []
-            for text, starts in zip(text_bytes(batch.column("text")), batch.column("starts").to_pylist(), strict=True):
-                shingles = _shingles(text)
-                first = np.array(starts, np.int64)
-                found = paragraph_shingles(shingles, first[first <= len(shingles) - _INSIDE])
-                contents.extend(content_hashes(found).tolist())
-                sets.extend(np.unique(x).view(np.int64) for x in found)
-            yield pa.RecordBatch.from_arrays([pa.array(contents, pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
-                                             ["content", "shingles"])
-
-    wanted = stage(places.groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
-    return (id_and_text(docs)
-            .join(broadcast_if_under(wanted), "doc_id").select("text", "starts")
-            .mapInArrow(run, "content long, shingles array<long>").dropDuplicates(["content"]))
-
-
-def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """doc_id, start, content, keep_doc_id for each paragraph whose cluster keeps its text elsewhere."""
-    held = stage(document_paragraphs(docs))
-    band = [F.element_at("bands", F.col("i") * BANDS + k + 1).alias(f"band_{k}") for k in range(BANDS)]
-    places = held.select("doc_id", "bands", F.posexplode(F.arrays_zip("starts", "contents")).alias("i", "p"))
-    distinct = (places.select("doc_id", F.col("p.starts").alias("start"), F.col("p.contents").alias("content"), *band)
-                .groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("place"), F.max("doc_id").alias("last"),
-                                        *(F.min(f"band_{k}").alias(f"band_{k}") for k in range(BANDS))))
-
-    keyed = distinct.select("content", F.explode(F.array(*(f"band_{k}" for k in range(BANDS)))).alias("band"))
-    leaders = (keyed.groupBy("band").agg(F.min("content").alias("leader"), F.max("content").alias("other"))
-               .where("leader < other").select("band", "leader"))
-    pairs = stage(keyed.join(leaders, "band").where("content != leader").select("content", "leader").distinct())
-
-    compared = pairs.select("content").unionByName(pairs.select(F.col("leader").alias("content"))).distinct()
-    located = distinct.join(broadcast_if_under(stage(compared)), "content").select("place.*", "content")
-    sets = stage(_fetch_paragraphs(docs, located))
-    common = F.size(F.array_intersect("shingles", "leader_shingles"))
-    either = F.size("shingles") + F.size("leader_shingles") - common
-    similar = (pairs.join(sets, "content")
-               .join(sets.select(F.col("content").alias("leader"), F.col("shingles").alias("leader_shingles")), "leader")
-               .where(10_000 * common >= round(10_000 * similarity) * either).select("content", "leader"))
-    clusters = connected_components(similar).withColumnRenamed("node", "content")
-
-    # A text that one document alone holds matters only if its cluster has other texts.
-    repeated = stage(distinct.join(broadcast_if_under(clusters), "content", "left")
-                     .where("component IS NOT NULL OR place.doc_id < last")
-                     .select("content", F.coalesce("component", "content").alias("component"),
-                             F.col("place.doc_id").alias("first")))
-    keepers = repeated.groupBy("component").agg(F.min("first").alias("keep_doc_id"))
-    kept = stage(repeated.join(keepers, "component").select("content", "keep_doc_id"))
-    every = held.select("doc_id", F.explode(F.arrays_zip("starts", "contents")).alias("p"))
-    return (every.select("doc_id", F.col("p.starts").alias("start"), F.col("p.contents").alias("content"))
-            .join(broadcast_if_under(kept), "content").where("doc_id != keep_doc_id"))
+            wanted = batch.column("places")
+            flat = wanted.flatten()
+            starts, contexts = flat.field("start").to_numpy(), flat.field("context").to_numpy()
+            ends = np.cumsum(wanted.value_lengths().to_numpy())
+            rows, around, done = [], [], 0
+            for text, end in zip(text_bytes(batch.column("text")), ends.tolist(), strict=True):
+                held, found = _still_there(_words(text), starts[done:end], contexts[done:end])
+                rows.append(held + done)
+                around.extend(x.tobytes() for x in found)
+                done = end
+            chosen = pa.array(np.concatenate(rows) if rows else [], pa.int64())
+            owner = batch.column("doc_id").take(wanted.value_parent_indices())
+            yield pa.RecordBatch.from_arrays(
+                [*(x.take(chosen) for x in (owner, *(flat.field(k) for k in kinds))), pa.array(around, pa.binary())],
+                ["doc_id", *kinds, "words"])
+
+    wanted = stage(places.groupBy("doc_id").agg(F.collect_list(F.struct(*kinds)).alias("places")))
+    return (id_and_text(docs).join(broadcast_if_under(wanted), "doc_id").select("doc_id", "text", "places")
+            .mapInArrow(run, "doc_id long, start int, anchor long, context long, blocks int, words binary"))
+
+
+def best_links(group: np.ndarray, doc_ids: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Compare all rows of each group: per row, the row to link to (or -1), agreeing words, and words left and right.
+
+    A row is linked to rows of smaller ids that share a run of PASSAGE_WORDS
+    words through the anchor; the one with the most agreeing words is returned,
+    and how far the longest runs reach to each side of the anchor's start.
+    """
+    link = np.full(len(group), -1)
+    agreeing, left, right = np.zeros((3, len(group)), np.int32)
+    for lag in count(1):
+        first = np.flatnonzero(group[lag:] == group[:-lag])
+        if not len(first):
+            return link, agreeing, left, right
+        for one, other in ((first, first + lag), (first + lag, first)):
+            later = doc_ids[one] > doc_ids[other]
+            for begin in range(0, int(later.sum()), _PAIRS_AT_ONCE):
+                row, low = (x[later][begin:begin + _PAIRS_AT_ONCE] for x in (one, other))
+                differ = (around[row] != around[low]) | (around[row] == 0)
+                before, after = differ[:, AROUND - 1::-1], differ[:, AROUND:]
+                back = np.where(before.any(axis=1), before.argmax(axis=1), before.shape[1])
+                ahead = np.where(after.any(axis=1), after.argmax(axis=1), after.shape[1])
+                long = back + ahead >= PASSAGE_WORDS
+                row, low, back, ahead = row[long], low[long], back[long], ahead[long]
+                same = _WIDTH - np.count_nonzero(differ[long], axis=1)
+                left[row], right[row] = np.maximum(left[row], back), np.maximum(right[row], ahead)
+                better = (same > agreeing[row]) | ((same == agreeing[row]) & (doc_ids[low] < doc_ids[link[row]]))
+                link[row[better]], agreeing[row[better]] = low[better], same[better]
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the rows of each (anchor, i, j), which follow each other."""
+
+    def compared(table: pa.Table) -> pa.RecordBatch:
+        keys = np.stack([table.column(k).to_numpy() for k in ("anchor", "i", "j")])
+        group = np.cumsum(np.concatenate([[False], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
+        around = np.frombuffer(b"".join(table.column("words").to_pylist()), np.uint32).reshape(-1, _WIDTH)
+        doc_ids = table.column("doc_id").to_numpy()
+        link, agreeing, left, right = best_links(group, doc_ids, around)
+        rows = np.flatnonzero(link >= 0)
+        link = link[rows]
+        agree = np.packbits((around[rows] == around[link]) & (around[rows] != 0), axis=1)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys[0][rows]), pa.array(table.column("context").to_numpy()[rows]), pa.array(agreeing[rows]),
+             pa.array(doc_ids[link]), pa.array(table.column("start").to_numpy()[link]),
+             pa.array([x.tobytes() for x in agree], pa.binary()), pa.array(left[rows]), pa.array(right[rows])],
+            ["anchor", "context", "agreeing", "keep_doc_id", "keep_start", "agree", "left", "right"])
+
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([rest, table]) if rest is not None else table
+        if not table.num_rows:
+            continue
+        keys = np.stack([table.column(k).to_numpy() for k in ("anchor", "i", "j")])
+        other = np.flatnonzero((keys != keys[:, -1:]).any(axis=0))
+        whole = int(other[-1]) + 1 if len(other) else 0  # the last group may go on in the next batch
+        if whole:
+            yield compared(table.slice(0, whole))
+        rest = table.slice(whole)
+    if rest is not None:
+        yield compared(rest)
+
+
+def shared_places(docs: DataFrame) -> DataFrame:
+    """Anchors whose surroundings agree with a document of a smaller id.
+
+    Columns: doc_id, start, context, keep_doc_id, keep_start, agree (one bit for
+    each word around the anchor, null if all agree), left and right (words that
+    agree without a gap before and from the anchor's start).
+    """
+    held = stage(document_anchors(docs))
+    places = (held.select("doc_id", F.explode(F.arrays_zip("start", "anchor", "context")).alias("p"))
+              .select("doc_id", "p.*"))
+    shared = stage(places.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                   .where("low < high").select("anchor"))
+    repeated = stage(places.join(broadcast_if_under(shared), "anchor", "left_semi"))
+
+    # Equal surroundings are compared once, for the smallest id that has them.
+    distinct = stage(repeated.groupBy("anchor", "context").agg(F.min(F.struct("doc_id", "start")).alias("first")))
+    sizes = (distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+             .select("anchor", F.ceil(F.col("n") / BLOCK_PLACES).cast("int").alias("blocks")))
+    block = F.pmod(F.xxhash64("context"), F.col("blocks")).cast("int")
+    compared = (_with_surroundings(docs, distinct.join(sizes, "anchor").select("first.*", "anchor", "context", "blocks"))
+                .withColumn("block", block)
+                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                .select("anchor", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                        "doc_id", "start", "context", "words")
+                .repartition("anchor", "i", "j").sortWithinPartitions("anchor", "i", "j")
+                .mapInArrow(_compare, "anchor long, context long, agreeing int, keep_doc_id long, keep_start int, "
+                                      "agree binary, left int, right int"))
+    best = F.max(F.struct("agreeing", F.bitwise_not("keep_doc_id").alias("id_bits"), "keep_start", "agree"))
+    links = compared.groupBy("anchor", "context").agg(best.alias("best"), F.max("left").alias("left"),
+                                                      F.max("right").alias("right"))
+    known = distinct.join(links, ["anchor", "context"], "left")
+    copy = F.col("doc_id") != F.col("first.doc_id")
+    return (repeated.join(known, ["anchor", "context"]).where(copy | F.col("best").isNotNull())
+            .select("doc_id", "start", "context",
+                    F.when(copy, F.col("first.doc_id")).otherwise(F.bitwise_not("best.id_bits")).alias("keep_doc_id"),
+                    F.when(copy, F.col("first.start")).otherwise(F.col("best.keep_start")).alias("keep_start"),
+                    F.when(~copy, F.col("best.agree")).alias("agree"),
+                    F.when(copy, AROUND).otherwise(F.col("left")).alias("left"),
+                    F.when(copy, AROUND + ANCHOR_WORDS).otherwise(F.col("right")).alias("right")))
 
 
 def _word_ends(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where each word starts and ends, in bytes."""
     letters = np.frombuffer(text, np.uint8)
-    inside = np.concatenate([[False], ~((letters == 32) | ((letters >= 9) & (letters <= 13))), [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return _true_runs(~((letters == 32) | ((letters >= 9) & (letters <= 13))))
+
+
+def _joined(runs: list[tuple[int, int, int]], similarity: float) -> list[tuple[int, int]]:
+    """Passages (start, end) made of runs (start, end, shift to the other text) that are similar enough as a whole."""
+    passages: list[tuple[int, int, int, int, int]] = []
+    pieces = [(a, b, a + shift, b + shift, b - a - SHINGLE_WORDS + 1) for a, b, shift in sorted(runs)]
+    while len(passages) != len(pieces):
+        passages, pieces = pieces, []
+        for piece in passages:
+            while pieces:
+                a, b, other_a, other_b, common = pieces[-1]
+                whole = (a, max(b, piece[1]), other_a, max(other_b, piece[3]), common + piece[4])
+                either = whole[1] - a + whole[3] - other_a - 2 * (SHINGLE_WORDS - 1) - whole[4]
+                if piece[0] < b or piece[2] < other_b or 10_000 * whole[4] < round(10_000 * similarity) * either:
+                    break
+                pieces.pop()
+                piece = whole
+            pieces.append(piece)
+    return [(a, b) for a, b, *_ in passages if b - a >= PASSAGE_WORDS]
+
+
+def _true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of true values starts and ends."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]]).astype(np.int8)))
     return edges[::2], edges[1::2]
 
 
-def _spans(text: bytes, removed: list[dict]) -> list[tuple[int, int, int, int]]:
-    """(start byte, end byte, words, keep_doc_id) of the removed paragraphs, overlapping ones merged.
-
-    Paragraphs that are not in this text are left out: another text may have the same id.
-    """
-    shingles = _shingles(text)
-    found = [r for r in sorted(removed, key=lambda r: r["start"]) if r["start"] <= len(shingles) - _INSIDE]
-    if not found:
+def _spans(text: bytes, removed: list[dict], similarity: float) -> list[tuple[int, int, int, int]]:
+    """(start byte, end byte, words, keep_doc_id) of the passages to remove, overlapping ones merged."""
+    if not removed:
         return []
-    own = content_hashes(paragraph_shingles(shingles, np.array([r["start"] for r in found])))
+    words = _words(text)
+    held, around = _still_there(words, np.array([r["start"] for r in removed]), np.array([r["context"] for r in removed]))
+    found: set[tuple[int, int, int]] = set()
+    agreeing: defaultdict[int, dict[int, np.ndarray]] = defaultdict(dict)
+    for i, inside in zip(held.tolist(), around != 0, strict=True):
+        r = removed[i]
+        start, keep = r["start"], r["keep_doc_id"]
+        found.add((max(0, start - r["left"]), min(len(words), start + r["right"]), keep))
+        agree = inside if r["agree"] is None else np.unpackbits(np.frombuffer(r["agree"], np.uint8), count=_WIDTH) > 0
+        line = agreeing[keep].setdefault(r["keep_start"] - start, np.zeros(len(words) + 2 * AROUND, bool))
+        line[start:start + _WIDTH] |= agree
+    for keep, lines in agreeing.items():
+        runs = [(a, b, shift) for shift, line in lines.items()
+                for a, b in zip(*(x.tolist() for x in _true_runs(line[AROUND:AROUND + len(words)])), strict=True)
+                if b - a >= SHINGLE_WORDS]
+        found.update((a, b, keep) for a, b in _joined(runs, similarity))
     merged: list[list[int]] = []
-    for r, content in zip(found, own.tolist(), strict=True):
-        if content == r["content"]:
-            if merged and r["start"] <= merged[-1][1]:
-                merged[-1][1] = r["start"] + PARAGRAPH_WORDS
-            else:
-                merged.append([r["start"], r["start"] + PARAGRAPH_WORDS, r["keep_doc_id"]])
+    for a, b, keep in sorted(found, key=lambda x: (x[0], -x[1], x[2])):
+        if merged and a <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], b)
+        else:
+            merged.append([a, b, keep])
     starts, ends = _word_ends(text)
     return [(int(starts[a]), int(ends[b - 1]), b - a, keep) for a, b, keep in merged]
 
 
-def _with_removed(docs: DataFrame, similarity: float) -> DataFrame:
-    """``docs`` and, where a document loses text, the list of its removed paragraphs."""
-    removed = stage(repeated_paragraphs(docs, similarity).groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", "content", "keep_doc_id")).alias("removed")))
-    return docs.join(broadcast_if_under(removed), "doc_id", "left")
+def _with_removed(docs: DataFrame) -> DataFrame:
+    """``docs`` and, where a document may lose text, the list of its shared places."""
+    shared = shared_places(docs)
+    removed = stage(shared.groupBy("doc_id").agg(
+        F.collect_set(F.struct(*(c for c in shared.columns if c != "doc_id"))).alias("removed")))
+    return docs.join(broadcast_if_under(removed, BROADCAST_MAX_BYTES // 3), "doc_id", "left")
 
 
 def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One row per removed passage: doc_id, keep_doc_id, start_char, n_chars, n_words.
 
-    A passage is a run of overlapping paragraphs of which each has a similarity
-    of at least ``similarity`` to one in another document; ``keep_doc_id`` is
-    the document in which the first of them stays.  Documents without repeated
-    passages, texts of under PARAGRAPH_WORDS words, null texts and rows without
-    an id give no rows.  Text that repeats within one document stays.
+    A passage is text that agrees with documents of smaller ids: exact runs of
+    at least PASSAGE_WORDS words from end to end, and runs around changed words
+    if the whole has a Jaccard similarity of at least ``similarity``.
+    ``keep_doc_id`` is the document that agrees best at its start; if that one
+    loses the text too, its own row says to which document.  Documents without
+    repeated passages, texts of under PASSAGE_WORDS words, null texts and rows
+    without an id give no rows.  Text that repeats within one document stays.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,14 +323,14 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
             rows = []
             for doc_id, text, removed in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text")),
                                              batch.column("removed").to_pylist(), strict=True):
-                for start, end, words, keep in _spans(text, removed):
+                for start, end, words, keep in _spans(text, removed, similarity):
                     rows.append((doc_id, keep, len(text[:start].decode()), len(text[start:end].decode()), words))
             columns = list(zip(*rows, strict=True)) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                              ["doc_id", "keep_doc_id", "start_char", "n_chars", "n_words"])
 
     chosen = id_and_text(docs)
-    return (_with_removed(chosen, similarity).where("removed IS NOT NULL")
+    return (_with_removed(chosen).where("removed IS NOT NULL")
             .mapInArrow(run, "doc_id long, keep_doc_id long, start_char long, n_chars long, n_words long"))
 
 
@@ -215,10 +339,10 @@ def drop_repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFram
 
     def cut(texts: pd.Series, removed: pd.Series) -> pd.Series:
         rest = []
-        for text, paragraphs in zip(texts, removed, strict=True):
-            if text is not None and paragraphs is not None:
+        for text, places in zip(texts, removed, strict=True):
+            if text is not None and places is not None:
                 raw = text.encode()
-                for start, end, _, _ in reversed(_spans(raw, list(paragraphs))):
+                for start, end, _, _ in reversed(_spans(raw, list(places), similarity)):
                     raw = raw[:start].rstrip(b" ") + raw[end:]
                 text = raw.decode()
             rest.append(text)
@@ -226,5 +350,5 @@ def drop_repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFram
 
     held = id_and_text(docs, F.struct("*").alias("row"))
     without = F.pandas_udf(cut, "string")("text", "removed")
-    return _with_removed(held, similarity).select("row", without.alias("rest")).select(
+    return _with_removed(held).select("row", without.alias("rest")).select(
         *(F.col("rest").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

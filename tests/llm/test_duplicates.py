@@ -145,6 +145,25 @@ def test_shared_passages_are_cut_from_all_documents_but_one(spark, rows):
     assert all(rest[d].text == texts[d] and rest[d].removed == d for d in untouched)
 
 
+def passage_rest(spark, texts):
+    """What is left of each text, by its place in the list."""
+    docs = spark.createDataFrame([(i, " ".join(words), i) for i, words in enumerate(texts)], SCHEMA)
+    return {r.doc_id: r.text.split() for r in substring_dedup.drop_repeated_passages(docs).collect()}
+
+
+def test_passages_that_differ_in_a_few_words_are_cut_whole(spark):
+    rng = random.Random(12)
+    texts, own = [], []
+    for n, changes in [(60, (30,)), (60, (12,)), (100, (30, 64)), (150, (40, 75, 110)), (200, (40, 80, 120, 160))] * 4:
+        passage = prose(rng, n)
+        changed = ["changed" if i in changes else word for i, word in enumerate(passage)]
+        for words in (passage, changed):
+            before, after = prose(rng, 40), prose(rng, 40)
+            own.append(before + after)
+            texts.append(before + words + after)
+    assert passage_rest(spark, texts) == {i: own[i] if i % 2 else words for i, words in enumerate(texts)}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_dedup.near_duplicates(none).isEmpty()
