@@ -151,6 +151,18 @@ def passage_rest(spark, texts):
     return {r.doc_id: r.text.split() for r in substring_dedup.drop_repeated_passages(docs).collect()}
 
 
+def test_no_word_of_a_shared_passage_is_left_in_a_later_document(spark):
+    rng = random.Random(11)
+    texts, own = [], []
+    for n in [24, 30] + [50] * 20 + [120, 300]:
+        passage = prose(rng, n)
+        for _ in range(3):
+            before, after = prose(rng, rng.randint(0, 70)), prose(rng, rng.randint(0, 70))
+            own.append(before + after)
+            texts.append(before + passage + after)
+    assert passage_rest(spark, texts) == {i: words if i % 3 == 0 else own[i] for i, words in enumerate(texts)}
+
+
 def test_passages_that_differ_in_a_few_words_are_cut_whole(spark):
     rng = random.Random(12)
     texts, own = [], []
