@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haplospark.llm.texts import (
-    BROADCAST_MAX_BYTES,
     broadcast_if_under,
     id_and_text,
     in_slices,
@@ -48,6 +47,7 @@ _WINDOW = PASSAGE_WORDS - ANCHOR_WORDS + 1
 _WIDTH = 2 * AROUND + ANCHOR_WORDS
 _WEIGHTS = mix(np.arange(1, _WIDTH + 1, dtype=np.uint64)) | np.uint64(1)
 _PAIRS_AT_ONCE = 20_000
+_ROWS_AT_ONCE = 30_000
 
 
 def anchor_starts(sequences: np.ndarray) -> np.ndarray:
@@ -74,63 +74,58 @@ def _words(text: bytes) -> np.ndarray:
     return word_hashes(text.lower().split())
 
 
-def _still_there(words: np.ndarray, starts: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which anchors this text has, and their surroundings: another text may have the same id."""
-    rows = np.flatnonzero(starts <= len(words) - ANCHOR_WORDS)
-    around = surroundings(words, starts[rows]) if len(rows) else np.zeros((0, _WIDTH), np.uint32)
-    equal = surrounding_hashes(around) == contexts[rows]
-    return rows[equal], around[equal]
-
-
 def document_anchors(docs: DataFrame) -> DataFrame:
-    """One row per document with anchors: doc_id, their starts (in words), hashes and hashes of their surroundings."""
+    """One row per document with anchors: doc_id, n_words, their starts (in words), hashes and hashes of their surroundings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            rows, starts, anchors, contexts = [], [], [], []
+            rows, sizes, starts, anchors, contexts = [], [], [], [], []
             for row, text in enumerate(text_bytes(batch.column("text"))):
                 words = _words(text)
                 if len(words) >= PASSAGE_WORDS:
                     sequences = shingle_hashes(words, ANCHOR_WORDS)
                     found = anchor_starts(sequences)
                     rows.append(row)
+                    sizes.append(len(words))
                     starts.append(found.astype(np.int32))
                     anchors.append(sequences[found].view(np.int64))
                     contexts.append(surrounding_hashes(surroundings(words, found)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(starts, pa.list_(pa.int32())),
-                 pa.array(anchors, pa.list_(pa.int64())), pa.array(contexts, pa.list_(pa.int64()))],
-                ["doc_id", "start", "anchor", "context"])
+                [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(sizes, pa.int32()),
+                 pa.array(starts, pa.list_(pa.int32())), pa.array(anchors, pa.list_(pa.int64())), pa.array(contexts, pa.list_(pa.int64()))],
+                ["doc_id", "n_words", "start", "anchor", "context"])
 
     return (id_and_text(docs).where("doc_id IS NOT NULL")
-            .mapInArrow(run, "doc_id long, start array<int>, anchor array<long>, context array<long>"))
+            .mapInArrow(run, "doc_id long, n_words int, start array<int>, anchor array<long>, context array<long>"))
 
 
 def _with_surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``places`` (doc_id, start, anchor, context, blocks) with the words around them."""
-    kinds = ("start", "anchor", "context", "blocks")
+    """doc_id, start, anchor, context and the words around it for each of ``places`` (doc_id, start)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            wanted = batch.column("places")
-            flat = wanted.flatten()
-            starts, contexts = flat.field("start").to_numpy(), flat.field("context").to_numpy()
-            ends = np.cumsum(wanted.value_lengths().to_numpy())
-            rows, around, done = [], [], 0
-            for text, end in zip(text_bytes(batch.column("text")), ends.tolist(), strict=True):
-                held, found = _still_there(_words(text), starts[done:end], contexts[done:end])
-                rows.append(held + done)
-                around.extend(x.tobytes() for x in found)
-                done = end
-            chosen = pa.array(np.concatenate(rows) if rows else [], pa.int64())
-            owner = batch.column("doc_id").take(wanted.value_parent_indices())
+            columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(4)]
+            words: list[bytes] = []
+            for doc_id, text, starts in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text")),
+                                            batch.column("starts"), strict=True):
+                hashes = _words(text)
+                first = starts.values.to_numpy()
+                first = first[first <= len(hashes) - ANCHOR_WORDS]  # an id may come with several texts
+                if len(first):
+                    around = surroundings(hashes, first)
+                    anchors = shingle_hashes(hashes, ANCHOR_WORDS)[first].view(np.int64)
+                    for column, values in zip(columns, (np.full(len(first), doc_id), first, anchors,
+                                                        surrounding_hashes(around)), strict=True):
+                        column.append(values)
+                    words.extend(x.tobytes() for x in around)
             yield pa.RecordBatch.from_arrays(
-                [*(x.take(chosen) for x in (owner, *(flat.field(k) for k in kinds))), pa.array(around, pa.binary())],
-                ["doc_id", *kinds, "words"])
+                [*(pa.array(np.concatenate(c), kind) for c, kind in
+                   zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64()), strict=True)),
+                 pa.array(words, pa.binary())], ["doc_id", "start", "anchor", "context", "words"])
 
-    wanted = stage(places.groupBy("doc_id").agg(F.collect_list(F.struct(*kinds)).alias("places")))
-    return (id_and_text(docs).join(broadcast_if_under(wanted), "doc_id").select("doc_id", "text", "places")
-            .mapInArrow(run, "doc_id long, start int, anchor long, context long, blocks int, words binary"))
+    wanted = stage(places.groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
+    return (id_and_text(docs).join(broadcast_if_under(wanted), "doc_id").select("doc_id", "text", "starts")
+            .mapInArrow(run, "doc_id long, start int, anchor long, context long, words binary"))
 
 
 def best_links(group: np.ndarray, doc_ids: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -180,42 +175,43 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([x.tobytes() for x in agree], pa.binary()), pa.array(left[rows]), pa.array(right[rows])],
             ["anchor", "context", "agreeing", "keep_doc_id", "keep_start", "agree", "left", "right"])
 
-    rest = None
+    waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([rest, table]) if rest is not None else table
-        if not table.num_rows:
-            continue
-        keys = np.stack([table.column(k).to_numpy() for k in ("anchor", "i", "j")])
-        other = np.flatnonzero((keys != keys[:, -1:]).any(axis=0))
-        whole = int(other[-1]) + 1 if len(other) else 0  # the last group may go on in the next batch
-        if whole:
-            yield compared(table.slice(0, whole))
-        rest = table.slice(whole)
-    if rest is not None:
-        yield compared(rest)
+        waiting.append(batch)
+        if sum(x.num_rows for x in waiting) >= _ROWS_AT_ONCE:
+            table = pa.Table.from_batches(waiting)
+            keys = np.stack([table.column(k).to_numpy() for k in ("anchor", "i", "j")])
+            other = np.flatnonzero((keys != keys[:, -1:]).any(axis=0))
+            whole = int(other[-1]) + 1 if len(other) else 0  # the last group may go on in the next batch
+            if whole:
+                yield compared(table.slice(0, whole))
+            waiting = table.slice(whole).to_batches()
+    if sum(x.num_rows for x in waiting):
+        yield compared(pa.Table.from_batches(waiting))
 
 
 def shared_places(docs: DataFrame) -> DataFrame:
     """Anchors whose surroundings agree with a document of a smaller id.
 
-    Columns: doc_id, start, context, keep_doc_id, keep_start, agree (one bit for
+    Columns: doc_id, n_words, start, context, keep_doc_id, keep_start, agree (one bit for
     each word around the anchor, null if all agree), left and right (words that
     agree without a gap before and from the anchor's start).
     """
     held = stage(document_anchors(docs))
-    places = (held.select("doc_id", F.explode(F.arrays_zip("start", "anchor", "context")).alias("p"))
-              .select("doc_id", "p.*"))
+    places = (held.select("doc_id", "n_words", F.explode(F.arrays_zip("start", "anchor", "context")).alias("p"))
+              .select("doc_id", "n_words", "p.*"))
     shared = stage(places.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                    .where("low < high").select("anchor"))
     repeated = stage(places.join(broadcast_if_under(shared), "anchor", "left_semi"))
 
     # Equal surroundings are compared once, for the smallest id that has them.
     distinct = stage(repeated.groupBy("anchor", "context").agg(F.min(F.struct("doc_id", "start")).alias("first")))
-    sizes = (distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-             .select("anchor", F.ceil(F.col("n") / BLOCK_PLACES).cast("int").alias("blocks")))
+    sizes = stage(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
+    large = sizes.where(F.col("n") > BLOCK_PLACES).select("anchor", F.ceil(F.col("n") / BLOCK_PLACES).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("context"), F.col("blocks")).cast("int")
-    compared = (_with_surroundings(docs, distinct.join(sizes, "anchor").select("first.*", "anchor", "context", "blocks"))
+    varied = distinct.join(broadcast_if_under(sizes), "anchor", "left_semi").select("first.*")
+    compared = (_with_surroundings(docs, varied)
+                .join(broadcast_if_under(large), "anchor", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
                 .withColumn("block", block)
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .select("anchor", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
@@ -229,7 +225,7 @@ def shared_places(docs: DataFrame) -> DataFrame:
     known = distinct.join(links, ["anchor", "context"], "left")
     copy = F.col("doc_id") != F.col("first.doc_id")
     return (repeated.join(known, ["anchor", "context"]).where(copy | F.col("best").isNotNull())
-            .select("doc_id", "start", "context",
+            .select("doc_id", "n_words", "start", "context",
                     F.when(copy, F.col("first.doc_id")).otherwise(F.bitwise_not("best.id_bits")).alias("keep_doc_id"),
                     F.when(copy, F.col("first.start")).otherwise(F.col("best.keep_start")).alias("keep_start"),
                     F.when(~copy, F.col("best.agree")).alias("agree"),
@@ -268,42 +264,71 @@ def _true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def _spans(text: bytes, removed: list[dict], similarity: float) -> list[tuple[int, int, int, int]]:
-    """(start byte, end byte, words, keep_doc_id) of the passages to remove, overlapping ones merged."""
-    if not removed:
-        return []
-    words = _words(text)
-    held, around = _still_there(words, np.array([r["start"] for r in removed]), np.array([r["context"] for r in removed]))
-    found: set[tuple[int, int, int]] = set()
+def word_spans(n_words: int, places: list[dict], similarity: float) -> list[tuple[int, int, int, int, int]]:
+    """(start, end, keep_doc_id, anchor's start, its context) of the passages to remove, overlapping ones merged."""
+    found: set[tuple[int, int, int, int, int]] = set()
     agreeing: defaultdict[int, dict[int, np.ndarray]] = defaultdict(dict)
-    for i, inside in zip(held.tolist(), around != 0, strict=True):
-        r = removed[i]
+    for r in places:
         start, keep = r["start"], r["keep_doc_id"]
-        found.add((max(0, start - r["left"]), min(len(words), start + r["right"]), keep))
-        agree = inside if r["agree"] is None else np.unpackbits(np.frombuffer(r["agree"], np.uint8), count=_WIDTH) > 0
-        line = agreeing[keep].setdefault(r["keep_start"] - start, np.zeros(len(words) + 2 * AROUND, bool))
-        line[start:start + _WIDTH] |= agree
+        found.add((max(0, start - r["left"]), min(n_words, start + r["right"]), keep, start, r["context"]))
+        line = agreeing[keep].setdefault(r["keep_start"] - start, np.zeros(n_words + 2 * AROUND, bool))
+        line[start:start + _WIDTH] |= r["agree"] is None or np.unpackbits(np.frombuffer(r["agree"], np.uint8), count=_WIDTH) > 0
+    witness = (places[0]["start"], places[0]["context"])
     for keep, lines in agreeing.items():
         runs = [(a, b, shift) for shift, line in lines.items()
-                for a, b in zip(*(x.tolist() for x in _true_runs(line[AROUND:AROUND + len(words)])), strict=True)
+                for a, b in zip(*(x.tolist() for x in _true_runs(line[AROUND:AROUND + n_words])), strict=True)
                 if b - a >= SHINGLE_WORDS]
-        found.update((a, b, keep) for a, b in _joined(runs, similarity))
+        found.update((a, b, keep, *witness) for a, b in _joined(runs, similarity))
+    merged: list[tuple[int, int, int, int, int]] = []
+    for a, b, *more in sorted(found, key=lambda x: (x[0], -x[1], x[2])):
+        if merged and a <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], b), *merged[-1][2:])
+        else:
+            merged.append((a, b, *more))
+    return merged
+
+
+def _spans(text: bytes, removed: list[dict]) -> list[tuple[int, int, int, int]]:
+    """(start byte, end byte, words, keep_doc_id) of the passages to remove.
+
+    Passages that are not in this text are left out: another text may have the same id.
+    """
+    if not removed:
+        return []
+    words = _words(text)
+    starts, ends = _word_ends(text)
+    own = [r for r in removed if r["end"] <= len(words) and r["anchor_start"] <= len(words) - ANCHOR_WORDS]
+    if not own:
+        return []
+    contexts = surrounding_hashes(surroundings(words, np.array([r["anchor_start"] for r in own]))).tolist()
     merged: list[list[int]] = []
-    for a, b, keep in sorted(found, key=lambda x: (x[0], -x[1], x[2])):
+    for a, b, keep in sorted((r["start"], r["end"], r["keep_doc_id"])
+                             for r, context in zip(own, contexts, strict=True) if context == r["context"]):
         if merged and a <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], b)
         else:
             merged.append([a, b, keep])
-    starts, ends = _word_ends(text)
     return [(int(starts[a]), int(ends[b - 1]), b - a, keep) for a, b, keep in merged]
 
 
-def _with_removed(docs: DataFrame) -> DataFrame:
-    """``docs`` and, where a document may lose text, the list of its shared places."""
+def _with_removed(docs: DataFrame, similarity: float) -> DataFrame:
+    """``docs`` and, where a document loses text, the list of its passages in order."""
+    names = ("start", "end", "keep_doc_id", "anchor_start", "context")
+    kind = pa.list_(pa.struct([(n, pa.int64()) for n in names]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            spans = [[dict(zip(names, span, strict=True)) for span in word_spans(n, places, similarity)]
+                     for n, places in zip(batch.column("n_words").to_pylist(), batch.column("places").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, kind)], ["doc_id", "removed"])
+
     shared = shared_places(docs)
-    removed = stage(shared.groupBy("doc_id").agg(
-        F.collect_set(F.struct(*(c for c in shared.columns if c != "doc_id"))).alias("removed")))
-    return docs.join(broadcast_if_under(removed, BROADCAST_MAX_BYTES // 3), "doc_id", "left")
+    places = F.collect_set(F.struct(*(c for c in shared.columns if c not in ("doc_id", "n_words")))).alias("places")
+    # Texts that share an id are told apart by their length here and by the anchor's surroundings later.
+    spans = (shared.groupBy("doc_id", "n_words").agg(places)
+             .mapInArrow(run, f"doc_id long, removed array<struct<{', '.join(f'{n}: long' for n in names)}>>"))
+    removed = stage(spans.groupBy("doc_id").agg(F.flatten(F.collect_list("removed")).alias("removed")))
+    return docs.join(broadcast_if_under(removed), "doc_id", "left")
 
 
 def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -323,14 +348,14 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
             rows = []
             for doc_id, text, removed in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text")),
                                              batch.column("removed").to_pylist(), strict=True):
-                for start, end, words, keep in _spans(text, removed, similarity):
+                for start, end, words, keep in _spans(text, removed):
                     rows.append((doc_id, keep, len(text[:start].decode()), len(text[start:end].decode()), words))
             columns = list(zip(*rows, strict=True)) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                              ["doc_id", "keep_doc_id", "start_char", "n_chars", "n_words"])
 
     chosen = id_and_text(docs)
-    return (_with_removed(chosen).where("removed IS NOT NULL")
+    return (_with_removed(chosen, similarity).where("removed IS NOT NULL")
             .mapInArrow(run, "doc_id long, keep_doc_id long, start_char long, n_chars long, n_words long"))
 
 
@@ -342,7 +367,7 @@ def drop_repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFram
         for text, places in zip(texts, removed, strict=True):
             if text is not None and places is not None:
                 raw = text.encode()
-                for start, end, _, _ in reversed(_spans(raw, list(places), similarity)):
+                for start, end, _, _ in reversed(_spans(raw, list(places))):
                     raw = raw[:start].rstrip(b" ") + raw[end:]
                 text = raw.decode()
             rest.append(text)
@@ -350,5 +375,5 @@ def drop_repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFram
 
     held = id_and_text(docs, F.struct("*").alias("row"))
     without = F.pandas_udf(cut, "string")("text", "removed")
-    return _with_removed(held).select("row", without.alias("rest")).select(
+    return _with_removed(held, similarity).select("row", without.alias("rest")).select(
         *(F.col("rest").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

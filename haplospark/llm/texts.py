@@ -118,6 +118,6 @@ def broadcast_if_under(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> D
         if kind in ("binary", "string"):
             width = width + F.coalesce(F.octet_length(name), F.lit(0))
         elif kind.startswith("array"):
-            width = width + F.greatest(F.size(name), F.lit(0)) * (32 if "struct" in kind else 8)
+            width = width + F.greatest(F.size(name), F.lit(0)) * (56 if "struct" in kind else 4 if kind == "array<int>" else 8)
     total = df.agg(F.sum(width.cast("long"))).first()[0] or 0
     return F.broadcast(df) if total <= max_bytes else df

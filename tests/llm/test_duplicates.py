@@ -176,6 +176,16 @@ def test_passages_that_differ_in_a_few_words_are_cut_whole(spark):
     assert passage_rest(spark, texts) == {i: own[i] if i % 2 else words for i, words in enumerate(texts)}
 
 
+@pytest.mark.parametrize("block", [1000, 3])
+def test_passages_behind_a_common_opening_are_compared_with_each_other(spark, monkeypatch, block):
+    monkeypatch.setattr(substring_dedup, "BLOCK_PLACES", block)
+    rng = random.Random(13)
+    opening = prose(rng, 14)
+    endings = [prose(rng, 16) for _ in range(20)]
+    texts = [opening + endings[i % 20] + prose(rng, 30) for i in range(40)]
+    assert passage_rest(spark, texts) == {i: words[30:] if i >= 20 else words for i, words in enumerate(texts)}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_dedup.near_duplicates(none).isEmpty()
