@@ -46,7 +46,7 @@ BLOCK_PLACES = 1_000
 _WINDOW = PASSAGE_WORDS - ANCHOR_WORDS + 1
 _WIDTH = 2 * AROUND + ANCHOR_WORDS
 _WEIGHTS = mix(np.arange(1, _WIDTH + 1, dtype=np.uint64)) | np.uint64(1)
-_PAIRS_AT_ONCE = 20_000
+_PAIRS_AT_ONCE = 1_000
 _ROWS_AT_ONCE = 30_000
 
 
@@ -65,9 +65,9 @@ def surroundings(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, _WIDTH)[starts]
 
 
-def surrounding_hashes(around: np.ndarray) -> np.ndarray:
-    """One hash per row of ``surroundings``."""
-    return mix((around * _WEIGHTS).sum(axis=1, dtype=np.uint64)).view(np.int64)
+def surrounding_hashes(around: np.ndarray, weights: np.ndarray = _WEIGHTS) -> np.ndarray:
+    """One hash per row of ``surroundings``, or of some of its columns."""
+    return mix((around * weights).sum(axis=1, dtype=np.uint64)).view(np.int64)
 
 
 def _words(text: bytes) -> np.ndarray:
@@ -137,10 +137,15 @@ def best_links(group: np.ndarray, doc_ids: np.ndarray, around: np.ndarray) -> tu
     """
     link = np.full(len(group), -1)
     agreeing, left, right = np.zeros((3, len(group)), np.int32)
+    # A run of PASSAGE_WORDS words through the anchor holds all of the nearest words on one of its sides.
+    near = (PASSAGE_WORDS - ANCHOR_WORDS) // 2
+    before_anchor = surrounding_hashes(around[:, AROUND - near:AROUND], _WEIGHTS[:near])
+    behind_anchor = surrounding_hashes(around[:, AROUND + ANCHOR_WORDS:][:, :near], _WEIGHTS[:near])
     for lag in count(1):
         first = np.flatnonzero(group[lag:] == group[:-lag])
         if not len(first):
             return link, agreeing, left, right
+        first = first[(before_anchor[first] == before_anchor[first + lag]) | (behind_anchor[first] == behind_anchor[first + lag])]
         for one, other in ((first, first + lag), (first + lag, first)):
             later = doc_ids[one] > doc_ids[other]
             for begin in range(0, int(later.sum()), _PAIRS_AT_ONCE):
