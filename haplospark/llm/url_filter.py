@@ -27,7 +27,8 @@ class UrlRule:
 
     ``text`` is a host and the start of a path, like ``example.com/en/``, which
     fits that host and all its subdomains; or, with ``anywhere``, words that
-    stand next to each other in the host or path, like ``casino-win``.
+    stand next to each other in the host or path, like ``casino-win``, in upper
+    or lower case.
     """
 
     verdict: str
@@ -35,12 +36,12 @@ class UrlRule:
     anywhere: bool = False
 
     def expression(self) -> re.Pattern[str]:
-        literal = re.escape(self.text)
+        literal = re.escape(self.text.lower() if self.anywhere else self.text)
         return re.compile(rf"(?:.*[./_-])?{literal}(?:[./_-]|$)" if self.anywhere else rf"(?:[^/]*\.)?{literal}", re.S)
 
     def tokens(self) -> list[str]:
         """Words that any matching URL has whole; a path may go on after its last word."""
-        words = _TOKEN.findall(self.text)
+        words = _TOKEN.findall(self.text.lower() if self.anywhere else self.text)
         return words if self.anywhere or self.text[-1:] in "./?#=&:_-" else words[:-1]
 
 
@@ -64,9 +65,10 @@ class RuleIndex:
 
     def best(self, address: str) -> UrlRule | None:
         """The fitting rule that comes first: hosts before words anywhere, then the longest text."""
-        tokens = set(_TOKEN.findall(address)) & self.by_token.keys()
-        fitting = [rule for token in tokens for rule, pattern in self.by_token[token] if pattern.match(address)]
-        fitting += [rule for rule, pattern in self.always if pattern.match(address)]
+        lowered = address.lower()
+        tokens = {*_TOKEN.findall(address), *_TOKEN.findall(lowered)} & self.by_token.keys()
+        tried = [*self.always, *(entry for token in tokens for entry in self.by_token[token])]
+        fitting = [rule for rule, pattern in tried if pattern.match(lowered if rule.anywhere else address)]
         return max(fitting, key=lambda r: (not r.anywhere, len(r.text), r.text, r.verdict), default=None)
 
 
@@ -75,7 +77,9 @@ def token_frequencies(addresses: DataFrame, rules: Iterable[UrlRule]) -> dict[st
     wanted = sorted({token for rule in rules for token in rule.tokens()})
     if not wanted:
         return {}
-    tokens = F.array_intersect(F.split(F.concat_ws("", "host", "path"), _TOKEN_SQL), F.array(*map(F.lit, wanted)))
+    address = F.concat_ws("", "host", "path")
+    held = F.array_union(F.split(address, _TOKEN_SQL), F.split(F.lower(address), _TOKEN_SQL))
+    tokens = F.array_intersect(held, F.array(*map(F.lit, wanted)))
     return {r.token: r["count"] for r in addresses.select(F.explode(tokens).alias("token")).groupBy("token").count().collect()}
 
 

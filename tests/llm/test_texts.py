@@ -116,6 +116,7 @@ def test_url_rules_find_the_longest_fit(spark):
         "http://a.Example.com/en/1?q": ("example.com/en/", "block"), "https://www.example.com/en/": ("www.example.com/en/", "allow"),
         "http://notexample.com/en/": ("com/", "allow"), "http://example.com": (None, "allow"), "x.com/": (None, "allow"),
         "http://m.casino-win.net/": (None, "block"), "http://casino-winner.net/": (None, "allow"),
+        "http://b.net/Casino-WIN/1": (None, "block"), "http://example.com/EN/": ("com/", "allow"),
         "http://a.org/prefix": ("org/pre", "block"), None: (None, "allow"), "": (None, "allow")}
     pages = spark.createDataFrame(list(enumerate(expected)), "page_id long, url string")
     found = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules).collect()}
