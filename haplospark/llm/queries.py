@@ -15,9 +15,12 @@ from haplospark.llm import (
     digest_index,
     line_dedup,
     near_dedup,
+    orchard_clusters,
     quality_classifier,
     substring_dedup,
+    suffix_dedup,
     url_filter,
+    vector_codes,
 )
 from haplospark.session import stage
 from haplospark.sources.tables import read_table
@@ -96,3 +99,20 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that documents share with others, where they would be removed."""
     return substring_dedup.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def vector_codes_and_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, with the error of each and of its label."""
+    return vector_codes.with_label_error(*vector_codes.encode_vectors(read_table(spark, data_dir, "embeddings")))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, its distance to the centroid, and how tight the clusters are."""
+    return orchard_clusters.with_inertia(*orchard_clusters.cluster_vectors(read_table(spark, data_dir, "embeddings")))
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to documents with smaller ids, and the digest of the rest."""
+    found = suffix_dedup.without_repeated_strings(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
