@@ -124,7 +124,7 @@ def shared_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndar
 def repeated_windows(text: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
     """Start positions whose next ``length`` bytes also start at a position with a smaller ``owner``.
 
-    No string with a SEPARATOR counts.
+    ``text`` ends with a SEPARATOR, and no string with a SEPARATOR counts.
     """
     order = suffix_order(text, length)
     border = shared_prefixes(text, order, length)

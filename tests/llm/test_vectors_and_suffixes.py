@@ -140,6 +140,7 @@ def test_repeated_strings_in_very_long_texts(spark, monkeypatch):
 
 def test_suffix_order_of_blocks_beyond_the_packed_size(monkeypatch):
     text = np.random.default_rng(1).integers(97, 99, 3000).astype(np.uint8)
+    text[999::1000] = suffix_dedup.SEPARATOR
     small = suffix_dedup.repeated_windows(text, np.arange(3000) // 100, 9)
     monkeypatch.setattr(suffix_dedup, "POSITION_BITS", 4)
     assert np.array_equal(small, suffix_dedup.repeated_windows(text, np.arange(3000) // 100, 9))
