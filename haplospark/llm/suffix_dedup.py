@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -347,6 +348,7 @@ def shared_keys(texts: DataFrame, length: int, buckets: int, frequent: int) -> D
 # A piece on its way: which of the message's texts it is from, where it starts there,
 # its windows and tag; ``taken`` if a smaller id has the same piece, which then goes without its text.
 _PIECE = np.dtype([("text", "<i4"), ("start", "<i4"), ("windows", "<i2"), ("taken", "?"), ("tag", "<u4")])
+_COMPRESSOR = zstandard.ZstdCompressor(level=1)
 
 
 def _strings(data: bytes | np.ndarray, size: np.ndarray) -> pa.LargeBinaryArray:
@@ -404,7 +406,8 @@ def _packed(part: Slice, pieces: Pieces, tag: np.ndarray, names: np.ndarray, len
     for i, j in zip(starts, [*starts[1:], len(tag)], strict=True):
         used, record["text"][i:j] = np.unique(row[i:j], return_inverse=True)
         kept = strings[i:j].filter(pa.array(first[i:j]))
-        out.append((bucket[i], record[i:j].tobytes(), names[used].tobytes(), b"".join(kept.to_pylist())))
+        data = _COMPRESSOR.compress(b"".join(kept.to_pylist()))
+        out.append((bucket[i], record[i:j].tobytes(), names[used].tobytes(), data))
     if out:
         columns = list(zip(*out, strict=True))
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
@@ -483,7 +486,7 @@ def repeated_spans(texts: DataFrame, length: int, buckets: int, frequent: np.nda
             for record, holders, text in zip(*(batch.column(c).to_pylist() for c in ("pieces", "texts", "data")), strict=True):
                 records.append(np.frombuffer(record, _PIECE))
                 names.append(np.frombuffer(holders, np.int64).reshape(-1, 2)[records[-1]["text"]])
-                data.append(text)
+                data.append(zstandard.decompress(text))
         record, names, data = np.concatenate(records), np.concatenate(names), b"".join(data)
         at = record["start"].astype(np.int64)
         size = record["windows"].astype(np.int64) + length - 1
@@ -548,8 +551,9 @@ def without_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     keys = stage(shared_keys(judged, min_bytes, buckets, int(max(FREQUENT_PIECES, FREQUENT_SHARE * pieces))))
     listed = keys.filter("text_key IS NULL").first()
     frequent = np.unique(np.frombuffer(b"".join(listed.tags), np.uint32)) if listed else np.zeros(0, np.uint32)
-    keys = broadcast_if_under(keys.filter("text_key IS NOT NULL"))
-    spans = stage(repeated_spans(judged.join(keys, ["doc_id", "text_key"]), min_bytes, buckets, frequent))
+    # The lists of keys grow with the texts, so this join shuffles both at every size.
+    keyed = judged.join(keys.filter("text_key IS NOT NULL").hint("merge"), ["doc_id", "text_key"])
+    spans = stage(repeated_spans(keyed, min_bytes, buckets, frequent))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
