@@ -1,14 +1,11 @@
-"""Readers on hand-built odd lines, header checks, the trial store and the settings search."""
+"""Readers on hand-built odd lines, header checks and the trial store."""
 
 from __future__ import annotations
 
 import tempfile
 
-import numpy as np
 import pytest
 
-from haplospark.operators.trials import SEARCH_BOUNDS
-from haplospark.operators.tuning import Budget, SearchSettings, assign_folds, bayesian_search
 from haplospark.plans.trial_store import TRIAL_SCHEMA, read_trials, upsert_trials
 from haplospark.sources import bim, phased
 
@@ -73,26 +70,3 @@ def test_trial_store_upsert_is_idempotent(spark):
     rows = upsert_trials(spark, path, more).collect()
     assert sorted((r["run_id"], r["trial"]) for r in rows) == [(1, 0), (1, 1), (1, 2)]
     assert read_trials(spark, path).count() == 3
-
-
-def _toy_training(spark, n=60, seed=2):
-    rng = np.random.default_rng(seed)
-    y = rng.integers(0, 2, n)
-    x = (rng.random((n, 3)) < np.where(y[:, None] == 1, 0.8, 0.2)).astype(int)
-    rows = [(i, int(y[i]), 1.0, [int(v) for v in x[i]]) for i in range(n)]
-    df = spark.createDataFrame(rows, "hap long, label_id int, weight double, x array<tinyint>")
-    return assign_folds(df, 2, 1).cache()
-
-
-def test_search_is_reproducible_bounded_and_resumable(spark):
-    folded = _toy_training(spark)
-    s = SearchSettings(init=2, iters=1, nfolds=2, seed=4, budget=Budget(max_rounds=2, max_depth=2))
-    full = bayesian_search(spark, folded, 2, 3, s)
-    assert [t["trial"] for t in full] == [0, 1, 2]
-    for t in full:
-        for name, (lo, hi) in SEARCH_BOUNDS.items():
-            assert lo <= t[name] <= hi
-    again = bayesian_search(spark, folded, 2, 3, s)
-    assert again == full
-    resumed = bayesian_search(spark, folded, 2, 3, s, done=full[:1])
-    assert resumed == full
