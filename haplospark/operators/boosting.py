@@ -10,12 +10,12 @@ one tree per class, level by level (Friedman 2001; Chen and Guestrin 2016):
   go to the side with the larger gain, or to the side with more weight when
   the node saw none.
 
-A search or a training run over all genes means many models on few rows: a
-panel has thousands of haplotypes however many markers and target samples there
+A search or a training run over all genes means many models on few rows: most
+panels have thousands of haplotypes however many markers and target samples there
 are.  So Spark spreads the models, one task for each :class:`Fit`, and a task
-runs all rounds of its model.  What a task holds is bounded: a gene with more
-than ``max_rows`` labelled haplotypes is fitted on a sample of about that many,
-chosen by a hash of the haplotype.  Prediction has no such bound.
+runs all rounds of its model.  What a task holds is bounded: with more than
+``max_rows`` labelled haplotypes the rows stay spread over the cluster, and
+``partitioned_boosting`` grows the same trees from gradient sums.
 
 Row and column samples come from hashes of (seed, round, hap) and (seed, round,
 class), so they do not depend on partitioning.
@@ -38,9 +38,9 @@ from haplospark.session import stage
 
 EPS_HESS = 1e-16
 GAIN_DIGITS = 10
-# Labelled haplotypes that one model is fitted on, at most (about).  With 2,000
-# SNPs the task's indicator matrices then take 640 MB.
-MAX_TRAINING_ROWS = 20_000
+# Labelled haplotypes that one task holds at most.  With 2,000 SNPs its indicator
+# matrices then take 640 MB.
+MAX_TASK_ROWS = 20_000
 # Cells of one dense work matrix: 4M float64 cells, 32 MB.
 CHUNK_CELLS = 1 << 22
 ALL_ROWS = -1
@@ -230,7 +230,7 @@ def boost(features: Indicators, y: np.ndarray, w: np.ndarray, hap: np.ndarray, f
         yield rnd, float((miss * judged).sum() / judged.sum()) if judged.any() else math.nan, nodes
 
 
-def _matrix(xs: pa.ChunkedArray | pa.Array, n: int) -> np.ndarray:
+def feature_vectors(xs: pa.ChunkedArray | pa.Array, n: int) -> np.ndarray:
     """Feature vectors as one int8 matrix, -1 where missing."""
     flat = (xs.combine_chunks() if isinstance(xs, pa.ChunkedArray) else xs).flatten()
     return flat.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int8).reshape(n, len(flat) // max(n, 1))
@@ -242,33 +242,36 @@ def out_of_patience(curve: list[float], patience: int | None) -> bool:
 
 
 def fit_trees(rows: DataFrame, fits: list[Fit], weighted: bool = False, with_trees: bool = True,
-              max_rows: int = MAX_TRAINING_ROWS, together: int = 1, patience: int | None = None) -> DataFrame:
-    """Run every fit in a task of its own; returns the staged node table (``TREE_SCHEMA``).
+              max_rows: int = MAX_TASK_ROWS, together: int = 1, patience: int | None = None) -> DataFrame:
+    """Run every fit; returns the staged node table (``TREE_SCHEMA``).
 
     With ``together`` above 1, that many consecutive fits (one trial's folds, alike
-    but for the fold) share a task and take their rounds side by side; all stop
-    once their mean loss has not fallen for ``patience`` rounds.
+    but for the fold) take their rounds side by side; all stop once their mean loss
+    has not fallen for ``patience`` rounds.
 
     ``fit`` numbers the fits in the given order.  ``weighted`` uses the rows'
     class weights.  Without ``with_trees`` only the roots come back, which carry
-    the losses.  Genes with more than ``max_rows`` rows are sampled.
+    the losses.  Fits of genes with at most ``max_rows`` rows run in a task each (or
+    one for those taken together), the others over partitioned rows.
     """
+    from haplospark.operators.partitioned_boosting import fit_partitioned  # builds on this module
+
     spark = rows.sparkSession
-    sizes = {r["gene"]: r["n"] for r in rows.groupBy("gene").agg(F.count(F.lit(1)).alias("n")).collect()}
-    plan = spark.createDataFrame([(f.gene, i, max_rows / max(sizes.get(f.gene, 0), 1))
-                                  for i, f in enumerate(fits[::together])],
-                                 "gene string, task int, share double")
-    draw = F.pmod(F.xxhash64("hap"), F.lit(1 << 30)) / float(1 << 30)
     weight = F.col("weight") if weighted else F.lit(1.0)
-    given = (rows.join(F.broadcast(plan), "gene").filter(draw < F.col("share"))
-             .select("task", "hap", "label_id", weight.cast("double").alias("weight"), "fold", "x"))
+    rows = rows.withColumn("weight", weight.cast("double"))
+    sizes = {r["gene"]: r["n"] for r in rows.groupBy("gene").agg(F.count(F.lit(1)).alias("n")).collect()}
+    large = {i: f for i, f in enumerate(fits) if sizes.get(f.gene, 0) > max_rows}
+    tables = fit_partitioned(rows, large, with_trees, together, patience) if large else []
+    plan = spark.createDataFrame([(f.gene, i) for i, f in enumerate(fits[::together]) if i * together not in large],
+                                 "gene string, task int")
+    given = rows.join(F.broadcast(plan), "gene").select("task", "hap", "label_id", "weight", "fold", "x")
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("hap")
         first = table["task"][0].as_py() * together
         members = fits[first:first + together]
         hap, y, w, fold = (table[c].to_numpy() for c in ("hap", "label_id", "weight", "fold"))
-        features = Indicators(_matrix(table["x"], len(hap)))
+        features = Indicators(feature_vectors(table["x"], len(hap)))
         parts, curve = [], []
         for results in zip(*(boost(features, y, w, hap, fold, fit) for fit in members)):
             for i, (rnd, loss, nodes) in enumerate(results):
@@ -285,8 +288,11 @@ def fit_trees(rows: DataFrame, fits: list[Fit], weighted: bool = False, with_tre
         return pa.table([genes, *arrays], names=TREE_COLUMNS)
 
     # one partition for each task, which adaptive execution leaves as they are
-    return stage(given.repartitionById(max(len(fits) // together, 1), F.col("task"))
-                 .groupBy("task").applyInArrow(run, TREE_SCHEMA))
+    out = stage(given.repartitionById(max(len(fits) // together, 1), F.col("task"))
+                .groupBy("task").applyInArrow(run, TREE_SCHEMA))
+    for table in tables:
+        out = out.unionByName(table)
+    return out
 
 
 TREE_COLUMNS = [c.split()[0] for c in TREE_SCHEMA.split(", ")]
@@ -314,22 +320,26 @@ class BoostedModel:
         return BoostedModel(n_classes, starts[:, None] + np.arange(n_classes), feature.astype(np.int64),
                             left + shift, right + shift, missing_left.astype(bool), value)
 
+    def leaves(self, X: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        """The leaf that each row of ``X`` (int8, -1 for missing) reaches in each tree of ``roots``."""
+        node = np.tile(roots.ravel(), (len(X), 1))
+        row, tree = np.nonzero(self.feature[node] >= 0)
+        while len(row):
+            at = node[row, tree]
+            x = X[row, self.feature[at]]
+            at = np.where(np.where(x < 0, self.missing_left[at], x == 0), self.left[at], self.right[at])
+            node[row, tree] = at
+            inner = self.feature[at] >= 0
+            row, tree = row[inner], tree[inner]
+        return node
+
     def margins(self, X: np.ndarray) -> np.ndarray:
-        """Summed leaf values per row and class; ``X`` is int8 with -1 for missing."""
+        """Summed leaf values per row and class."""
         out = np.zeros((len(X), self.n_classes))
         rounds = max(1, CHUNK_CELLS // max(len(X) * self.n_classes, 1))
         for start in range(0, len(self.roots), rounds):
             roots = self.roots[start:start + rounds]
-            node = np.tile(roots.ravel(), (len(X), 1))
-            row, tree = np.nonzero(self.feature[node] >= 0)
-            while len(row):
-                at = node[row, tree]
-                x = X[row, self.feature[at]]
-                at = np.where(np.where(x < 0, self.missing_left[at], x == 0), self.left[at], self.right[at])
-                node[row, tree] = at
-                inner = self.feature[at] >= 0
-                row, tree = row[inner], tree[inner]
-            out += self.value[node].reshape(len(X), len(roots), self.n_classes).sum(axis=1)
+            out += self.value[self.leaves(X, roots)].reshape(len(X), len(roots), self.n_classes).sum(axis=1)
         return out
 
 
@@ -365,7 +375,7 @@ def predict_fn(models, key_col: str):
             offsets = np.cumsum(offsets)
             flat = np.zeros(offsets[-1])
             for model, idx in groups:
-                X = _matrix(batch.column("x").take(pa.array(idx)), len(idx))
+                X = feature_vectors(batch.column("x").take(pa.array(idx)), len(idx))
                 flat[offsets[idx][:, None] + np.arange(model.n_classes)] = softmax(model.margins(X))
             probs = pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(flat)).cast(pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([*batch.columns, probs], names=batch.schema.names + ["probs"])

@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haplospark.operators.boosting import BoosterParams, Fit, fit_trees
+from haplospark.operators.boosting import MAX_TASK_ROWS, BoosterParams, Fit, fit_trees
 from haplospark.operators.trials import PARAM_COLUMNS, SEARCH_BOUNDS
 from haplospark.session import stage
 
@@ -91,10 +91,16 @@ class CVScore:
 
 
 def cross_validate_many(folded: DataFrame, gene: str, trials: list[dict], nfolds: int, n_classes: int,
-                        seed: int = 1, weighted: bool = False, patience: int = PATIENCE) -> list[CVScore]:
-    """Score several trials at once; ``folded`` holds the gene's training rows with their ``fold``."""
+                        seed: int = 1, weighted: bool = False, patience: int = PATIENCE,
+                        max_rows: int = MAX_TASK_ROWS) -> list[CVScore]:
+    """Score several trials at once; ``folded`` holds the gene's training rows with their ``fold``.
+
+    Losses cover every held-out row, also of genes with more than ``max_rows`` rows,
+    whose models are fitted over partitioned rows.
+    """
     fits = [Fit(gene, n_classes, cv_params(t, seed), fold) for t in trials for fold in range(nfolds)]
-    losses = (fit_trees(folded, fits, weighted, with_trees=False, together=nfolds, patience=patience)
+    losses = (fit_trees(folded, fits, weighted, with_trees=False, max_rows=max_rows, together=nfolds,
+                        patience=patience)
               .filter((F.col("node") == 0) & ~F.isnan("loss"))
               .groupBy(F.floor(F.col("fit") / nfolds).alias("trial"), "round").agg(F.avg("loss").alias("loss"))
               .orderBy("trial", "round").collect())

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from haplospark.operators import partitioned_boosting
 from haplospark.operators.boosting import (BoosterParams, Fit, fit, fit_trees, fitted_models, out_of_patience, predict_probabilities,
                                            softmax)
 from haplospark.operators.tuning import (SearchSettings, assign_folds, bayesian_search, cross_validate_many, cv_params,
@@ -252,15 +253,43 @@ def test_histograms_in_blocks_give_the_same_trees(spark):
     assert np.allclose(whole, blocks, atol=1e-12)
 
 
-def test_large_training_tables_are_sampled(spark):
-    X, y, w = make_data(seed=51, n=600)
-    p = BoosterParams(max_depth=0, rounds=1, eta=1.0)
-    root = fit_trees(keyed(to_df(spark, X, y, w)), [Fit("g", 3, p)], max_rows=200).filter("node = 0").first()
-    # with p = 1/3 the root's value is -(n/3 - n_0) / (4n/9 + 1): it follows from the sampled rows alone
-    full = fit_trees(keyed(to_df(spark, X, y, w)), [Fit("g", 3, p)]).filter("node = 0").first()
-    n, n0 = 600, int((y == 0).sum())
-    assert abs(full["value"] + (n / 3 - n0) / (4 * n / 9 + 1)) < 1e-9
-    assert root["value"] != full["value"]
+def node_rows(trees):
+    """The node table in order, with its numbers rounded: sums of parts differ in their last digits."""
+    return [tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+            for r in trees.orderBy("fit", "round", "node").collect()]
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_partitioned_rows_give_the_same_trees(spark, monkeypatch, weighted):
+    """Two genes, folds, samples of rows and columns, several blocks of features and stored margins."""
+    monkeypatch.setattr(partitioned_boosting, "BLOCK_FEATURES", 4)
+    monkeypatch.setattr(partitioned_boosting, "STORED_ROUNDS", 2)
+    tables = [keyed(to_df(spark, *make_data(seed=51 + i, n=150, k=2 + i)), f"g{i}") for i in range(2)]
+    rows = tables[0].union(tables[1]).withColumn("fold", (F.col("hap") % 3).cast("int")).repartition(4)
+    p = BoosterParams(max_depth=3, rounds=3, subsample=0.8, colsample_bytree=0.7, max_delta_step=0.6, seed=9)
+    fits = [Fit("g0", 2, p), Fit("g1", 3, p, 0), Fit("g1", 3, p, 1)]
+    whole = node_rows(fit_trees(rows, fits, weighted))
+    assert node_rows(fit_trees(rows, fits, weighted, max_rows=100)) == whole
+    assert len({r[3] for r in whole}) == 3 and any(r[6] >= 4 for r in whole)
+
+
+def test_partitioned_trees_equal_brute_force(spark):
+    X, y, w = make_data(seed=52)
+    p = BoosterParams(max_depth=3, rounds=2, eta=0.4)
+    trees = fit_trees(keyed(to_df(spark, X, y, w)), [Fit("g", 3, p)], max_rows=10)
+    expected = brute_force_fit(X, y, np.ones_like(w), 3, p)
+    assert np.allclose(fitted_models(trees, {"g": 3})["g"].margins(X), expected, atol=1e-9)
+
+
+def test_held_out_loss_covers_all_rows_of_a_large_table(spark):
+    X, y, w = make_data(seed=53, n=240)
+    trial = {"max_depth": 2, "min_child_weight": 1, "subsample": 1, "eta": 0.9, "gamma": 0, "colsample_bytree": 1,
+             "max_delta_step": 0, "n_estimators": 14}
+    df = assign_folds(keyed(to_df(spark, X, y, w)).drop("fold"), 2, 1).cache()
+    small = cross_validate_many(df, "g", [trial], 2, 3, patience=3)[0]
+    large = cross_validate_many(df, "g", [trial], 2, 3, patience=3, max_rows=50)[0]
+    assert large.best_round == small.best_round and len(small.curve) < 14
+    assert np.allclose(large.curve, small.curve, atol=1e-9)
 
 
 def test_early_stopping_ends_the_curve():
