@@ -9,8 +9,10 @@
   lowest one.
 * Search: the first trials are seeded uniform draws inside the bounds; the
   rest maximise an upper confidence bound of a Gaussian process (Matérn 5/2)
-  fitted to the scores so far (Snoek, Larochelle and Adams 2012).  Only the
-  at most a few dozen (settings, score) pairs live on the driver.
+  fitted to the scores so far (Snoek, Larochelle and Adams 2012).  Several are
+  proposed at a time, so that the cluster works on all of them at once; each
+  takes the trials proposed just before it as if they had scored the average.
+  Only the at most a few dozen (settings, score) pairs live on the driver.
 """
 
 from __future__ import annotations
@@ -153,15 +155,32 @@ def propose_trial(history: list[dict], bounds: dict, seed: int, trial: int,
         alpha = np.linalg.solve(L.T, np.linalg.solve(L, yn))
         C = _normalise(cand, bounds)
         Ks = _matern52(C, X, length)
-        mu = Ks @ alpha
-        v = np.linalg.solve(L, Ks.T)
+        # einsum keeps away from threaded linear algebra, which can hang once this process has started a JVM.
+        mu = np.einsum("ij,j->i", Ks, alpha)
+        v = np.einsum("ij,kj->ik", np.linalg.inv(L), Ks)
         var = np.maximum(1.0 - (v ** 2).sum(0), 1e-12)
         pick = cand[int(np.argmax(mu + kappa * np.sqrt(var)))]
     return {c: float(x) for c, x in zip(PARAM_COLUMNS, pick)}
 
 
+def propose_trials(history: list[dict], bounds: dict, seed: int, first: int, n: int) -> list[dict]:
+    """Settings of trials ``first`` to ``first + n - 1``, from the scores in ``history`` alone.
+
+    Trials that are still without a score count with the average one, which keeps
+    the next proposal away from them.
+    """
+    scores = [h["target"] for h in history if h.get("target") is not None and not math.isnan(h["target"])]
+    provisional = float(np.mean(scores)) if scores else None
+    proposed: list[dict] = []
+    for trial in range(first, first + n):
+        d = propose_trial(history + proposed, bounds, seed, trial)
+        proposed.append(d | {"trial": trial, "target": provisional})
+    return proposed
+
+
 @dataclass
 class SearchSettings:
+    """``at_once`` guided trials are proposed together and scored in one job."""
     init: int = 15
     iters: int = 15
     nfolds: int = 5
@@ -169,6 +188,7 @@ class SearchSettings:
     weighted: bool = False
     bounds: dict | None = None
     patience: int = PATIENCE
+    at_once: int = 5
 
 
 def bayesian_search(folded: DataFrame, gene: str, n_classes: int, settings: SearchSettings | None = None,
@@ -205,11 +225,11 @@ def bayesian_search(folded: DataFrame, gene: str, n_classes: int, settings: Sear
             batch.append(d)
         for row in score(batch):
             have[row["trial"]] = row
-    for t in range(s.init, total):
-        if t in have:
-            continue
-        prior = [have[i] for i in sorted(have) if i < t]
-        d = propose_trial(prior, bounds, s.seed, t)
-        d["trial"] = t
-        have[t] = score([d])[0]
+    for first in range(s.init, total, s.at_once):
+        # Proposed from earlier batches only, so a stopped batch is proposed alike when it is resumed.
+        prior = [have[i] for i in sorted(have) if i < first]
+        batch = propose_trials(prior, bounds, s.seed, first, min(s.at_once, total - first))
+        missing = [d for d in batch if d["trial"] not in have]
+        for row in score(missing) if missing else []:
+            have[row["trial"]] = row
     return [have[t] for t in sorted(have)]

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from haplospark.operators import partitioned_boosting
 from haplospark.operators.boosting import (BoosterParams, Fit, fit, fit_trees, fitted_models, out_of_patience, predict_probabilities,
                                            softmax)
+from haplospark.operators.trials import SEARCH_BOUNDS
 from haplospark.operators.tuning import (SearchSettings, assign_folds, bayesian_search, cross_validate_many, cv_params,
-                                         refit_params)
+                                         propose_trial, propose_trials, random_trials, refit_params)
 from haplospark.plans.models import hard_calls
 
 SCHEMA = "hap long, label_id int, weight double, x array<tinyint>"
@@ -312,11 +313,23 @@ def test_cross_validation_stops_on_labels_that_no_feature_explains(spark):
 def test_resumed_search_ends_like_an_uninterrupted_one(spark):
     X, y, w = make_data(seed=71, n=90)
     df = assign_folds(keyed(to_df(spark, X, y, w)).drop("fold"), 3, 1).cache()
-    settings = SearchSettings(init=2, iters=2, nfolds=3)
+    bounds = SEARCH_BOUNDS | {"max_depth": (1.0, 3.0), "n_estimators": (2.0, 5.0)}
+    settings = SearchSettings(init=2, iters=5, nfolds=3, at_once=2, bounds=bounds)
     whole = bayesian_search(df, "g", 3, settings)
     added = []
-    assert bayesian_search(df, "g", 3, settings, done=[whole[0], whole[2]], on_trial=added.extend) == whole
-    assert [t["trial"] for t in added] == [1, 3]
+    assert bayesian_search(df, "g", 3, settings, done=[whole[0], whole[2], whole[5]], on_trial=added.extend) == whole
+    assert [t["trial"] for t in added] == [1, 3, 4, 6]
+
+
+def test_trials_proposed_together_keep_apart():
+    bounds = {c: (0.0, 1.0) for c in SEARCH_BOUNDS}
+    history = [t | {"trial": i, "target": -sum((v - 0.5) ** 2 for v in t.values())}
+               for i, t in enumerate(random_trials(12, bounds, 3))]
+    batch = propose_trials(history, bounds, 3, 12, 4)
+    assert [t["trial"] for t in batch] == [12, 13, 14, 15]
+    assert batch[0].items() >= propose_trial(history, bounds, 3, 12).items()
+    points = np.array([[t[c] for c in SEARCH_BOUNDS] for t in batch])
+    assert min(np.linalg.norm(a - b) for i, a in enumerate(points) for b in points[:i]) > 0.2
 
 
 def test_global_rank_matches_a_sort_across_partitions(spark):
