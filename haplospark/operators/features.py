@@ -5,10 +5,8 @@ haplotypes.  Its REF and ALT come from the marker id (fields 3 and 4), never
 from the variant list's a1/a2; a token equal to REF encodes 0, ALT 1, and
 anything else (missing '0', '?', other letters, or a short line) is NULL.
 
-Matrices are built from long ``(gene, hap, feature_idx, value)`` rows, one
-per feature and haplotype, and gathered per haplotype; each group holds one
-value per feature, so group size is bounded by the window's SNP count, never
-by the cohort.
+Matrices are turned from marker lines to haplotype rows in tiles
+(``operators.tiles``).
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haplospark.functions.columns import encode_token, id_field, is_four_field_id
+from haplospark.operators.tiles import haplotype_vectors
 from haplospark.session import broadcast_if_small
 from haplospark.sources.phased import marker_lines, of_chromosome, panel_haplotypes, with_tokens
 
@@ -74,41 +73,16 @@ def feature_counts(features: DataFrame) -> DataFrame:
     return features.groupBy("gene").agg(F.count(F.lit(1)).cast("int").alias("n_features"))
 
 
-def padded_tokens(tokens: str, width: int) -> F.Column:
-    """Exactly ``width`` tokens: a short (or absent) token list is padded with NULL."""
-    fill = F.array_repeat(F.lit(None).cast("string"), width)
-    return F.slice(F.concat(F.coalesce(F.col(tokens), F.array().cast("array<string>")), fill), 1, width)
-
-
-def encoded_feature_calls(lines_with_tokens: DataFrame, features: DataFrame, width: int) -> DataFrame:
-    """``gene, hap, feature_idx, value``: one row per feature and haplotype ``0..width-1``.
-
-    ``lines_with_tokens`` has ``gene, marker, tokens``.  A feature without a
-    line, and a haplotype beyond the end of a short line, get a NULL value, so
-    every haplotype has exactly one row per feature.
-    """
-    f = features.select("gene", "marker", "feature_idx", "ref", "alt")
-    joined = f.join(lines_with_tokens.select("gene", "marker", "tokens"), ["gene", "marker"], "left")
-    toks = joined.select("gene", "feature_idx", "ref", "alt",
-                         F.posexplode(padded_tokens("tokens", width)).alias("hap", "token"))
-    return toks.select("gene", F.col("hap").cast("long").alias("hap"), "feature_idx",
-                       encode_token("token", "ref", "alt").alias("value"))
-
-
-def dense_vectors(values: DataFrame, keys: list[str]) -> DataFrame:
-    """Gather complete ``feature_idx, value`` rows into ``x``, ordered by feature, per key.
-
-    Each key holds one row per feature, so sorting the gathered pairs by index
-    and keeping the values gives the vector (n log n per key).
-    """
-    pairs = F.array_sort(F.collect_list(F.struct("feature_idx", "value")))
-    return values.groupBy(*keys).agg(F.transform(pairs, lambda p: p["value"]).alias("_x"))
+def feature_lines(heads: DataFrame, features: DataFrame, chrom: str = "6") -> DataFrame:
+    """Each feature with its marker's first line (``body``), NULL where there is none."""
+    lines = first_marker_lines(heads, features.select("gene", "marker"), chrom).select("gene", "marker", "body")
+    return features.select("gene", "marker", "feature_idx", "ref", "alt").join(lines, ["gene", "marker"], "left")
 
 
 def _vector(n_features: str = "n_features") -> F.Column:
     """The gathered vector, or all NULL for a haplotype that got none."""
     empty = F.expr(f"array_repeat(CAST(NULL AS TINYINT), {n_features})")
-    return F.coalesce(F.col("_x").cast("array<tinyint>"), empty)
+    return F.coalesce(F.col("_x"), empty)
 
 
 def panel_width(heads: DataFrame, chrom: str = "6") -> int:
@@ -122,14 +96,8 @@ def panel_feature_matrix(heads: DataFrame, features: DataFrame, labels: DataFram
     """One row per kept haplotype: ``gene, hap, allele, label_id, weight, x``.
 
     ``labels`` has ``gene, hap, allele, label_id`` (and optionally ``weight``).
-    The transpose from marker lines to haplotype rows is the one shuffle; the
-    kept-haplotype filter runs before it against a broadcast table when a row
-    count bounds that table.
     """
-    lines = with_tokens(first_marker_lines(heads, features.select("gene", "marker"), chrom))
-    values = encoded_feature_calls(lines, features, panel_width(heads, chrom))
-    values = values.join(broadcast_if_small(labels.select("gene", "hap")), ["gene", "hap"], "left_semi")
-    vec = dense_vectors(values, ["gene", "hap"])
+    vec = haplotype_vectors(feature_lines(heads, features, chrom), panel_width(heads, chrom)).withColumnRenamed("x", "_x")
     lab_cols = ["gene", "hap", "allele", "label_id"] + (["weight"] if "weight" in labels.columns else [])
     out = (labels.select(*lab_cols)
            .join(vec, ["gene", "hap"], "left")
@@ -147,9 +115,8 @@ def target_feature_matrix(target_heads: DataFrame, target_haps: DataFrame, featu
     is the file's haplotype count; by default ``target_haps`` holds all of them.
     Columns: ``gene, hap, sample_id, chromosome, x``.
     """
-    lines = with_tokens(first_marker_lines(target_heads, features.select("gene", "marker"), chrom))
     width = target_haps.count() if width is None else width
-    vec = dense_vectors(encoded_feature_calls(lines, features, width), ["gene", "hap"])
+    vec = haplotype_vectors(feature_lines(target_heads, features, chrom), width).withColumnRenamed("x", "_x")
     # Every haplotype of the chromosome file gets one row per gene modelled on
     # that chromosome: the per-gene counts (one row per gene) become literals.
     counts = sorted((r["gene"], r["n_features"]) for r in feature_counts(features).collect())
