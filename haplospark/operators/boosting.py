@@ -394,3 +394,39 @@ def predict_probabilities(rows: DataFrame, models_by_key: dict, key_col: str = "
     schema = StructType(rows.schema.fields + [StructField("probs", ArrayType(DoubleType()))])
     shared = rows.sparkSession.sparkContext.broadcast(models_by_key)
     return rows.mapInArrow(predict_fn(shared, key_col), schema)
+
+
+# Rows that are scored together with a copy of their model.
+SCORED_ROWS = 50_000
+
+
+def score_with_models(rows: DataFrame, trees: DataFrame, key: str = "gene") -> DataFrame:
+    """Adds ``probs array<double>`` from the model in ``trees`` (a node table) that has the row's ``key``.
+
+    Rows are dealt into groups of about SCORED_ROWS by a hash of ``hap``, and each
+    group meets its own model's nodes in a task.  So a task reads one model at a
+    time, however many there are, and none passes through the driver.  Rows without
+    a model are dropped.  ``rows`` is counted first; pass a staged or small table.
+    """
+    groups = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / SCORED_ROWS).cast("int").alias("_groups"))
+    # one row per model
+    groups = F.broadcast(stage(groups))
+    dealt = rows.join(groups, key).withColumn("_group", F.pmod(F.xxhash64("hap"), F.col("_groups")).cast("int"))
+    nodes = (trees.select(key, "class", "round", "node", "feature_idx", "left", "right", "missing_left", "value")
+             .join(groups, key).withColumn("_group", F.explode(F.sequence(F.lit(0), F.col("_groups") - 1))))
+    schema = StructType(rows.schema.fields + [StructField("probs", ArrayType(DoubleType()))])
+
+    def score(mine: pa.Table, model: pa.Table) -> pa.Table:
+        mine = mine.select(rows_columns)
+        if not len(model):
+            mine = mine.slice(0, 0)
+        probs = np.zeros((0, 1))
+        if len(mine):
+            booster = BoostedModel.from_nodes(model, pc.max(model["class"]).as_py() + 1)
+            probs = softmax(booster.margins(feature_vectors(mine["x"], len(mine))))
+        offsets = np.arange(len(mine) + 1) * probs.shape[1]
+        lists = pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(probs.ravel())).cast(pa.list_(pa.float64()))
+        return mine.append_column("probs", lists)
+
+    rows_columns = rows.columns
+    return (dealt.groupBy(key, "_group").cogroup(nodes.groupBy(key, "_group")).applyInArrow(score, schema))

@@ -2,9 +2,8 @@
 
 A stored model is a folder of Parquet tables: the tree nodes, the ordered
 feature list, the label vocabulary and the settings of every gene.  Training
-writes the node table as Spark computes it.  Applying models loads them on the
-driver and ships them with the prediction tasks: their size is bounded by the
-labelled rows they were fitted on, and target rows never shuffle for prediction.
+writes the node table as Spark computes it, and applying models joins it to the
+rows of each gene; only the vocabularies reach the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haplospark.operators import tuning
-from haplospark.operators.boosting import BoostedModel, BoosterParams, Fit, fit_trees, fitted_models, predict_probabilities
+from haplospark.operators.boosting import BoosterParams, Fit, fit_trees, score_with_models
 from haplospark.operators.features import panel_width, target_feature_matrix
 from haplospark.session import broadcast_if_small, stage
 from haplospark.sources.phased import panel_haplotypes, select_lines, target_haplotypes
@@ -28,7 +27,7 @@ log = logging.getLogger(__name__)
 @dataclass
 class GeneModels:
     """Models of several genes, ready to apply."""
-    models: dict[str, BoostedModel]
+    trees: DataFrame                # node table with ``gene``
     alleles: dict[str, list[str]]   # vocabulary in label-code order
     features: DataFrame             # gene, feature_idx, marker, ref, alt
 
@@ -69,9 +68,7 @@ def train_models(matrix: DataFrame, features: DataFrame, vocabulary: DataFrame,
 def load_models(spark: SparkSession, model_dir: str) -> GeneModels:
     """The models that :func:`train_models` stored."""
     alleles = vocabularies(spark.read.parquet(f"{model_dir}/vocabulary"))
-    trees = spark.read.parquet(f"{model_dir}/trees")
-    return GeneModels(fitted_models(trees, {g: len(a) for g, a in alleles.items()}), alleles,
-                      spark.read.parquet(f"{model_dir}/features"))
+    return GeneModels(spark.read.parquet(f"{model_dir}/trees"), alleles, spark.read.parquet(f"{model_dir}/features"))
 
 
 def hard_calls(probs: DataFrame, alleles: dict[str, list[str]]) -> DataFrame:
@@ -93,8 +90,8 @@ def impute(target_heads: DataFrame, genes: GeneModels, chrom: str = "6") -> Data
     ``gene, hap, sample_id, chromosome, x, probs, hard_call``.
     """
     lines = stage(select_lines(target_heads, genes.features.select("marker"), None, allele_prefix=None))
-    x = target_feature_matrix(lines, target_haplotypes(lines), genes.features, chrom)
-    return hard_calls(predict_probabilities(x, genes.models), genes.alleles)
+    x = stage(target_feature_matrix(lines, target_haplotypes(lines), genes.features, chrom))
+    return hard_calls(score_with_models(x, genes.trees), genes.alleles)
 
 
 def write_gene_results(calls: DataFrame, gene: str, alleles: list[str], out_dir: str) -> tuple[str, str]:
@@ -117,8 +114,7 @@ def held_out_calls(matrix: DataFrame, gene: str, alleles: list[str], params: Boo
     folded = stage(tuning.assign_folds(matrix.filter(F.col("gene") == gene), nfolds, seed))
     folds = range(nfolds)
     trees = fit_trees(folded, [Fit(gene, len(alleles), params, f) for f in folds])
-    models = fitted_models(trees, {f: len(alleles) for f in folds}, key="fold")
-    return hard_calls(predict_probabilities(folded, models, "fold"), {gene: alleles}) \
+    return hard_calls(score_with_models(folded, trees, "fold"), {gene: alleles}) \
         .select("gene", "hap", "allele", "probs", "hard_call")
 
 
@@ -153,14 +149,14 @@ def holdout_evaluation(ts, params: dict[str, BoosterParams], nfolds: int = 5, se
     rows = ts.matrix.withColumn("person", (F.col("hap") / 2).cast("long")).join(folds, "person")
     trees = fit_trees(rows, [Fit(g, n, params[g], 0) for g, n in classes.items()], weighted)
     alleles = {g: a for g, a in vocabularies(ts.vocabulary).items() if g in classes}
-    genes = GeneModels(fitted_models(trees, classes), alleles, ts.features.filter(F.col("gene").isin(*classes)))
+    genes = GeneModels(trees, alleles, ts.features.filter(F.col("gene").isin(*classes)))
 
     held = (kept.join(folds.filter(F.col("fold") == 0), "person")
             .select("gene", "hap", "person", F.col("allele").alias("true_allele")))
     ids = panel_haplotypes(ts.lines).select("hap", "sample_id")
     x = target_feature_matrix(ts.lines, ids.join(held.select("hap").distinct(), "hap"), genes.features,
                               width=panel_width(ts.lines))
-    probs = predict_probabilities(x.join(held, ["gene", "hap"]), genes.models)
+    probs = score_with_models(stage(x.join(held, ["gene", "hap"])), trees)
     calls = stage(hard_calls(probs, alleles).select("gene", "hap", "person", "true_allele", "hard_call", "probs"))
 
     per_person = calls.groupBy("gene", "person").agg(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from haplospark.functions.columns import two_field_label
 from haplospark.operators import tuning
-from haplospark.operators.boosting import predict_probabilities
+from haplospark.operators.boosting import score_with_models
 from haplospark.operators.trials import PARAM_COLUMNS, best_trials, dedupe_trials
 from haplospark.plans import models as pm
 from haplospark.plans.prepare import PrepareOptions, TrainingSet, prepare, read_training_set, write_training_set
@@ -126,7 +126,7 @@ def multiclass_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean -log p(true allele) of the fitted HLA_A model on its haplotypes, plain and class-weighted."""
     path = _trained(spark, data_dir, work_dir(spark, "models"), [GENE])
     matrix = read_training_set(spark, f"{path}/training")[0]
-    return log_loss_table(predict_probabilities(matrix, pm.load_models(spark, path).models))
+    return log_loss_table(score_with_models(matrix, pm.load_models(spark, path).trees))
 
 
 def log_loss_table(probs: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from haplospark.operators import partitioned_boosting
-from haplospark.operators.boosting import (BoosterParams, Fit, fit, fit_trees, fitted_models, out_of_patience, predict_probabilities,
+from haplospark.operators import boosting, partitioned_boosting
+from haplospark.operators.boosting import (BoosterParams, Fit, fit, fit_trees, fitted_models, out_of_patience, predict_probabilities, score_with_models,
                                            softmax)
 from haplospark.operators.trials import SEARCH_BOUNDS
 from haplospark.operators.tuning import (SearchSettings, assign_folds, bayesian_search, cross_validate_many, cv_params,
                                          propose_trial, propose_trials, random_trials, refit_params)
 from haplospark.plans.models import hard_calls
+from haplospark.queries.models import log_loss_table
 
 SCHEMA = "hap long, label_id int, weight double, x array<tinyint>"
 
@@ -229,6 +230,29 @@ def test_predictions_for_interleaved_genes_with_different_class_counts(spark):
         assert np.allclose(got[i], expected, atol=1e-12)
 
 
+def test_groups_of_rows_meet_their_own_model(spark, monkeypatch):
+    """Two models with different numbers of classes, rows in several groups, and rows without a model."""
+    monkeypatch.setattr(boosting, "SCORED_ROWS", 15)
+    data = {"g2": make_data(seed=21, k=2), "g3": make_data(seed=22, k=3)}
+    tables = {gene: keyed(to_df(spark, *d), gene) for gene, d in data.items()}
+    trees = fit_trees(tables["g2"].union(tables["g3"]), [Fit("g2", 2, BoosterParams(max_depth=2, rounds=2)),
+                                                         Fit("g3", 3, BoosterParams(max_depth=3, rounds=3))])
+    rows = tables["g2"].union(tables["g3"]).union(tables["g3"].limit(5).withColumn("gene", F.lit("other")))
+    got = score_with_models(rows.select("gene", "hap", "x"), trees).collect()
+    assert len(got) == sum(len(d[1]) for d in data.values())
+    models = fitted_models(trees, {"g2": 2, "g3": 3})
+    for r in got:
+        assert np.allclose(r["probs"], softmax(models[r["gene"]].margins(data[r["gene"]][0][r["hap"]][None]))[0], atol=1e-12)
+
+
+def test_log_loss_of_hand_worked_rows(spark):
+    """Minus the logarithms of 0.5, 0.25 and 0.125 are 1, 2 and 3 times log 2."""
+    rows = [("g", 0, 1.0, [0.5, 0.5]), ("g", 1, 1.0, [0.75, 0.25]), ("g", 1, 2.0, [0.875, 0.125]), ("h", 0, 0.5, [1.0, 0.0])]
+    table = log_loss_table(spark.createDataFrame(rows, "gene string, label_id int, weight double, probs array<double>"))
+    found = {r["gene"]: (r["n"], r["log_loss"], r["weighted_log_loss"]) for r in table.collect()}
+    assert found["g"] == pytest.approx((3, 2 * math.log(2), 9 / 4 * math.log(2))) and found["h"] == (1, 0.0, 0.0)
+
+
 def test_models_fitted_together_equal_single_fits(spark):
     p = BoosterParams(max_depth=2, rounds=2, subsample=0.9, seed=3)
     data = {f"g{seed}": make_data(seed=seed) for seed in (31, 32, 33)}
@@ -240,8 +264,6 @@ def test_models_fitted_together_equal_single_fits(spark):
 
 
 def test_histograms_in_blocks_give_the_same_trees(spark):
-    import haplospark.operators.boosting as boosting
-
     X, y, w = make_data(seed=41)
     spec = Fit("g", 3, BoosterParams(max_depth=4, rounds=3, max_delta_step=0.5))
     args = (boosting.Indicators(X), y, w, np.arange(len(y)), np.zeros(len(y)), spec)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from haplospark.functions.columns import two_field_label
-from haplospark.operators.boosting import BoosterParams, fit
+from haplospark.operators.boosting import BoosterParams, Fit, fit_trees
 from haplospark.plans import models as pm
 from haplospark.sources.phased import calls, line_heads, marker_lines, with_tokens
-from tests.test_boosting import make_data, to_df
+from tests.test_boosting import keyed, make_data, to_df
 from tests.test_round_trips import ALLELES
 
 LINES = "file string, ord long, line string"
@@ -36,7 +36,8 @@ def test_every_line_of_every_file_is_read(spark):
 def test_target_sharing_no_marker_gets_all_null_rows_and_one_call(spark):
     X, y, w = make_data(seed=17)
     feats = [("HLA_T", i, f"chr6:{100 + i}:A:G", "A", "G") for i in range(X.shape[1])]
-    genes = pm.GeneModels({"HLA_T": fit(to_df(spark, X, y, w), BoosterParams(max_depth=2, rounds=2), 3)}, {"HLA_T": ALLELES},
+    trees = fit_trees(keyed(to_df(spark, X, y, w), "HLA_T"), [Fit("HLA_T", 3, BoosterParams(max_depth=2, rounds=2))])
+    genes = pm.GeneModels(trees, {"HLA_T": ALLELES},
                           spark.createDataFrame(feats, "gene string, feature_idx int, marker string, ref string, alt string"))
     # a target file whose markers the model does not use; ids made up for the test
     rows = [("cohort_chr6.bgl.phased", 0, "I id p1 p1 p2 p2 p3 p3")]

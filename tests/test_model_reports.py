@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from haplospark.operators.boosting import BoosterParams, softmax
+from haplospark.operators.boosting import BoosterParams, fitted_models, softmax
 from haplospark.plans import models as pm
 from haplospark.queries import labels, models
 from haplospark.queries.matrix import hla_a_training_set
@@ -73,9 +73,10 @@ def test_holdout_imputes_whole_persons_through_the_target_path(spark):
     assert kept_persons // 5 <= len(by_person) <= -(-kept_persons // 5)
     # aligning panel lines by marker id reproduces the training vectors exactly
     matrix = {r["hap"]: r["x"] for r in ts.matrix.filter(F.col("gene") == "HLA_A").collect()}
+    model = fitted_models(res.genes.trees, {"HLA_A": len(res.genes.alleles["HLA_A"])})["HLA_A"]
     for r in calls:
         x = np.array([[-1 if v is None else v for v in matrix[r["hap"]]]], dtype=np.int8)
-        assert np.allclose(r["probs"], softmax(res.genes.models["HLA_A"].margins(x))[0], atol=1e-12)
+        assert np.allclose(r["probs"], softmax(model.margins(x))[0], atol=1e-12)
     # the report, recomputed here
     rep = res.report.collect()[0]
     assert rep["n_haplotypes"] == len(calls) and rep["n_persons"] == len(by_person)

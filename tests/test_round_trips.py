@@ -10,7 +10,7 @@ import tempfile
 import numpy as np
 from pyspark.sql import functions as F
 
-from haplospark.operators.boosting import BoosterParams, fit
+from haplospark.operators.boosting import BoosterParams, fit, fitted_models
 from haplospark.plans import models as pm
 from haplospark.plans.prepare import write_training_set
 from haplospark.queries.matrix import hla_a_training_set
@@ -45,7 +45,7 @@ def test_model_store_round_trip(spark):
     pm.train_models(matrix, features, vocabulary, {"HLA_T": params, "HLA_U": params}, path)
     back = pm.load_models(spark, path)
     assert back.alleles == {"HLA_T": ALLELES}
-    assert np.array_equal(back.models["HLA_T"].margins(X), fit(to_df(spark, X, y, w), params, 3).margins(X))
+    assert np.array_equal(fitted_models(back.trees, {"HLA_T": 3})["HLA_T"].margins(X), fit(to_df(spark, X, y, w), params, 3).margins(X))
     assert sorted(tuple(r) for r in back.features.collect()) == sorted(feats)
     assert spark.read.parquet(f"{path}/settings").first()["eta"] == 0.2
 
