@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haplospark.llm.byte_bpe import load_encoder
 from haplospark.llm.texts import id_and_text, in_slices, load_tiktoken, text_bytes
 
 SEQUENCE_TOKENS = 2048
@@ -119,6 +120,14 @@ class _Packer:
             self.sequence += 1
 
 
+def _token_ids(text: str, rank_path: str) -> bytes:
+    """Ids of a text.  The fast encoder gives up on very long runs of white space, which the library's own one reads."""
+    try:
+        return load_tiktoken(rank_path).encode_to_numpy(text, disallowed_special=()).tobytes()
+    except ValueError:
+        return load_encoder(rank_path).encode([text])[0]
+
+
 def _piece_batch(pieces: list[list]) -> pa.RecordBatch:
     columns = list(zip(*pieces, strict=True)) if pieces else [[]] * 7
     return pa.RecordBatch.from_arrays(
@@ -143,12 +152,12 @@ def pack_documents(docs: DataFrame, rank_path: str, end_id: int = 1,
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, packer = load_tiktoken(rank_path), None
+        packer = None
         for batch in in_slices(batches):
             packer = packer or _Packer(batch.column("part")[0].as_py() << 40, size)
             texts = zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True)
             yield _piece_batch([piece for doc_id, text in texts for piece in packer.add(
-                doc_id, encoding.encode_to_numpy(text or "", disallowed_special=()).tobytes() + end)])
+                doc_id, _token_ids(text or "", rank_path) + end)])
         if packer:
             yield _piece_batch(list(packer.close()))
 

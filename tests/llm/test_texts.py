@@ -61,6 +61,17 @@ def test_packed_pieces_cover_every_document_once(docs, rank_path):
         assert filled & (filled - 1) == 0 and filled <= 256
 
 
+def test_texts_with_very_long_runs_are_packed(spark, rank_path):
+    """A million blanks are too much for tiktoken; a million equal letters are one long word."""
+    texts = {1: "a" + " " * 1_000_000 + "b", 2: "z" * 1_000_000, 3: "short"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    pieces = curve_packing.pack_documents(docs, rank_path).orderBy("doc_id", "start").collect()
+    tokens = {rank: token for token, rank in read_ranks(rank_path).items()}
+    for doc_id, text in texts.items():
+        ids = np.frombuffer(b"".join(r.ids for r in pieces if r.doc_id == doc_id), "<u4")
+        assert ids[-1] == 1 and b"".join(tokens[i] for i in ids[:-1].tolist()).decode() == text
+
+
 def test_hilbert_neighbours_are_adjacent():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = curve_packing.hilbert_keys(grid, bits=3)
