@@ -9,6 +9,7 @@ import pytest
 from haplospark.operators import association, harmonize
 from haplospark.operators.features import target_feature_matrix
 from haplospark.plans.prepare import PrepareOptions, prepare
+from haplospark.queries import quality
 from haplospark.sources.bim import parse_bim
 from haplospark.sources.phased import line_heads, target_haplotypes
 
@@ -128,3 +129,18 @@ def test_panel_ids(spark):
     phased = lines(spark, "t_chr6.bgl.phased", "I id s s\nM 6:1:G:A G A\r\nM 6:2:A:G A 0")
     assert [r["line"] for r in harmonize.renamed_phased_lines(phased, ids).orderBy("ord").collect()] == [
         "I id s s", "M 6:1:A:G G A\r", "M 6:2:A:G A 0"]
+
+
+def test_preparation_counts(spark, tmp_path):
+    loci = spark.createDataFrame([("HLA_A", "grch38", "6", 29943150)], "gene string, build string, chr string, anchor long")
+    short_id = "\n6 rs1 0 29950000 A G"
+    tables = {"loci": loci, "panel_bim": lines(spark, "ref_chr6.bim", PANEL_BIM),
+              "panel_phased": lines(spark, "ref_chr6.bgl.phased", PHASED),
+              "sample_bim": lines(spark, "array.bim", SAMPLE_BIM + short_id),
+              "target_phased": lines(spark, "cohort_chr6.bgl.phased", TARGET)}
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {r["metric"]: r["value"] for r in quality.qc_summary(spark, str(tmp_path)).collect()}
+    assert found == {"panel_variants": 9, "sample_variants": 8, "sample_in_window": 6, "sample_snv": 4, "dropped_short_ids": 1,
+                     "first_per_position": 4, "concordant": 3, "features": 2, "panel_haplotypes": 6, "kept_haplotypes": 4,
+                     "alleles": 3, "target_haplotypes": 2}

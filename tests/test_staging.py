@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from haplospark.session import broadcast_if_small
+from haplospark.sources import tables
 from haplospark.sources.phased import line_heads, select_lines
 
 LINES = "file string, ord long, line string"
@@ -65,3 +66,10 @@ def test_broadcast_only_under_the_row_bound(spark):
         assert "BroadcastHashJoin" not in _join_plan(big, broadcast_if_small(small, max_rows=19))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_small_scans_are_spread_and_large_ones_left_alone(spark):
+    cores = min(spark.sparkContext.defaultParallelism, tables.MANY_SPLITS)
+    assert tables.spread_small_scan(spark.range(0, 10, 1, 1)).rdd.getNumPartitions() == cores
+    many = spark.range(0, 10, 1, tables.MANY_SPLITS + 3)
+    assert tables.spread_small_scan(many) is many
