@@ -19,7 +19,7 @@ from haplospark.operators.boosting import BoosterParams, Fit, fit_trees, score_w
 from haplospark.operators.features import panel_width, target_feature_matrix
 from haplospark.session import broadcast_if_small, stage
 from haplospark.sources.phased import panel_haplotypes, select_lines, target_haplotypes
-from haplospark.sources.sinks import write_tsv_gz
+from haplospark.sources.sinks import tab_separated, write_gene_files
 
 log = logging.getLogger(__name__)
 
@@ -94,15 +94,20 @@ def impute(target_heads: DataFrame, genes: GeneModels, chrom: str = "6") -> Data
     return hard_calls(score_with_models(x, genes.trees), genes.alleles)
 
 
-def write_gene_results(calls: DataFrame, gene: str, alleles: list[str], out_dir: str) -> tuple[str, str]:
-    """The probability and hard-call files of one gene, gzipped TSV with headers, by haplotype."""
-    ordered = calls.filter(F.col("gene") == gene).orderBy("hap")
-    cols = [F.col("probs")[i].alias(a) for i, a in enumerate(alleles)]
-    p_path = f"{out_dir}/imputation_results_{gene}_probabilities.tsv.gz"
-    h_path = f"{out_dir}/imputation_results_{gene}_hard_calls.tsv.gz"
-    write_tsv_gz(ordered.select("sample_id", "chromosome", *cols), p_path)
-    write_tsv_gz(ordered.select("sample_id", "chromosome", "hard_call"), h_path)
-    return p_path, h_path
+def write_results(calls: DataFrame, alleles: dict[str, list[str]], out_dir: str) -> dict[str, tuple[str, str]]:
+    """Each gene's probability and hard-call files, gzipped TSV with headers, by haplotype; returns their paths.
+
+    One job writes the probabilities of all genes and another one their calls.
+    """
+    paths = []
+    for kind, values, headers in (
+            ("probabilities", F.array_join("probs", "\t"), {g: "\t".join(names) for g, names in alleles.items()}),
+            ("hard_calls", F.col("hard_call"), {g: "hard_call" for g in alleles})):
+        lines = calls.select("gene", F.col("hap").alias("position"),
+                             tab_separated("sample_id", "chromosome", values).alias("line"))
+        headers = {gene: f"sample_id\tchromosome\t{names}" for gene, names in headers.items()}
+        paths.append(write_gene_files(lines, out_dir, f"imputation_results_{{gene}}_{kind}.tsv.gz", alleles, headers, "gzip"))
+    return {gene: (paths[0][gene], paths[1][gene]) for gene in alleles}
 
 
 def held_out_calls(matrix: DataFrame, gene: str, alleles: list[str], params: BoosterParams,

@@ -26,7 +26,7 @@ from haplospark.queries.common import CHROM, GENE, table, target_file
 from haplospark.queries.matrix import hla_a_training_set
 from haplospark.session import stage, work_dir
 from haplospark.sources import phased
-from haplospark.sources.sinks import write_variants
+from haplospark.sources.sinks import VARIANT_COLUMNS, tab_separated, write_gene_files
 
 log = logging.getLogger(__name__)
 
@@ -64,8 +64,8 @@ def training_sets(spark: SparkSession, data_dir: str, genes: list[str] | None =
 def _stored_training_sets(spark, data_dir, path, genes=None, **options) -> str:
     """Write each gene's matched variant list and training set below ``path``."""
     ts = training_sets(spark, data_dir, genes, **options)
-    for gene in sorted(r["gene"] for r in ts.windows.select("gene").collect()):
-        write_variants(ts.concordant.filter(F.col("gene") == gene), f"{path}/model_snps_used_{gene}.bim")
+    lines = ts.concordant.select("gene", F.col("ord").alias("position"), tab_separated(*VARIANT_COLUMNS).alias("line"))
+    write_gene_files(lines, path, "model_snps_used_{gene}.bim", [r["gene"] for r in ts.windows.select("gene").collect()])
     write_training_set(ts, path)
     return path
 
@@ -232,7 +232,7 @@ def export_imputation_files(spark: SparkSession, data_dir: str, out_dir: str | N
                             model_dir: str | None = None) -> DataFrame:
     """Write the HLA_A probability and hard-call files; returns the hard-call file as read back."""
     calls, models = _imputed(spark, data_dir, model_dir, [GENE])
-    _, path = pm.write_gene_results(calls, GENE, models.alleles[GENE], out_dir or work_dir(spark, "imputation"))
+    _, path = pm.write_results(calls, models.alleles, out_dir or work_dir(spark, "imputation"))[GENE]
     return spark.read.option("sep", "\t").option("header", "true").csv(path)
 
 
@@ -240,7 +240,7 @@ def impute_hla_alleles(spark: SparkSession, data_dir: str, out_dir: str | None =
                        gene: str = GENE, **options) -> DataFrame:
     """Impute one gene for every target haplotype and write both result files."""
     calls, models = _imputed(spark, data_dir, model_dir, [gene], **options)
-    pm.write_gene_results(calls, gene, models.alleles[gene], out_dir or work_dir(spark, "imputation"))
+    pm.write_results(calls, models.alleles, out_dir or work_dir(spark, "imputation"))
     return calls.select("hap", "sample_id", "chromosome", "hard_call", "probs")
 
 
@@ -252,9 +252,7 @@ def impute_all_genes(spark: SparkSession, data_dir: str, out_dir: str | None = N
     skipped and logged.
     """
     calls, models = _imputed(spark, data_dir, model_dir, **options)
-    path = out_dir or work_dir(spark, "imputation")
-    for gene, alleles in models.alleles.items():
-        pm.write_gene_results(calls, gene, alleles, path)
+    pm.write_results(calls, models.alleles, out_dir or work_dir(spark, "imputation"))
     return calls.select("gene", "hap", "sample_id", "chromosome", "hard_call", "probs")
 
 

@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from haplospark.operators.boosting import BoosterParams, fit, fitted_models
@@ -51,13 +52,23 @@ def test_model_store_round_trip(spark):
 
 
 def test_result_files_have_headers_and_haplotype_order(spark):
+    """Two genes with their own columns, written together; the second one's name sorts first."""
     rows = [("HLA_T", h, f"S{h // 2}", "chr6_a" if h % 2 == 0 else "chr6_b",
              [0.5, 0.25, 0.25] if h % 3 else [0.2, 0.3, 0.5]) for h in range(40)]
     probs = spark.createDataFrame(rows, "gene string, hap long, sample_id string, chromosome string, "
                                         "probs array<double>").repartition(4)
-    calls = pm.hard_calls(probs, {"HLA_T": ALLELES})
+    other = probs.withColumn("gene", F.lit("HLA_S")).withColumn("probs", F.array(F.lit(0.25), F.lit(0.75)))
+    alleles = {"HLA_T": ALLELES, "HLA_S": ["HLA_S_01:01", "HLA_S_02:01"], "HLA_V": ["HLA_V_01:01"]}
+    calls = pm.hard_calls(probs.union(other), alleles)
     out = tempfile.mkdtemp(prefix="results-")
-    p_path, h_path = pm.write_gene_results(calls, "HLA_T", ALLELES, out)
+    paths = pm.write_results(calls, alleles, out)
+    second = [line.split("\t") for p in _part_lines(paths["HLA_S"][0], gz=True) for line in p]
+    assert second[0] == ["sample_id", "chromosome", "HLA_S_01:01", "HLA_S_02:01"]
+    assert [r for r in second if r != second[0]] == [[r[2], r[3], "0.25", "0.75"] for r in rows]
+    assert sorted(os.listdir(out)) == sorted(os.path.basename(p) for pair in paths.values() for p in pair)
+    with pytest.raises(FileExistsError):
+        pm.write_results(calls, alleles, out)
+    p_path, h_path = paths["HLA_T"]
     assert p_path.endswith("imputation_results_HLA_T_probabilities.tsv.gz")
     for path, header in ((p_path, ["sample_id", "chromosome"] + ALLELES),
                          (h_path, ["sample_id", "chromosome", "hard_call"])):
