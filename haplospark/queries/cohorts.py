@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from haplospark.operators import association, harmonize
+from haplospark.operators import association, harmonize, relatedness
 from haplospark.queries.common import (CHROM, SQL_ALL_GENE_LABELS, SQL_CHR6, heads, panel_label_lines, sql_bim, table,
                                        variants, windows)
 from haplospark.queries.labels import _all_gene_labels
-from haplospark.session import stage, work_dir
-from haplospark.sources.phased import of_chromosome
+from haplospark.session import broadcast_if_small, stage, work_dir
+from haplospark.sources.phased import of_chromosome, panel_haplotypes
 
 
 def panel_marker_qc(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -29,6 +30,20 @@ def harmonize_target_cohort(spark: SparkSession, data_dir: str, out_dir: str | N
     return ids
 
 
+def closest_panel_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each target person the genetically closest panel person, by equal genotypes at the markers of both cohorts.
+
+    A share near 1 means that the person is in both cohorts, which would flatter the imputation.
+    """
+    target, panel = (heads(spark, data_dir, name) for name in ("target_phased", "panel_phased"))
+    names = {side: stage(panel_haplotypes(lines, CHROM).filter(F.col("hap") % 2 == 0)
+                         .select(F.col("person").alias(f"{side}_person"), F.col("sample_id").alias(name)))
+             for side, lines, name in (("target", target, "sample_id"), ("panel", panel, "panel_id"))}
+    found = relatedness.closest_persons(target, panel, names["target"].count(), names["panel"].count())
+    return (found.join(broadcast_if_small(names["target"]), "target_person").join(broadcast_if_small(names["panel"]), "panel_person")
+            .select("target_person", "sample_id", "panel_person", "panel_id", "n_markers", "n_same", "share"))
+
+
 def hla_trait_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every HLA allele of every locus for association with the trait in the panel's C header line."""
     traits = association.haplotype_traits(of_chromosome(panel_label_lines(spark, data_dir), CHROM))
