@@ -1,20 +1,23 @@
 """Passages that repeat across documents, removed from all documents but one.
 
-A shared passage may start anywhere, so places are not taken from the layout:
-the smallest hash in every window of short word sequences marks an anchor.
-Equal text gives equal anchors wherever it stands, and every run of
-PASSAGE_WORDS words holds a whole one.  All different surroundings of an anchor
-are compared with each other word by word.  Where a run of PASSAGE_WORDS words
-agrees with a document of a smaller id, it is followed to both its ends, and
-joined with the runs next to it if the passage as a whole is similar enough.
-The smallest id that holds a text never loses it.
+A shared passage may start anywhere, so paragraphs are not taken from the
+layout: every run of PASSAGE_WORDS words counts as one.  Its MinHash, the
+smallest hash of its sequences of ANCHOR_WORDS words, is its band key.  A band
+of one value finds every equal paragraph, wherever it stands, and neighbouring
+paragraphs mostly have the same value, so a text has one key in about nine words.
+The place of that value is called an anchor here.
+
+Paragraphs that collide are joined and compared word by word: each one with the
+smallest id that holds the same paragraph.  Runs that agree are followed to both
+ends, and joined with the runs next to them if the passage as a whole has the
+Jaccard similarity asked for.  The passages found are clustered by connected
+components; the smallest id of a cluster never loses its text.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -22,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haplospark.llm.components import connected_components
 from haplospark.llm.texts import (
     broadcast_if_under,
     id_and_text,
@@ -41,7 +45,9 @@ ANCHOR_WORDS = 8
 # Words on each side of an anchor that are compared; the next anchor of a run is always nearer.
 AROUND = 40
 # Surroundings of one anchor that a comparison takes from each of two blocks.
-BLOCK_PLACES = 1_000
+BLOCK_PLACES = 20_000
+# Equal surroundings in more places than this are joined with them apart from the rest.
+FREQUENT_PLACES = 500
 
 _WINDOW = PASSAGE_WORDS - ANCHOR_WORDS + 1
 _WIDTH = 2 * AROUND + ANCHOR_WORDS
@@ -128,38 +134,55 @@ def _with_surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
             .mapInArrow(run, "doc_id long, start int, anchor long, context long, words binary"))
 
 
+def window_leaders(group: np.ndarray, doc_ids: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs (row, leader): the smallest id that has the same PASSAGE_WORDS words at the same place of the group's anchor.
+
+    A row has one leader for each window of PASSAGE_WORDS words that holds the
+    whole anchor, so the work grows with the rows, not with their pairs.
+    """
+    by_id = np.argsort(doc_ids, kind="stable")
+    ids, held = doc_ids[by_id], around[by_id]
+    groups = mix(group[by_id].astype(np.uint64) + np.uint64(1))
+    pairs = [np.zeros(0, np.int64)]
+    for start in range(AROUND - PASSAGE_WORDS + ANCHOR_WORDS, AROUND + 1):
+        window = held[:, start:start + PASSAGE_WORDS]
+        rows = np.flatnonzero((window[:, 0] != 0) & (window[:, -1] != 0))
+        if len(rows):
+            keys = surrounding_hashes(window[rows], _WEIGHTS[:PASSAGE_WORDS]).view(np.uint64) ^ groups[rows]
+            _, first, key = np.unique(keys, return_index=True, return_inverse=True)
+            leader = rows[first[key]]
+            later = ids[leader] < ids[rows]
+            pairs.append(rows[later] * len(group) + leader[later])
+    row, leader = np.divmod(np.unique(np.concatenate(pairs)), max(1, len(group)))
+    return by_id[row], by_id[leader]
+
+
 def best_links(group: np.ndarray, doc_ids: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Compare all rows of each group: per row, the row to link to (or -1), agreeing words, and words left and right.
+    """Compare the rows of each group with their leaders: per row, the row to link to (or -1), agreeing words, and words left and right.
 
-    A row is linked to rows of smaller ids that share a run of PASSAGE_WORDS
-    words through the anchor; the one with the most agreeing words is returned,
-    and how far the longest runs reach to each side of the anchor's start.
+    The leader with the most agreeing words is returned, and how far the
+    longest runs reach to each side of the anchor's start.  Every window of a
+    shared run is compared at one of its anchors, so together they cover the run.
     """
     link = np.full(len(group), -1)
     agreeing, left, right = np.zeros((3, len(group)), np.int32)
-    # A run of PASSAGE_WORDS words through the anchor holds all of the nearest words on one of its sides.
-    near = (PASSAGE_WORDS - ANCHOR_WORDS) // 2
-    before_anchor = surrounding_hashes(around[:, AROUND - near:AROUND], _WEIGHTS[:near])
-    behind_anchor = surrounding_hashes(around[:, AROUND + ANCHOR_WORDS:][:, :near], _WEIGHTS[:near])
-    for lag in count(1):
-        first = np.flatnonzero(group[lag:] == group[:-lag])
-        if not len(first):
-            return link, agreeing, left, right
-        first = first[(before_anchor[first] == before_anchor[first + lag]) | (behind_anchor[first] == behind_anchor[first + lag])]
-        for one, other in ((first, first + lag), (first + lag, first)):
-            later = doc_ids[one] > doc_ids[other]
-            for begin in range(0, int(later.sum()), _PAIRS_AT_ONCE):
-                row, low = (x[later][begin:begin + _PAIRS_AT_ONCE] for x in (one, other))
-                differ = (around[row] != around[low]) | (around[row] == 0)
-                before, after = differ[:, AROUND - 1::-1], differ[:, AROUND:]
-                back = np.where(before.any(axis=1), before.argmax(axis=1), before.shape[1])
-                ahead = np.where(after.any(axis=1), after.argmax(axis=1), after.shape[1])
-                long = back + ahead >= PASSAGE_WORDS
-                row, low, back, ahead = row[long], low[long], back[long], ahead[long]
-                same = _WIDTH - np.count_nonzero(differ[long], axis=1)
-                left[row], right[row] = np.maximum(left[row], back), np.maximum(right[row], ahead)
-                better = (same > agreeing[row]) | ((same == agreeing[row]) & (doc_ids[low] < doc_ids[link[row]]))
-                link[row[better]], agreeing[row[better]] = low[better], same[better]
+    rows, leaders = window_leaders(group, doc_ids, around)
+    if not len(rows):
+        return link, agreeing, left, right
+    same, back, ahead = np.zeros((3, len(rows)), np.int32)
+    for begin in range(0, len(rows), _PAIRS_AT_ONCE):
+        part = slice(begin, begin + _PAIRS_AT_ONCE)
+        one = around[rows[part]]
+        differ = (one != around[leaders[part]]) | (one == 0)
+        before, after = differ[:, AROUND - 1::-1], differ[:, AROUND:]
+        back[part] = np.where(before.any(axis=1), before.argmax(axis=1), before.shape[1])
+        ahead[part] = np.where(after.any(axis=1), after.argmax(axis=1), after.shape[1])
+        same[part] = _WIDTH - np.count_nonzero(differ, axis=1)
+    best = np.lexsort((doc_ids[leaders], -same, rows))
+    row, first = np.unique(rows[best], return_index=True)
+    link[row], agreeing[row] = leaders[best][first], same[best][first]
+    left[row], right[row] = np.maximum.reduceat(back[best], first), np.maximum.reduceat(ahead[best], first)
+    return link, agreeing, left, right
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,7 +233,8 @@ def shared_places(docs: DataFrame) -> DataFrame:
     repeated = stage(places.join(broadcast_if_under(shared), "anchor", "left_semi"))
 
     # Equal surroundings are compared once, for the smallest id that has them.
-    distinct = stage(repeated.groupBy("anchor", "context").agg(F.min(F.struct("doc_id", "start")).alias("first")))
+    distinct = stage(repeated.groupBy("anchor", "context").agg(F.min(F.struct("doc_id", "start")).alias("first"),
+                                                                 F.count("*").alias("places")))
     sizes = stage(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
     large = sizes.where(F.col("n") > BLOCK_PLACES).select("anchor", F.ceil(F.col("n") / BLOCK_PLACES).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("context"), F.col("blocks")).cast("int")
@@ -227,15 +251,25 @@ def shared_places(docs: DataFrame) -> DataFrame:
     best = F.max(F.struct("agreeing", F.bitwise_not("keep_doc_id").alias("id_bits"), "keep_start", "agree"))
     links = compared.groupBy("anchor", "context").agg(best.alias("best"), F.max("left").alias("left"),
                                                       F.max("right").alias("right"))
-    known = distinct.join(links, ["anchor", "context"], "left")
+    # A text may have any number of copies: their places meet the few frequent rows without a shuffle on the key.
+    frequent = distinct.where(F.col("places") > FREQUENT_PLACES).select("anchor", "context", F.col("first").alias("of"))
+    tagged = repeated.join(broadcast_if_under(frequent), ["anchor", "context"], "left")
+    copied = F.col("of").isNotNull() & (F.col("doc_id") != F.col("of.doc_id"))
+    known = distinct.drop("places").join(links, ["anchor", "context"], "left")
     copy = F.col("doc_id") != F.col("first.doc_id")
-    return (repeated.join(known, ["anchor", "context"]).where(copy | F.col("best").isNotNull())
-            .select("doc_id", "n_words", "start", "context",
-                    F.when(copy, F.col("first.doc_id")).otherwise(F.bitwise_not("best.id_bits")).alias("keep_doc_id"),
-                    F.when(copy, F.col("first.start")).otherwise(F.col("best.keep_start")).alias("keep_start"),
-                    F.when(~copy, F.col("best.agree")).alias("agree"),
-                    F.when(copy, AROUND).otherwise(F.col("left")).alias("left"),
-                    F.when(copy, AROUND + ANCHOR_WORDS).otherwise(F.col("right")).alias("right")))
+    place = ["doc_id", "n_words", "start", "context"]
+
+    of_frequent = tagged.where(copied).select(
+        *place, F.col("of.doc_id").alias("keep_doc_id"), F.col("of.start").alias("keep_start"),
+        F.lit(None).cast("binary").alias("agree"), F.lit(AROUND).alias("left"), F.lit(AROUND + ANCHOR_WORDS).alias("right"))
+    others = (tagged.where(~copied).join(known, ["anchor", "context"]).where(copy | F.col("best").isNotNull())
+              .select(*place,
+                      F.when(copy, F.col("first.doc_id")).otherwise(F.bitwise_not("best.id_bits")).alias("keep_doc_id"),
+                      F.when(copy, F.col("first.start")).otherwise(F.col("best.keep_start")).alias("keep_start"),
+                      F.when(~copy, F.col("best.agree")).alias("agree"),
+                      F.when(copy, AROUND).otherwise(F.col("left")).alias("left"),
+                      F.when(copy, AROUND + ANCHOR_WORDS).otherwise(F.col("right")).alias("right")))
+    return of_frequent.unionByName(others)
 
 
 def _word_ends(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -269,13 +303,13 @@ def _true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def word_spans(n_words: int, places: list[dict], similarity: float) -> list[tuple[int, int, int, int, int]]:
-    """(start, end, keep_doc_id, anchor's start, its context) of the passages to remove, overlapping ones merged."""
-    found: set[tuple[int, int, int, int, int]] = set()
+def word_spans(n_words: int, places: list[dict], similarity: float) -> list[tuple[int, ...]]:
+    """(start, end, keep_doc_id, a shared word's place there, anchor's start, its context) of the passages to remove, overlapping ones merged."""
+    found: set[tuple[int, ...]] = set()
     agreeing: defaultdict[int, dict[int, np.ndarray]] = defaultdict(dict)
     for r in places:
         start, keep = r["start"], r["keep_doc_id"]
-        found.add((max(0, start - r["left"]), min(n_words, start + r["right"]), keep, start, r["context"]))
+        found.add((max(0, start - r["left"]), min(n_words, start + r["right"]), keep, r["keep_start"], start, r["context"]))
         line = agreeing[keep].setdefault(r["keep_start"] - start, np.zeros(n_words + 2 * AROUND, bool))
         line[start:start + _WIDTH] |= r["agree"] is None or np.unpackbits(np.frombuffer(r["agree"], np.uint8), count=_WIDTH) > 0
     witness = (places[0]["start"], places[0]["context"])
@@ -283,8 +317,9 @@ def word_spans(n_words: int, places: list[dict], similarity: float) -> list[tupl
         runs = [(a, b, shift) for shift, line in lines.items()
                 for a, b in zip(*(x.tolist() for x in _true_runs(line[AROUND:AROUND + n_words])), strict=True)
                 if b - a >= SHINGLE_WORDS]
-        found.update((a, b, keep, *witness) for a, b in _joined(runs, similarity))
-    merged: list[tuple[int, int, int, int, int]] = []
+        shifts = {a: shift for a, _, shift in runs}
+        found.update((a, b, keep, a + shifts[a], *witness) for a, b in _joined(runs, similarity))
+    merged: list[tuple[int, ...]] = []
     for a, b, *more in sorted(found, key=lambda x: (x[0], -x[1], x[2])):
         if merged and a <= merged[-1][1]:
             merged[-1] = (merged[-1][0], max(merged[-1][1], b), *merged[-1][2:])
@@ -293,8 +328,8 @@ def word_spans(n_words: int, places: list[dict], similarity: float) -> list[tupl
     return merged
 
 
-def _spans(text: bytes, removed: list[dict]) -> list[tuple[int, int, int, int]]:
-    """(start byte, end byte, words, keep_doc_id) of the passages to remove.
+def _spans(text: bytes, removed: list[dict]) -> list[tuple[int, ...]]:
+    """(start byte, end byte, first word, words, keep_doc_id, a shared word's place there) of the passages to remove.
 
     Passages that are not in this text are left out: another text may have the same id.
     """
@@ -307,18 +342,18 @@ def _spans(text: bytes, removed: list[dict]) -> list[tuple[int, int, int, int]]:
         return []
     contexts = surrounding_hashes(surroundings(words, np.array([r["anchor_start"] for r in own]))).tolist()
     merged: list[list[int]] = []
-    for a, b, keep in sorted((r["start"], r["end"], r["keep_doc_id"])
+    for a, b, *kept in sorted((r["start"], r["end"], r["keep_doc_id"], r["keep_word"])
                              for r, context in zip(own, contexts, strict=True) if context == r["context"]):
         if merged and a <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], b)
         else:
-            merged.append([a, b, keep])
-    return [(int(starts[a]), int(ends[b - 1]), b - a, keep) for a, b, keep in merged]
+            merged.append([a, b, *kept])
+    return [(int(starts[a]), int(ends[b - 1]), a, b - a, *kept) for a, b, *kept in merged]
 
 
 def _with_removed(docs: DataFrame, similarity: float) -> DataFrame:
     """``docs`` and, where a document loses text, the list of its passages in order."""
-    names = ("start", "end", "keep_doc_id", "anchor_start", "context")
+    names = ("start", "end", "keep_doc_id", "keep_word", "anchor_start", "context")
     kind = pa.list_(pa.struct([(n, pa.int64()) for n in names]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -336,32 +371,50 @@ def _with_removed(docs: DataFrame, similarity: float) -> DataFrame:
     return docs.join(broadcast_if_under(removed), "doc_id", "left")
 
 
+def _clusters(passages: DataFrame) -> DataFrame:
+    """(doc_id, first_word, keep_doc_id): the document that keeps the text of each passage's cluster.
+
+    A passage is linked to the passage it agrees with in ``keep_doc_id``, or to that document if it loses nothing there.
+    """
+    there = broadcast_if_under(passages.select(F.col("doc_id").alias("holder"), F.col("first_word").alias("low"),
+                                               (F.col("first_word") + F.col("n_words")).alias("high")).distinct())
+    inside = (F.col("keep_doc_id") == F.col("holder")) & (F.col("keep_word") >= F.col("low")) & (F.col("keep_word") < F.col("high"))
+    links = passages.join(there, inside, "left").select(
+        F.array("doc_id", "first_word").alias("passage"),
+        F.array("keep_doc_id", F.coalesce("low", F.lit(-1).cast("long"))).alias("kept"))
+    return connected_components(links).where(F.col("node")[1] >= 0).select(
+        F.col("node")[0].alias("doc_id"), F.col("node")[1].alias("first_word"), F.col("component")[0].alias("keep_doc_id"))
+
+
 def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One row per removed passage: doc_id, keep_doc_id, start_char, n_chars, n_words.
 
     A passage is text that agrees with documents of smaller ids: exact runs of
     at least PASSAGE_WORDS words from end to end, and runs around changed words
     if the whole has a Jaccard similarity of at least ``similarity``.
-    ``keep_doc_id`` is the document that agrees best at its start; if that one
-    loses the text too, its own row says to which document.  Documents without
+    Passages are clustered by the documents they agree with, and ``keep_doc_id``
+    is the document of the cluster that keeps its text.  Documents without
     repeated passages, texts of under PASSAGE_WORDS words, null texts and rows
     without an id give no rows.  Text that repeats within one document stays.
     """
 
+    names = ["doc_id", "start_char", "n_chars", "first_word", "n_words", "keep_doc_id", "keep_word"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             rows = []
             for doc_id, text, removed in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text")),
                                              batch.column("removed").to_pylist(), strict=True):
-                for start, end, words, keep in _spans(text, removed):
-                    rows.append((doc_id, keep, len(text[:start].decode()), len(text[start:end].decode()), words))
-            columns = list(zip(*rows, strict=True)) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                             ["doc_id", "keep_doc_id", "start_char", "n_chars", "n_words"])
+                for start, end, *more in _spans(text, removed):
+                    rows.append((doc_id, len(text[:start].decode()), len(text[start:end].decode()), *more))
+            columns = list(zip(*rows, strict=True)) if rows else [[]] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
     chosen = id_and_text(docs)
-    return (_with_removed(chosen, similarity).where("removed IS NOT NULL")
-            .mapInArrow(run, "doc_id long, keep_doc_id long, start_char long, n_chars long, n_words long"))
+    found = stage(_with_removed(chosen, similarity).where("removed IS NOT NULL")
+                  .mapInArrow(run, ", ".join(f"{n} long" for n in names)))
+    return (found.drop("keep_doc_id").join(_clusters(found), ["doc_id", "first_word"])
+            .select("doc_id", "keep_doc_id", "start_char", "n_chars", "n_words"))
 
 
 def drop_repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -372,7 +425,7 @@ def drop_repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFram
         for text, places in zip(texts, removed, strict=True):
             if text is not None and places is not None:
                 raw = text.encode()
-                for start, end, _, _ in reversed(_spans(raw, list(places))):
+                for start, end, *_ in reversed(_spans(raw, list(places))):
                     raw = raw[:start].rstrip(b" ") + raw[end:]
                 text = raw.decode()
             rest.append(text)

@@ -176,6 +176,39 @@ def test_passages_that_differ_in_a_few_words_are_cut_whole(spark):
     assert passage_rest(spark, texts) == {i: own[i] if i % 2 else words for i, words in enumerate(texts)}
 
 
+def test_passages_of_one_cluster_name_the_document_that_keeps_it(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "FREQUENT_PLACES", 3)
+    rng = random.Random(14)
+    first, second = prose(rng, 40), prose(rng, 40)
+    # 0 holds one half, 1 both, and the rest only the other half: they agree with 1, which loses the half it has from 0.
+    texts = [prose(rng, 30) + first, first + second] + [prose(rng, 9) + second + prose(rng, i) for i in range(6)]
+    docs = spark.createDataFrame([(i, " ".join(words), i) for i, words in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: (r.keep_doc_id, r.n_words) for r in substring_dedup.repeated_passages(docs).collect()}
+    assert found == {1: (0, 40)} | {i: (1, 40) for i in range(2, 8)}
+
+
+def test_window_leaders_cover_what_all_pairs_share():
+    rng = np.random.default_rng(3)
+    width, anchor = 2 * substring_dedup.AROUND + substring_dedup.ANCHOR_WORDS, substring_dedup.AROUND
+    around = np.repeat(rng.integers(1, 2**32, (6, width), dtype=np.uint32), 50, axis=0)
+    changed = rng.random(around.shape) < 0.04
+    changed[:, anchor:anchor + substring_dedup.ANCHOR_WORDS] = False
+    around[changed] = rng.integers(1, 2**32, changed.sum(), dtype=np.uint32)
+    group, ids = np.repeat(np.arange(6), 50), rng.permutation(300)
+    link, _, left, right = substring_dedup.best_links(group, ids, around)
+    near = substring_dedup.PASSAGE_WORDS - substring_dedup.ANCHOR_WORDS
+    for row in range(300):
+        reach = [0, 0]
+        for other in np.flatnonzero((group == group[row]) & (ids < ids[row])):
+            differ = np.concatenate([[True], around[row] != around[other], [True]])
+            back, ahead = differ[anchor::-1].argmax(), differ[anchor + 1:].argmax()
+            if back + ahead >= substring_dedup.PASSAGE_WORDS:
+                reach = [max(reach[0], back), max(reach[1], ahead)]
+        assert (link[row] >= 0) == (max(reach) > 0)
+        # Further words are found at the next anchors.
+        assert left[row] >= min(reach[0], near) and right[row] >= min(reach[1], near + substring_dedup.ANCHOR_WORDS)
+
+
 @pytest.mark.parametrize("block", [1000, 3])
 def test_passages_behind_a_common_opening_are_compared_with_each_other(spark, monkeypatch, block):
     monkeypatch.setattr(substring_dedup, "BLOCK_PLACES", block)
