@@ -18,6 +18,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -45,7 +47,7 @@ ANCHOR_WORDS = 8
 # Words on each side of an anchor that are compared; the next anchor of a run is always nearer.
 AROUND = 40
 # Surroundings of one anchor that a comparison takes from each of two blocks.
-BLOCK_PLACES = 20_000
+BLOCK_PLACES = 4_000
 # Equal surroundings in more places than this are joined with them apart from the rest.
 FREQUENT_PLACES = 500
 
@@ -303,16 +305,56 @@ def _true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def word_spans(n_words: int, places: list[dict], similarity: float) -> list[tuple[int, ...]]:
+class Place(NamedTuple):
+    """Text from ``start`` on that agrees with another document, as ``shared_places`` gives it; ``until`` is its last anchor."""
+
+    start: int
+    until: int
+    right: int
+    left: int
+    context: int
+    keep_doc_id: int
+    keep_start: int
+    agree: bytes | None
+
+
+def joined_places(column: pa.ListArray) -> list[list[Place]]:
+    """The places of each document, with neighbouring copies from one stretch of text made one long place."""
+    flat = column.flatten()
+    fields = dict(zip((f.name for f in flat.type), flat.flatten(), strict=True))
+    agree = fields.pop("agree")
+    held = {name: values.to_numpy(zero_copy_only=False).astype(np.int64) for name, values in fields.items()}
+    doc = np.repeat(np.arange(len(column)), column.value_lengths().to_numpy(zero_copy_only=False))
+    copy = agree.is_null().to_numpy(zero_copy_only=False)
+    order = np.lexsort((held["start"], held["keep_start"] - held["start"], held["keep_doc_id"], copy, doc))
+    keys = np.stack([doc, held["keep_doc_id"], held["keep_start"] - held["start"], copy])[:, order]
+    start = held["start"][order]
+    apart = (keys[:, 1:] != keys[:, :-1]).any(axis=0) | ~copy[order][1:] | (np.diff(start) > AROUND)
+    first = np.flatnonzero(np.concatenate([[True], apart])[:len(order)])
+    last = np.append(first[1:], len(order))[:len(first)] - 1
+    right = held["right"][order[last]] + start[last] - start[first]
+    rows = list(map(Place, start[first].tolist(), start[last].tolist(), right.tolist(),
+                    *(held[name][order[first]].tolist() for name in ("left", "context", "keep_doc_id", "keep_start")),
+                    agree.take(pa.array(order[first])).to_pylist()))
+    ends = np.searchsorted(doc[order[first]], np.arange(len(column) + 1)).tolist()
+    return [rows[i:j] for i, j in pairwise(ends)]
+
+
+def word_spans(n_words: int, places: list[Place], similarity: float) -> list[tuple[int, ...]]:
     """(start, end, keep_doc_id, a shared word's place there, anchor's start, its context) of the passages to remove, overlapping ones merged."""
     found: set[tuple[int, ...]] = set()
     agreeing: defaultdict[int, dict[int, np.ndarray]] = defaultdict(dict)
-    for r in places:
-        start, keep = r["start"], r["keep_doc_id"]
-        found.add((max(0, start - r["left"]), min(n_words, start + r["right"]), keep, r["keep_start"], start, r["context"]))
-        line = agreeing[keep].setdefault(r["keep_start"] - start, np.zeros(n_words + 2 * AROUND, bool))
-        line[start:start + _WIDTH] |= r["agree"] is None or np.unpackbits(np.frombuffer(r["agree"], np.uint8), count=_WIDTH) > 0
-    witness = (places[0]["start"], places[0]["context"])
+    for p in places:
+        found.add((max(0, p.start - p.left), min(n_words, p.start + p.right), p.keep_doc_id, p.keep_start, p.start, p.context))
+        lines = agreeing[p.keep_doc_id]
+        shift = p.keep_start - p.start
+        if shift not in lines:
+            lines[shift] = np.zeros(n_words + 2 * AROUND, bool)
+        if p.agree is None:
+            lines[shift][p.start:p.until + _WIDTH] = True
+        else:
+            lines[shift][p.start:p.start + _WIDTH] |= np.unpackbits(np.frombuffer(p.agree, np.uint8), count=_WIDTH).view(bool)
+    witness = (places[0].start, places[0].context)
     for keep, lines in agreeing.items():
         runs = [(a, b, shift) for shift, line in lines.items()
                 for a, b in zip(*(x.tolist() for x in _true_runs(line[AROUND:AROUND + n_words])), strict=True)
@@ -359,7 +401,7 @@ def _with_removed(docs: DataFrame, similarity: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             spans = [[dict(zip(names, span, strict=True)) for span in word_spans(n, places, similarity)]
-                     for n, places in zip(batch.column("n_words").to_pylist(), batch.column("places").to_pylist(), strict=True)]
+                     for n, places in zip(batch.column("n_words").to_pylist(), joined_places(batch.column("places")), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, kind)], ["doc_id", "removed"])
 
     shared = shared_places(docs)
