@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haplospark.operators import association, harmonize, relatedness
+from haplospark.operators import ancestry, association, harmonize, relatedness
 from haplospark.queries.common import (CHROM, SQL_ALL_GENE_LABELS, SQL_CHR6, heads, panel_label_lines, sql_bim, table,
                                        variants, windows)
 from haplospark.queries.labels import _all_gene_labels
@@ -44,6 +44,16 @@ def closest_panel_person(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("target_person", "sample_id", "panel_person", "panel_id", "n_markers", "n_same", "share"))
 
 
+def ancestry_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place panel and target persons on the panel's ten leading genetic components.
+
+    A cohort that lies apart from the panel has another ancestry, and its imputed alleles deserve less trust.
+    """
+    target, panel = (heads(spark, data_dir, name) for name in ("target_phased", "panel_phased"))
+    persons = [panel_haplotypes(lines, CHROM).filter(F.col("hap") % 2 == 0).count() for lines in (target, panel)]
+    return ancestry.ancestry_scores(target, panel, *persons)
+
+
 def hla_trait_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every HLA allele of every locus for association with the trait in the panel's C header line."""
     traits = association.haplotype_traits(of_chromosome(panel_label_lines(spark, data_dir), CHROM))
