@@ -66,8 +66,9 @@ def longest_matches(target_heads: DataFrame, panel_heads: DataFrame, target_widt
     """
     lines = stage(ordered_lines(target_heads, panel_heads))
     # One row per gene: how many markers lie up to its anchor.
-    starts = {r["gene"]: r["n"] for r in anchors.join(F.broadcast(anchors.select(F.max("anchor").alias("last"))))
-              .join(lines.select("pos"), F.col("pos") <= F.col("anchor"), "left").groupBy("gene").agg(F.count("pos").alias("n")).collect()}
+    starts = dict.fromkeys((r["gene"] for r in anchors.collect()), 0)
+    starts |= {r["gene"]: r["count"] for r in lines.join(F.broadcast(anchors), F.col("pos") <= F.col("anchor"))
+               .groupBy("gene").count().collect()}
 
     def vectors(side: str, width: int) -> DataFrame:
         calls = lines.select(F.lit(side).alias("gene"), "feature_idx", "ref", "alt", F.col(side).alias("body"))
@@ -107,12 +108,11 @@ def longest_matches(target_heads: DataFrame, panel_heads: DataFrame, target_widt
                 own = own[np.argsort(panel_haps[has][own])]
                 best = length[:, own].argmax(axis=1)  # the first of equals
                 found = length[np.arange(len(target)), own[best]]
-                at = np.flatnonzero(found)
-                out["gene"] += [gene] * len(at)
-                out["hap"] += target_haps[at].tolist()
-                out["allele"] += [str(allele)] * len(at)
-                out["panel_hap"] += panel_haps[has][own[best[at]]].tolist()
-                out["length"] += found[at].tolist()
+                out["gene"] += [gene] * len(target)
+                out["hap"] += target_haps.tolist()
+                out["allele"] += [str(allele)] * len(target)
+                out["panel_hap"] += panel_haps[has][own[best]].tolist()
+                out["length"] += found.tolist()
         kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
         return pa.table([pa.array(v, k) for v, k in zip(out.values(), kinds, strict=True)], names=list(out))
 
@@ -125,4 +125,4 @@ def longest_matches(target_heads: DataFrame, panel_heads: DataFrame, target_widt
               .agg(F.sort_array(F.collect_list(F.struct("m.less", "m.panel_hap", "allele"))).alias("best")))
     first = F.get("best", 0)
     return ranked.select("gene", "hap", first["panel_hap"].alias("panel_hap"), first["allele"].alias("allele"),
-                         (-first["less"]).alias("length"), (-F.get("best", 1)["less"]).alias("other_length"))
+                         (-first["less"]).alias("length"), (-F.get("best", 1)["less"]).alias("other_length")).filter("length > 0")

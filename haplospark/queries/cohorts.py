@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haplospark.operators import ancestry, association, harmonize, relatedness
+from haplospark.operators import ancestry, association, haplotype_matches, harmonize, relatedness
 from haplospark.queries.common import (CHROM, SQL_ALL_GENE_LABELS, SQL_CHR6, heads, panel_label_lines, sql_bim, table,
                                        variants, windows)
 from haplospark.queries.labels import _all_gene_labels
@@ -54,6 +54,17 @@ def ancestry_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return ancestry.ancestry_scores(target, panel, *persons)
 
 
+def longest_haplotype_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every locus and target haplotype, the panel haplotype that matches it longest around the gene.
+
+    Its allele is a second opinion on the imputed call, surer the further ``length`` is above ``other_length``.
+    """
+    target, panel = (of_chromosome(heads(spark, data_dir, name), CHROM) for name in ("target_phased", "panel_phased"))
+    widths = [panel_haplotypes(lines, CHROM).count() for lines in (target, panel)]
+    anchors = table(spark, data_dir, "loci").select("gene", "anchor")
+    return haplotype_matches.longest_matches(target, panel, *widths, stage(_all_gene_labels(spark, data_dir)), anchors)
+
+
 def hla_trait_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every HLA allele of every locus for association with the trait in the panel's C header line."""
     traits = association.haplotype_traits(of_chromosome(panel_label_lines(spark, data_dir), CHROM))
