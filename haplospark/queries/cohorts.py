@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haplospark.operators import ancestry, association, haplotype_matches, harmonize, relatedness
+from haplospark.operators import ancestry, association, haplotype_matches, harmonize, relatedness, signals
 from haplospark.queries.common import (CHROM, SQL_ALL_GENE_LABELS, SQL_CHR6, heads, panel_label_lines, sql_bim, table,
                                        variants, windows)
 from haplospark.queries.labels import _all_gene_labels
@@ -71,6 +71,12 @@ def hla_trait_association(spark: SparkSession, data_dir: str) -> DataFrame:
     return association.trait_association(_all_gene_labels(spark, data_dir), traits)
 
 
+def independent_hla_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The HLA alleles that are associated with the panel's trait beyond what stronger alleles explain."""
+    lines = of_chromosome(panel_label_lines(spark, data_dir), CHROM)
+    return signals.independent_signals(lines, association.haplotype_traits(lines))
+
+
 def tag_snps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every HLA allele, the panel SNP near its gene that predicts it best."""
     lines = of_chromosome(heads(spark, data_dir, "panel_phased"), CHROM)
