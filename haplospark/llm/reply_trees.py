@@ -48,17 +48,17 @@ def branches(messages: DataFrame) -> DataFrame:
     known = nodes.select("tree_id", F.col("node_id").alias("parent_id"), F.lit(True).alias("known"))
 
     # Jumps of one message; each further table joins a jump with the one that starts where it ends.
+    # Messages whose next jump would leave the tree drop out, so only long branches are joined often.
     parents = _match(nodes, known, "parent_id", "left")
-    jumps = stage(parents.select(*key, F.when(F.col("known"), F.col("parent_id")).alias("up"), F.lit(1).alias("steps")))
-    every_message, lengths, reach = jumps, [], nodes.count()
-    while not jumps.where("up IS NOT NULL").isEmpty() and 1 << len(lengths) < 2 * reach:
-        lengths.append(jumps.where("up IS NOT NULL"))
+    every_message = stage(parents.select(*key, F.when(F.col("known"), F.col("parent_id")).alias("up"), F.lit(1).alias("steps")))
+    jumps, lengths, reach = every_message.where("up IS NOT NULL"), [], nodes.count()
+    while not jumps.isEmpty() and 1 << len(lengths) < 2 * reach:
+        lengths.append(jumps)
         ends = jumps.select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("next"))
-        jumps = stage(_match(jumps, ends, "up", "left").select(*key, F.col("next").alias("up"),
-                                                              (2 * F.col("steps")).alias("steps")))
+        jumps = stage(_match(jumps, ends, "up").select(*key, F.col("next").alias("up"), (2 * F.col("steps")).alias("steps")))
     # Leaves answer a root and are not answered; with each jump length, all that is reached so far jumps on.
     answered = every_message.select("tree_id", F.col("up").alias("node_id"))
-    circling = jumps.where("up IS NOT NULL").select(*key)
+    circling = jumps.select(*key)
     inner = answered.unionByName(circling).where("node_id IS NOT NULL").distinct()
     reached = _match(every_message, inner, "node_id", "left_anti").select(
         "tree_id", F.col("node_id").alias("leaf_id"), "node_id", F.lit(0).alias("height"))
