@@ -429,9 +429,12 @@ def repeated_ranges(data: np.ndarray, start: np.ndarray, size: np.ndarray, tag:
                     length: int) -> np.ndarray:
     """Rows (string, from, to): bytes in windows that a string of a smaller doc_id has too.
 
-    The strings lie in ``data``; those with equal windows have equal tags.
+    The strings lie in ``data``; those with equal windows have equal tags, so a
+    string that has its tag alone is not searched.
     """
     order = np.argsort(tag, kind="stable")
+    together = np.diff(np.append(_starts(tag[order]), len(tag)))
+    order = order[np.repeat(together > 1, together)]
     found = [np.zeros((0, 3), np.int64)]
     for i, j in _blocks(tag[order], size[order] + 1):
         mine = order[i:j]

@@ -144,3 +144,15 @@ def test_suffix_order_of_blocks_beyond_the_packed_size(monkeypatch):
     small = suffix_dedup.repeated_windows(text, np.arange(3000) // 100, 9)
     monkeypatch.setattr(suffix_dedup, "POSITION_BITS", 4)
     assert np.array_equal(small, suffix_dedup.repeated_windows(text, np.arange(3000) // 100, 9))
+
+
+def test_strings_without_another_of_their_key_are_not_sorted(monkeypatch):
+    sorted_bytes = []
+    search = suffix_dedup.repeated_windows
+    monkeypatch.setattr(suffix_dedup, "repeated_windows",
+                        lambda text, *rest: sorted_bytes.append(bytes(text)) or search(text, *rest))
+    data = np.frombuffer(b"abcdefgh" + b"12345" + b"x2345", np.uint8)
+    found = suffix_dedup.repeated_ranges(data, np.array([0, 8, 13]), np.array([8, 5, 5]), np.array([7, 9, 9]),
+                                         np.array([1, 2, 3]), 4)
+    assert found.tolist() == [[2, 1, 5]]
+    assert sorted_bytes == [b"12345\xffx2345\xff"]
