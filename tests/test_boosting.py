@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -365,3 +366,29 @@ def test_global_rank_matches_a_sort_across_partitions(spark):
     got = sorted((r["rank"], (r["k"], r["id"])) for r in ranked)
     assert [g[0] for g in got] == list(range(500))
     assert [g[1] for g in got] == expected
+
+
+def test_features_are_searched_in_blocks(monkeypatch):
+    """Trees do not depend on the blocks, and a wide matrix takes a few bytes for each call."""
+    rng = np.random.default_rng(8)
+    y = rng.integers(0, 4, 500)
+    spec = Fit("g", 4, BoosterParams(max_depth=4, rounds=2))
+
+    def run(n_features, missing):
+        X = (rng.random((500, n_features)) < 0.2 + 0.2 * y[:, None]).astype(np.int8)
+        X[rng.random(X.shape) < missing] = -1
+        args = y, np.ones(500), np.arange(500), np.zeros(500), spec
+        return X, lambda: [np.stack(nodes).tolist() for _, _, nodes in boosting.boost(boosting.Indicators(X), *args)]
+
+    for missing in (0, 0.01, 0.3):
+        _, fitted = run(40, missing)
+        with monkeypatch.context() as m:
+            whole = fitted()
+            m.setattr(boosting, "BLOCK_CELLS", 3500)
+            assert np.allclose(np.concatenate(whole, axis=1), np.concatenate(fitted(), axis=1))
+    X, fitted = run(60_000, 0.003)
+    tracemalloc.start()
+    fitted()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * X.size
