@@ -8,12 +8,16 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haplospark.functions.columns import id_field, is_four_field_id
 from haplospark.operators.loci import in_windows
+from haplospark.operators.tiles import MISSING, encode_line
 from haplospark.session import broadcast_if_small, stage
 from haplospark.sources.phased import id_line_values, with_tokens
 
@@ -22,6 +26,9 @@ MIN_MAF = 0.05
 MIN_HWE_P = 1e-6
 # Values of r2 this close to the highest count as equal to it.
 R2_TIE = 1e-9
+# Text of the marker lines that a task compares with a gene's labels, and cells of its work matrices.
+GROUP_BYTES = 32 << 20
+CHUNK_CELLS = 1 << 21
 
 
 def chi2_tail(chi2: Column) -> Column:
@@ -109,29 +116,57 @@ def tag_snps(heads: DataFrame, labels: DataFrame, windows: DataFrame, chrom: str
 
     ``heads`` holds the lines of one chromosome.  Only one-letter alleles count,
     a repeated marker on its lowest-ord line.  ``tag_letter`` is the SNP letter
-    that goes with the allele.  Alleles that no SNP can tell give no row.
+    that goes with the allele.  Alleles that no SNP can tell give no row.  Lines are
+    compared with the labels in groups of bounded size, which return their best SNPs only.
     """
     lines = snp_lines(heads).filter((F.length("ref") == 1) & (F.length("alt") == 1))
     lines = lines.withColumns({"chrom": F.lit(chrom), "pos": F.expr("try_cast(split(marker, ':')[1] AS BIGINT)")})
     near = stage(in_windows(lines, windows).select("gene", "marker", "ord", "ref", "alt", "body"))
-    first = near.groupBy("gene", "marker").agg(F.min("ord").alias("ord"))
-    tokens = with_tokens(near.join(broadcast_if_small(first), ["gene", "marker", "ord"], "left_semi"))
-    called = (tokens.select("gene", "marker", "ord", "ref", "alt", F.posexplode("tokens").alias("hap", "token"))
-              .filter((F.col("token") == F.col("ref")) | (F.col("token") == F.col("alt"))))
-    counts = stage(called.join(broadcast_if_small(labels.select("gene", "hap", "allele")), ["gene", "hap"])
-                   .groupBy("gene", "marker", "ord", "ref", "alt", "allele")
-                   .agg(F.count(F.lit(1)).cast("double").alias("n_allele"),
-                        F.count_if(F.col("token") == F.col("alt")).cast("double").alias("n_both")))
-    totals = counts.groupBy("gene", "marker").agg(F.sum("n_allele").alias("n"), F.sum("n_both").alias("n_alt"))
-
-    n, allele, alt = F.col("n"), F.col("n_allele"), F.col("n_alt")
-    covariance = n * F.col("n_both") - allele * alt
-    scored = stage(counts.join(totals, ["gene", "marker"])
-                   .withColumn("r2", F.try_divide(covariance * covariance, allele * (n - allele) * alt * (n - alt)))
-                   .filter("r2 IS NOT NULL")
-                   .select("gene", "allele", "marker", "ord", "r2", n.cast("long").alias("n"),
-                           F.when(covariance > 0, F.col("alt")).otherwise(F.col("ref")).alias("tag_letter")))
+    groups = F.broadcast(stage(near.groupBy("gene").agg(  # one row per gene
+        F.ceil((F.sum(F.octet_length("body")) + 1) / GROUP_BYTES).cast("int").alias("groups"))))
+    dealt = near.join(groups, "gene").withColumn("group", F.pmod(F.xxhash64("marker"), F.col("groups")).cast("int"))
+    spread = (labels.select("gene", "hap", "allele").join(groups, "gene")
+              .withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))))
+    scored = stage(dealt.groupBy("gene", "group").cogroup(spread.groupBy("gene", "group")).applyInArrow(
+        allele_tags, "gene string, allele string, marker string, ord long, tag_letter string, n long, r2 double"))
     best = scored.groupBy("gene", "allele").agg(F.max("r2").alias("highest"))
     return (scored.join(broadcast_if_small(best), ["gene", "allele"]).filter(F.col("r2") >= F.col("highest") - R2_TIE)
             .groupBy("gene", "allele").agg(F.min_by(F.struct("marker", "tag_letter", "n", "r2"), "ord").alias("s"))
             .select("gene", "allele", "s.*"))
+
+
+def allele_tags(lines: pa.Table, labels: pa.Table) -> pa.Table:
+    """For each allele of a gene, those of the markers in ``lines`` whose r2 is highest or ties with it.
+
+    All lines of a marker are in ``lines``; the ones with its lowest ord count.
+    """
+    code = lines["marker"].combine_chunks().dictionary_encode().indices.to_numpy()
+    ords = lines["ord"].to_numpy()
+    lowest = np.full(code.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(lowest, code, ords)
+    first = np.flatnonzero(ords == lowest[code])
+    alleles = labels["allele"].combine_chunks().dictionary_encode()
+    haps = labels["hap"].to_numpy()
+    carries = np.eye(len(alleles.dictionary))[alleles.indices.to_numpy()]
+
+    # Labelled haplotypes per marker and allele with a call, and with ALT.
+    called, both = np.zeros((2, len(lowest), len(alleles.dictionary)))
+    step = max(1, CHUNK_CELLS // max(len(haps), 1))
+    for start in range(0, len(first), step):
+        at = first[start:start + step]
+        rows = lines.take(pa.array(at)).select(["body", "ref", "alt"]).to_pylist()
+        calls = np.array([encode_line(r["body"], r["ref"], r["alt"], haps.max(initial=-1) + 1) for r in rows])[:, haps]
+        np.add.at(called, code[at], (calls != MISSING).astype(float) @ carries)
+        np.add.at(both, code[at], (calls == 1).astype(float) @ carries)
+
+    n, alt = called.sum(axis=1, keepdims=True), both.sum(axis=1, keepdims=True)
+    covariance = n * both - called * alt
+    spread = called * (n - called) * alt * (n - alt)
+    r2 = np.divide(covariance * covariance, spread, out=np.full(spread.shape, -np.inf), where=spread > 0)
+    marker, allele = np.nonzero((r2 >= r2.max(axis=0, initial=0) - R2_TIE))
+    line = np.zeros(len(lowest), np.int64)
+    line[code[first]] = first
+    found = lines.take(pa.array(line[marker]))
+    letter = pc.if_else(pa.array(covariance[marker, allele] > 0), found["alt"], found["ref"])
+    return pa.table({"gene": found["gene"], "allele": alleles.dictionary.take(pa.array(allele)), "marker": found["marker"],
+                     "ord": found["ord"], "tag_letter": letter, "n": n[marker, 0].astype(np.int64), "r2": r2[marker, allele]})
