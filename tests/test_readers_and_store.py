@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -70,3 +71,17 @@ def test_trial_store_upsert_is_idempotent(spark):
     rows = upsert_trials(spark, path, more).collect()
     assert sorted((r["run_id"], r["trial"]) for r in rows) == [(1, 0), (1, 1), (1, 2)]
     assert read_trials(spark, path).count() == 3
+
+
+def test_searches_can_share_a_trial_store(spark, tmp_path):
+    """Batches that arrive at the same time are all kept."""
+    path = str(tmp_path / "shared")
+
+    def add(run):
+        rows = [(run, "HLA_A", t, -1.0, *[1.0] * 8) for t in range(3)]
+        upsert_trials(spark, path, spark.createDataFrame(rows, TRIAL_SCHEMA))
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(add, range(12)))
+    assert sorted((r.run_id, r.trial) for r in read_trials(spark, path).collect()) == [
+        (run, t) for run in range(12) for t in range(3)]
