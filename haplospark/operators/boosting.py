@@ -49,6 +49,8 @@ BLOCK_NODES = 256
 # Missing calls are summed one by one where at most one call in this many is missing.
 SPARSE = 32
 ALL_ROWS = -1
+# Rounds of one job where fits may stop early.
+JOB_ROUNDS = 30
 
 
 @dataclass(frozen=True)
@@ -110,9 +112,10 @@ def column_sample(seed: int, rnd: int, k: int, n_features: int, rate: float) ->
     if rate >= 1.0 or n_features == 0:
         return np.ones(n_features, dtype=bool)
     n_keep = max(1, int(rate * n_features))
-    rng = np.random.default_rng([seed & 0xFFFFFFFF, rnd, k])
+    order = np.arange(n_features, dtype=np.int32)
+    np.random.default_rng([seed & 0xFFFFFFFF, rnd, k]).shuffle(order)
     keep = np.zeros(n_features, dtype=bool)
-    keep[rng.permutation(n_features)[:n_keep]] = True
+    keep[order[:n_keep]] = True
     return keep
 
 
@@ -158,30 +161,44 @@ class Indicators:
                 else used @ (x < 0).astype(np.float64)
 
     def _missing(self, values: np.ndarray, block: slice) -> np.ndarray:
-        out = np.zeros((values.shape[1], block.stop - block.start))
+        out = np.zeros((block.stop - block.start, values.shape[1]))
         first = self.gap_start[block.start:block.stop + 1]
-        some = np.flatnonzero(np.diff(first))
-        if len(some):
-            out[:, some] = np.add.reduceat(values[self.gap_row[first[0]:first[-1]]], first[some] - first[0]).T
-        return out
+        counts = np.diff(first)
+        # the first missing call of every feature, then the second ones: whole rows are added at a time
+        for i in range(int(counts.max(initial=0))):
+            some = np.flatnonzero(counts > i)
+            out[some] += values[self.gap_row[first[some] + i]]
+        return out.T
 
 
 def best_splits(G, H, g1, h1, gm, hm, allowed, p: BoosterParams):
-    """Feature, gain and side of missing values of each node's best split; ties take the first feature."""
-    G, H = G[:, None], H[:, None]
-    g0, h0 = G - g1 - gm, H - h1 - hm
-    parent = node_score(G, H, p)
+    """Feature, gain and side of missing values of each node's best split; ties take the first feature.
+
+    Scores are worked out only where both sides can reach the least weight.
+    """
+    h0 = H[:, None] - h1 - hm
+    shape, least = h1.shape, p.min_child_weight
+    cell = np.flatnonzero(allowed & (h1 + hm >= least) & (h0 + hm >= least))
+    node = cell // max(shape[1], 1)
+    h0, g1, h1, gm, hm = (a.ravel()[cell] for a in (h0, g1, h1, gm, hm))
+    g0 = G[node] - g1 - gm
+    parent = node_score(G, H, p)[node]
 
     def gain(gl, hl, gr, hr):
-        fits = allowed & (hl >= p.min_child_weight) & (hr >= p.min_child_weight)
-        return np.where(fits, node_score(gl, hl, p) + node_score(gr, hr, p) - parent, -np.inf)
+        return np.where((hl >= least) & (hr >= least), node_score(gl, hl, p) + node_score(gr, hr, p) - parent, -np.inf)
 
     left, right = gain(g0 + gm, h0 + hm, g1, h1), gain(g0, h0, g1 + gm, h1 + hm)
-    missing_left = np.where(hm <= 0, h0 >= h1, left >= right)
-    gains = np.where(missing_left, left, right)
-    best = np.round(gains, GAIN_DIGITS).argmax(axis=1)
+    side = np.where(hm <= 0, h0 >= h1, left >= right)
+    gains, missing_left = np.full(shape, -np.inf), np.ones(shape, dtype=bool)
+    found = np.where(side, left, right)
+    gains.ravel()[cell], missing_left.ravel()[cell] = np.round(found, GAIN_DIGITS), side
+    best = gains.argmax(axis=1)
     nodes = np.arange(len(best))
-    return best, gains[nodes, best], missing_left[nodes, best]
+    exact = np.full(len(best), -np.inf)
+    at = np.searchsorted(cell, nodes * shape[1] + best)
+    hit = gains[nodes, best] > -np.inf
+    exact[hit] = found[at[hit]]
+    return best, exact, missing_left[nodes, best]
 
 
 def grow_round(features: Indicators, g: np.ndarray, h: np.ndarray,
@@ -240,15 +257,18 @@ def grow_round(features: Indicators, g: np.ndarray, h: np.ndarray,
 
 
 def boost(features: Indicators, y: np.ndarray, w: np.ndarray, hap: np.ndarray, fold: np.ndarray,
-          fit: Fit) -> Iterator[tuple]:
-    """Run all rounds of a fit; yields each round's number, log loss and node columns."""
+          fit: Fit, margins: np.ndarray | None = None, rounds: range | None = None) -> Iterator[tuple]:
+    """Run the given rounds of a fit (default: all); yields each round's number, log loss and node columns.
+
+    ``margins`` holds what the rounds before them add up to, and is brought up to date.
+    """
     p, n_classes = fit.params, fit.n_classes
     truth = np.eye(n_classes)[y]
     everywhere = fit.fold == ALL_ROWS
     trained, judged = w * (everywhere | (fold != fit.fold)), w * (everywhere | (fold == fit.fold))
-    margins = np.zeros((len(y), n_classes))
+    margins = np.zeros((len(y), n_classes)) if margins is None else margins
     prob = softmax(margins)
-    for rnd in range(p.rounds):
+    for rnd in range(p.rounds) if rounds is None else rounds:
         used = (trained * (uniform_hash(p.seed, rnd, hap) < p.subsample))[:, None]
         hess = np.where(used > 0, np.maximum(2.0 * used * prob * (1.0 - prob), EPS_HESS), 0.0)
         allowed = np.array([column_sample(p.seed, rnd, k, features.n_features, p.colsample_bytree)
@@ -260,16 +280,20 @@ def boost(features: Indicators, y: np.ndarray, w: np.ndarray, hap: np.ndarray, f
         yield rnd, float((miss * judged).sum() / judged.sum()) if judged.any() else math.nan, nodes
 
 
-def feature_vectors(xs: pa.ChunkedArray | pa.Array, n: int) -> np.ndarray:
-    """Feature vectors as one int8 matrix, -1 where missing."""
+def feature_vectors(xs: pa.ChunkedArray | pa.Array, n: int, place: np.ndarray | None = None) -> np.ndarray:
+    """The ``n`` feature vectors that are not null as one int8 matrix, -1 where missing.
+
+    ``place`` gives the row that each of them takes.
+    """
     out, at = None, 0
     for chunk in xs.chunks if isinstance(xs, pa.ChunkedArray) else [xs]:
-        if len(chunk):
+        rows = len(chunk) - chunk.null_count
+        if rows:
             flat = chunk.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
             if out is None:
-                out = np.empty((n, len(flat) // len(chunk)), np.int8)
-            out[at:at + len(chunk)] = flat.reshape(len(chunk), -1) if len(flat) else 0
-            at += len(chunk)
+                out = np.empty((n, len(flat) // rows), np.int8)
+            out[slice(at, at + rows) if place is None else place[at:at + rows]] = flat.reshape(rows, -1) if len(flat) else 0
+            at += rows
     return np.zeros((n, 0), np.int8) if out is None else out
 
 
@@ -283,53 +307,113 @@ def fit_trees(rows: DataFrame, fits: list[Fit], weighted: bool = False, with_tre
     """Run every fit; returns the staged node table (``TREE_SCHEMA``).
 
     With ``together`` above 1, that many consecutive fits (one trial's folds, alike
-    but for the fold) take their rounds side by side; all stop once their mean loss
-    has not fallen for ``patience`` rounds.
+    but for the fold) all stop once their mean loss has not fallen for ``patience``
+    rounds.
 
     ``fit`` numbers the fits in the given order.  ``weighted`` uses the rows'
     class weights.  Without ``with_trees`` only the roots come back, which carry
-    the losses.  Fits of genes with at most ``max_rows`` rows run in a task each (or
-    one for those taken together), the others over partitioned rows.
+    the losses.  Fits of genes with at most ``max_rows`` rows run in a task each,
+    the others over partitioned rows.
     """
     from haplospark.operators.partitioned_boosting import fit_partitioned  # builds on this module
 
-    spark = rows.sparkSession
     weight = F.col("weight") if weighted else F.lit(1.0)
     rows = rows.withColumn("weight", weight.cast("double"))
     sizes = {r["gene"]: r["n"] for r in rows.groupBy("gene").agg(F.count(F.lit(1)).alias("n")).collect()}
     large = {i: f for i, f in enumerate(fits) if sizes.get(f.gene, 0) > max_rows}
     tables = fit_partitioned(rows, large, with_trees, together, patience) if large else []
-    plan = spark.createDataFrame([(f.gene, i) for i, f in enumerate(fits[::together]) if i * together not in large],
-                                 "gene string, task int")
-    given = rows.join(F.broadcast(plan), "gene").select("task", "hap", "label_id", "weight", "fold", "x")
+    active = {i: f for i, f in enumerate(fits) if i not in large}
+    if patience is None:
+        out = _grow(rows, active, range(max([f.params.rounds for f in active.values()], default=0)), with_trees)
+    else:
+        out = _grow_patiently(rows, active, with_trees, together, patience)
+    for table in tables:
+        out = out.unionByName(table)
+    return out
+
+
+def _grow_patiently(rows: DataFrame, active: dict[int, Fit], with_trees: bool, together: int, patience: int) -> DataFrame:
+    """Node table of fits that stop with their team.
+
+    Each fit has a task of its own, so a team's mean loss is known between jobs
+    only; rounds that were grown after the team's last one are left out.
+    """
+    spark = rows.sparkSession
+    curves: dict[int, list[float]] = {i // together: [] for i in active}
+    parts, known, first = [], None, 0
+    while active or not parts:
+        grown = _grow(rows, active, range(first, first + JOB_ROUNDS), with_trees, known, True)
+        # one row for each fit and round
+        roots = grown.filter(F.col("node") == 0).select("fit", "round", "loss").collect()
+        losses: dict[tuple[int, int], list[float]] = {}
+        for r in roots:
+            losses.setdefault((r["fit"] // together, r["round"]), []).append(r["loss"])
+        ended = set()
+        for team, rnd in sorted(losses):
+            if team not in ended:
+                curves[team].append(float(np.nanmean(losses[team, rnd])))
+                if out_of_patience(curves[team], patience):
+                    ended.add(team)
+        last = spark.createDataFrame([(i, len(curves[i // together])) for i in active], "fit int, _rounds int")
+        parts.append(grown.join(F.broadcast(last), "fit").filter(F.col("round") < F.col("_rounds")).select(*TREE_COLUMNS))
+        first += JOB_ROUNDS
+        active = {i: f for i, f in active.items() if i // together not in ended and f.params.rounds > first}
+        known = grown.filter(F.col("margins").isNotNull()).select("fit", "margins")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _grow(rows: DataFrame, fits: dict[int, Fit], rounds: range, with_trees: bool, known: DataFrame | None = None,
+          with_margins: bool = False) -> DataFrame:
+    """Staged node table of some rounds of the numbered fits, each in a task of its own.
+
+    ``known`` holds each fit's packed ``margins`` after the rounds before; with
+    ``with_margins``, its last root has those after this job.
+    """
+    numbers = list(fits)
+    plan = rows.sparkSession.createDataFrame([(f.gene, task) for task, f in enumerate(fits.values())], "gene string, task int")
+    given = rows.join(F.broadcast(plan), "gene").select("task", "hap", "label_id", "weight", "fold", "x",
+                                                        F.lit(None).cast("binary").alias("margins"))
+    if known is not None:
+        task = F.array_position(F.array(*map(F.lit, numbers)), F.col("fit")).cast("int") - 1
+        given = given.unionByName(known.select(task.alias("task"), "margins").filter("task >= 0"), allowMissingColumns=True)
 
     def run(table: pa.Table) -> pa.Table:
-        first = table["task"][0].as_py() * together
-        members = fits[first:first + together]
-        order = np.argsort(table["hap"].to_numpy(), kind="stable")
-        hap, y, w, fold = (table[c].to_numpy()[order] for c in ("hap", "label_id", "weight", "fold"))
-        features = Indicators(feature_vectors(table["x"], len(hap))[order])
-        parts, curve = [], []
-        for results in zip(*(boost(features, y, w, hap, fold, fit) for fit in members)):
-            for i, (rnd, loss, nodes) in enumerate(results):
-                nodes = nodes if with_trees else [c[:1] for c in nodes]
-                same = np.ones(len(nodes[0]))
-                parts.append([same * (first + i), same * members[i].fold, same * rnd, same * loss, *nodes])
-            curve.append(float(np.nanmean([loss for _, loss, _ in results])))
-            if out_of_patience(curve, patience):
-                break
+        number = numbers[table["task"][0].as_py()]
+        fit = fits[number]
+        stored = table["margins"].drop_null()
+        columns = table.select(["hap", "label_id", "weight", "fold"]).filter(pc.is_null(table["margins"]))
+        order = np.argsort(columns["hap"].to_numpy(), kind="stable")
+        hap, y, w, fold = (c.to_numpy()[order] for c in columns.columns)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        features = Indicators(feature_vectors(table["x"], len(hap), place))
+        margins = np.zeros((len(hap), fit.n_classes))
+        if len(stored):
+            margins[:] = np.frombuffer(stored[0].as_py()).reshape(margins.shape)
+        parts = []
+        mine = range(rounds.start, min(rounds.stop, fit.params.rounds))
+        for rnd, loss, nodes in boost(features, y, w, hap, fold, fit, margins, mine):
+            # copies, so that the other nodes can go
+            nodes = nodes if with_trees else [c[:1].copy() for c in nodes]
+            same = np.ones(len(nodes[0]))
+            parts.append([same * number, same * fit.fold, same * rnd, same * loss, *nodes])
         columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0)] * 12
         kinds = [pa.int32(), pa.int32(), pa.int32(), pa.float64()] + [pa.int32()] * 5 + [pa.bool_(), pa.float64(), pa.float64()]
         arrays = [pa.array(c).cast(kind) for c, kind in zip(columns, kinds)]
-        genes = pa.array([members[0].gene] * len(columns[0]), pa.string())
-        return pa.table([genes, *arrays], names=TREE_COLUMNS)
+        out = pa.table([pa.array([fit.gene] * len(columns[0]), pa.string()), *arrays], names=TREE_COLUMNS)
+        if with_margins:
+            packed = [None] * len(out)
+            if parts:
+                packed[len(out) - len(parts[-1][0])] = margins.tobytes()
+            out = out.append_column("margins", pa.array(packed, pa.binary()))
+        return out
 
     # one partition for each task, which adaptive execution leaves as they are
-    out = stage(given.repartitionById(max(len(fits) // together, 1), F.col("task"))
-                .groupBy("task").applyInArrow(run, TREE_SCHEMA))
-    for table in tables:
-        out = out.unionByName(table)
-    return out
+    return stage(given.repartitionById(max(len(fits), 1), F.col("task"))
+                 .groupBy("task").applyInArrow(run, TREE_SCHEMA + (", margins binary" if with_margins else "")))
 
 
 TREE_COLUMNS = [c.split()[0] for c in TREE_SCHEMA.split(", ")]

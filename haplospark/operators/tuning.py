@@ -4,9 +4,9 @@
   sizes differ by at most one and do not depend on partitioning.  The global
   rank is computed per range partition plus per-partition offsets; no single
   task sees all rows.
-* Cross-validation: the trials of a batch run at once, each in a task of its own.
-  A trial's curve, the mean held-out log loss over its folds, ends after ``patience`` rounds without a lower value; its target is minus the
-  lowest one.
+* Cross-validation: the trials of a batch run at once, each fold in a task of its own.
+  A trial's curve, the mean held-out log loss over its folds, ends after ``patience``
+  rounds without a lower value; its target is minus the lowest one.
 * Search: the first trials are seeded uniform draws inside the bounds; the
   rest maximise an upper confidence bound of a Gaussian process (Matérn 5/2)
   fitted to the scores so far (Snoek, Larochelle and Adams 2012).  Several are

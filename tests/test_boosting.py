@@ -392,3 +392,30 @@ def test_features_are_searched_in_blocks(monkeypatch):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 4 * X.size
+
+
+def test_folds_of_a_trial_run_in_tasks_of_their_own(spark):
+    X, y, w = make_data(seed=51)
+    rows = keyed(to_df(spark, X, y, w)).withColumn("fold", (F.col("hap") % 3).cast("int"))
+    fits = [Fit("g", 3, BoosterParams(max_depth=2, rounds=4), fold) for fold in range(3)]
+    trees = fit_trees(rows, fits, with_trees=False, together=3, patience=2)
+    tasks = trees.select("fit", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == len({r["task"] for r in tasks}) == 3
+
+
+def test_fits_that_stop_early_do_not_depend_on_the_rounds_of_a_job(spark, monkeypatch):
+    X, y, w = make_data(seed=52)
+    rows = keyed(to_df(spark, X, y, w)).withColumn("fold", (F.col("hap") % 2).cast("int"))
+    fits = [Fit("g", 3, BoosterParams(max_depth=depth, rounds=rounds, subsample=0.8, colsample_bytree=0.7), fold)
+            for depth, rounds in ((3, 40), (2, 5)) for fold in range(2)]
+
+    def grown():
+        return sorted(map(repr, fit_trees(rows, fits, together=2, patience=3).collect()))
+
+    whole = grown()
+    monkeypatch.setattr(boosting, "JOB_ROUNDS", 2)
+    assert grown() == whole
+    last = {r["fit"]: r["n"] for r in fit_trees(rows, fits, together=2, patience=3)
+            .groupBy("fit").agg((F.max("round") + 1).alias("n")).collect()}
+    assert last[0] == last[1] < 40
+    assert last[2] == last[3] <= 5
