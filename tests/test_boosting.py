@@ -419,3 +419,21 @@ def test_fits_that_stop_early_do_not_depend_on_the_rounds_of_a_job(spark, monkey
             .groupBy("fit").agg((F.max("round") + 1).alias("n")).collect()}
     assert last[0] == last[1] < 40
     assert last[2] == last[3] <= 5
+
+
+def test_a_fit_takes_less_than_a_byte_for_each_call():
+    """Made-up calls of 400 haplotypes, few or many of them missing."""
+    rng = np.random.default_rng(3)
+    y = rng.integers(0, 3, 400)
+    for missing in (0.002, 0.2):
+        X = (rng.random((400, 200_000), np.float32) < 0.3).astype(np.int8)
+        X[rng.random(X.shape, np.float32) < missing] = -1
+        planes = boosting.pack_calls(X)
+        tracemalloc.start()
+        features = boosting.Indicators.packed(*planes, X.shape[1])
+        for _ in boosting.boost(features, y, np.ones(400), np.arange(400), np.zeros(400),
+                                Fit("g", 3, BoosterParams(max_depth=2, rounds=1))):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak + sum(p.nbytes for p in planes) < 0.8 * X.size
