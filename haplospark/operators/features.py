@@ -97,7 +97,8 @@ def panel_feature_matrix(heads: DataFrame, features: DataFrame, labels: DataFram
 
     ``labels`` has ``gene, hap, allele, label_id`` (and optionally ``weight``).
     """
-    vec = haplotype_vectors(feature_lines(heads, features, chrom), panel_width(heads, chrom)).withColumnRenamed("x", "_x")
+    most = feature_counts(features).agg(F.max("n_features").alias("n")).first()["n"] or 0
+    vec = haplotype_vectors(feature_lines(heads, features, chrom), panel_width(heads, chrom), most).withColumnRenamed("x", "_x")
     lab_cols = ["gene", "hap", "allele", "label_id"] + (["weight"] if "weight" in labels.columns else [])
     out = (labels.select(*lab_cols)
            .join(vec, ["gene", "hap"], "left")
@@ -116,10 +117,11 @@ def target_feature_matrix(target_heads: DataFrame, target_haps: DataFrame, featu
     Columns: ``gene, hap, sample_id, chromosome, x``.
     """
     width = target_haps.count() if width is None else width
-    vec = haplotype_vectors(feature_lines(target_heads, features, chrom), width).withColumnRenamed("x", "_x")
     # Every haplotype of the chromosome file gets one row per gene modelled on
     # that chromosome: the per-gene counts (one row per gene) become literals.
     counts = sorted((r["gene"], r["n_features"]) for r in feature_counts(features).collect())
+    vec = haplotype_vectors(feature_lines(target_heads, features, chrom), width,
+                            max([n for _, n in counts], default=0)).withColumnRenamed("x", "_x")
     per_gene = F.array(*[F.struct(F.lit(g).alias("gene"), F.lit(n).alias("n_features")) for g, n in counts]) \
         if counts else F.array().cast("array<struct<gene:string,n_features:int>>")
     haps = (target_haps.select("hap", "sample_id", F.explode(per_gene).alias("_g"))

@@ -26,3 +26,15 @@ def test_tiles_give_the_plain_transpose(spark, monkeypatch):
     lines = spark.createDataFrame(rows, "gene string, feature_idx int, ref string, alt string, body string").repartition(3)
     found = tiles.haplotype_vectors(lines, width).collect()
     assert {(r.gene, r.hap): r.x for r in found} == expected and len(found) == len(expected)
+
+
+def test_blocks_of_many_features_hold_a_bounded_number_of_calls(spark, monkeypatch):
+    """Made-up lines of 40 features and 30 haplotypes: blocks of 3 haplotypes give every vector, in order."""
+    monkeypatch.setattr(tiles, "BLOCK_CALLS", 120)
+    tokens = [["AG"[(i * hap) % 3 == 1] for hap in range(30)] for i in range(40)]
+    lines = spark.createDataFrame([("g", i, "A", "G", " ".join(["M", f"m{i}", *t])) for i, t in enumerate(tokens)],
+                                  "gene string, feature_idx int, ref string, alt string, body string")
+    assert {r.block: len(r.calls) for r in tiles._tiles(lines.coalesce(1), 30, tiles.block_height(40)).collect()} \
+        == dict.fromkeys(range(10), 120)
+    found = tiles.haplotype_vectors(lines, 30).collect()
+    assert {r.hap: r.x for r in found} == {hap: [int(t[hap] == "G") for t in tokens] for hap in range(30)}
