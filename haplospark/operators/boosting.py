@@ -577,21 +577,28 @@ def predict_probabilities(rows: DataFrame, models_by_key: dict, key_col: str = "
     return rows.mapInArrow(predict_fn(shared, key_col), schema)
 
 
-# Rows that are scored together with a copy of their model.
+# Rows, and their calls, that are scored together with a copy of their model.
 SCORED_ROWS = 50_000
+SCORED_CALLS = 1 << 24
+
+
+def scoring_groups(rows: DataFrame, key: str) -> DataFrame:
+    """``key, _groups``: how many groups the rows of each model are dealt into."""
+    n, calls = F.count(F.lit(1)), F.sum(F.size("x").cast("long"))
+    return rows.groupBy(key).agg(F.ceil(F.greatest(n / SCORED_ROWS, calls / SCORED_CALLS)).cast("int").alias("_groups"))
 
 
 def score_with_models(rows: DataFrame, trees: DataFrame, key: str = "gene") -> DataFrame:
     """Adds ``probs array<double>`` from the model in ``trees`` (a node table) that has the row's ``key``.
 
-    Rows are dealt into groups of about SCORED_ROWS by a hash of ``hap``, and each
+    Rows are dealt into groups of about SCORED_ROWS, or fewer if they have many
+    features (SCORED_CALLS in all), by a hash of ``hap``, and each
     group meets its own model's nodes in a task.  So a task reads one model at a
     time, however many there are, and none passes through the driver.  Rows without
     a model are dropped.  ``rows`` is counted first; pass a staged or small table.
     """
-    groups = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / SCORED_ROWS).cast("int").alias("_groups"))
     # one row per model
-    groups = F.broadcast(stage(groups))
+    groups = F.broadcast(stage(scoring_groups(rows, key)))
     dealt = rows.join(groups, key).withColumn("_group", F.pmod(F.xxhash64("hap"), F.col("_groups")).cast("int"))
     nodes = (trees.select(key, "class", "round", "node", "feature_idx", "left", "right", "missing_left", "value")
              .join(groups, key).withColumn("_group", F.explode(F.sequence(F.lit(0), F.col("_groups") - 1))))

@@ -437,3 +437,13 @@ def test_a_fit_takes_less_than_a_byte_for_each_call():
         peak = tracemalloc.get_traced_memory()[1]
         tracemalloc.stop()
         assert peak + sum(p.nbytes for p in planes) < 0.8 * X.size
+
+
+def test_rows_with_many_features_are_scored_in_smaller_groups(spark, monkeypatch):
+    X, y, w = make_data(seed=61)
+    rows = keyed(to_df(spark, X, y, w))
+    trees = fit_trees(rows, [Fit("g", 3, BoosterParams(max_depth=2, rounds=2))])
+    whole = {r["hap"]: r["probs"] for r in score_with_models(rows, trees).collect()}
+    monkeypatch.setattr(boosting, "SCORED_CALLS", 60)
+    assert boosting.scoring_groups(rows, "gene").first()["_groups"] == 12  # 120 rows of 6 calls
+    assert {r["hap"]: r["probs"] for r in score_with_models(rows, trees).collect()} == whole
